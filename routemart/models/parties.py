@@ -16,6 +16,9 @@ from routemart.sources.catalog import USER_CHANGELOG
 # The master data that reports follow over time, in the order that settles ties between versions.
 CUSTOMER_ATTRIBUTES = ("region", "subchannel", "ranking", "routeid", "vendorid", "isactive")
 
+# Coordinates out of range are swapped or mistyped, and 0, 0 means that none were taken.
+IS_LOCATED = "abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude != 0 OR longitude != 0)"
+
 _DIMENSION_NAMES = {
     "subchannel": "sub_channel_code",
     "ranking": "ranking_code",
@@ -48,12 +51,15 @@ def records(changelog: DataFrame, role: str) -> DataFrame:
     )
 
 
+def current_records(changelog: DataFrame, role: str, run_date: date) -> DataFrame:
+    """The trading versions of a role that cover ``run_date``."""
+    covers = F.lit(run_date).between(F.col(START), F.col(END))
+    return records(changelog, role).where("isactive = '1'").where(covers)
+
+
 def current_sites(changelog: DataFrame, role: str, run_date: date) -> DataFrame:
-    """The trading versions of a role that cover ``run_date`` and have usable coordinates."""
-    return records(changelog, role).where(
-        f"""isactive = '1' AND {START} <= DATE'{run_date}' AND {END} >= DATE'{run_date}'
-        AND abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude != 0 OR longitude != 0)"""
-    )
+    """The current records that have usable coordinates."""
+    return current_records(changelog, role, run_date).where(IS_LOCATED)
 
 
 def _dimension(

@@ -7,9 +7,14 @@ can inflate a total or spoil a pass.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routemart.functions.keys import END, START
+from routemart.functions.keys import START
 from routemart.functions.measures import flag
-from routemart.models.attainment import STRETCH, assessment_stretches, rule_matches
+from routemart.models.attainment import (
+    STRETCH,
+    assessment_stretches,
+    one_day_stretches,
+    rule_matches,
+)
 from routemart.models.rules import GROUP, SEGMENT, required_groups
 from routemart.models.to_date import CUSTOMER_MONTH, group_steps
 from routemart.models.visits import PROFILE, service_list
@@ -82,8 +87,7 @@ def daily_segment_progress(progress: DataFrame) -> DataFrame:
 
 def one_day_profiles(service: DataFrame) -> DataFrame:
     """The distinct profiles of some service rows, each as a stretch of its one day."""
-    days = [f"d_date AS {START}", f"d_date AS {END}"]
-    return service.selectExpr(*CUSTOMER_MONTH, *days, *PROFILE).distinct()
+    return profile_stretches(one_day_stretches(service))
 
 
 @model("week_end_profiles", service_list, stored=True)

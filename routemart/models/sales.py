@@ -48,6 +48,12 @@ def purchases(exports: DataFrame) -> DataFrame:
     return bought.where("order_date IS NOT NULL")
 
 
+def paid_items(exports: DataFrame) -> DataFrame:
+    """Exported rows in which a named product is ordered and is no gift."""
+    items = exported_lines(exports)
+    return items.where("product_code IS NOT NULL AND quantity > 0 AND is_gift = '0'")
+
+
 @model("sales_latest_lines", SALES_DATA)
 def latest_lines(exports: DataFrame) -> DataFrame:
     newest = latest_per_key(exported_lines(exports), LINE_KEY, NEWEST_BY)

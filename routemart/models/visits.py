@@ -159,9 +159,8 @@ def served_days(service: DataFrame) -> DataFrame:
     return days.agg(F.count("*").alias("service_rows"))
 
 
-@model("planned_visits", VISIT_PLAN_APPEND, DIM_DATE)
-def planned_visits(exports: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The distinct visits that each day's export calls for on that very day."""
+def due_visits(exports: DataFrame, calendar: DataFrame) -> DataFrame:
+    """A row for each plan that calls for a visit on the very day of its export."""
     flagged_today = f"element_at(array({', '.join(WEEKDAY_FLAGS)}), day_week) = '1'"
     due_this_week = """
         CASE WHEN frequency IN ('2', '4') AND starting_week_visit IN ('1', '2', '3', '4')
@@ -172,10 +171,14 @@ def planned_visits(exports: DataFrame, calendar: DataFrame) -> DataFrame:
         with_calendar(plans, calendar, "d_date", "week", "day_week")
         .where(f"{flagged_today} AND {due_this_week}")
         .select("d_date", *ASSIGNMENT)
-        .distinct()
     )
 
 
+@model("planned_visits", VISIT_PLAN_APPEND, DIM_DATE)
+def planned_visits(exports: DataFrame, calendar: DataFrame) -> DataFrame:
+    return due_visits(exports, calendar).distinct()
+
+
 @model("visit_plan_history", VISIT_PLAN_APPEND)
 def plan_versions(exports: DataFrame) -> DataFrame:
     plan = exports.drop("__export_date").columns

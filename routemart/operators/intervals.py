@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from routemart.functions.keys import END, START, VALIDITY
 from routemart.operators.frames import stack
 
+# The bounds, as SQL, of an interval that has always held or never ends.
+FIRST_DAY, LAST_DAY = "DATE'0001-01-01'", "DATE'9999-12-31'"
+
 _RIGHT_START, _RIGHT_END = f"_right_{START}", f"_right_{END}"
-_FIRST_DAY, _LAST_DAY = "DATE'0001-01-01'", "DATE'9999-12-31'"
 
 
 def non_empty(intervals: DataFrame) -> DataFrame:
@@ -79,8 +81,8 @@ def coverage(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
 def uncovered(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stretches before, between and after the intervals of each key."""
     is_last = F.lead(START).over(Window.partitionBy(*keys).orderBy(START)).isNull()
-    before = f"coalesce(date_add(_reach, 1), {_FIRST_DAY}), date_sub({START}, 1)"
-    after = f"if(_is_last, date_add(greatest(_reach, {END}), 1), NULL), {_LAST_DAY}"
+    before = f"coalesce(date_add(_reach, 1), {FIRST_DAY}), date_sub({START}, 1)"
+    after = f"if(_is_last, date_add(greatest(_reach, {END}), 1), NULL), {LAST_DAY}"
     return non_empty(
         with_reach(intervals, keys)
         .withColumn("_is_last", is_last)
@@ -136,7 +138,7 @@ def running_levels(
     """
     by_day = Window.partitionBy(*keys).orderBy(START)
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last_day = F.coalesce(F.date_sub(F.lead(START).over(by_day), 1), F.expr(_LAST_DAY))
+    last_day = F.coalesce(F.date_sub(F.lead(START).over(by_day), 1), F.expr(LAST_DAY))
     return (
         changes.groupBy(*keys, F.col(day).alias(START))
         .agg(*(F.sum(name).alias(name) for name in measures))
@@ -144,6 +146,14 @@ def running_levels(
     )
 
 
+def interval_totals(intervals: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Total the ``measures`` of the intervals covering each day, as spans of constant totals."""
+    edges = f"stack(2, {START}, 1, date_add({END}, 1), -1) AS (_day, _sign)"
+    signed = [f"if(_sign > 0, {name}, -{name}) AS {name}" for name in measures]
+    changes = non_empty(intervals).selectExpr("*", edges).selectExpr(*keys, "_day", *signed)
+    return running_levels(changes, keys, "_day", measures)
+
+
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], dates: str, how: str) -> DataFrame:
     right = right.withColumnsRenamed({name: f"_right_{name}" for name in (*on, *VALIDITY)})
     same_key = " AND ".join(f"`{name}` = `_right_{name}`" for name in on)

@@ -10,6 +10,12 @@ DEFAULT_RUN_DATE = date(2021, 4, 1)
 # trained through this day unless the caller names another.
 DEFAULT_CLOSE_DATE = date(2021, 2, 28)
 
+# The middle of the month that ends on the default close date.
+DEFAULT_MID_MONTH = date(2021, 2, 14)
+
+# The last week end before the default run date.
+DEFAULT_WEEK_END = date(2021, 3, 28)
+
 # The end date of a version that is still open.
 OPEN_END = date(2099, 12, 31)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,12 @@ def fingerprints(spark: SparkSession, source_dir: str, sources: Iterable[Source]
     return dict(digests.collect())
 
 
+def split_exports(exports: DataFrame, through: date) -> tuple[DataFrame, DataFrame]:
+    """The rows of an export log that were known at the end of a day, and those that came later."""
+    known = F.col("__export_date") <= through
+    return exports.where(known), exports.where(~known)
+
+
 # Append-only log of order lines. An order is exported again when invoiced, settled or corrected.
 SALES_DATA = Source(
     "sales_data",

@@ -75,12 +75,16 @@ class Snapshot:
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """Read a table, or only some of its partitions."""
         schema = StructType.fromJson(self._manifest["tables"][name]["schema"])
-        paths = [
-            f"{self.root.path}/{folder}"
+        folders = [
+            folder
             for partition, folders in self.layout(name).items()
             if partitions is None or partition in partitions
             for folder in folders
         ]
+        return self._read_folders(schema, folders)
+
+    def _read_folders(self, schema: StructType, folders: Collection[str]) -> DataFrame:
+        paths = [f"{self.root.path}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 
 
@@ -92,22 +96,27 @@ class Transaction(Snapshot):
         self.replace_partitions(table, rows, self.layout(table.name))
         self._manifest["tables"][table.name]["stamp"] = stamp
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        self.replace_partitions(table, rows, ())
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to ``table``, and return them as stored."""
+        return self.replace_partitions(table, rows, ())
 
-    def replace_partitions(self, table: Table, rows: DataFrame, retired: Collection[str]) -> None:
-        """Take the ``retired`` partitions out of ``table`` and add ``rows``."""
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, retired: Collection[str]
+    ) -> DataFrame:
+        """Take the ``retired`` partitions out of ``table``, add ``rows`` and return them as stored."""
         layout = {
             partition: list(folders)
             for partition, folders in self.layout(table.name).items()
             if partition not in retired
         }
-        for partition, folder in self._write(table, rows).items():
+        written = self._write(table, rows)
+        for partition, folder in written.items():
             layout.setdefault(partition, []).append(folder)
         self._manifest["tables"][table.name] = {
             "schema": rows.schema.jsonValue(),
             "partitions": layout,
         }
+        return self._read_folders(rows.schema, written.values())
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         folder = f"{table.name}/{uuid4().hex}"
