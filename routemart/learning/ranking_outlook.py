@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from routemart.functions.keys import START
 from routemart.learning.estimators import with_probability
-from routemart.models.attainment import achieved_rankings, assessment_stretches, one_day_stretches
+from routemart.models.attainment import achievers_on
 from routemart.models.progress import group_progress, one_day_profiles
 from routemart.models.rules import required_groups
 from routemart.models.sales import enriched_sales
-from routemart.models.to_date import group_steps
-from routemart.models.visits import service_list
+from routemart.models.service import service_list
 from routemart.operators.fiscal import month_to_date, with_calendar
 from routemart.plans import Warehouse
 from routemart.settings import DEFAULT_MID_MONTH
@@ -20,7 +19,6 @@ from routemart.sources.catalog import (
     ASSESSMENT_CONDITION_MAPPING,
     DIM_DATE,
     SALES_DATA,
-    VISIT_PLAN_APPEND,
     split_exports,
 )
 from routemart.sources.scratch import materialize
@@ -42,11 +40,10 @@ FEATURES = (
 _DAY = ["customer_code", "d_date"]
 
 
-def month_end_verdicts(warehouse: Warehouse, service: DataFrame, steps: DataFrame) -> DataFrame:
-    """Who has achieved its ranking on the month ends to which ``service`` has been cut down."""
-    given = {assessment_stretches: one_day_stretches(service), group_steps: steps}
-    rankings = warehouse.frame(achieved_rankings, given=given)
-    return rankings.selectExpr("customer_code", "d_date AS eomonth", "1 AS achieved").distinct()
+def ordered_steps(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Month-to-date units per customer and group, settled or not, as they count at month end."""
+    keys = ["customer_code", "sku_group_code"]
+    return month_to_date(sales.dropna(subset=keys), calendar, keys, ["quantity"], "order_date")
 
 
 def standings(
@@ -68,68 +65,56 @@ def standings(
     return served.join(judged, _DAY, "left")
 
 
+def checkpoints(
+    service: DataFrame, steps: DataFrame, mapping: DataFrame, groups: DataFrame, days_left: int
+) -> DataFrame:
+    """Each customer's standing ``days_left`` before every month end, and what it then achieved."""
+    verdicts = achievers_on(service.where("d_date = eomonth"), steps, mapping, groups)
+    earlier = (
+        Window.partitionBy("customer_code")
+        .orderBy("d_date")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        standings(service.where(f"datediff(eomonth, d_date) = {days_left}"), steps, mapping, groups)
+        .join(verdicts.withColumn("d_date", F.date_sub("d_date", days_left)), _DAY, "left")
+        .fillna(0, ["achieved"])
+        .withColumn("track_record", F.avg("achieved").over(earlier))
+        .withColumn("usual_progress", F.avg("mean_progress").over(earlier))
+    )
+
+
 def ranking_outlook(warehouse: Warehouse, cutoff: date) -> DataFrame:
     """Learn from how customers stood equally long before the end of each earlier month.
 
-    In a month's last week every order counts, settled or not, so both the standing and the
-    verdict at the month's end rest on sales as ordered.
+    No day's service list depends on a later export, so only the sales have to be built a second
+    time, as they were known at the cutoff.
     """
-    sales, plans, calendar, mapping = warehouse.frames(
-        SALES_DATA, VISIT_PLAN_APPEND, DIM_DATE, ASSESSMENT_CONDITION_MAPPING
-    )
+    exports, calendar, mapping = warehouse.frames(SALES_DATA, DIM_DATE, ASSESSMENT_CONDITION_MAPPING)
     today = calendar.where(F.col("d_date") == cutoff).first()
     if today is None:
         raise ValueError(f"the calendar has no {cutoff}")
+    service, sales, groups = warehouse.frames(service_list, enriched_sales, required_groups)
 
-    known_logs = {
-        SALES_DATA: split_exports(sales, cutoff)[0],
-        VISIT_PLAN_APPEND: split_exports(plans, cutoff)[0],
-    }
-    known_service, known_sales, groups = warehouse.frames(
-        service_list, enriched_sales, required_groups, given=known_logs
-    )
+    so_far = calendar.where(F.col("d_date") <= cutoff)
+    known_exports, _ = split_exports(exports, cutoff)
+    known_sales = warehouse.frame(enriched_sales, given={SALES_DATA: known_exports})
+    known_steps = materialize(ordered_steps(known_sales, so_far))
+    known_service = with_calendar(service, so_far, "d_date", "eomonth")
     days_left = (today.eomonth - cutoff).days
-    is_checkpoint = F.datediff("eomonth", "d_date") == days_left
-    is_past_close = F.expr(f"d_date = eomonth AND d_date < DATE'{cutoff}'")
-    dated = with_calendar(known_service, calendar.where(F.col("d_date") <= cutoff), "d_date", "eomonth")
-    known_service = materialize(dated.where(is_checkpoint | is_past_close))
-    known_steps = materialize(_as_ordered(known_sales, calendar))
+    history = materialize(checkpoints(known_service, known_steps, mapping, groups, days_left))
 
-    verdicts = month_end_verdicts(warehouse, known_service.where(is_past_close), known_steps)
-    earlier = (
-        Window.partitionBy("customer_code")
-        .orderBy("d_date")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    is_now = F.col("d_date") == cutoff
+    scored = with_probability(
+        history.where(~is_now), history.where(is_now), FEATURES, "achieved", "achieve_probability"
     )
-    history = materialize(
-        standings(known_service.where(is_checkpoint), known_steps, mapping, groups)
-        .withColumn("eomonth", F.date_add("d_date", days_left))
-        .join(verdicts, ["customer_code", "eomonth"], "left")
-        .fillna(0, ["achieved"])
-        .withColumn("track_record", F.avg("achieved").over(earlier))
-        .withColumn("usual_progress", F.avg("mean_progress").over(earlier))
-    )
-
-    service, all_sales = warehouse.frames(service_list, enriched_sales)
-    service = materialize(service.where(F.col("d_date").isin(cutoff, today.eomonth)))
-    steps = _as_ordered(all_sales, calendar.where(F.col("eomonth") == today.eomonth))
-    outcome = month_end_verdicts(warehouse, service.where(F.col("d_date") == today.eomonth), steps)
-    current = (
-        service.where(F.col("d_date") == cutoff)
-        .select(*_DAY)
-        .distinct()
-        .join(history.drop("achieved", "eomonth"), _DAY, "left")
+    steps = ordered_steps(sales, calendar.where(F.col("eomonth") == today.eomonth))
+    outcome = achievers_on(service.where(F.col("d_date") == today.eomonth), steps, mapping, groups)
+    return (
+        scored.drop("achieved")
         .join(outcome, "customer_code", "left")
-        .fillna(0, ["achieved"])
+        .selectExpr("customer_code", "coalesce(achieved, 0) AS achieved", "achieve_probability")
     )
-    training = history.where(F.col("eomonth") < cutoff)
-    scored = with_probability(training, current, FEATURES, "achieved", "achieve_probability")
-    return scored.select("customer_code", "achieved", "achieve_probability")
-
-
-def _as_ordered(sales: DataFrame, calendar: DataFrame) -> DataFrame:
-    keys = ["customer_code", "sku_group_code"]
-    return month_to_date(sales.dropna(subset=keys), calendar, keys, ["quantity"], "order_date")
 
 
 def month_end_ranking_model(

@@ -14,6 +14,7 @@ from routemart.models import (
     sales,
     sales_force,
     scorecard,
+    service,
     to_date,
     visits,
 )
@@ -45,7 +46,7 @@ PUBLISHED = (
     sales.order_headers,
     sales.order_details,
     to_date.cumulative_sales,
-    visits.service_list,
+    service.service_list,
     to_date.active_customers,
     attainment.achieved_segments,
     attainment.achieved_rankings,

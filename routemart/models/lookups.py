@@ -11,6 +11,9 @@ from routemart.sources.catalog import (
     SKU_GROUP,
 )
 
+# The service list of a month's last week is that of the Saturday before it.
+FROZEN_DAYS_BEFORE_MONTH_END = 8
+
 
 def code_list(code_lists: DataFrame, list_name: str, **columns: str) -> DataFrame:
     """The distinct entries of one list; each keyword names a result column and its source."""
@@ -75,16 +78,10 @@ def product_groups(groups: DataFrame) -> DataFrame:
 
 @model("dim_date_sol", DIM_DATE)
 def service_calendar(calendar: DataFrame) -> DataFrame:
-    """Add ``sol_date``, the day whose service outlet list applies.
-
-    The list is frozen for a month's last week on the Saturday before it, which is eight days
-    before that week's Sunday.
-    """
-    return calendar.selectExpr(
-        *("year", "month", "eomonth", "week", "eoweek", "d_date", "is_last_week"),
-        """CASE WHEN is_last_week != 1 THEN d_date
-                WHEN week > 1 THEN date_sub(eoweek, 8) END AS sol_date""",
-    )
+    """Add ``sol_date``, the day whose service outlet list applies."""
+    frozen_on = f"if(week > 1, date_sub(eomonth, {FROZEN_DAYS_BEFORE_MONTH_END}), NULL)"
+    kept = ["year", "month", "eomonth", "week", "eoweek", "d_date", "is_last_week"]
+    return calendar.selectExpr(*kept, f"if(is_last_week = 1, {frozen_on}, d_date) AS sol_date")
 
 
 def dim_area(spark: SparkSession, source_dir: str, **options) -> DataFrame:

@@ -16,8 +16,8 @@ from routemart.models.attainment import (
     rule_matches,
 )
 from routemart.models.rules import GROUP, SEGMENT, required_groups
-from routemart.models.to_date import CUSTOMER_MONTH, group_steps
-from routemart.models.visits import PROFILE, service_list
+from routemart.models.service import PROFILE, service_list
+from routemart.models.to_date import group_steps
 from routemart.operators.fiscal import each_day
 from routemart.operators.intervals import lookup_version
 from routemart.plans import Warehouse, model

@@ -1,7 +1,7 @@
 """Settled month-to-date sales of served customers, and who is active by them.
 
-Totals are held as steps, intervals within which they don't change. Days appear only in the last
-join with the service list, so the daily rows, by far the most numerous, are never shuffled.
+Totals are held as steps, intervals within which they don't change, and meet the service list's
+spells in overlap joins.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,106 +13,111 @@ from routemart.models.bridges import three_way_bridge
 from routemart.models.parties import customer_versions
 from routemart.models.products import product_versions
 from routemart.models.sales import customer_product_sales, enriched_sales
-from routemart.models.visits import served_days, service_list
-from routemart.operators.fiscal import MONTH, clip_to_calendar, each_day, month_to_date
-from routemart.operators.intervals import lookup_version, temporal_left_join
+from routemart.models.service import CUSTOMER_MONTH, as_served, listed_spans
+from routemart.operators.day_sets import day_runs
+from routemart.operators.fiscal import (
+    MONTH,
+    clip_to_calendar,
+    each_day,
+    month_to_date,
+    with_calendar,
+)
+from routemart.operators.intervals import coverage, overlap_join, temporal_left_join
 from routemart.plans import Warehouse, model
 from routemart.sources.catalog import DIM_DATE, DIM_QTY_CONDITION
 
-CUSTOMER_MONTH = ("customer_code", *MONTH)
-
 
-def _settled_steps(sales: DataFrame, calendar: DataFrame, item: str) -> DataFrame:
-    keys, measures = ["customer_code", item], ["quantity", "nsr"]
-    steps = month_to_date(sales, calendar, keys, measures, "order_date", settled_on="settle_date")
-    return steps.withColumn("nsr", F.col("nsr").cast(MONEY)).drop("eomonth")
+def settled_steps(sales: DataFrame, calendar: DataFrame, item: str, *measures: str) -> DataFrame:
+    """Month-to-date totals per customer and ``item``, counting a line once its settlement shows."""
+    named = sales.where("customer_code IS NOT NULL")
+    keys = ["customer_code", item]
+    steps = month_to_date(named, calendar, keys, measures, "order_date", settled_on="settle_date")
+    return steps.drop("eomonth")
 
 
-@model("group_sales_steps", enriched_sales, DIM_DATE)
+@model("group_quantity_steps", enriched_sales, DIM_DATE)
 def group_steps(sales: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Settled month-to-date totals per customer and product group."""
-    return _settled_steps(sales.where("customer_code IS NOT NULL"), calendar, "sku_group_code")
-
-
-@model("product_sales_steps", enriched_sales, DIM_DATE)
-def product_steps(sales: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Settled month-to-date totals per customer and product."""
-    return _settled_steps(customer_product_sales(sales), calendar, "product_code")
+    return settled_steps(sales, calendar, "sku_group_code", "quantity")
 
 
-@model("served_sales_to_date", service_list, group_steps)
-def served_sales(service: DataFrame, steps: DataFrame) -> DataFrame:
-    daily = lookup_version(served_days(service), steps, CUSTOMER_MONTH, "d_date", "inner")
-    return daily.select(
+@model("served_sales_to_date", listed_spans, enriched_sales, DIM_DATE)
+def served_sales(listed: DataFrame, sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    steps = settled_steps(sales, calendar, "sku_group_code", "quantity", "nsr")
+    spans = overlap_join(as_served(listed), steps, CUSTOMER_MONTH)
+    return each_day(spans.withColumn("nsr", F.col("nsr").cast(MONEY))).select(
         "d_date", "customer_code", "sku_group_code", "quantity", "nsr", "service_rows"
     )
 
 
-@model("customer_relationship_spans", customer_versions, three_way_bridge, stored=True)
-def customer_relationship_spans(customers: DataFrame, bridge: DataFrame) -> DataFrame:
-    """A ``rel_code``, or null, for every dimension row of a customer, and when it applies."""
+@model("served_relationship_spans", listed_spans, customer_versions, three_way_bridge, stored=True)
+def served_relationships(listed: DataFrame, customers: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Served spans with a ``rel_code``, or null, per customer row covering the list's date."""
     sid = "customer_code_sid"
     versions = customers.select("customer_code", sid, *VALIDITY)
-    return temporal_left_join(versions, bridge.select(sid, "rel_code", *VALIDITY), [sid]).drop(sid)
+    related = temporal_left_join(versions, bridge.select(sid, "rel_code", *VALIDITY), [sid])
+    return as_served(overlap_join(listed, related.drop(sid), ["customer_code"]))
 
 
 @model(
     "fact_sales_settled_cumulative",
-    service_list,
-    product_steps,
-    customer_relationship_spans,
+    served_relationships,
+    enriched_sales,
     product_versions,
+    DIM_DATE,
 )
 def cumulative_sales(
-    service: DataFrame, steps: DataFrame, relationships: DataFrame, products: DataFrame
+    served: DataFrame, sales: DataFrame, products: DataFrame, calendar: DataFrame
 ) -> DataFrame:
-    """The relationship is that of the service date, the product version that of the day itself.
-
-    A sale counts once for each of the day's service rows.
-    """
+    """A sale counts once per service row, under the product version of each day it shows on."""
+    steps = settled_steps(customer_product_sales(sales), calendar, "product_code", "quantity", "nsr")
     products = products.select("product_code", "product_code_sid", *VALIDITY)
     steps = temporal_left_join(steps, products, ["product_code"])
-    days = lookup_version(served_days(service), relationships, ["customer_code"], "sol_date")
-    return lookup_version(days, steps, CUSTOMER_MONTH, "d_date", "inner").selectExpr(
-        "d_date AS cumulative_date",
-        "rel_code",
-        "product_code_sid",
-        "quantity * service_rows AS quantity_cumulative",
-        f"CAST(nsr * service_rows AS {MONEY}) AS nsr_cumulative",
+    totals = {
+        "quantity_cumulative": F.expr("quantity * service_rows"),
+        "nsr_cumulative": F.expr("nsr * service_rows").cast(MONEY),
+    }
+    spans = overlap_join(served, steps, CUSTOMER_MONTH).withColumns(totals)
+    return each_day(spans).selectExpr(
+        "d_date AS cumulative_date", "rel_code", "product_code_sid", *totals
     )
 
 
-@model("daily_activity_thresholds", DIM_QTY_CONDITION, DIM_DATE, stored=True)
+@model("activity_thresholds", DIM_QTY_CONDITION, DIM_DATE, stored=True)
 def activity_thresholds(conditions: DataFrame, calendar: DataFrame) -> DataFrame:
-    """At most one row per calendar day: its number of ``conditions`` and the lowest threshold."""
+    """Disjoint periods of the calendar, with their number of ``conditions`` and lowest threshold."""
     periods = conditions.withColumnsRenamed({"start_date": START, "end_date": END})
-    return (
-        each_day(clip_to_calendar(periods, calendar))
-        .groupBy("d_date")
+    daily = (
+        with_calendar(each_day(clip_to_calendar(periods, calendar)), calendar, "d_date", *MONTH)
+        .groupBy(*MONTH, "d_date")
         .agg(F.count("*").alias("conditions"), F.min("qty_condition").alias("threshold"))
     )
+    return day_runs(daily, [*MONTH, "conditions", "threshold"], "d_date").drop("day_count")
 
 
-def days_reaching_threshold(
-    service: DataFrame, steps: DataFrame, thresholds: DataFrame, score: str
+def _reaching_threshold(
+    listed: DataFrame, steps: DataFrame, thresholds: DataFrame, score: str
 ) -> DataFrame:
-    """The served days on which the SQL ``score`` of some product group reaches the threshold."""
-    days = served_days(service).join(F.broadcast(thresholds), "d_date")
-    reached = f"{score} >= threshold"
-    active = lookup_version(days, steps, CUSTOMER_MONTH, "d_date", "left_semi", where=reached)
-    return active.selectExpr("d_date", "customer_code", "1 AS is_active")
+    """When the SQL ``score`` of some product group of a served customer reaches the threshold."""
+    # There is at most one threshold period per calendar day.
+    served = overlap_join(as_served(listed), F.broadcast(thresholds), MONTH)
+    reached = overlap_join(served, steps, CUSTOMER_MONTH).where(f"{score} >= threshold")
+    return coverage(reached, CUSTOMER_MONTH)
 
 
-@model("daily_active_customer", service_list, group_steps, activity_thresholds)
-def active_customers(service: DataFrame, steps: DataFrame, thresholds: DataFrame) -> DataFrame:
+@model("active_spells", listed_spans, group_steps, activity_thresholds)
+def active_spells(listed: DataFrame, steps: DataFrame, thresholds: DataFrame) -> DataFrame:
     """A quantity counts once for each of the day's service rows and conditions."""
-    score = "quantity * service_rows * conditions"
-    return days_reaching_threshold(service, steps, thresholds, score)
+    return _reaching_threshold(listed, steps, thresholds, "quantity * service_rows * conditions")
+
+
+@model("active_spells_count_once", listed_spans, group_steps, activity_thresholds)
+def active_spells_once(listed: DataFrame, steps: DataFrame, thresholds: DataFrame) -> DataFrame:
+    return _reaching_threshold(listed, steps, thresholds, "quantity")
 
 
-@model("active_customer_count_once", service_list, group_steps, activity_thresholds)
-def active_customers_once(service: DataFrame, steps: DataFrame, thresholds: DataFrame) -> DataFrame:
-    return days_reaching_threshold(service, steps, thresholds, "quantity")
+@model("daily_active_customer", active_spells)
+def active_customers(spells: DataFrame) -> DataFrame:
+    return each_day(spells).selectExpr("d_date", "customer_code", "1 AS is_active")
 
 
 def served_sales_to_date(spark: SparkSession, source_dir: str, **options) -> DataFrame:

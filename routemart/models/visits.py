@@ -1,4 +1,4 @@
-"""Visit plans, and the daily list of served customers that follows from them."""
+"""Visit plans: which are valid, which call for a visit on a given day, and their history."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from routemart.functions.keys import END, START, VALIDITY
 from routemart.functions.measures import flag
 from routemart.models.bridges import three_way_bridge
-from routemart.models.lookups import channels, rankings, service_calendar, subchannels
-from routemart.models.parties import customer_versions, records, vendor_versions
+from routemart.models.parties import customer_versions, records
 from routemart.models.sales_force import route_versions
 from routemart.operators.day_sets import day_runs
-from routemart.operators.fiscal import MONTH, with_calendar
+from routemart.operators.fiscal import with_calendar
 from routemart.operators.intervals import (
     coverage,
     lookup_version,
@@ -33,8 +32,6 @@ WEEKDAY_FLAGS = (
 )
 HAS_WEEKDAY = " OR ".join(f"{name} = '1'" for name in WEEKDAY_FLAGS)
 ASSIGNMENT = ("customer_code", "route_code")
-# What decides which assortment rules apply to a served customer.
-PROFILE = ("region_code", "channel_code", "ranking_code")
 
 # A plan that is missing from up to two exports in a row is taken to have continued.
 MAX_EXPORT_STEP_DAYS = 3
@@ -98,67 +95,6 @@ def visit_plans(exports: DataFrame, relationships: DataFrame) -> DataFrame:
     )
 
 
-@model(
-    "serviceable_relationships",
-    three_way_bridge,
-    customer_versions,
-    vendor_versions,
-    route_versions,
-    subchannels,
-    channels,
-    rankings,
-    stored=True,
-)
-def serviceable_relationships(
-    bridge: DataFrame,
-    customers: DataFrame,
-    vendors: DataFrame,
-    routes: DataFrame,
-    outlet_types: DataFrame,
-    known_channels: DataFrame,
-    known_rankings: DataFrame,
-) -> DataFrame:
-    """Relationships of trading customers with a known channel and ranking on routes in use."""
-    channel_of_type = outlet_types.join(known_channels, "channel_code", "left_semi")
-    classified = (
-        customers.where("isactive = '1'")
-        .join(known_rankings, "ranking_code", "left_semi")
-        .join(channel_of_type, "sub_channel_code")
-        .select("customer_code_sid", "customer_code", *PROFILE)
-    )
-    in_use = routes.where("is_active = 'Yes'").select("route_code_sid", "route_code")
-    return (
-        bridge.join(classified, "customer_code_sid")
-        .join(vendors.select("vendor_code_sid", "vendor_code").distinct(), "vendor_code_sid")
-        .join(in_use.distinct(), "route_code_sid")
-        .select("rel_code", *PROFILE, "customer_code", "vendor_code", "route_code")
-        .distinct()
-    )
-
-
-@model("daily_service_customer", visit_plans, serviceable_relationships, service_calendar)
-def service_list(plans: DataFrame, serviceable: DataFrame, calendar: DataFrame) -> DataFrame:
-    served = ["region_code", "ranking_code", "channel_code"]
-    served += ["customer_code", "vendor_code", "route_code"]
-    listed = (
-        plans.where("active = '1'")
-        .selectExpr("d_date AS sol_date", "rel_code")
-        .join(F.broadcast(calendar.select("sol_date")), "sol_date", "left_semi")
-        .join(serviceable, "rel_code")
-        .select("sol_date", *served)
-        .distinct()
-    )
-    return listed.join(F.broadcast(calendar), "sol_date").selectExpr(
-        *MONTH, "week", "eoweek", "is_last_week", "d_date", "sol_date", *served, "1 AS is_service"
-    )
-
-
-def served_days(service: DataFrame) -> DataFrame:
-    """One row per served customer and day; ``service_rows`` says how often the list has it."""
-    days = service.groupBy("customer_code", *MONTH, "d_date", "sol_date")
-    return days.agg(F.count("*").alias("service_rows"))
-
-
 def due_visits(exports: DataFrame, calendar: DataFrame) -> DataFrame:
     """A row for each plan that calls for a visit on the very day of its export."""
     flagged_today = f"element_at(array({', '.join(WEEKDAY_FLAGS)}), day_week) = '1'"
@@ -195,11 +131,6 @@ def fact_visit_plan(spark: SparkSession, source_dir: str, **options) -> DataFram
     return Warehouse(spark, source_dir, **options).publish(visit_plans)
 
 
-def daily_service_customer(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Store the daily list of served customers, frozen through each month's last week."""
-    return Warehouse(spark, source_dir, **options).publish(service_list)
-
-
 def visit_plan_history(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Compress the daily plan exports into the intervals in which each plan kept appearing."""
     return Warehouse(spark, source_dir, **options).frame(plan_versions)

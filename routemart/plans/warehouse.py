@@ -104,6 +104,7 @@ class Warehouse:
             if node not in to_compute:
                 return self.store.read(node.name)
             inputs = [results[upstream].result() for upstream in node.inputs]
+            self.spark.sparkContext.setJobDescription(node.name)
             rows = node(*inputs, run_date=self.run_date) if node.takes_run_date else node(*inputs)
             if node.stored or node in to_store or readers[node] > 1:
                 return materialize(rows) if is_variant(node) else self._store(node, rows)

@@ -4,19 +4,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routemart.functions.measures import sales_totals
-from routemart.models.attainment import achieved_rankings
+from routemart.models.attainment import achievers_on
 from routemart.models.parties import customer_timeline, customer_versions
+from routemart.models.rules import required_groups
 from routemart.models.sales import ORDER_KEY, purchases
 from routemart.models.sales_force import org_days
-from routemart.models.to_date import active_customers
-from routemart.models.visits import planned_visits, service_list
+from routemart.models.service import service_list
+from routemart.models.to_date import active_customers, group_steps
+from routemart.models.visits import planned_visits
 from routemart.operators.fiscal import MONTH, with_calendar
 from routemart.operators.frames import null_safe_join, stack
 from routemart.operators.intervals import lookup_version
 from routemart.operators.latest import latest_per_key
 from routemart.plans import Warehouse, model
 from routemart.reports.sales import fiscal_lines
-from routemart.sources.catalog import DIM_DATE, SALES_DATA
+from routemart.sources.catalog import ASSESSMENT_CONDITION_MAPPING, DIM_DATE, SALES_DATA
 
 CHAIN_OF_COMMAND = ("asm_code", "tsm_code", "sales_rep_code")
 # The level of a total that is grouped by none, one, two or all three of those codes.
@@ -76,26 +78,41 @@ def acquisition(
     )
 
 
+@model("month_end_service", service_list, DIM_DATE)
+def month_end_service(service: DataFrame, calendar: DataFrame) -> DataFrame:
+    return at_month_ends(service, calendar)
+
+
 @model(
-    "route_month_results", service_list, active_customers, achieved_rankings, DIM_DATE, stored=True
+    "route_month_results",
+    month_end_service,
+    active_customers,
+    group_steps,
+    ASSESSMENT_CONDITION_MAPPING,
+    required_groups,
+    DIM_DATE,
+    stored=True,
 )
 def route_results(
-    service: DataFrame, active: DataFrame, rankings: DataFrame, calendar: DataFrame
+    service: DataFrame,
+    active: DataFrame,
+    steps: DataFrame,
+    mapping: DataFrame,
+    groups: DataFrame,
+    calendar: DataFrame,
 ) -> DataFrame:
     day = ["d_date", "customer_code"]
     route = [*MONTH, "region_code", "route_code"]
-    achieving = at_month_ends(rankings, calendar).select(*day, "is_pass_ranking").distinct()
     return (
-        at_month_ends(service, calendar)
-        .select(*day, *route)
+        service.select(*day, *route)
         .distinct()
         .join(at_month_ends(active, calendar).drop(*MONTH), day, "left")
-        .join(achieving, day, "left")
+        .join(achievers_on(service, steps, mapping, groups), day, "left")
         .groupBy(*route)
         .agg(
             F.count("*").alias("served"),
             F.count("is_active").alias("active"),
-            F.count("is_pass_ranking").alias("achieving"),
+            F.count("achieved").alias("achieving"),
         )
         .selectExpr("*", "active / served AS active_rate", "achieving / served AS achieving_rate")
     )

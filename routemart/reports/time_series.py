@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from routemart.functions.keys import END, START
 from routemart.functions.measures import money, sales_totals, total_money
 from routemart.models.sales import latest_lines, purchases
-from routemart.models.to_date import active_customers
-from routemart.models.visits import service_list
+from routemart.models.service import as_served, listed_spells
+from routemart.models.to_date import active_spells
 from routemart.operators.day_sets import day_runs
 from routemart.operators.fiscal import clip_to_calendar, each_day
 from routemart.operators.frames import stack
-from routemart.operators.intervals import FIRST_DAY, LAST_DAY, interval_totals, with_reach
+from routemart.operators.intervals import FIRST_DAY, LAST_DAY, coverage, interval_totals, with_reach
 from routemart.plans import Warehouse, model
 from routemart.sources.catalog import DIM_DATE, SALES_DATA
 
@@ -90,16 +90,16 @@ def open_receivables(cohorts: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-@model("customer_status_spells", service_list, active_customers, DIM_DATE)
-def status_spells(service: DataFrame, active: DataFrame, calendar: DataFrame) -> DataFrame:
+@model("customer_status_spells", listed_spells, active_spells, DIM_DATE)
+def status_spells(listed: DataFrame, active: DataFrame, calendar: DataFrame) -> DataFrame:
     """Only served customers are active, so the number of lists a customer is on is its status."""
     listings = stack(
-        service.selectExpr("customer_code", "d_date", "'served' AS list"),
-        active.selectExpr("customer_code", "d_date", "'active' AS list"),
+        as_served(listed).selectExpr("customer_code", START, END, "'served' AS list"),
+        active.selectExpr("customer_code", START, END, "'active' AS list"),
     )
     # Each run comes with an interval of no weight before it, so that the first spell is there too.
     weighted = f"stack(2, {START}, 1, {FIRST_DAY}, 0) AS ({START}, lists)"
-    runs = day_runs(listings, ["customer_code", "list"], "d_date")
+    runs = coverage(listings, ["customer_code", "list"])
     levels = interval_totals(
         runs.selectExpr("customer_code", END, weighted), ["customer_code"], ["lists"]
     )

@@ -17,13 +17,27 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For a session on one machine, where the jobs are thousands of small tasks. Each would otherwise
+# allocate and zero memory pages of up to 64 MB.
+LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+    ),
+}
+
 
-def create_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
+def create_session(
+    master: str | None = None, conf: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session for the jobs. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("routemart")
+    settings = {"spark.app.name": "routemart", **SESSION_SETTINGS}
     if master:
-        builder = builder.master(master)
-    return prepare_session(builder.config(map={**SESSION_SETTINGS, **(conf or {})}).getOrCreate())
+        settings["spark.master"] = master
+        settings |= LOCAL_SETTINGS if master.startswith("local") else {}
+    return prepare_session(SparkSession.builder.config(map=settings | dict(conf or {})).getOrCreate())
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:

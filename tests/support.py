@@ -20,12 +20,7 @@ from routemart.sources.catalog import Source
 
 
 def local_session() -> SparkSession:
-    conf = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = create_session("local[*]", conf)
+    session = create_session("local[*]", {"spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
