@@ -1,7 +1,6 @@
 """Making names comparable."""
 
-import pyarrow as pa
-import pyarrow.compute as pc
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,8 +9,8 @@ def comparable_name(column: str) -> Column:
     """A name in Unicode NFC and lower case, with single inner spaces and no outer ones."""
 
     # Spark has no Unicode normalization of its own.
-    @F.arrow_udf("string")
-    def compose(names: pa.Array) -> pa.Array:
-        return pc.utf8_normalize(names, "NFC")
+    @F.pandas_udf("string")
+    def compose(names: pd.Series) -> pd.Series:
+        return names.str.normalize("NFC")
 
     return F.trim(F.regexp_replace(F.lower(compose(column)), " +", " "))

@@ -43,18 +43,18 @@ def merge_product_exports(
 
 
 def dim_product_merge(
-    spark: SparkSession, source_dir: str, loaded_through: date = DEFAULT_CLOSE_DATE, **options
+    spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CLOSE_DATE, **options
 ) -> DataFrame:
-    """Prolong, close and open product versions with the exports after ``loaded_through``.
+    """Prolong, close and open product versions with the exports after ``cutoff``.
 
     A missing dimension is first built from the exports through that day, as of the day after.
     """
     warehouse = Warehouse(spark, source_dir, **options)
     exports, code_lists = warehouse.frames(SKU_MASTER, CODE_LISTS)
-    earlier, later = split_exports(exports, loaded_through)
+    earlier, later = split_exports(exports, cutoff)
     if HISTORY.name not in warehouse.store:
         with warehouse.store.transaction() as tx:
-            merge_product_exports(tx, earlier, code_lists, loaded_through + timedelta(days=1))
+            merge_product_exports(tx, earlier, code_lists, cutoff + timedelta(days=1))
     with warehouse.store.transaction() as tx:
         merge_product_exports(tx, later, code_lists, warehouse.run_date)
     return warehouse.store.read(DIMENSION.name)

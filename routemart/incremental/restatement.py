@@ -70,16 +70,16 @@ def _before_and_after(published: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def customer_mtd_restatement(
-    spark: SparkSession, source_dir: str, closed_on: date = DEFAULT_CLOSE_DATE, **options
+    spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CLOSE_DATE, **options
 ) -> DataFrame:
     """Refresh the figures published at a close with later exports, and report each that changed.
 
-    Missing figures are first published from the exports through ``closed_on``.
+    Missing figures are first published from the exports through ``cutoff``.
     """
     warehouse = Warehouse(spark, source_dir, **options)
     sales, calendar = warehouse.frames(SALES_DATA, DIM_DATE)
-    earlier, later = split_exports(sales, closed_on)
+    earlier, later = split_exports(sales, cutoff)
     for exports in [later] if FIGURES.name in warehouse.store else [earlier, later]:
         with warehouse.store.transaction() as tx:
-            restate(tx, exports, calendar, closed_on)
+            restate(tx, exports, calendar, cutoff)
     return warehouse.store.read(RESTATED.name).drop("eomonth")

@@ -75,30 +75,6 @@ def each_day(intervals: DataFrame) -> DataFrame:
     return non_empty(intervals).withColumn("d_date", days).drop(START, END)
 
 
-def fill_calendar(daily: DataFrame, keys: Sequence[str], calendar: DataFrame) -> DataFrame:
-    """Give every key of ``daily`` a row for each calendar day, with nulls where it had none.
-
-    ``daily`` has at most one row per key and ``d_date``. Each row generates the missing days next
-    to it, so the dense table is born where its key already lies and is never shuffled or joined.
-    """
-    by_day = Window.partitionBy(*keys).orderBy("d_date")
-    is_first = F.lag("d_date").over(by_day).isNull()
-    reach = {
-        START: F.when(is_first, F.col("_first")).otherwise(F.col("d_date")),
-        END: F.coalesce(F.date_sub(F.lead("d_date").over(by_day), 1), "_last"),
-    }
-    values = [name for name in daily.columns if name not in (*keys, "d_date")]
-    stretches = (
-        daily.withColumns({"_first": first_day(calendar), "_last": last_day(calendar)})
-        .where("d_date >= _first AND d_date <= _last")
-        .withColumns(reach)
-        .withColumnRenamed("d_date", "_observed")
-    )
-    return each_day(stretches).selectExpr(
-        *keys, "d_date", *(f"if(d_date = _observed, {name}, NULL) AS {name}" for name in values)
-    )
-
-
 def month_to_date(
     rows: DataFrame,
     calendar: DataFrame,

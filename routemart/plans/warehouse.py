@@ -47,8 +47,9 @@ class Warehouse:
         self._fingerprints: dict[str, str] = {}
 
     def build(self, *models: Model, force: bool = False) -> None:
-        """Store ``models``; with ``force``, also those of them that are up to date."""
-        self._run(models, to_store=models, forced=models if force else ())
+        """Store ``models``; with ``force``, build them and their inputs even if up to date."""
+        lineage = {node for model in models for node in (model, *model.upstream)}
+        self._run(models, to_store=models, forced=lineage if force else ())
 
     def publish(self, model: Model) -> DataFrame:
         """Build ``model`` anew, replace its table and return the stored rows."""
@@ -72,7 +73,7 @@ class Warehouse:
         self,
         wanted: Sequence[Node],
         to_store: Collection[Model] = (),
-        forced: Collection[Model] = (),
+        forced: Collection[Node] = (),
         given: Mapping[Node, DataFrame] | None = None,
     ) -> list[DataFrame]:
         given = given or {}

@@ -10,6 +10,7 @@ from routemart.functions.measures import MONEY, sales_totals, total_money
 from routemart.models.parties import customer_timeline
 from routemart.models.sales import ORDER_KEY, latest_lines
 from routemart.operators.fiscal import MONTH, with_calendar
+from routemart.operators.frames import null_safe_join
 from routemart.operators.intervals import lookup_version
 from routemart.operators.ranking import running_totals
 from routemart.plans import Warehouse, model
@@ -18,6 +19,7 @@ from routemart.sources.catalog import DIM_DATE
 TOP_PLACES = 10
 # A customer is in a class while those ahead of it hold less than this percentage of revenue.
 CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 
@@ -112,16 +114,27 @@ def revenue_classes(lines: DataFrame) -> DataFrame:
 
 @model("approx_order_value_quantiles", fiscal_lines)
 def order_value_quantiles(lines: DataFrame) -> DataFrame:
-    quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    estimates = F.percentile_approx("value", list(quantiles.values()), QUANTILE_ACCURACY)
-    return (
+    """The sketch works in doubles, so amounts too long for one are looked up again afterwards."""
+    group = [*MONTH, "vendor_code"]
+    orders = (
         lines.where("vendor_code IS NOT NULL")
         .groupBy(*MONTH, *ORDER_KEY)
         .agg(total_money("nsr").alias("value"))
-        .groupingSets([[*MONTH, "vendor_code"], [*MONTH]], *MONTH, "vendor_code")
-        .agg(F.count("*").alias("order_count"), estimates.alias("estimates"))
-        .withColumns({name: F.col("estimates")[at] for at, name in enumerate(quantiles)})
-        .drop("estimates")
+        .withColumn("vendor_code", F.expr("explode(array(vendor_code, NULL))"))
+        .withColumn("estimate", F.col("value").cast("double"))
+    )
+    sketched = F.percentile_approx("estimate", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    estimates = (
+        orders.groupBy(*group)
+        .agg(F.count("*").alias("order_count"), sketched.alias("estimates"))
+        .select(*group, "order_count", F.posexplode("estimates").alias("at", "estimate"))
+    )
+    long_amounts = orders.where("abs(estimate) >= 1e13").select(*group, "estimate", "value")
+    exact = f"coalesce(value, CAST(estimate AS {MONEY}))"
+    return (
+        null_safe_join(estimates, long_amounts, [*group, "estimate"], "left")
+        .groupBy(*group, "order_count")
+        .agg(*(F.expr(f"max(if(at = {n}, {exact}, NULL)) AS {q}") for n, q in enumerate(QUANTILES)))
     )
 
 

@@ -7,7 +7,7 @@ anywhere before it leaves the previous tables as they were. Nothing is overwritt
     <root>/_manifests/0000000007.json
     <root>/<table>/<write id>/[part=<value>/]*.parquet
 
-A store takes one writing application at a time, and any number of readers.
+A store takes any number of readers, and one writing application, whose jobs may run side by side.
 """
 
 import json
@@ -27,6 +27,11 @@ from routemart.sources.files import Folder
 _MANIFESTS = "_manifests"
 _PART = "part"
 _UNDIVIDED = "all"
+_COMMIT_LOCK = threading.Lock()
+
+
+class ConcurrentWrite(RuntimeError):
+    """Another job changed a table or note while a transaction was changing it too."""
 
 
 @dataclass(frozen=True)
@@ -132,33 +137,28 @@ class Transaction(Snapshot):
 
 
 class TableStore(Snapshot):
-    """The tables under ``root``, as of opening it and of each commit made through it."""
+    """The tables under ``root``, as of opening it or of its latest transaction."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, Folder(spark, root), {"tables": {}, "notes": {}})
-        self._lock = threading.Lock()
         self._version = 0
-        newest = self.root.last_name(f"{_MANIFESTS}/*.json")
-        if newest:
-            self._version = int(newest.removesuffix(".json"))
-            self._manifest = json.loads(self.root.read_text(f"{_MANIFESTS}/{newest}"))
+        self._catch_up()
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Commit the changes made in the block if it ends without an error.
-
-        Threads may hold transactions side by side as long as they change different tables.
-        """
-        base = self._manifest
+        """Commit the changes made in the block if it ends without an error."""
+        with _COMMIT_LOCK:
+            self._catch_up()
+            base = self._manifest
         edited = deepcopy(base)
         yield Transaction(self.spark, self.root, edited)
         if edited == base:
             return
-        with self._lock:
+        with _COMMIT_LOCK:
+            self._catch_up()
             manifest = {
-                section: self._manifest[section]
-                | {key: value for key, value in entries.items() if base[section].get(key) != value}
-                for section, entries in edited.items()
+                section: _rebased(base[section], edited[section], self._manifest[section])
+                for section in edited
             }
             draft = f"{_MANIFESTS}/{uuid4().hex}.draft"
             self.root.write_text(draft, json.dumps(manifest))
@@ -180,3 +180,21 @@ class TableStore(Snapshot):
         """Make every table available to ``spark.sql`` under its name."""
         for name in self.table_names:
             self.read(name).createOrReplaceTempView(name)
+
+    def _catch_up(self) -> None:
+        newest = self.root.last_name(f"{_MANIFESTS}/*.json")
+        version = int(newest.removesuffix(".json")) if newest else 0
+        if version > self._version:
+            self._manifest = json.loads(self.root.read_text(f"{_MANIFESTS}/{newest}"))
+            self._version = version
+
+
+def _rebased(base: dict, edited: dict, current: dict) -> dict:
+    """Carry the entries that a transaction edited over to what has been committed meanwhile."""
+    changed = {key: value for key, value in edited.items() if base.get(key) != value}
+    for key, value in changed.items():
+        # A table built whole from its sources owes nothing to the one it replaces.
+        is_rebuilt = isinstance(value, dict) and value.get("stamp")
+        if current.get(key) != base.get(key) and not is_rebuilt:
+            raise ConcurrentWrite(key)
+    return current | changed

@@ -21,6 +21,7 @@ WEEKLY_LINES = lines_table("weekly_vendor_lines")
 ALERTS = Table("overdue_orders", "trunc(first_export, 'week')")
 ORDERS = Table("exported_orders", "trunc(first_export, 'week')")
 PAYMENT_TERM_DAYS = 14
+_TIME = "overdue_orders.newest_export"
 
 
 def maintain_latest_lines(
@@ -74,13 +75,6 @@ def watch_overdue_orders(
 
 
 def _update_alerts(tx: Transaction, batch: DataFrame) -> None:
-    newest = batch.agg(F.max("__export_date")).first()[0]
-    if newest is None:
-        return
-    before = date.fromisoformat(tx.notes.get(ALERTS.name, str(newest)))
-    now = max(before, newest)
-    tx.notes[ALERTS.name] = str(now)
-
     order = ["customer_code", "vendor_code", "order_code"]
     settled_in = F.when(day_first_date("settlement_date").isNotNull(), F.col("__export_date"))
     seen = batch.groupBy(*order).agg(
@@ -88,19 +82,23 @@ def _update_alerts(tx: Transaction, batch: DataFrame) -> None:
     )
     earliest = {name: f"least(old.{name}, new.{name})" for name in seen.drop(*order).columns}
     weeks = ORDERS.partitions_of(upsert(tx, ORDERS, seen, order, earliest))
-    weeks |= _weeks_falling_due(before, now)
+    weeks |= _advance_time(tx, batch.agg(F.max("__export_date")).first()[0])
     overdue = (
         tx.read(ORDERS.name, weeks)
         .withColumn("due_date", F.date_add("first_export", PAYMENT_TERM_DAYS))
-        .where(f"due_date < DATE'{now}' AND (settled_export <= due_date) IS NOT TRUE")
+        .where(F.col("due_date") < F.lit(tx.notes.get(_TIME)).cast("date"))
+        .where("settled_export IS NULL OR settled_export > due_date")
         .select(*order, "first_export", "due_date", "settled_export")
     )
     tx.replace_partitions(ALERTS, overdue, weeks)
 
 
-def _weeks_falling_due(before: date, now: date) -> set[str]:
-    """The partitions of the orders whose due date passes as time moves from ``before`` to ``now``."""
-    first_exports = (
-        before + timedelta(days=elapsed - PAYMENT_TERM_DAYS) for elapsed in range((now - before).days)
-    )
+def _advance_time(tx: Transaction, newest_export: date | None) -> set[str]:
+    """Move the stream's time on, and return the partitions of the orders that thereby fall due."""
+    if newest_export is None:
+        return set()
+    before = date.fromisoformat(tx.notes.get(_TIME, str(newest_export)))
+    tx.notes[_TIME] = str(max(before, newest_export))
+    due_dates = (before + timedelta(days=n) for n in range((newest_export - before).days))
+    first_exports = (due - timedelta(days=PAYMENT_TERM_DAYS) for due in due_dates)
     return {str(day - timedelta(days=day.weekday())) for day in first_exports}

@@ -3,13 +3,16 @@
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import contextmanager
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +20,8 @@ from pyspark.sql.types import StructType
 from routemart.definitions import prerequisites, statements
 from routemart.session import create_session
 from routemart.sources.catalog import Source
+from routemart.sources.files import Folder
+from routemart.sources.store import TableStore
 
 
 def local_session() -> SparkSession:
@@ -72,6 +77,19 @@ def sale(order: str, exported: int, ordered: int | None = 0, **other) -> dict:
     } | other
 
 
+def reopened(store: TableStore) -> TableStore:
+    """The store as a new application would find it."""
+    return TableStore(store.spark, store.root.path)
+
+
+@contextmanager
+def stopped_before_commit(surfacing_as: type[Exception] = InterruptedError):
+    """Stop the job in the block at the worst moment: all files written, nothing published."""
+    with mock.patch.object(Folder, "rename", side_effect=InterruptedError):
+        with pytest.raises(surfacing_as):
+            yield
+
+
 class Expected:
     """The SQL definitions, evaluated by DuckDB over the raw tables in a folder."""
 
@@ -90,11 +108,11 @@ class Expected:
                 self._stored.add(name)
         return self.db.execute(sql).fetchall()
 
-    def register(self, result: DataFrame) -> None:
+    def register(self, result: DataFrame | pa.Table) -> None:
         """Make a Spark result readable as the table ``actual``."""
-        self.db.register("actual", result.toArrow())
+        self.db.register("actual", result.toArrow() if isinstance(result, DataFrame) else result)
 
-    def assert_matches(self, result: DataFrame, sql: str) -> None:
+    def assert_matches(self, result: DataFrame | pa.Table, sql: str) -> None:
         """Require the same columns, types and multiset of rows as ``sql`` gives."""
         self.rows(f"CREATE OR REPLACE TABLE wanted AS {sql}")
         self.register(result)
