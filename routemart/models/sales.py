@@ -78,7 +78,8 @@ def customer_bridge_spans(customers: DataFrame, vendors: DataFrame, routes: Data
     return spans.drop(sid).distinct()
 
 
-@model("attributed_sales_lines", latest_lines, customer_bridge_spans, product_versions)
+# Storing the lines gets them reduced while the dimensions are built, and leaves them for reports.
+@model("attributed_sales_lines", latest_lines.as_stored(), customer_bridge_spans, product_versions)
 def attributed_lines(lines: DataFrame, bridges: DataFrame, products: DataFrame) -> DataFrame:
     """Lines with each bridge pair and product version covering the order date, else nulls."""
     products = version_keys(products, "product_code", "sku_group_code")

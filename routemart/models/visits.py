@@ -68,6 +68,7 @@ def route_assignments(changelog: DataFrame) -> DataFrame:
 
 @model(
     "assignment_relationships",
+    VISIT_PLAN_APPEND,
     route_assignments,
     customer_versions,
     route_versions,
@@ -75,13 +76,22 @@ def route_assignments(changelog: DataFrame) -> DataFrame:
     stored=True,
 )
 def assignment_relationships(
-    assignments: DataFrame, customers: DataFrame, routes: DataFrame, bridge: DataFrame
+    exports: DataFrame,
+    assignments: DataFrame,
+    customers: DataFrame,
+    routes: DataFrame,
+    bridge: DataFrame,
 ) -> DataFrame:
-    """What a plan resolves to: a ``rel_code``, or null, per combination of covering versions."""
+    """What a plan resolves to: a ``rel_code``, or null, per combination of covering versions.
+
+    Only assignments that some plan names are resolved. Otherwise a customer with very many
+    versions would have each of them paired with each of its routes.
+    """
+    planned = exported_plans(exports).select(*ASSIGNMENT).distinct()
     sids = ["customer_code_sid", "route_code_sid"]
     customers = non_empty(customers).select("customer_code", "customer_code_sid", *VALIDITY)
     routes = routes.select("route_code", "route_code_sid", *VALIDITY)
-    linked = overlap_join(assignments, customers, ["customer_code"])
+    linked = overlap_join(assignments.join(planned, [*ASSIGNMENT]), customers, ["customer_code"])
     linked = temporal_left_join(linked, routes, ["route_code"])
     linked = temporal_left_join(linked, bridge.select(*sids, "rel_code", *VALIDITY), sids)
     return linked.drop(*sids)

@@ -112,13 +112,17 @@ def winning_spans(versions: DataFrame, keys: Sequence[str], best_by: Sequence[st
     """Turn overlapping versions into disjoint spans, each showing the best version covering it.
 
     The best is the greatest by the columns ``best_by``, in which null is lowest; those columns
-    are the attributes returned.
+    are the attributes returned. A version that a better one with the same start outlasts can
+    never win, and is dropped before the spans are matched with the versions.
     """
+    longest_first = Window.partitionBy(*keys, START).orderBy(F.desc(END))
     contenders = (
         non_empty(versions)
         .groupBy(*keys, *VALIDITY)
         .agg(F.max(F.struct(*best_by)).alias("_best"))
         .repartition(*keys)
+        .withColumn("_lasting", F.max("_best").over(longest_first))
+        .where("_best = _lasting")
     )
     return (
         lookup_version(constant_spans(keys, contenders), contenders, keys, START, "inner")

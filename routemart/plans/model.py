@@ -34,6 +34,16 @@ class Model:
     def __call__(self, *args, **kwargs) -> DataFrame:
         return self.transform(*args, **kwargs)
 
+    def as_stored(self) -> "Model":
+        """The same model, for a reader that wants it written first."""
+        return Model(self.transform, self.table, self.inputs, stored=True)
+
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, Model) and other.name == self.name
+
+    def __hash__(self) -> int:
+        return hash(self.name)
+
     def __repr__(self) -> str:
         return f"Model({self.name})"
 

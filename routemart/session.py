@@ -4,9 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Adaptive execution leaves a skewed join alone when splitting it costs a later stage another
-# shuffle. One chain customer or best seller can hold a third of a fact, so splitting always pays.
-JOB_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+JOB_SETTINGS = {
+    # Adaptive execution leaves a skewed join alone when splitting it costs a later stage another
+    # shuffle. One chain customer or best seller can hold a third of a fact, so splitting pays.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Intervals turn into many daily rows after their last shuffle, so few bytes can be much work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,6 +26,7 @@ SESSION_SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "2m",
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": (
         "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
