@@ -17,7 +17,8 @@ def compact_date(column: str) -> Column:
 def _strict_date(column: str, shape: str, year_at: int, month_at: int, day_at: int) -> Column:
     # A cast of ISO text depends on neither the session's time zone nor its parser policy.
     text = f"`{column}`"
-    parts = f"substr({text}, {year_at}, 4), substr({text}, {month_at}, 2), substr({text}, {day_at}, 2)"
+    widths = {year_at: 4, month_at: 2, day_at: 2}
+    parts = ", ".join(f"substr({text}, {at}, {width})" for at, width in widths.items())
     return F.expr(
         rf"if({text} RLIKE r'\A{shape}\z', try_cast(concat_ws('-', {parts}) AS date), NULL)"
     )

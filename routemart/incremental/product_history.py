@@ -33,7 +33,7 @@ def extend_history(history: DataFrame, snapshots: DataFrame) -> DataFrame:
 def merge_product_exports(
     tx: Transaction, exports: DataFrame, code_lists: DataFrame, run_date: date
 ) -> None:
-    """Merge whole exports, in date order, and publish the dimension as it stands on ``run_date``."""
+    """Merge whole exports, in date order, and publish the dimension as of ``run_date``."""
     snapshots = product_snapshots(next_exports(tx, HISTORY.name, exports), code_lists)
     if HISTORY.name in tx:
         tx.replace(HISTORY, extend_history(tx.read(HISTORY.name), snapshots))

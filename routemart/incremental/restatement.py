@@ -34,7 +34,7 @@ def restate(tx: Transaction, exports: DataFrame, calendar: DataFrame, through: d
         raise ValueError(f"the stored figures are published through {tx.notes[FIGURES.name]}")
     changes = merge_exports(tx, exports, LINES).where("customer_code IS NOT NULL")
     signed = changes.selectExpr(
-        "customer_code", "order_date", "sign * quantity AS quantity", "if(sign > 0, nsr, -nsr) AS nsr"
+        "customer_code", "order_date", "sign * quantity AS quantity", "sign * nsr AS nsr"
     )
     steps = month_to_date(signed, calendar, ["customer_code"], ["quantity", "nsr"], "order_date")
     steps = steps.where("quantity != 0 OR nsr != 0").withColumn(END, F.least(END, F.lit(through)))

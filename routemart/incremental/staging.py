@@ -39,7 +39,8 @@ _AMOUNTS = {"quantity_sold": "bigint", "net_revenue": "decimal(18,2)"}
 
 def read_deliveries(spark: SparkSession, delivery_dir: str, days: Collection[str]) -> DataFrame:
     """The exports of some days, every field as the text delivered and empty ones as null."""
-    fields = [name for name in StructType.fromDDL(SALES_DATA.schema).names if name != "__export_date"]
+    columns = StructType.fromDDL(SALES_DATA.schema).names
+    fields = [name for name in columns if name != "__export_date"]
     schema = ", ".join([*(f"{name} string" for name in fields), "export_date date"])
     folders = [f"{delivery_dir}/{_FOLDER_PREFIX}{day}" for day in days]
     reader = spark.read.schema(schema).options(**CSV_DIALECT, enforceSchema=False)
@@ -64,7 +65,7 @@ def with_outcome(delivered: DataFrame) -> DataFrame:
 def load_deliveries(
     store: TableStore, delivery_dir: str, export_dates: Collection[date] | None = None
 ) -> None:
-    """Load the exports of ``export_dates``, or all delivered, replacing any earlier load of them."""
+    """Load the exports of ``export_dates``, or all delivered, replacing earlier loads of them."""
     folders = Folder(store.spark, delivery_dir).names(f"{_FOLDER_PREFIX}*")
     days = [name.removeprefix(_FOLDER_PREFIX) for name in folders]
     if export_dates is not None:
@@ -93,4 +94,5 @@ def load_summary(store: Snapshot) -> DataFrame:
 
 
 def _with_amounts(delivered: DataFrame) -> DataFrame:
-    return delivered.withColumns({name: F.col(name).try_cast(kind) for name, kind in _AMOUNTS.items()})
+    amounts = {name: F.col(name).try_cast(kind) for name, kind in _AMOUNTS.items()}
+    return delivered.withColumns(amounts)

@@ -35,7 +35,7 @@ from routemart.models.lookups import (
     dim_subchannel,
 )
 from routemart.models.parties import dim_customer, dim_vendor
-from routemart.models.products import dim_product, dim_product_null_safe
+from routemart.models.products import dim_product, dim_product_null_safe, product_listing_history
 from routemart.models.progress import achieve_segment_count_once, attainment_shortfall
 from routemart.models.sales import (
     detailed_sales_product,
@@ -51,6 +51,7 @@ from routemart.models.sales_force import (
     dim_sales_rep,
     dim_sales_rep_null_safe,
     dim_tsm,
+    dim_tsm_null_safe,
     org_chart_daily,
 )
 from routemart.models.scorecard import customer_performance_count_once, daily_customer_performance
@@ -59,11 +60,13 @@ from routemart.models.star import sales_star_publish
 from routemart.models.to_date import (
     daily_active_customer,
     fact_sales_settled_cumulative,
+    sales_cumulative_count_once,
     served_sales_to_date,
 )
 from routemart.models.visits import fact_visit_plan, visit_plan_history
 from routemart.planning.network import duplicate_outlet_clusters, nearest_vendor, supply_territories
 from routemart.planning.rebalancing import route_rebalancing
+from routemart.quality.inflation import scorecard_inflation_audit
 from routemart.quality.profiling import orphan_code_audit, source_profile
 from routemart.quality.reconciliation import sales_reconciliation, visit_plan_exclusions
 from routemart.quality.versions import (
@@ -144,6 +147,7 @@ __all__ = [
     "dim_sku_group",
     "dim_subchannel",
     "dim_tsm",
+    "dim_tsm_null_safe",
     "dim_vendor",
     "duplicate_outlet_clusters",
     "fact_sales_settled",
@@ -159,6 +163,7 @@ __all__ = [
     "org_chart_daily",
     "orphan_code_audit",
     "product_group_coverage",
+    "product_listing_history",
     "product_recommendations",
     "ranking_migration",
     "region_sales_as_was_as_is",
@@ -168,12 +173,14 @@ __all__ = [
     "route_month_scorecard",
     "route_rebalancing",
     "sales_corrected_lines",
+    "sales_cumulative_count_once",
     "sales_enriched",
     "sales_force_rollup",
     "sales_latest_lines",
     "sales_lines_upsert",
     "sales_reconciliation",
     "sales_star_publish",
+    "scorecard_inflation_audit",
     "served_sales_to_date",
     "source_profile",
     "supply_territories",

@@ -29,7 +29,7 @@ REPLAY_LAGS = (4, 6, 8)
 UNTUNED = (0.9, 1.0)
 
 _WEEK = ["vendor_code", "eoweek"]
-_SEASON = "CASE WHEN is_last_week = 1 THEN 'last' WHEN week = 1 THEN 'first' ELSE 'mid' END AS season"
+_SEASON = "if(is_last_week = 1, 'last', if(week = 1, 'first', 'middle')) AS season"
 
 
 def weekly_demand(exports: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def demand_history(demand: DataFrame, calendar: DataFrame, cutoff: date) -> Data
 def seasonal_factors(history: DataFrame) -> DataFrame:
     """Per kind of week, of which there are three: its demand relative to the vendors' usual."""
     usual = history.withColumn("usual", F.avg("units").over(Window.partitionBy("vendor_code")))
-    return usual.groupBy("season").agg(F.expr("(sum(units) + 1) / (sum(usual) + 1)").alias("factor"))
+    return usual.groupBy("season").agg(F.expr("(sum(units) + 1) / (sum(usual) + 1) AS factor"))
 
 
 def _level(decay: str) -> str:
@@ -80,7 +80,8 @@ def tune(history: DataFrame, cutoff: date) -> tuple[float, float]:
         .withColumn("shading", F.explode(F.lit(list(SHADINGS))))
     )
     error = F.expr("sum(bigint(abs(shading * level * factor - units)))").alias("error")
-    best = replays.groupBy("decay", "shading").agg(error).orderBy("error", "decay", "shading").first()
+    errors = replays.groupBy("decay", "shading").agg(error)
+    best = errors.orderBy("error", "decay", "shading").first()
     return (best.decay, best.shading) if best else UNTUNED
 
 

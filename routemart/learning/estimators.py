@@ -1,16 +1,20 @@
-"""The two Spark ML estimators that the jobs use, made safe for thin training data."""
+"""The two Spark ML estimators that the jobs use, made repeatable and safe for thin data."""
 
 from collections.abc import Sequence
+from itertools import compress
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routemart.sources.scratch import materialize
 
+# Coefficients are pulled towards zero about as hard as this many examples would pull them.
+_PRIOR_WEIGHT = 5
 _KMEANS_STARTS = 10
+_POINTS_PER_TASK = 100_000
 
 
 def with_probability(
@@ -18,34 +22,42 @@ def with_probability(
 ) -> DataFrame:
     """Fit a logistic regression of the 0/1 ``label`` and add its estimate to ``rows``.
 
-    ``features`` are SQL expressions, with null counting 0. Unless training holds both outcomes
-    there is nothing to tell apart, and every row gets the smoothed base rate.
+    ``features`` are SQL expressions, with null counting 0. Unless the label and some feature vary
+    in training there is nothing to learn, and every row gets the smoothed base rate. Newton steps
+    need only a few passes over the data, and end at the same model however the rows are laid out.
     """
-    examples, positives = training.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
-    if positives in (0, examples):
+    values = [f"coalesce(double({feature}), 0)" for feature in features]
+    examples, positives, *varies = training.selectExpr(
+        "count(*)", f"count_if({label} = 1)", *(f"min({value}) < max({value})" for value in values)
+    ).first()
+    if positives in (0, examples) or not any(varies):
         return rows.withColumn(output, F.lit((positives + 1) / (examples + 2)))
-    values = ", ".join(f"coalesce(double({feature}), 0)" for feature in features)
-    vector = array_to_vector(F.expr(f"array({values})")).alias("features")
-    learner = LogisticRegression(labelCol=label, regParam=1 / examples, maxIter=60, tol=1e-6)
+    vector = array_to_vector(F.array(*map(F.expr, compress(values, varies)))).alias("features")
+    learner = GeneralizedLinearRegression(
+        family="binomial", labelCol=label, predictionCol=output, regParam=_PRIOR_WEIGHT / examples
+    )
     fitted = learner.fit(training.select(vector, label))
-    scored = fitted.transform(rows.select("*", vector))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(output))
+    return fitted.transform(rows.select("*", vector)).drop("features")
 
 
 def with_cluster(rows: DataFrame, point: str, clusters: int, output: str, tol: float) -> DataFrame:
     """Group ``rows`` by k-means on the array column ``point``, until centres move under ``tol``.
 
-    Equal points are trained on once, with a weight. A start that leaves a cluster empty although
-    there are enough different points is repeated with another seed.
+    Equal points are trained on once, with a weight. They are laid out by value, because the
+    seeded start depends on their order. A start that leaves a cluster empty although there are
+    enough different points is repeated with another seed.
     """
     points = materialize(rows.groupBy(point).agg(F.count("*").alias("weight")))
-    wanted = min(clusters, points.count())
-    if wanted < 2:
+    different = points.count()
+    if different < 2:
         return rows.withColumn(output, F.lit(0))
     vector = array_to_vector(F.col(point)).alias("features")
+    tasks = 4 + different // _POINTS_PER_TASK
+    laid_out = points.repartition(tasks, point).sortWithinPartitions(point)
+    wanted = min(clusters, different)
     learner = KMeans(k=wanted, weightCol="weight", predictionCol=output, maxIter=200, tol=tol)
     for seed in range(_KMEANS_STARTS):
-        fitted = learner.setSeed(seed).setInitSteps(2 + seed).fit(points.select(vector, "weight"))
+        fitted = learner.setSeed(seed).setInitSteps(2 + seed).fit(laid_out.select(vector, "weight"))
         if sum(size > 0 for size in fitted.summary.clusterSizes) == wanted:
             break
     return fitted.transform(rows.select("*", vector)).drop("features")

@@ -90,7 +90,8 @@ def ranking_outlook(warehouse: Warehouse, cutoff: date) -> DataFrame:
     No day's service list depends on a later export, so only the sales have to be built a second
     time, as they were known at the cutoff.
     """
-    exports, calendar, mapping = warehouse.frames(SALES_DATA, DIM_DATE, ASSESSMENT_CONDITION_MAPPING)
+    sources = SALES_DATA, DIM_DATE, ASSESSMENT_CONDITION_MAPPING
+    exports, calendar, mapping = warehouse.frames(*sources)
     today = calendar.where(F.col("d_date") == cutoff).first()
     if today is None:
         raise ValueError(f"the calendar has no {cutoff}")

@@ -2,7 +2,7 @@
 
 Outlets are clustered by how often they order each of the best-known products, and every cluster
 ranks the whole catalogue. An outlet that already buys n products finds its five best others among
-its cluster's first n + 5, so the answer is exact without scoring every outlet against every product.
+its cluster's first n + 5, so the answer is exact without scoring every pair of outlet and product.
 """
 
 from datetime import date
@@ -46,7 +46,7 @@ def taste_clusters(bought: DataFrame, products: DataFrame) -> DataFrame:
         .selectExpr(
             "customer_code",
             "known",
-            "transform(axes, code -> round(coalesce(log1p(orders[code]) / length, 0), 6)) AS profile",
+            "transform(axes, a -> round(coalesce(log1p(orders[a]) / length, 0), 6)) AS profile",
         )
     )
     return with_cluster(materialize(profiles), "profile", TASTES, "taste", tol=1e-2).drop("profile")
@@ -59,10 +59,11 @@ def cluster_rankings(bought: DataFrame, customers: DataFrame, products: DataFram
     weighted = (
         products.withColumn("taste", F.explode(F.lit(list(range(TASTES)))))
         .join(within, ["taste", "product_code"], "left")
-        .withColumn("weight", F.zeroifnull("count") + PRIOR_PURCHASES * F.col("buyers") / all_purchases)
+        .withColumn("own", F.zeroifnull("count"))
+        .withColumn("weight", F.col("own") + PRIOR_PURCHASES * F.col("buyers") / all_purchases)
     )
     order = [F.desc("weight"), F.asc("product_code")]
-    ranked = running_totals(weighted, ["taste"], order, position=F.lit(1), held=F.zeroifnull("count"))
+    ranked = running_totals(weighted, ["taste"], order, position=F.lit(1), held=F.col("own"))
     return ranked.selectExpr(
         "taste", "position", "product_code", f"weight / (held_overall + {PRIOR_PURCHASES}) AS share"
     )

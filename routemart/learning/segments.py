@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from routemart.learning.estimators import with_cluster
 from routemart.models.sales import latest_lines
+from routemart.operators.frames import splittable
 from routemart.operators.latest import latest_per_key
 from routemart.plans import Warehouse, model
 from routemart.sources.catalog import SKU_MASTER
@@ -19,7 +20,7 @@ def units_by_group(lines: DataFrame, products: DataFrame) -> DataFrame:
     groups = latest_per_key(grouped, ["product_code"], ["__export_date", "sku_group"])
     return (
         lines.where("customer_code IS NOT NULL AND quantity > 0")
-        .join(groups, "product_code")
+        .join(splittable(groups), "product_code")
         .groupBy("customer_code", "sku_group")
         .agg(F.sum("quantity").alias("quantity"))
         .groupBy("customer_code")

@@ -11,7 +11,7 @@ from routemart.functions.signatures import field_by_field, joined_text_with_blan
 from routemart.models.lookups import code_list
 from routemart.operators.versions import Versioning
 from routemart.plans import Warehouse, model
-from routemart.settings import OPEN_END
+from routemart.settings import MAX_EXPORT_STEP_DAYS, OPEN_END
 from routemart.sources.catalog import CODE_LISTS, SKU_MASTER
 
 PRODUCTS = Versioning(
@@ -70,6 +70,12 @@ def null_safe_product_versions(snapshots: DataFrame, run_date: date) -> DataFram
     return as_product_dimension(versioning.collapse(snapshots, "export_date"), run_date)
 
 
+@model("product_listing_history", product_snapshots)
+def product_listings(snapshots: DataFrame, run_date: date) -> DataFrame:
+    versioning = replace(PRODUCTS, signature=field_by_field, max_step_days=MAX_EXPORT_STEP_DAYS)
+    return as_product_dimension(versioning.collapse(snapshots, "export_date"), run_date)
+
+
 def dim_product(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Store the versioned product dimension."""
     return Warehouse(spark, source_dir, **options).publish(product_versions)
@@ -82,3 +88,8 @@ def dim_product_null_safe(spark: SparkSession, source_dir: str, **options) -> Da
     next column, and gives such a product overlapping versions, which multiply its sales.
     """
     return Warehouse(spark, source_dir, **options).publish(null_safe_product_versions)
+
+
+def product_listing_history(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Store product versions that end when a product is delisted, even if it returns unchanged."""
+    return Warehouse(spark, source_dir, **options).publish(product_listings)

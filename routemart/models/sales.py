@@ -90,7 +90,8 @@ def attributed_lines(lines: DataFrame, bridges: DataFrame, products: DataFrame)
 
 @model("int_sales_settled", attributed_lines)
 def settled_sales(lines: DataFrame) -> DataFrame:
-    header = ["order_no", *BRIDGE_CODES, "order_date", "settle_date", "invoice_code", "invoice_date"]
+    header = ["order_no", *BRIDGE_CODES, "order_date", "settle_date"]
+    header += ["invoice_code", "invoice_date"]
     return lines.select(*header, "product_code_sid", "quantity", "nsr", "is_gift").distinct()
 
 

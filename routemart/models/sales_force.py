@@ -52,10 +52,19 @@ def area_manager_versions(days: DataFrame, run_date: date) -> DataFrame:
     return _history(AREA_MANAGERS, days, run_date)
 
 
-@model("dim_tsm", org_days, area_manager_versions, stored=True)
-def territory_manager_versions(days: DataFrame, managers: DataFrame, run_date: date) -> DataFrame:
-    reporting = lookup_version(days, version_keys(managers, "asm_code"), ["asm_code"], "d_date")
-    return _history(TERRITORY_MANAGERS, reporting, run_date)
+@model("territory_manager_days", org_days, area_manager_versions)
+def territory_manager_days(days: DataFrame, managers: DataFrame) -> DataFrame:
+    return lookup_version(days, version_keys(managers, "asm_code"), ["asm_code"], "d_date")
+
+
+@model("dim_tsm", territory_manager_days, stored=True)
+def territory_manager_versions(days: DataFrame, run_date: date) -> DataFrame:
+    return _history(TERRITORY_MANAGERS, days, run_date)
+
+
+@model("dim_tsm_null_safe", territory_manager_days, stored=True)
+def null_safe_territory_manager_versions(days: DataFrame, run_date: date) -> DataFrame:
+    return _history(replace(TERRITORY_MANAGERS, signature=field_by_field), days, run_date)
 
 
 @model("dim_route", org_days, MAPPING_AREA_REGION, stored=True)
@@ -105,6 +114,11 @@ def dim_tsm(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     return Warehouse(spark, source_dir, **options).publish(territory_manager_versions)
 
 
+def dim_tsm_null_safe(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Store territory manager versions that a vacant area manager seat doesn't split daily."""
+    return Warehouse(spark, source_dir, **options).publish(null_safe_territory_manager_versions)
+
+
 def dim_route(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Store the versioned route dimension with each route's region."""
     return Warehouse(spark, source_dir, **options).publish(route_versions)

@@ -93,7 +93,8 @@ def as_served(listed: DataFrame) -> DataFrame:
     A day's list serves that day, and the list of the freeze day also serves the month's last week.
     """
     frozen = f"date_sub(eomonth, {FROZEN_DAYS_BEFORE_MONTH_END})"
-    last_week = f"if({START} <= {frozen} AND {END} >= {frozen}, date_sub(eomonth, 6), NULL), eomonth"
+    is_frozen = f"{START} <= {frozen} AND {END} >= {frozen}"
+    last_week = f"if({is_frozen}, date_sub(eomonth, 6), NULL), eomonth"
     spells = F.expr(f"stack(2, {START}, {END}, {last_week})").alias(*VALIDITY)
     return non_empty(listed.select(*listed.drop(*VALIDITY).columns, spells))
 
@@ -106,7 +107,7 @@ def listed_spans(spells: DataFrame) -> DataFrame:
     return counts.where("service_rows > 0")
 
 
-@model("daily_service_customer", listed_spells, service_calendar)
+@model("daily_service_customer", listed_spells, service_calendar, dated_by="d_date")
 def service_list(spells: DataFrame, calendar: DataFrame) -> DataFrame:
     week = ["week", "eoweek", "is_last_week"]
     days = with_calendar(each_day(as_served(spells)), calendar, "d_date", *week, "sol_date")

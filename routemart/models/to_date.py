@@ -58,18 +58,20 @@ def served_relationships(listed: DataFrame, customers: DataFrame, bridge: DataFr
     return as_served(overlap_join(listed, related.drop(sid), ["customer_code"]))
 
 
+@model("product_sales_steps", enriched_sales, DIM_DATE)
+def product_steps(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    return settled_steps(customer_product_sales(sales), calendar, "product_code", "quantity", "nsr")
+
+
 @model(
     "fact_sales_settled_cumulative",
     served_relationships,
-    enriched_sales,
+    product_steps,
     product_versions,
-    DIM_DATE,
+    dated_by="cumulative_date",
 )
-def cumulative_sales(
-    served: DataFrame, sales: DataFrame, products: DataFrame, calendar: DataFrame
-) -> DataFrame:
+def cumulative_sales(served: DataFrame, steps: DataFrame, products: DataFrame) -> DataFrame:
     """A sale counts once per service row, under the product version of each day it shows on."""
-    steps = settled_steps(customer_product_sales(sales), calendar, "product_code", "quantity", "nsr")
     products = products.select("product_code", "product_code_sid", *VALIDITY)
     steps = temporal_left_join(steps, products, ["product_code"])
     totals = {
@@ -82,9 +84,16 @@ def cumulative_sales(
     )
 
 
+@model("sales_cumulative_count_once", listed_spans, product_steps, dated_by="d_date")
+def cumulative_sales_once(listed: DataFrame, steps: DataFrame) -> DataFrame:
+    spans = overlap_join(as_served(listed), steps, CUSTOMER_MONTH)
+    days = each_day(spans.withColumn("nsr", F.col("nsr").cast(MONEY)))
+    return days.select("d_date", "customer_code", "product_code", "quantity", "nsr")
+
+
 @model("activity_thresholds", DIM_QTY_CONDITION, DIM_DATE, stored=True)
 def activity_thresholds(conditions: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Disjoint periods of the calendar, with their number of ``conditions`` and lowest threshold."""
+    """Disjoint calendar periods, with their number of ``conditions`` and lowest threshold."""
     periods = conditions.withColumnsRenamed({"start_date": START, "end_date": END})
     daily = (
         with_calendar(each_day(clip_to_calendar(periods, calendar)), calendar, "d_date", *MONTH)
@@ -115,7 +124,7 @@ def active_spells_once(listed: DataFrame, steps: DataFrame, thresholds: DataFram
     return _reaching_threshold(listed, steps, thresholds, "quantity")
 
 
-@model("daily_active_customer", active_spells)
+@model("daily_active_customer", active_spells, dated_by="d_date")
 def active_customers(spells: DataFrame) -> DataFrame:
     return each_day(spells).selectExpr("d_date", "customer_code", "1 AS is_active")
 
@@ -130,6 +139,11 @@ def fact_sales_settled_cumulative(spark: SparkSession, source_dir: str, **option
     return Warehouse(spark, source_dir, **options).publish(cumulative_sales)
 
 
+def sales_cumulative_count_once(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Store the cumulative fact by natural codes, so that no version or service row inflates it."""
+    return Warehouse(spark, source_dir, **options).publish(cumulative_sales_once)
+
+
 def daily_active_customer(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Store, per day, the served customers who have bought enough of some product group."""
     return Warehouse(spark, source_dir, **options).publish(active_customers)

@@ -18,7 +18,7 @@ from routemart.operators.intervals import (
     temporal_left_join,
 )
 from routemart.plans import Warehouse, model
-from routemart.settings import PLAN_CUSTOMER_PREFIX
+from routemart.settings import MAX_EXPORT_STEP_DAYS, PLAN_CUSTOMER_PREFIX
 from routemart.sources.catalog import DIM_DATE, USER_CHANGELOG, VISIT_PLAN_APPEND
 
 WEEKDAY_FLAGS = (
@@ -33,9 +33,6 @@ WEEKDAY_FLAGS = (
 HAS_WEEKDAY = " OR ".join(f"{name} = '1'" for name in WEEKDAY_FLAGS)
 ASSIGNMENT = ("customer_code", "route_code")
 
-# A plan that is missing from up to two exports in a row is taken to have continued.
-MAX_EXPORT_STEP_DAYS = 3
-
 
 def exported_plans(exports: DataFrame) -> DataFrame:
     """Plan rows under the warehouse's names and customer codes, dated by their export."""
@@ -97,7 +94,7 @@ def assignment_relationships(
     return linked.drop(*sids)
 
 
-@model("fact_visit_plan", VISIT_PLAN_APPEND, assignment_relationships)
+@model("fact_visit_plan", VISIT_PLAN_APPEND, assignment_relationships, dated_by="d_date")
 def visit_plans(exports: DataFrame, relationships: DataFrame) -> DataFrame:
     from_friday = WEEKDAY_FLAGS[4:] + WEEKDAY_FLAGS[:4]
     return valid_plans(exports, relationships, "inner").select(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routemart.operators.frames import splittable
 from routemart.sources.scratch import materialize
 
 
@@ -24,7 +25,7 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
+    return splittable(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -57,6 +57,10 @@ def day_runs(rows: DataFrame, keys: Sequence[str], day: str, max_step_days: int
         pieces.withColumn("_previous_end", F.lag(END).over(in_order))
         .withColumn("_run", F.sum(opens).over(in_order))
         .groupBy(*keys, "_run")
-        .agg(F.min(START).alias(START), F.max(END).alias(END), F.sum("day_count").alias("day_count"))
+        .agg(
+            F.min(START).alias(START),
+            F.max(END).alias(END),
+            F.sum("day_count").alias("day_count"),
+        )
         .drop("_run")
     )

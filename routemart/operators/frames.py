@@ -17,3 +17,12 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     renamed = {name: f"_right_{name}" for name in on}
     same = " AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())
+
+
+def splittable(per_key: DataFrame) -> DataFrame:
+    """Prepare an aggregate for being joined, on its own keys, to rows in which a key may be hot.
+
+    Spark splits a skewed join only if both sides come straight out of a shuffle. An aggregate
+    already lies by its keys and would not be shuffled again, so a hot key would stay in one task.
+    """
+    return per_key.hint("rebalance")

@@ -150,7 +150,9 @@ def running_levels(
     )
 
 
-def interval_totals(intervals: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def interval_totals(
+    intervals: DataFrame, keys: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
     """Total the ``measures`` of the intervals covering each day, as spans of constant totals."""
     edges = f"stack(2, {START}, 1, date_add({END}, 1), -1) AS (_day, _sign)"
     signed = [f"if(_sign > 0, {name}, -{name}) AS {name}" for name in measures]

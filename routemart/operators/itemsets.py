@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routemart.operators.frames import stack
+from routemart.operators.frames import splittable, stack
 from routemart.sources.scratch import materialize
 
 
@@ -42,7 +42,7 @@ def frequent_itemsets(
         )
         found.append(frequent.selectExpr("array_append(prefix, last) AS items", "baskets"))
         extensions = frequent.groupBy("prefix").agg(F.collect_list("last").alias("extensions"))
-        growing = growing.join(extensions, "prefix").selectExpr(
+        growing = growing.join(splittable(extensions), "prefix").selectExpr(
             "prefix", "array_intersect(tail, extensions) AS tail", "baskets"
         )
     return stack(*found)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routemart.functions.geo import great_circle_km, position_km
-from routemart.operators.frames import stack
+from routemart.operators.frames import splittable, stack
 from routemart.sources.scratch import materialize
 
 # A seeker is compared with all the targets of a cell only if they are at most this many.
@@ -45,12 +45,13 @@ def nearest(
     pending = _located(seekers, on).withColumn("_cell", _cells_in_reach(size))
     compared = []
     while size > _TOLERANCE_KM:
-        crowded = targets.groupBy(*cell).count().where(f"count > {cell_capacity}").select(*cell)
+        crowded = targets.groupBy(*cell).count().where(f"count > {cell_capacity}")
         if crowded.isEmpty():
             break
-        compared.append(pending.join(targets.drop(*_AXES).join(crowded, cell, "left_anti"), cell))
         size /= _SUBDIVISION
-        parts = materialize(targets.join(crowded, cell).withColumn("_part", _cell(size)))
+        marked = materialize(targets.join(splittable(crowded), cell, "left"))
+        compared.append(pending.join(marked.where("count IS NULL").drop(*_AXES), cell))
+        parts = marked.where("count IS NOT NULL").drop("count").withColumn("_part", _cell(size))
         pending = materialize(_promising_parts(pending, parts, on, radius_km))
         targets = parts.drop("_cell").withColumnRenamed("_part", "_cell")
     compared.append(pending.join(targets.drop(*_AXES), cell))
@@ -76,7 +77,7 @@ def proximity_links(points: DataFrame, radius_km: float, on: Sequence[str] = ())
     clique = [*on, "_clique"]
     diagonal = _cell((radius_km - _TOLERANCE_KM) / math.sqrt(3) * 0.999)
     points = materialize(_located(points, on).distinct().withColumn("_clique", diagonal))
-    leaders = points.groupBy(*clique).agg(F.min("id").alias("other_id"))
+    leaders = splittable(points.groupBy(*clique).agg(F.min("id").alias("other_id")))
 
     size = 2 * (radius_km + _TOLERANCE_KM)
     occupied = points.select(*clique, _cell(size).alias("_cell")).distinct()

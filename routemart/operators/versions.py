@@ -74,8 +74,9 @@ class Versioning:
         )
 
     def _stitch(self, periods: DataFrame) -> DataFrame:
-        # Periods inside a block are final and keep the block as their lane. Those at its borders
+        # Periods inside a block are final, and each has a lane of its own. Those at its borders
         # share the entity's null lane, where period 0 may continue the block before it.
+        is_inside = F.expr("_period > 0 AND _period < _periods")
         lane = Window.partitionBy(self.key, "_lane")
         in_order = lane.orderBy("_block", "_period")
         continues = f"""
@@ -83,7 +84,7 @@ class Versioning:
             OR _period = 0 AND NOT {self._is_change("_before._closing", "_opening")}"""
         is_latest = F.isnull("_lane") & (F.col("_version") == F.max("_version").over(lane))
         return (
-            periods.withColumn("_lane", F.expr("if(_period IN (0, _periods), NULL, _block)"))
+            periods.withColumn("_lane", F.when(is_inside, F.struct("_block", "_period")))
             .withColumn("_before", F.lag(F.struct("_block", "_period", "_closing")).over(in_order))
             .withColumn("_version", F.expr(f"sum(if({continues}, 0, 1))").over(in_order))
             .groupBy(self.key, "_lane", "_version", *self.attributes)
@@ -93,7 +94,7 @@ class Versioning:
         )
 
     def _telling_days(self) -> Column:
-        """The days of a state that matter: just the first and last if it is its block's only one."""
+        """The days of a state that matter: just the first and last if its block has no other."""
         if self.max_step_days is not None:
             return F.col("_days")
         first_and_last = "(_days & -_days) | shiftleft(1L, length(bin(_days)) - 1)"

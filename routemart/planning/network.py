@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from routemart.functions.text import comparable_name
 from routemart.models.parties import current_sites, records
 from routemart.operators.components import connected_components
+from routemart.operators.frames import splittable
 from routemart.operators.proximity import nearest, proximity_links
 from routemart.plans import Warehouse, model
 from routemart.sources.catalog import ORG_CHART, USER_CHANGELOG
@@ -18,8 +19,10 @@ SAME_SHOP_RADIUS_KM = 0.05
 
 @model("nearest_vendor", USER_CHANGELOG)
 def nearest_vendors(changelog: DataFrame, run_date: date) -> DataFrame:
-    outlets = current_sites(changelog, "customer", run_date).withColumnRenamed("customer_code", "id")
-    depots = current_sites(changelog, "vendor", run_date).withColumnRenamed("vendor_code", "id")
+    outlets, depots = (
+        current_sites(changelog, role, run_date).withColumnRenamed(f"{role}_code", "id")
+        for role in ("customer", "vendor")
+    )
     is_assigned = F.expr("max(if(nearest_id IS NULL, NULL, int(vendorid <=> nearest_id)))")
     return (
         outlets.join(nearest(outlets, depots, DELIVERY_RADIUS_KM), "id", "left")
@@ -47,24 +50,25 @@ def duplicate_outlets(sites: DataFrame) -> DataFrame:
         .agg(F.expr("min(id) != max(id)").alias("shared"))
         .where("shared")
     )
-    namesakes = sites.join(shared_names, "name", "left_semi")
+    namesakes = sites.join(splittable(shared_names), "name", "left_semi")
     links = proximity_links(namesakes, SAME_SHOP_RADIUS_KM, on=["name"])
     members = connected_components(links, "id", "other_id").toDF("customer_code", "cluster_code")
-    sizes = members.groupBy("cluster_code").agg(F.count("*").alias("cluster_size"))
+    sizes = splittable(members.groupBy("cluster_code").agg(F.count("*").alias("cluster_size")))
     return members.join(sizes, "cluster_code").select(*members.columns, "cluster_size")
 
 
 @model("supply_territories", USER_CHANGELOG, ORG_CHART)
 def territories(changelog: DataFrame, org_chart: DataFrame) -> DataFrame:
     """Routes sort before vendors, so the smallest node of a territory is its smallest route."""
+    routes = org_chart.selectExpr("route_id AS routeid").distinct()
     vendors = records(changelog, "vendor").selectExpr("vendor_code AS vendorid").distinct()
     links = (
         records(changelog, "customer")
         .where("isactive = '1'")
         .select("routeid", "vendorid")
         .distinct()
-        .join(org_chart.selectExpr("route_id AS routeid").distinct(), "routeid")
-        .join(vendors, "vendorid")
+        .join(splittable(routes), "routeid")
+        .join(splittable(vendors), "vendorid")
         .selectExpr(
             "struct('route' AS node_type, routeid AS code) AS route",
             "struct('vendor' AS node_type, vendorid AS code) AS vendor",
@@ -77,11 +81,12 @@ def territories(changelog: DataFrame, org_chart: DataFrame) -> DataFrame:
         F.expr("count_if(node_type = 'route')").alias("routes"),
         F.expr("count_if(node_type = 'vendor')").alias("vendors"),
     )
-    return members.join(sizes, "territory").select(*members.columns, "routes", "vendors")
+    sized = members.join(splittable(sizes), "territory")
+    return sized.select(*members.columns, "routes", "vendors")
 
 
 def nearest_vendor(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Find each trading customer's nearest vendor within 25 km, and whether it is the assigned one."""
+    """Find each trading customer's nearest vendor within 25 km, and whether that is its own."""
     return Warehouse(spark, source_dir, **options).frame(nearest_vendors)
 
 
@@ -91,5 +96,5 @@ def duplicate_outlet_clusters(spark: SparkSession, source_dir: str, **options) -
 
 
 def supply_territories(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Group routes and vendors tied by shared customers into independently plannable territories."""
+    """Group routes and vendors tied by shared customers into territories to plan separately."""
     return Warehouse(spark, source_dir, **options).frame(territories)

@@ -15,7 +15,7 @@ from routemart.functions.geo import great_circle_km
 from routemart.functions.keys import END, START
 from routemart.models.parties import IS_LOCATED, current_records
 from routemart.models.visits import WEEKDAY_FLAGS, exported_plans
-from routemart.operators.frames import stack
+from routemart.operators.frames import splittable, stack
 from routemart.operators.latest import latest_per_key
 from routemart.operators.proximity import nearest
 from routemart.plans import Warehouse, model
@@ -88,7 +88,8 @@ def rebalance(outlets: DataFrame, routes: DataFrame, max_passes: int = 4) -> Dat
     for side in ("from", "to"):
         centre = centres.selectExpr(f"route AS {side}_route", "north", "east")
         distance = great_circle_km("latitude", "longitude", "north", "east")
-        plan = plan.join(centre, f"{side}_route").withColumn(f"{side}_km", distance).drop("north", "east")
+        plan = plan.join(centre, f"{side}_route").withColumn(f"{side}_km", distance)
+        plan = plan.drop("north", "east")
     return plan.selectExpr(
         *("territory", "customer_code", "visits", "from_route", "to_route"),
         *("int(from_route != to_route) AS is_moved", "from_km", "to_km"),
@@ -99,7 +100,7 @@ def _route_centres(outlets: DataFrame, routes: DataFrame) -> DataFrame:
     """Medians, so that a few outlets with wrong coordinates don't drag a centre away."""
     middle = [F.percentile_approx(name, 0.5).alias(name) for name in ("latitude", "longitude")]
     of_route = outlets.groupBy("route").agg(*middle).alias("r")
-    of_territory = outlets.groupBy("territory").agg(*middle).alias("t")
+    of_territory = splittable(outlets.groupBy("territory").agg(*middle)).alias("t")
     return (
         routes.join(of_route, "route", "left")
         .join(of_territory, "territory")
@@ -125,7 +126,7 @@ def _imbalances(plan: DataFrame, centres: DataFrame) -> DataFrame:
         .agg(F.avg("load").alias("mean"), F.expr(spread).alias("spread"))
         .where(f"spread > {TOLERANCE} * mean")
     )
-    return loads.join(uneven, "territory").withColumn("excess", F.expr("load - mean"))
+    return loads.join(splittable(uneven), "territory").withColumn("excess", F.expr("load - mean"))
 
 
 def _moves(plan: DataFrame, routes: DataFrame) -> DataFrame:
@@ -172,6 +173,7 @@ def _within_budget(offers: DataFrame, route: str, budget: str) -> DataFrame:
 
 
 def route_rebalancing(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Propose a route for every visited outlet, so that each territory's workloads come out even."""
-    outlets, routes = Warehouse(spark, source_dir, **options).frames(visited_outlets, staffed_routes)
+    """Propose a route for every visited outlet, evening out the workloads of each territory."""
+    warehouse = Warehouse(spark, source_dir, **options)
+    outlets, routes = warehouse.frames(visited_outlets, staffed_routes)
     return rebalance(outlets, routes)

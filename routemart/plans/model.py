@@ -49,13 +49,15 @@ class Model:
 
 
 def model(
-    name: str, *inputs: Model | Source, stored: bool = False, partition_by: str | None = None
+    name: str, *inputs: Model | Source, stored: bool = False, dated_by: str | None = None
 ) -> Callable[[Callable[..., DataFrame]], Model]:
     """Declare a function of the ``inputs``, in that order, as the model ``name``.
 
     A ``stored`` model is written before anything reads it. Dimensions are, because Spark then
     knows their size and broadcasts them only while they are small. Other models are written when
     they are asked for or have several readers, and otherwise stay part of their reader's plan.
-    A function with a ``run_date`` parameter is given the date of the run.
+    A daily table is divided by the calendar month of the column ``dated_by``. A function with a
+    ``run_date`` parameter is given the date of the run.
     """
-    return lambda transform: Model(transform, Table(name, partition_by), inputs, stored)
+    table = Table(name, dated_by and f"trunc({dated_by}, 'month')")
+    return lambda transform: Model(transform, table, inputs, stored)

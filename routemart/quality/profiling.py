@@ -20,6 +20,14 @@ from routemart.sources.catalog import (
 
 GROWING_SOURCES = (SALES_DATA, VISIT_PLAN_APPEND, USER_CHANGELOG, ORG_CHART, SKU_MASTER)
 
+# Each count in a profile, with the values that it counts.
+COUNTED_VALUES = {
+    "row_count": "true",
+    "null_count": "value IS NULL",
+    "blank_count": "trim(value) = ''",
+    "padded_count": "trim(value) NOT IN ('', value)",
+}
+
 # Each master table with the column that lists its codes.
 MASTER_CODES = {
     USER_CHANGELOG: "userid",
@@ -68,10 +76,10 @@ def column_profile(table: DataFrame) -> DataFrame:
         stack(tallies.count(), every_column.selectExpr("int(id) AS at"))
         .groupBy("at")
         .agg(
-            total_units("count").alias("row_count"),
-            total_units(F.expr("if(value IS NULL, count, 0)")).alias("null_count"),
-            total_units(F.expr("if(trim(value) = '', count, 0)")).alias("blank_count"),
-            total_units(F.expr("if(trim(value) NOT IN ('', value), count, 0)")).alias("padded_count"),
+            *(
+                total_units(F.expr(f"if({test}, count, 0)")).alias(name)
+                for name, test in COUNTED_VALUES.items()
+            ),
             F.count("value").alias("distinct_count"),
         )
         .select(F.get(F.lit(table.columns), "at").alias("column_name"), "*")

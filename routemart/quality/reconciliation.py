@@ -77,7 +77,8 @@ def assignment_coverage(assignments: DataFrame, bridge: DataFrame, routes: DataF
     bridged = bridge.withColumns({code: natural_code(f"{code}_sid") for code in ASSIGNMENT})
     related = _covered(bridged, ASSIGNMENT, "has_relationship")
     in_use = _covered(routes.where("is_active = 'Yes'"), ["route_code"], "route_in_use")
-    checked = temporal_left_join(assignments.withColumn("on_route", F.lit(True)), related, ASSIGNMENT)
+    assigned = assignments.withColumn("on_route", F.lit(True))
+    checked = temporal_left_join(assigned, related, ASSIGNMENT)
     return temporal_left_join(checked, in_use, ["route_code"])
 
 

@@ -80,8 +80,9 @@ def conflicting_roles(org_chart: DataFrame) -> DataFrame:
     roles = ", ".join(
         f"'{role}', {code}, array({', '.join(state)})" for role, (code, state) in ORG_ROLES.items()
     )
+    described = f"stack({len(ORG_ROLES)}, {roles}) AS (role, code, state)"
     return (
-        org_chart.selectExpr(*publication, f"stack({len(ORG_ROLES)}, {roles}) AS (role, code, state)")
+        org_chart.selectExpr(*publication, described)
         .where("code IS NOT NULL")
         .groupBy(*publication, "role", "code")
         .agg(F.count_distinct("state").alias("states"))

@@ -12,8 +12,8 @@ from routemart.models.sales_force import org_days
 from routemart.models.service import service_list
 from routemart.models.to_date import active_customers, group_steps
 from routemart.models.visits import planned_visits
-from routemart.operators.fiscal import MONTH, with_calendar
-from routemart.operators.frames import null_safe_join, stack
+from routemart.operators.fiscal import MONTH, at_month_ends, with_calendar
+from routemart.operators.frames import null_safe_join, splittable, stack
 from routemart.operators.intervals import lookup_version
 from routemart.operators.latest import latest_per_key
 from routemart.plans import Warehouse, model
@@ -25,11 +25,6 @@ CHAIN_OF_COMMAND = ("asm_code", "tsm_code", "sales_rep_code")
 LEVELS = ("total", "asm", "tsm", "rep")
 
 
-def at_month_ends(daily: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The rows whose ``d_date`` ends a fiscal month, with that month."""
-    return with_calendar(daily.drop(*MONTH), calendar.where("d_date = eomonth"), "d_date", *MONTH)
-
-
 @model("sales_force_rollup", fiscal_lines, customer_timeline, org_days)
 def hierarchy_totals(lines: DataFrame, timeline: DataFrame, org: DataFrame) -> DataFrame:
     orders = lines.groupBy(*MONTH, *ORDER_KEY, "order_date").agg(*sales_totals())
@@ -40,7 +35,7 @@ def hierarchy_totals(lines: DataFrame, timeline: DataFrame, org: DataFrame) -> D
     level = F.get(F.lit(list(reversed(LEVELS))), F.bit_count(F.grouping_id()))
     return (
         lookup_version(orders, timeline, ["customer_code"], "order_date")
-        .join(staffing, ["order_date", "routeid"], "left")
+        .join(splittable(staffing), ["order_date", "routeid"], "left")
         .groupingSets(levels, *MONTH, *CHAIN_OF_COMMAND)
         .agg(
             level.alias("level"),
@@ -129,7 +124,7 @@ def ranked_routes(results: DataFrame) -> DataFrame:
     )
     rank = (F.zeroifnull(F.sum(F.count("*")).over(better)) + 1).cast("int")
     ranks = results.groupBy(*region, "active_rate").agg(rank.alias("region_rank"))
-    return null_safe_join(results, ranks, [*region, "active_rate"], "inner")
+    return null_safe_join(results, splittable(ranks), [*region, "active_rate"], "inner")
 
 
 @model("visit_strike_rate", planned_visits, SALES_DATA, DIM_DATE)

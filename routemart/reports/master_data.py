@@ -43,7 +43,9 @@ def ranking_movements(customers: DataFrame, calendar: DataFrame) -> DataFrame:
     trading = customers.where("isactive = '1'").withColumn("next_day", F.date_add("eomonth", 1))
     states = with_calendar(trading, calendar, "next_day", "eomonth AS next_eomonth", how="left")
     sides = states.selectExpr(
-        "customer_code", "ranking", "stack(2, eomonth, true, next_eomonth, false) AS (eomonth, closes)"
+        "customer_code",
+        "ranking",
+        "stack(2, eomonth, true, next_eomonth, false) AS (eomonth, closes)",
     )
     movement = """
         CASE WHEN every(closes) THEN 'entered'

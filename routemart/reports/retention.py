@@ -11,7 +11,7 @@ from routemart.sources.catalog import DIM_DATE, SALES_DATA
 
 @model("customer_cohort_retention", SALES_DATA, DIM_DATE)
 def cohort_retention(exports: DataFrame, calendar: DataFrame) -> DataFrame:
-    """A customer has one row per week here, and a cohort one entry per week, whatever their size."""
+    """However large, a customer has one row per week here, and a cohort one entry per week."""
     buying_weeks = (
         with_calendar(purchases(exports), calendar, "order_date", "eoweek")
         .select("customer_code", "eoweek")

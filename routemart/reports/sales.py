@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routemart.functions.keys import END, START
-from routemart.functions.measures import MONEY, sales_totals, total_money
+from routemart.functions.measures import MONEY, money, sales_totals, total_money
 from routemart.models.parties import customer_timeline
 from routemart.models.sales import ORDER_KEY, latest_lines
 from routemart.operators.fiscal import MONTH, with_calendar
@@ -102,7 +102,7 @@ def revenue_classes(lines: DataFrame) -> DataFrame:
     )
     order = [F.desc("nsr"), F.asc("customer_code")]
     ranked = running_totals(revenues, MONTH, order, place=F.lit(1), held=F.col("nsr"))
-    ranked = ranked.withColumns({name: F.col(name).cast(MONEY) for name in ("held", "held_overall")})
+    ranked = ranked.withColumns({name: money(name) for name in ("held", "held_overall")})
     return ranked.selectExpr(
         *(*MONTH, "customer_code", "nsr", "place"),
         "double(held) / double(held_overall) AS cumulative_share",

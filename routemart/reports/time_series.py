@@ -80,7 +80,8 @@ def open_receivables(cohorts: DataFrame, calendar: DataFrame) -> DataFrame:
         END,
     )
     amounts = ["open_nsr", *bands]
-    levels = interval_totals(stack(aged, turns), ["vendor_code"], ["open_lines", "oldest", *amounts])
+    measures = ["open_lines", "oldest", *amounts]
+    levels = interval_totals(stack(aged, turns), ["vendor_code"], measures)
     return each_day(clip_to_calendar(levels.where("open_lines > 0"), calendar)).select(
         "vendor_code",
         "d_date",
@@ -121,15 +122,16 @@ def rolling_reach(exports: DataFrame, calendar: DataFrame) -> DataFrame:
     That is exact, and cheaper than merging a sketch for every day of every period.
     """
     bought = purchases(exports).where("product_code IS NOT NULL")
-    buyers = day_runs(bought, ["product_code", "customer_code"], "order_date", REACH_DAYS).selectExpr(
-        "product_code AS sku_code", START, f"date_add({END}, {REACH_DAYS - 1}) AS {END}", "1 AS reach"
+    runs = day_runs(bought, ["product_code", "customer_code"], "order_date", REACH_DAYS)
+    buyers = runs.withColumn(END, F.date_add(END, REACH_DAYS - 1)).selectExpr(
+        "product_code AS sku_code", START, END, "1 AS reach"
     )
     levels = interval_totals(buyers, ["sku_code"], ["reach"]).where("reach > 0")
     return each_day(clip_to_calendar(levels, calendar)).select("sku_code", "d_date", "reach")
 
 
 def customer_rolling_sales(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Give each customer daily trailing 7-day and 28-day sales, and the days since its last order."""
+    """Give each customer daily trailing 7-day and 28-day sales, and days since its last order."""
     return Warehouse(spark, source_dir, **options).frame(rolling_sales)
 
 
@@ -144,5 +146,5 @@ def customer_status_spells(spark: SparkSession, source_dir: str, **options) -> D
 
 
 def approx_rolling_reach(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Count, for every product and day, the different outlets that bought it in the last 28 days."""
+    """Count, per product and day, the different outlets that bought it in the last 28 days."""
     return Warehouse(spark, source_dir, **options).frame(rolling_reach)

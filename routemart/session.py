@@ -42,7 +42,8 @@ def create_session(
     if master:
         settings["spark.master"] = master
         settings |= LOCAL_SETTINGS if master.startswith("local") else {}
-    return prepare_session(SparkSession.builder.config(map=settings | dict(conf or {})).getOrCreate())
+    settings.update(conf or {})
+    return prepare_session(SparkSession.builder.config(map=settings).getOrCreate())
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:

@@ -19,6 +19,9 @@ DEFAULT_WEEK_END = date(2021, 3, 28)
 # The end date of a version that is still open.
 OPEN_END = date(2099, 12, 31)
 
+# Exports get lost, so whatever is missing from up to two in a row is taken to have continued.
+MAX_EXPORT_STEP_DAYS = 3
+
 # The country whose customers and vendors the warehouse covers.
 HOME_MARKET = "VN"
 

@@ -31,8 +31,7 @@ class Source:
         whole tables, so the files are checked against the declaration first.
         """
         declared = StructType.fromDDL(self.schema)
-        table = spark.read.parquet(self.path(source_dir))
-        found = {field.name: field.dataType.simpleString() for field in table.schema}
+        found = dict(spark.read.parquet(self.path(source_dir)).dtypes)
         problems = [
             f"{field.name} should be {field.dataType.simpleString()} "
             f"but is {found.get(field.name, 'missing')}"
@@ -41,7 +40,7 @@ class Source:
         ]
         if problems:
             raise SchemaMismatch(f"{self.name}: {'; '.join(problems)}")
-        return table.to(declared)
+        return spark.read.schema(declared).parquet(self.path(source_dir))
 
     def stream(self, spark: SparkSession, landing_dir: str, **options) -> DataFrame:
         """Follow the Parquet deliveries arriving in ``landing_dir``, with file source options."""

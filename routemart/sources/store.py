@@ -18,7 +18,7 @@ from copy import deepcopy
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,8 @@ from routemart.sources.files import Folder
 _MANIFESTS = "_manifests"
 _PART = "part"
 _UNDIVIDED = "all"
+# Spark's name for the partition of nulls.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _COMMIT_LOCK = threading.Lock()
 
 
@@ -41,13 +43,10 @@ class Table:
     name: str
     partition_by: str | None = None
 
-    def partition(self) -> Column:
-        """The name of the partition that a row belongs to."""
-        return F.expr(f"coalesce(string({self.partition_by or 'NULL'}), '{_UNDIVIDED}')")
-
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall into. They are named by dates, so they are few."""
-        return {row[0] for row in rows.select(self.partition()).distinct().collect()}
+        dates = rows.selectExpr(self.partition_by).distinct().collect()
+        return {str(row[0] or _UNDATED) for row in dates}
 
 
 class Snapshot:
@@ -108,7 +107,7 @@ class Transaction(Snapshot):
     def replace_partitions(
         self, table: Table, rows: DataFrame, retired: Collection[str]
     ) -> DataFrame:
-        """Take the ``retired`` partitions out of ``table``, add ``rows`` and return them as stored."""
+        """Take the ``retired`` partitions out of ``table``; add ``rows`` and return them."""
         layout = {
             partition: list(folders)
             for partition, folders in self.layout(table.name).items()
@@ -129,7 +128,7 @@ class Transaction(Snapshot):
         if table.partition_by is None:
             rows.write.parquet(path)
             return {_UNDIVIDED: folder}
-        rows.withColumn(_PART, table.partition()).write.partitionBy(_PART).parquet(path)
+        rows.withColumn(_PART, F.expr(table.partition_by)).write.partitionBy(_PART).parquet(path)
         return {
             name.removeprefix(f"{_PART}="): f"{folder}/{name}"
             for name in self.root.names(f"{folder}/{_PART}=*")

@@ -22,6 +22,7 @@ STATE = (
     "pack_size",
     "conversion",
 )
+_ENTRY = ("version_no", "export_date", *STATE)
 
 
 def product_changes(exports: DataFrame, last_changes: DataFrame | None = None) -> DataFrame:
@@ -55,12 +56,12 @@ def product_changes(exports: DataFrame, last_changes: DataFrame | None = None) -
 def publish_product_changes(
     exports: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Append to the feed as whole exports arrive in date order. A product's absence is no change."""
+    """Append to the feed as whole exports arrive in date order. Absence is no change."""
     return apply_batches(exports, store, FEED.name, _extend_feed, every)
 
 
 def _extend_feed(tx: Transaction, batch: DataFrame) -> None:
     earlier = [tx.read(LAST_CHANGES.name)] if LAST_CHANGES.name in tx else []
     entries = tx.append(FEED, product_changes(next_exports(tx, FEED.name, batch), *earlier))
-    last = latest_per_key(stack(entries, *earlier), ["sku_code"], ["version_no", "export_date", *STATE])
+    last = latest_per_key(stack(entries, *earlier), ["sku_code"], _ENTRY)
     tx.replace(LAST_CHANGES, last)

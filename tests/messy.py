@@ -93,7 +93,7 @@ class Mess:
                         "invoice_date": self.text_date(ordered + self.random.randint(0, 2)),
                         "sku_code": product,
                         "quantity_sold": self.mostly(quantity, 7),
-                        "net_revenue": self.any_of([Decimal("1.10"), Decimal(25), Decimal("-3.33")]),
+                        "net_revenue": self.any_of([*map(Decimal, ("1.10", "25", "-3.33"))]),
                         "isgift": self.mostly("0", "1", None),
                         "__export_date": day(min(ordered + wait, LAST_EXPORT)),
                     }

@@ -31,7 +31,7 @@ def test_the_buyer_cube_has_the_exact_rows_and_close_counts(spark, source):
 def test_sketches_stay_accurate_far_beyond_their_exact_range(spark, calendar):
     sales = frame(spark, SALES_DATA.schema, [sale("O", 0)]).drop("customer_code", "sku_code")
     sales = sales.selectExpr("*", "explode(sequence(1, 300000)) AS n")
-    sales = sales.selectExpr("*", "string(n % 200000) AS customer_code", "string(n % 3) AS sku_code")
+    sales = sales.selectExpr("*", "string(n % 200000) customer_code", "string(n % 3) sku_code")
     for row in buyer_cube(sales, calendar).collect():
         assert row.buyers == pytest.approx(100_000 if row.sku_code else 200_000, rel=0.04)
 
@@ -40,7 +40,8 @@ def test_each_quantile_is_an_order_value_of_nearly_the_right_rank(spark, source)
     orders = Expected(source).rows("""
         SELECT year, month, vendor_code, list(value ORDER BY value) FROM (
             SELECT year, month, vendor_code, sum(nsr) AS value FROM sales_as_ordered
-            WHERE vendor_code IS NOT NULL GROUP BY year, month, vendor_code, customer_code, order_no)
+            WHERE vendor_code IS NOT NULL
+            GROUP BY year, month, vendor_code, customer_code, order_no)
         GROUP BY year, month, ROLLUP (vendor_code)""")
     values_of = {row[:3]: row[3] for row in orders}
     rows = approx_order_value_quantiles(spark, source).collect()

@@ -31,9 +31,12 @@ def test_only_real_dates_in_the_exact_form_are_read(spark, sql_conf, ansi):
 def test_a_surrogate_key_gives_its_code_back(spark):
     codes = ["A", "a|b|20200101", "", "line\nbreak", None]
     versions = frame(
-        spark, "code string, __start_date date, __end_date date", [(c, day(0), day(5)) for c in codes]
+        spark,
+        "code string, __start_date date, __end_date date",
+        [(code, day(0), day(5)) for code in codes],
     )
-    keyed = versions.withColumn("sid", surrogate_key("code")).withColumn("back", natural_code("sid"))
+    keyed = versions.withColumn("sid", surrogate_key("code"))
+    keyed = keyed.withColumn("back", natural_code("sid"))
     rows = {row.code: row for row in keyed.collect()}
     assert rows["A"].sid == "A|20210104|20210109"
     assert rows[None].sid is None

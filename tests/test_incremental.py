@@ -59,9 +59,11 @@ def test_the_product_history_grows_batch_by_batch(spark, store, messy_dir):
     exports, lists = SKU_MASTER.read(spark, messy_dir), CODE_LISTS.read(spark, messy_dir)
     for through in (10, 11, 11, 60):
         with store.transaction() as tx:
-            merge_product_exports(tx, split_exports(exports, day(through))[0], lists, day(through + 1))
+            known, _ = split_exports(exports, day(through))
+            merge_product_exports(tx, known, lists, day(through + 1))
     listed = exports.where(f"__export_date = '{day(60)}'").select("sku_code")
-    still_open = store.read(DIMENSION.name).where("__end_date = '2099-12-31'").select("product_code")
+    dimension = store.read(DIMENSION.name)
+    still_open = dimension.where("__end_date = '2099-12-31'").select("product_code")
     assert set(still_open.collect()) == set(listed.collect())
 
     merged = dim_product_merge(spark, messy_dir, target_dir=store.root.path)
@@ -130,7 +132,8 @@ def test_unusable_rows_are_quarantined_as_delivered_and_reloads_replace(store, t
     # Deliberately corrupted export lines, made up for the test.
     good = '"a, ""b""\nc", 001 ,V,04-01-2021,,,"",P,2,1.50,0'
     deliver(deliveries, day(0), good, 'O2,001,"",bad,,,,P,1,1,0', "O3,001,V,4-1-2021,,,,P,1,1,0")
-    deliver(deliveries, day(1), "O4,001,V,04-01-2021,,,x,P,1,,0", "O5,001,V,04-01-2021,,,,P,two,1,0")
+    unusable = ["O4,001,V,04-01-2021,,,x,P,1,,0", "O5,001,V,04-01-2021,,,,P,two,1,0"]
+    deliver(deliveries, day(1), *unusable)
     staging.load_deliveries(store, str(deliveries))
 
     staged = store.read(staging.STAGING.name).select("order_code", "customer_code", "order_date")

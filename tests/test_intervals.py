@@ -46,7 +46,8 @@ def test_a_lookup_finds_every_covering_version(spark):
     wanted = [
         (key, d, value)
         for key, d in facts
-        for value in [v for k, v, s, e in versions if key and d and k == key and s <= d <= e] or [None]
+        for value in [v for k, v, s, e in versions if key and d and k == key and s <= d <= e]
+        or [None]
     ]
     facts = frame(spark, "key string, d date", facts)
     assert bag(lookup_version(facts, table(spark, "v", versions), ["key"], "d")) == bag(wanted)

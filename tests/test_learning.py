@@ -70,7 +70,8 @@ def test_the_demand_forecast_beats_the_four_week_mean(spark, large, expected):
     expected.assert_matches(
         result.drop_columns("forecast_qty"),
         """WITH known AS (
-            SELECT DISTINCT ON (order_no, customer_code, vendor_code, product_code, is_gift, quantity) *
+            SELECT DISTINCT
+                ON (order_no, customer_code, vendor_code, product_code, is_gift, quantity) *
             FROM exported_sales WHERE export_date <= '2021-02-28'
             ORDER BY export_date DESC, settle_date DESC, invoice_date DESC, invoice_code DESC,
                 order_date DESC
@@ -99,7 +100,8 @@ def test_outlets_lie_nearest_to_the_mean_mix_of_their_own_cluster(spark, large,
             ON sku_code = product_code
         WHERE customer_code IS NOT NULL AND quantity > 0 GROUP BY ALL""")
     units = pd.DataFrame(bought).pivot(index=0, columns=1, values=2).fillna(0)
-    rows = jobs.customer_mix_clusters(spark, large).toPandas().set_index("customer_code").sort_index()
+    rows = jobs.customer_mix_clusters(spark, large).toPandas()
+    rows = rows.set_index("customer_code").sort_index()
     assert rows.total_qty.to_dict() == units.sum(axis=1).to_dict()
     assert rows.top_group.to_dict() == units.idxmax(axis=1).to_dict()
 

@@ -20,7 +20,7 @@ def test_the_strays_move_and_nothing_else(spark):
     outlets += [("T", "unlocated", 4, "W", None, None)]
     outlets += [("T", f"east{n}", 4, "E", 10.0, 106.1) for n in range(3)]
     outlets += [("next door", "alone", 1, "N", 10.0, 106.09)]
-    outlets += [("even", f"{r}{n}", 1, r, 11.0, 106.0) for r, k in (("A", 21), ("B", 19)) for n in range(k)]
+    outlets += [("even", f"shop{n}", 1, "A" if n < 21 else "B", 11.0, 106.0) for n in range(40)]
     routes = {(territory, route) for territory, _, _, route, _, _ in outlets}
     assert moves(spark, outlets, routes) == {"stray0": "E", "stray1": "E"}
 
@@ -38,7 +38,9 @@ def test_workloads_come_out_more_even_within_each_territory(spark):
     expected = Expected(source)
     expected.register(route_rebalancing(spark, source))
     assert expected.rows("SELECT customer_code FROM actual GROUP BY ALL HAVING count(*) > 1") == []
-    assert expected.rows("FROM actual ANTI JOIN org_chart ON (route_id, tsm_code) = (to_route, territory)") == []
+    assert not expected.rows(
+        "FROM actual ANTI JOIN org_chart ON route_id = to_route AND tsm_code = territory"
+    )
     [(moved, furthest)] = expected.rows("SELECT avg(is_moved), max(to_km * is_moved) FROM actual")
     assert 0 < moved < 0.2 and furthest <= MAX_REACH_KM
 

@@ -51,7 +51,7 @@ def test_running_totals_continue_across_ranges(spark, sql_conf):
     for group in ("hot", "cold", None):
         members = sorted((row for row in rows if row[0] == group), key=lambda r: (-r[2], r[1]))
         values = [value for _, _, value in members]
-        wanted += [(n, at, sum(values[:at]), sum(values)) for at, (_, n, _) in enumerate(members, 1)]
+        wanted += [(row[1], at, sum(values[:at]), sum(values)) for at, row in enumerate(members, 1)]
     ranked = running_totals(
         frame(spark, "g string, n int, v int", rows),
         ["g"],

@@ -13,7 +13,7 @@ WEEKLY = Table("weekly", "trunc(d, 'week')")
 
 @pytest.fixture
 def days(spark):
-    return lambda *numbers: frame(spark, "d date", [(None if n is None else day(n),) for n in numbers])
+    return lambda *ns: frame(spark, "d date", [(None if n is None else day(n),) for n in ns])
 
 
 def test_a_failed_transaction_leaves_every_table_as_it_was(store, days):

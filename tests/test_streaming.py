@@ -39,7 +39,8 @@ def landing(store, tmp_path):
 
 
 def plan(exported: int, **other) -> dict:
-    row = {"customerid": "1", "routeid": "R1", "visitmonday": "1", "visitsunday": "1", "active": "1"}
+    row = dict.fromkeys(["customerid", "visitmonday", "visitsunday", "active"], "1")
+    row["routeid"] = "R1"
     return row | {"__export_date": day(exported)} | other
 
 

@@ -40,7 +40,8 @@ def one_pass(rows: list[tuple], rule: Versioning) -> list[tuple]:
         numbered, period, before, day_before = [], 0, None, None
         for d, state in history:
             signature = SIGNATURES[rule.signature](state)
-            absent = day_before and rule.max_step_days and (d - day_before).days > rule.max_step_days
+            step = (d - (day_before or d)).days
+            absent = rule.max_step_days and step > rule.max_step_days
             period += bool(before is None or signature not in (None, before) or absent)
             numbered.append((d, state, period))
             before, day_before = signature, d

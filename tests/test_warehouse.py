@@ -34,7 +34,7 @@ class Project:
         @model("total", dated)
         def total(rows):
             self.computed.append("total")
-            return rows.selectExpr("int(raise_error('lost'))" if self.broken else "sum(n)").toDF("n")
+            return rows.selectExpr("int(raise_error('lost')) n" if self.broken else "sum(n) n")
 
         self.total = total
 
