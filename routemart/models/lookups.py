@@ -76,7 +76,7 @@ def product_groups(groups: DataFrame) -> DataFrame:
     return groups.select(*columns).distinct()
 
 
-@model("dim_date_sol", DIM_DATE)
+@model("dim_date_sol", DIM_DATE, stored=False)
 def service_calendar(calendar: DataFrame) -> DataFrame:
     """Add ``sol_date``, the day whose service outlet list applies."""
     frozen_on = f"if(week > 1, date_sub(eomonth, {FROZEN_DAYS_BEFORE_MONTH_END}), NULL)"

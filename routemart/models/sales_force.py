@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routemart.functions.signatures import field_by_field, joined_text, joined_text_with_blanks
-from routemart.operators.fiscal import MONTH
+from routemart.operators.fiscal import MONTH, spread_publications
 from routemart.operators.intervals import lookup_version
 from routemart.operators.versions import Versioning, version_keys
 from routemart.plans import Warehouse, model
@@ -23,23 +23,16 @@ ROUTES = Versioning(
 REPS = Versioning("sr_code", ("sr_name", "email_sr", "tsm_code_sid", "route_code_sid"), joined_text)
 
 
-@model("org_chart_daily", ORG_CHART, DIM_DATE)
+@model("org_chart_days", ORG_CHART, DIM_DATE, stored=False)
 def org_days(org_chart: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Give each day the publication in force, whose week is ``map_week``.
-
-    A month's second publication comes in week 3, or week 4 in the long month that ends a quarter,
-    and holds for two weeks. All other weeks go by the publication of week 1.
-    """
-    days = calendar.selectExpr(
-        "d_date",
-        *MONTH,
-        "if(month % 3 = 0, 4, 3) AS second_issue",
-        "if(week - second_issue IN (0, 1), second_issue, 1) AS map_week",
-    )
-    publications = org_chart.distinct().withColumnRenamed("week", "map_week")
+    """Give each day the rows of the publication in force, whose week is ``map_week``."""
     chart_columns = org_chart.drop(*MONTH, "week").columns
-    daily = publications.join(F.broadcast(days), [*MONTH, "map_week"])
-    return daily.select("d_date", "map_week", *chart_columns)
+    return spread_publications(org_chart, calendar).select("d_date", "map_week", *chart_columns)
+
+
+@model("org_chart_daily", ORG_CHART, DIM_DATE)
+def distinct_org_days(org_chart: DataFrame, calendar: DataFrame) -> DataFrame:
+    return org_days(org_chart.distinct(), calendar)
 
 
 def _history(versioning: Versioning, days: DataFrame, run_date: date) -> DataFrame:
@@ -101,7 +94,7 @@ def null_safe_rep_versions(days: DataFrame, run_date: date) -> DataFrame:
 
 def org_chart_daily(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Carry the twice-monthly org chart onto every fiscal day."""
-    return Warehouse(spark, source_dir, **options).frame(org_days)
+    return Warehouse(spark, source_dir, **options).frame(distinct_org_days)
 
 
 def dim_asm(spark: SparkSession, source_dir: str, **options) -> DataFrame:

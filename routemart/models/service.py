@@ -36,7 +36,7 @@ SERVICE_ROW = (
     "vendor_code",
     "route_code",
 )
-SPELL_KEY = (*SERVICE_ROW, *MONTH, "eomonth")
+PLAN_RUN_KEY = (*ASSIGNMENT, *MONTH, "eomonth")
 
 
 @model("active_plan_runs", VISIT_PLAN_APPEND, DIM_DATE, stored=True)
@@ -44,7 +44,7 @@ def plan_runs(exports: DataFrame, calendar: DataFrame) -> DataFrame:
     """The days, last weeks aside, on which a customer had an active plan on a route."""
     plans = exported_plans(exports).where(f"active = '1' AND ({HAS_WEEKDAY})")
     dated = with_calendar(plans, calendar.where("is_last_week = 0"), "d_date", *MONTH, "eomonth")
-    return day_runs(dated, [*ASSIGNMENT, *MONTH, "eomonth"], "d_date").drop("day_count")
+    return day_runs(dated, PLAN_RUN_KEY, "d_date").drop("day_count")
 
 
 @model(
@@ -84,7 +84,8 @@ def serviceable_relationships(
 @model("listed_spells", plan_runs, serviceable_relationships, stored=True)
 def listed_spells(plans: DataFrame, relationships: DataFrame) -> DataFrame:
     """The export days whose plans put each service row on the list, as spells within a month."""
-    return coverage(overlap_join(plans, relationships, ASSIGNMENT), SPELL_KEY)
+    listed = overlap_join(plans, relationships, ASSIGNMENT)
+    return coverage(listed, [*SERVICE_ROW, *MONTH, "eomonth"])
 
 
 def as_served(listed: DataFrame) -> DataFrame:

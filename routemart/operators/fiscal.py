@@ -50,6 +50,22 @@ def with_calendar(
     return rows.join(F.broadcast(calendar.selectExpr(f"d_date AS {day}", *columns)), day, how)
 
 
+def spread_publications(publications: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Carry rows published twice a month, by year, month and week, onto the days they hold for.
+
+    The second publication comes in week 3, or week 4 in the long month that ends a quarter, and
+    holds for two weeks. All other weeks go by that of week 1. ``week`` becomes ``map_week``.
+    """
+    days = calendar.selectExpr(
+        "d_date",
+        *MONTH,
+        "if(month % 3 = 0, 4, 3) AS second_issue",
+        "if(week - second_issue IN (0, 1), second_issue, 1) AS map_week",
+    ).drop("second_issue")
+    issued = publications.withColumnRenamed("week", "map_week")
+    return issued.join(F.broadcast(days), [*MONTH, "map_week"])
+
+
 def at_month_ends(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     """The rows whose ``d_date`` ends a fiscal month, with that month."""
     return with_calendar(daily.drop(*MONTH), calendar.where("d_date = eomonth"), "d_date", *MONTH)
@@ -80,6 +96,15 @@ def each_day(intervals: DataFrame) -> DataFrame:
     return non_empty(intervals).withColumn("d_date", days).drop(START, END)
 
 
+def each_month(intervals: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Repeat each interval for every fiscal month it touches, adding year, month and eomonth."""
+    openings = calendar.where("week = 1 AND day_week = 1").withColumnRenamed("d_date", "_opens")
+    months = openings.agg(F.collect_list(F.struct(*MONTH, "eomonth", "_opens"))).scalar()
+    touched = f"inline(filter(_months, m -> m._opens <= {END} AND m.eomonth >= {START}))"
+    repeated = non_empty(intervals).withColumn("_months", months).selectExpr("*", touched)
+    return repeated.drop("_months", "_opens")
+
+
 def month_to_date(
     rows: DataFrame,
     calendar: DataFrame,

@@ -27,6 +27,11 @@ def non_empty(intervals: DataFrame) -> DataFrame:
     return intervals.where(f"{START} <= {END}")
 
 
+def always(rows: DataFrame) -> DataFrame:
+    """The rows, each valid for all time."""
+    return rows.withColumns({START: F.expr(FIRST_DAY), END: F.expr(LAST_DAY)})
+
+
 def lookup_version(
     facts: DataFrame,
     versions: DataFrame,

@@ -5,7 +5,7 @@ They are located in a grid of cubes, so every comparison comes out of an equi-jo
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,6 +43,7 @@ def nearest(
     cell = [*on, "_cell"]
     targets = materialize(_distinct_targets(targets, on).withColumn("_cell", _cell(size)))
     pending = _located(seekers, on).withColumn("_cell", _cells_in_reach(size))
+    pending = pending.withColumn("_within", F.lit(float(radius_km)))
     compared = []
     while size > _TOLERANCE_KM:
         crowded = targets.groupBy(*cell).count().where(f"count > {cell_capacity}")
@@ -52,7 +53,7 @@ def nearest(
         marked = materialize(targets.join(splittable(crowded), cell, "left"))
         compared.append(pending.join(marked.where("count IS NULL").drop(*_AXES), cell))
         parts = marked.where("count IS NOT NULL").drop("count").withColumn("_part", _cell(size))
-        pending = materialize(_promising_parts(pending, parts, on, radius_km))
+        pending = materialize(_promising_parts(pending, parts, on))
         targets = parts.drop("_cell").withColumnRenamed("_part", "_cell")
     compared.append(pending.join(targets.drop(*_AXES), cell))
 
@@ -116,21 +117,37 @@ def _cells_in_reach(size: float) -> Column:
     return F.expr(f"explode(transform(sequence(0, 7), corner -> struct({steps})))")
 
 
-def _promising_parts(
-    pending: DataFrame, parts: DataFrame, on: Sequence[str], radius_km: float
-) -> DataFrame:
-    """Move seekers on to the parts of their cells that aren't wholly behind another part."""
+def _promising_parts(pending: DataFrame, parts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Move seekers on to those parts of their cells that reach ``_within`` their best distance.
+
+    Each part offers a sample target, which tightens that distance. It offers two, in case the
+    first is the seeker itself.
+    """
+    target = F.struct("nearest_id", *_AXES)
     boxes = parts.groupBy(*on, "_cell", "_part").agg(
-        *(F.min(name).alias(f"_low_{name}") for name in (*_AXES, "nearest_id")),
-        *(F.max(name).alias(f"_high_{name}") for name in (*_AXES, "nearest_id")),
+        F.struct(*(F.min(axis).alias(axis) for axis in _AXES)).alias("_low"),
+        F.struct(*(F.max(axis).alias(axis) for axis in _AXES)).alias("_high"),
+        F.min(target).alias("_one"),
+        F.max(target).alias("_other"),
     )
-    near = " + ".join(f"pow(greatest(_low_{a} - {a}, {a} - _high_{a}, 0), 2)" for a in _AXES)
-    far = " + ".join(f"pow(greatest({a} - _low_{a}, _high_{a} - {a}), 2)" for a in _AXES)
-    holds_another = "_low_nearest_id != id OR _high_nearest_id != id"
-    sure_within = F.expr(f"min(if({holds_another}, sqrt({far}), NULL))")
+    to_box = _length(f"greatest(_low.{axis} - {axis}, {axis} - _high.{axis}, 0)" for axis in _AXES)
+    to_samples = ", ".join(
+        f"if({t}.nearest_id = id, NULL, {_length(f'{t}.{axis} - {axis}' for axis in _AXES)})"
+        for t in ("_one", "_other")
+    )
+    seeker = [*on, *_POINT, *_AXES]
+    in_reach = f"_to_box <= _within + {_TOLERANCE_KM}D"
     return (
         pending.join(boxes, [*on, "_cell"])
-        .withColumn("_sure_within", sure_within.over(Window.partitionBy(*on, *_POINT)))
-        .where(f"sqrt({near}) <= least(_sure_within, {radius_km}D) + {_TOLERANCE_KM}D")
-        .selectExpr(*on, *_POINT, *_AXES, "_part AS _cell")
+        .withColumn("_to_box", F.expr(to_box))
+        .where(in_reach)
+        .selectExpr(*seeker, "_part", "_to_box", f"least(_within, {to_samples}) AS _within")
+        .withColumn("_within", F.min("_within").over(Window.partitionBy(*on, *_POINT)))
+        .where(in_reach)
+        .selectExpr(*seeker, "_within", "_part AS _cell")
     )
+
+
+def _length(components: Iterable[str]) -> str:
+    squares = " + ".join(f"pow({component}, 2)" for component in components)
+    return f"sqrt({squares})"

@@ -69,7 +69,7 @@ def visited_outlets(
     )
 
 
-def rebalance(outlets: DataFrame, routes: DataFrame, max_passes: int = 4) -> DataFrame:
+def rebalance(outlets: DataFrame, routes: DataFrame, max_passes: int = 12) -> DataFrame:
     """Give every outlet its ``to_route``, with its distance from the old and new route's centre.
 
     Passes are repeated until nothing moves or ``max_passes`` are done. Outlets without coordinates

@@ -18,7 +18,7 @@ class Model:
         transform: Callable[..., DataFrame],
         table: Table,
         inputs: tuple["Model | Source", ...],
-        stored: bool,
+        stored: bool | None,
     ):
         update_wrapper(self, transform)
         self.transform = transform
@@ -34,6 +34,9 @@ class Model:
     def __call__(self, *args, **kwargs) -> DataFrame:
         return self.transform(*args, **kwargs)
 
+    def is_worth_storing(self, readers: int) -> bool:
+        return readers > 1 if self.stored is None else self.stored
+
     def as_stored(self) -> "Model":
         """The same model, for a reader that wants it written first."""
         return Model(self.transform, self.table, self.inputs, stored=True)
@@ -49,13 +52,15 @@ class Model:
 
 
 def model(
-    name: str, *inputs: Model | Source, stored: bool = False, dated_by: str | None = None
+    name: str, *inputs: Model | Source, stored: bool | None = None, dated_by: str | None = None
 ) -> Callable[[Callable[..., DataFrame]], Model]:
     """Declare a function of the ``inputs``, in that order, as the model ``name``.
 
-    A ``stored`` model is written before anything reads it. Dimensions are, because Spark then
-    knows their size and broadcasts them only while they are small. Other models are written when
-    they are asked for or have several readers, and otherwise stay part of their reader's plan.
+    With ``stored=True`` it is written before anything reads it. Dimensions are, because Spark then
+    knows their size and broadcasts them only while they are small. With ``stored=False`` it stays
+    part of its readers' plans, being cheaper to repeat than to write. By default it is written if
+    it has several readers. Any model is written when it is built or published itself.
+
     A daily table is divided by the calendar month of the column ``dated_by``. A function with a
     ``run_date`` parameter is given the date of the run.
     """

@@ -48,8 +48,7 @@ class Warehouse:
 
     def build(self, *models: Model, force: bool = False) -> None:
         """Store ``models``; with ``force``, build them and their inputs even if up to date."""
-        lineage = {node for model in models for node in (model, *model.upstream)}
-        self._run(models, to_store=models, forced=lineage if force else ())
+        self._run(models, to_store=models, forced=_lineage(models) if force else ())
 
     def publish(self, model: Model) -> DataFrame:
         """Build ``model`` anew, replace its table and return the stored rows."""
@@ -69,6 +68,15 @@ class Warehouse:
         """Like :meth:`frame` for several nodes, which then share their upstream work."""
         return self._run(nodes, given=given)
 
+    def stamp(self, model: Model) -> str:
+        """A digest that changes whenever anything that ``model`` is built from does."""
+        lineage = _lineage([model])
+        self._fingerprint(lineage)
+        sources = sorted(node.name for node in lineage if isinstance(node, Source))
+        dated = any(node.takes_run_date for node in lineage if isinstance(node, Model))
+        facts = [__version__, dated and self.run_date, *map(self._fingerprints.get, sources)]
+        return hashlib.sha256(repr(facts).encode()).hexdigest()
+
     def _run(
         self,
         wanted: Sequence[Node],
@@ -77,72 +85,66 @@ class Warehouse:
         given: Mapping[Node, DataFrame] | None = None,
     ) -> list[DataFrame]:
         given = given or {}
-        self._fingerprint_sources(wanted, given)
-        readers: Counter[Node] = Counter()
-        inputs_first: list[Node] = []
-        to_compute: set[Model] = set()
+        models = {node for node in _lineage(wanted).difference(given) if isinstance(node, Model)}
+        variants = {model for model in models if not model.upstream.isdisjoint(given)}
+        self._fingerprint(_lineage(models - variants))
+        outdated = variants | {
+            model
+            for model in models - variants
+            if model in forced or self.store.stamp(model.name) != self.stamp(model)
+        }
+        readers = _count_readers(wanted, outdated)
         results: dict[Node, Future[DataFrame]] = {}
 
-        def is_variant(model: Model) -> bool:
-            return not model.upstream.isdisjoint(given)
-
-        def visit(node: Node) -> None:
-            readers[node] += 1
-            if readers[node] > 1:
-                return
-            if isinstance(node, Model) and node not in given:
-                if node in forced or is_variant(node) or not self._is_current(node):
-                    to_compute.add(node)
-                    for upstream in node.inputs:
-                        visit(upstream)
-            inputs_first.append(node)
-
         def resolve(node: Node) -> DataFrame:
-            if node in given:
-                return given[node]
-            if isinstance(node, Source):
-                return node.read(self.spark, self.source_dir)
-            if node not in to_compute:
-                return self.store.read(node.name)
-            inputs = [results[upstream].result() for upstream in node.inputs]
-            self.spark.sparkContext.setJobDescription(node.name)
-            rows = node(*inputs, run_date=self.run_date) if node.takes_run_date else node(*inputs)
-            if node.stored or node in to_store or readers[node] > 1:
-                return materialize(rows) if is_variant(node) else self._store(node, rows)
+            if node not in outdated:
+                return given[node] if node in given else self._read(node)
+            rows = self._apply(node, [results[upstream].result() for upstream in node.inputs])
+            if node in to_store or node.is_worth_storing(readers[node]):
+                return materialize(rows) if node in variants else self._store(node, rows)
             return rows
 
-        for node in wanted:
-            visit(node)
         # A thread per node, waiting on its inputs, lets Spark run independent models side by side.
-        with ThreadPoolExecutor(max(len(inputs_first), 1)) as pool:
-            for node in inputs_first:
+        with ThreadPoolExecutor(max(len(readers), 1)) as pool:
+            for node in sorted(readers, key=lambda node: len(_lineage([node]))):
                 results[node] = pool.submit(inheritable_thread_target(self.spark)(resolve), node)
         return [results[node].result() for node in wanted]
 
+    def _read(self, node: Node) -> DataFrame:
+        if isinstance(node, Source):
+            return node.read(self.spark, self.source_dir)
+        return self.store.read(node.name)
+
+    def _apply(self, model: Model, inputs: Sequence[DataFrame]) -> DataFrame:
+        self.spark.sparkContext.setJobDescription(model.name)
+        return model(*inputs, run_date=self.run_date) if model.takes_run_date else model(*inputs)
+
     def _store(self, model: Model, rows: DataFrame) -> DataFrame:
         log.info("building %s", model.name)
         with self.store.transaction() as tx:
-            tx.replace(model.table, rows, self._stamp(model))
+            tx.replace(model.table, rows, self.stamp(model))
         log.info("stored %s", model.name)
         return self.store.read(model.name)
 
-    def _is_current(self, model: Model) -> bool:
-        return self.store.stamp(model.name) == self._stamp(model)
-
-    def _stamp(self, model: Model) -> str:
-        lineage = model.upstream | {model}
-        sources = sorted(node.name for node in lineage if isinstance(node, Source))
-        dated = any(node.takes_run_date for node in lineage if isinstance(node, Model))
-        facts = [__version__, dated and self.run_date, *map(self._fingerprints.get, sources)]
-        return hashlib.sha256(repr(facts).encode()).hexdigest()
-
-    def _fingerprint_sources(self, wanted: Sequence[Node], given: Collection[Node]) -> None:
-        unseen = {
-            source
-            for node in wanted
-            if isinstance(node, Model)
-            for source in node.upstream.difference(given)
-            if isinstance(source, Source) and source.name not in self._fingerprints
-        }
+    def _fingerprint(self, nodes: Collection[Node]) -> None:
+        """Look at each source's files once per run, unless the tables won't outlive the run."""
+        sources = (node for node in nodes if isinstance(node, Source))
+        unseen = [source for source in sources if source.name not in self._fingerprints]
         if unseen and self._outlives_run:
             self._fingerprints |= fingerprints(self.spark, self.source_dir, unseen)
+
+
+def _lineage(nodes: Collection[Node]) -> set[Node]:
+    """The nodes and everything they are built from."""
+    return set(nodes).union(*(node.upstream for node in nodes if isinstance(node, Model)))
+
+
+def _count_readers(wanted: Sequence[Node], outdated: Collection[Node]) -> Counter[Node]:
+    """How often each node is read if only the outdated models on the way are computed."""
+    readers, pending = Counter(), list(wanted)
+    while pending:
+        node = pending.pop()
+        readers[node] += 1
+        if readers[node] == 1 and node in outdated:
+            pending += node.inputs
+    return readers

@@ -5,20 +5,15 @@ from pyspark.sql import functions as F
 
 from routemart.functions.keys import END, START
 from routemart.models.parties import CUSTOMER_ATTRIBUTES, customer_revisions, customer_timeline
-from routemart.operators.fiscal import with_calendar
+from routemart.operators.fiscal import each_month, with_calendar
 from routemart.plans import Warehouse, model
 from routemart.sources.catalog import DIM_DATE
 
 
 @model("customer_point_in_time", customer_timeline, DIM_DATE)
 def month_end_customers(timeline: DataFrame, calendar: DataFrame) -> DataFrame:
-    month_ends = calendar.agg(F.collect_set("eomonth")).scalar()
-    return timeline.withColumn("month_ends", month_ends).selectExpr(
-        f"explode(filter(month_ends, day -> day >= {START} AND day <= {END})) AS eomonth",
-        "customer_code",
-        *CUSTOMER_ATTRIBUTES,
-        "version_start",
-    )
+    at_close = each_month(timeline, calendar).where(f"eomonth <= {END}")
+    return at_close.select("eomonth", "customer_code", *CUSTOMER_ATTRIBUTES, "version_start")
 
 
 @model("customer_attribute_changes", customer_revisions)

@@ -161,7 +161,7 @@ class TableStore(Snapshot):
             }
             draft = f"{_MANIFESTS}/{uuid4().hex}.draft"
             self.root.write_text(draft, json.dumps(manifest))
-            self.root.rename(draft, f"{_MANIFESTS}/{self._version + 1:010d}.json")
+            self.root.rename(draft, _manifest_name(self._version + 1))
             self._version, self._manifest = self._version + 1, manifest
 
     def unused_folders(self) -> list[str]:
@@ -181,13 +181,19 @@ class TableStore(Snapshot):
             self.read(name).createOrReplaceTempView(name)
 
     def _catch_up(self) -> None:
+        if self._version and not self.root.has(_manifest_name(self._version + 1)):
+            return
         newest = self.root.last_name(f"{_MANIFESTS}/*.json")
         version = int(newest.removesuffix(".json")) if newest else 0
         if version > self._version:
-            self._manifest = json.loads(self.root.read_text(f"{_MANIFESTS}/{newest}"))
+            self._manifest = json.loads(self.root.read_text(_manifest_name(version)))
             self._version = version
 
 
+def _manifest_name(version: int) -> str:
+    return f"{_MANIFESTS}/{version:010d}.json"
+
+
 def _rebased(base: dict, edited: dict, current: dict) -> dict:
     """Carry the entries that a transaction edited over to what has been committed meanwhile."""
     changed = {key: value for key, value in edited.items() if base.get(key) != value}

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from routemart.incremental.merge import append_unseen
 from routemart.models.sales import purchases
 from routemart.models.visits import due_visits, route_assignments, valid_plans
+from routemart.operators.fiscal import with_calendar
 from routemart.operators.frames import stack
 from routemart.sources.scratch import materialize
 from routemart.sources.store import Table, TableStore, Transaction
@@ -50,6 +51,7 @@ def match_visits_with_orders(
         "order_date",
         f"explode(sequence(date_sub(order_date, {MATCH_WITHIN_DAYS}), order_date)) AS visit_date",
     )
+    orders = with_calendar(orders, calendar, "visit_date")
     return apply_batches(stack(visits, orders), store, MATCHES.name, _update_matches, every)
 
 

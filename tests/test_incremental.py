@@ -1,8 +1,10 @@
 """Incremental jobs end where a full build would, however they are stopped or repeated."""
 
+import shutil
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from routemart.incremental import restatement, scorecard_refresh, staging
@@ -16,13 +18,24 @@ from routemart.incremental.sales_lines import LINES, merge_exports, stored_lines
 from routemart.plans import Warehouse
 from routemart.sources.catalog import (
     CODE_LISTS,
+    DIM_QTY_CONDITION,
     SALES_DATA,
     SKU_MASTER,
+    USER_CHANGELOG,
     VISIT_PLAN_APPEND,
     split_exports,
 )
 from tests.messy import LATECOMERS
-from tests.support import Expected, bag, day, frame, reopened, sale, stopped_before_commit
+from tests.support import (
+    Expected,
+    bag,
+    day,
+    frame,
+    reopened,
+    sale,
+    stopped_before_commit,
+    write_source,
+)
 
 
 def merge(store, exports):
@@ -115,6 +128,31 @@ def test_a_refresh_ends_with_the_scorecard_of_a_full_build(spark, messy_dir, mes
     assert not refreshed.where(refreshed.customer_code.isin(LATECOMERS)).isEmpty()
 
 
+def test_a_refresh_follows_backdated_master_data(spark, messy_dir, tmp_path):
+    source = shutil.copytree(messy_dir, tmp_path / "source")
+
+    def edit(table, change) -> None:
+        rows = pq.read_table(table.path(source)).to_pylist()
+        write_source(source, table, [row | change(row) for row in rows])
+
+    def refresh() -> set[str]:
+        rows = scorecard_refresh.customer_performance_refresh(
+            spark, str(source), cutoff=day(200), target_dir=str(tmp_path / "target")
+        )
+        Expected(source).assert_matches(rows, "FROM daily_customer_performance")
+        return {row[0] for row in rows.select("customer_code").distinct().collect()}
+
+    closed, reranked, *others = sorted(refresh())
+    corrections = {closed: {"isactive": "0"}, reranked: {"ranking": "K1", "vendorid": "V2"}}
+    edit(USER_CHANGELOG, lambda row: corrections.get(row["userid"], {}))
+    january = {("P1", day(number)): {"sku_group": "G9"} for number in range(28)}
+    edit(SKU_MASTER, lambda row: january.get((row["sku_code"], row["__export_date"]), {}))
+    assert refresh() == {reranked, *others}
+
+    edit(DIM_QTY_CONDITION, lambda row: {"qty_condition": 5})
+    refresh()
+
+
 HEADER = (
     "order_code,customer_code,vendor_code,order_date,settlement_date,invoice_code,invoice_date,"
     "sku_code,quantity_sold,net_revenue,isgift"
