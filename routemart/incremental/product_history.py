@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from routemart.functions.keys import VALIDITY
 from routemart.incremental.merge import next_exports
 from routemart.models.products import PRODUCTS, as_product_dimension, product_snapshots
-from routemart.operators.frames import stack
+from routemart.operators.frames import union
 from routemart.plans import Warehouse
 from routemart.settings import DEFAULT_CLOSE_DATE
 from routemart.sources.catalog import CODE_LISTS, SKU_MASTER, split_exports
@@ -26,7 +26,7 @@ def extend_history(history: DataFrame, snapshots: DataFrame) -> DataFrame:
     exports behind them, so those need not be read again.
     """
     bounds = history.where("is_latest").withColumn("export_date", F.explode(F.array(*VALIDITY)))
-    continued = PRODUCTS.collapse(stack(bounds, snapshots), "export_date")
+    continued = PRODUCTS.collapse(union(bounds, snapshots), "export_date")
     return history.where("NOT is_latest").unionByName(continued)
 
 

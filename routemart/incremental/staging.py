@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from routemart.functions.dates import day_first_date
 from routemart.functions.measures import total_money, total_units
-from routemart.operators.frames import stack
+from routemart.operators.frames import union
 from routemart.sources.catalog import SALES_DATA
 from routemart.sources.files import Folder
 from routemart.sources.scratch import materialize
@@ -83,7 +83,7 @@ def load_summary(store: Snapshot) -> DataFrame:
     accepted = store.read(STAGING.name).withColumn("outcome", F.lit("accepted"))
     rejected = _with_amounts(store.read(QUARANTINE.name))
     return (
-        stack(accepted.drop(*_DATES), rejected.drop(*_DATES))
+        union(accepted.drop(*_DATES), rejected.drop(*_DATES))
         .groupBy("export_date", "outcome")
         .agg(
             F.count("*").alias("row_count"),

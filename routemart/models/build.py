@@ -18,7 +18,7 @@ from routemart.models import (
     to_date,
     visits,
 )
-from routemart.operators.frames import stack
+from routemart.operators.frames import union
 from routemart.plans import Warehouse
 from routemart.settings import DEFAULT_RUN_DATE
 
@@ -73,7 +73,7 @@ def warehouse_build(
     chosen = [model for model in PUBLISHED if not models or model.name in models]
     warehouse = Warehouse(spark, source_dir, target_dir, run_date)
     warehouse.build(*chosen, force=force)
-    return stack(
+    return union(
         *(
             warehouse.store.read(name).selectExpr(f"'{name}' AS model", "count(*) AS row_count")
             for name in (model.name for model in chosen)

@@ -21,6 +21,7 @@ from routemart.models.sales_force import route_versions
 from routemart.models.visits import ASSIGNMENT, HAS_WEEKDAY, exported_plans
 from routemart.operators.day_sets import day_runs
 from routemart.operators.fiscal import MONTH, each_day, with_calendar
+from routemart.operators.frames import fan_out
 from routemart.operators.intervals import coverage, interval_totals, non_empty, overlap_join
 from routemart.plans import Warehouse, model
 from routemart.sources.catalog import DIM_DATE, VISIT_PLAN_APPEND
@@ -95,9 +96,8 @@ def as_served(listed: DataFrame) -> DataFrame:
     """
     frozen = f"date_sub(eomonth, {FROZEN_DAYS_BEFORE_MONTH_END})"
     is_frozen = f"{START} <= {frozen} AND {END} >= {frozen}"
-    last_week = f"if({is_frozen}, date_sub(eomonth, 6), NULL), eomonth"
-    spells = F.expr(f"stack(2, {START}, {END}, {last_week})").alias(*VALIDITY)
-    return non_empty(listed.select(*listed.drop(*VALIDITY).columns, spells))
+    last_week = {START: f"if({is_frozen}, date_sub(eomonth, 6), NULL)", END: "eomonth"}
+    return non_empty(fan_out(listed, {}, last_week))
 
 
 @model("listed_customer_spans", listed_spells)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routemart.operators.frames import splittable
+from routemart.operators.frames import fan_out, splittable
 from routemart.sources.scratch import materialize
 
 
@@ -45,6 +45,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    roles = edges.selectExpr("stack(2, node, 1, parent, 0) AS (node, is_child)")
+    roles = fan_out(edges, {"is_child": "1"}, {"node": "parent", "is_child": "0"})
     degrees = roles.groupBy("node").agg(F.sum("is_child").alias("up"), F.count("*").alias("links"))
     return degrees.where("up > 0 AND links > 1").isEmpty()

@@ -1,17 +1,32 @@
-"""Small conveniences for combining DataFrames."""
+"""Small conveniences for combining and reshaping DataFrames."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def stack(*frames: DataFrame) -> DataFrame:
+def union(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def fan_out(rows: DataFrame, *variants: Mapping[str, str]) -> DataFrame:
+    """Turn each row into one row per variant, in a single pass.
+
+    A variant sets columns to SQL expressions over the row. Columns that it doesn't mention keep
+    their value, or are null if only other variants introduce them.
+    """
+    names = list(dict.fromkeys(name for variant in variants for name in variant))
+    unchanged = {name: f"`{name}`" for name in rows.columns}
+    values = [(unchanged | variant).get(name, "NULL") for variant in variants for name in names]
+    return rows.selectExpr(
+        *(column for name, column in unchanged.items() if name not in names),
+        f"stack({len(variants)}, {', '.join(values)}) AS ({', '.join(names)})",
+    )
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join on columns in which null equals null, keeping the left side's copy of them."""
     renamed = {name: f"_right_{name}" for name in on}

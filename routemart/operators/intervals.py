@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routemart.functions.keys import END, START, VALIDITY
-from routemart.operators.frames import stack
+from routemart.operators.frames import fan_out, union
 
 # The bounds, as SQL, of an interval that has always held or never ends.
 FIRST_DAY, LAST_DAY = "DATE'0001-01-01'", "DATE'9999-12-31'"
@@ -67,7 +67,7 @@ def temporal_left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) ->
     A chain of point-in-time lookups can thus be resolved among the dimensions first. The fact
     then needs one join, and one shuffle, instead of one per link of the chain.
     """
-    everywhen = stack(non_empty(right), uncovered(right, on))
+    everywhen = union(non_empty(right), uncovered(right, on))
     return overlap_join(non_empty(left), everywhen, on, "left")
 
 
@@ -86,13 +86,10 @@ def coverage(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
 def uncovered(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stretches before, between and after the intervals of each key."""
     is_last = F.lead(START).over(Window.partitionBy(*keys).orderBy(START)).isNull()
-    before = f"coalesce(date_add(_reach, 1), {FIRST_DAY}), date_sub({START}, 1)"
-    after = f"if(_is_last, date_add(greatest(_reach, {END}), 1), NULL), {LAST_DAY}"
-    return non_empty(
-        with_reach(intervals, keys)
-        .withColumn("_is_last", is_last)
-        .select(*keys, F.expr(f"stack(2, {before}, {after})").alias(START, END))
-    )
+    before = {START: f"coalesce(date_add(_reach, 1), {FIRST_DAY})", END: f"date_sub({START}, 1)"}
+    after = {START: f"if(_is_last, date_add(greatest(_reach, {END}), 1), NULL)", END: LAST_DAY}
+    gaps = fan_out(with_reach(intervals, keys).withColumn("_is_last", is_last), before, after)
+    return non_empty(gaps).drop("_reach", "_is_last")
 
 
 def with_reach(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -108,7 +105,7 @@ def with_reach(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
 def constant_spans(keys: Sequence[str], *tables: DataFrame) -> DataFrame:
     """Cut each key's time into the spans within which no interval of ``tables`` starts or ends."""
     cut = F.expr(f"explode(array({START}, date_add({END}, 1)))").alias(START)
-    cuts = stack(*(non_empty(table).select(*keys, cut) for table in tables)).distinct()
+    cuts = union(*(non_empty(table).select(*keys, cut) for table in tables)).distinct()
     next_cut = F.lead(START).over(Window.partitionBy(*keys).orderBy(START))
     return non_empty(cuts.withColumn(END, F.date_sub(next_cut, 1)))
 
@@ -159,10 +156,8 @@ def interval_totals(
     intervals: DataFrame, keys: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
     """Total the ``measures`` of the intervals covering each day, as spans of constant totals."""
-    edges = f"stack(2, {START}, 1, date_add({END}, 1), -1) AS (_day, _sign)"
-    signed = [f"if(_sign > 0, {name}, -{name}) AS {name}" for name in measures]
-    changes = non_empty(intervals).selectExpr("*", edges).selectExpr(*keys, "_day", *signed)
-    return running_levels(changes, keys, "_day", measures)
+    taken_back = {START: f"date_add({END}, 1)"} | {name: f"-{name}" for name in measures}
+    return running_levels(fan_out(non_empty(intervals), {}, taken_back), keys, START, measures)
 
 
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], dates: str, how: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routemart.operators.frames import splittable, stack
+from routemart.operators.frames import splittable, union
 from routemart.sources.scratch import materialize
 
 
@@ -45,7 +45,7 @@ def frequent_itemsets(
         growing = growing.join(splittable(extensions), "prefix").selectExpr(
             "prefix", "array_intersect(tail, extensions) AS tail", "baskets"
         )
-    return stack(*found)
+    return union(*found)
 
 
 def _advance(growing: DataFrame) -> DataFrame:

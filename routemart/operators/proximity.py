@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routemart.functions.geo import great_circle_km, position_km
-from routemart.operators.frames import splittable, stack
+from routemart.operators.frames import splittable, union
 from routemart.sources.scratch import materialize
 
 # A seeker is compared with all the targets of a cell only if they are at most this many.
@@ -59,7 +59,7 @@ def nearest(
 
     distance = great_circle_km("latitude", "longitude", "_latitude", "_longitude")
     return (
-        stack(*compared)
+        union(*compared)
         .withColumn("distance_km", distance)
         .where(F.col("distance_km") <= radius_km)
         .where("id != nearest_id")
@@ -89,7 +89,7 @@ def proximity_links(points: DataFrame, radius_km: float, on: Sequence[str] = ())
         .where("_clique > _own")
     )
     across = nearest(seekers, points, radius_km, clique).withColumnRenamed("nearest_id", "other_id")
-    return stack(points.join(leaders, clique), across).select("id", "other_id")
+    return union(points.join(leaders, clique), across).select("id", "other_id")
 
 
 def _located(points: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from routemart.functions.geo import great_circle_km
 from routemart.functions.keys import END, START
 from routemart.models.parties import IS_LOCATED, current_records
 from routemart.models.visits import WEEKDAY_FLAGS, exported_plans
-from routemart.operators.frames import splittable, stack
+from routemart.operators.frames import splittable, union
 from routemart.operators.latest import latest_per_key
 from routemart.operators.proximity import nearest
 from routemart.plans import Warehouse, model
@@ -115,7 +115,7 @@ def _route_centres(outlets: DataFrame, routes: DataFrame) -> DataFrame:
 
 def _imbalances(plan: DataFrame, centres: DataFrame) -> DataFrame:
     """Each route's ``excess`` over the mean workload, in the territories that are still uneven."""
-    loads = stack(plan, centres).groupBy("territory", "route").agg(
+    loads = union(plan, centres).groupBy("territory", "route").agg(
         F.zeroifnull(F.sum("visits")).alias("load"),
         F.max("north").alias("north"),
         F.max("east").alias("east"),

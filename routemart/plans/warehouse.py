@@ -94,11 +94,15 @@ class Warehouse:
             if model in forced or self.store.stamp(model.name) != self.stamp(model)
         }
         readers = _count_readers(wanted, outdated)
+        sources = [node for node in readers if isinstance(node, Source)]
         results: dict[Node, Future[DataFrame]] = {}
 
         def resolve(node: Node) -> DataFrame:
             if node not in outdated:
                 return given[node] if node in given else self._read(node)
+            # A source that fails its check stops the run before anything is built.
+            for source in sources:
+                results[source].result()
             rows = self._apply(node, [results[upstream].result() for upstream in node.inputs])
             if node in to_store or node.is_worth_storing(readers[node]):
                 return materialize(rows) if node in variants else self._store(node, rows)

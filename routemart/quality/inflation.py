@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from routemart.functions.measures import total_money
 from routemart.models.scorecard import scorecard, scorecard_counted_once
 from routemart.operators.fiscal import MONTH, at_month_ends
-from routemart.operators.frames import stack
+from routemart.operators.frames import union
 from routemart.plans import Warehouse, model
 from routemart.sources.catalog import DIM_DATE
 
 
 @model("scorecard_inflation_audit", scorecard, scorecard_counted_once, DIM_DATE)
 def month_end_totals(published: DataFrame, once: DataFrame, calendar: DataFrame) -> DataFrame:
-    both = stack(
+    both = union(
         published.where("customer_code IS NOT NULL").withColumn("basis", F.lit("published")),
         once.withColumn("basis", F.lit("counted_once")),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routemart.functions.measures import total_units
-from routemart.operators.frames import stack
+from routemart.operators.frames import fan_out, union
 from routemart.plans import Warehouse
 from routemart.settings import PLAN_CUSTOMER_PREFIX
 from routemart.sources.catalog import (
@@ -73,7 +73,7 @@ def column_profile(table: DataFrame) -> DataFrame:
     tallies = table.selectExpr(f"posexplode(array({texts})) AS (at, value)").groupBy("at", "value")
     every_column = table.sparkSession.range(0, len(table.columns), numPartitions=1)
     return (
-        stack(tallies.count(), every_column.selectExpr("int(id) AS at"))
+        union(tallies.count(), every_column.selectExpr("int(id) AS at"))
         .groupBy("at")
         .agg(
             *(
@@ -90,7 +90,7 @@ def column_profile(table: DataFrame) -> DataFrame:
 def source_profile(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Profile every column of the five large sources: missing, blank, padded, distinct values."""
     tables = Warehouse(spark, source_dir, **options).frames(*GROWING_SOURCES)
-    return stack(
+    return union(
         *(
             column_profile(table).select(F.lit(source.name).alias("table_name"), "*")
             for source, table in zip(GROWING_SOURCES, tables)
@@ -104,19 +104,20 @@ def orphan_code_audit(spark: SparkSession, source_dir: str, **options) -> DataFr
     tables = dict(zip(sources, Warehouse(spark, source_dir, **options).frames(*sources)))
     used = []
     for source, checks in CODE_CHECKS.items():
-        rows = ", ".join(f"'{name}', {code}, '{master.name}'" for name, code, master in checks)
-        used.append(
-            tables[source].selectExpr(f"stack({len(checks)}, {rows}) AS (check_name, code, master)")
-        )
+        lookups = [
+            {"check_name": f"'{name}'", "code": code, "master": f"'{master.name}'"}
+            for name, code, master in checks
+        ]
+        used.append(fan_out(tables[source], *lookups).select("check_name", "code", "master"))
     known = [
         tables[master].selectExpr(f"{column} AS code", f"'{master.name}' AS master")
         for master, column in MASTER_CODES.items()
     ]
     return (
-        stack(*used)
+        union(*used)
         .groupBy("check_name", "code", "master")
         .agg(F.count("*").alias("row_count"))
         .where("code IS NOT NULL")
-        .join(stack(*known).distinct(), ["master", "code"], "left_anti")
+        .join(union(*known).distinct(), ["master", "code"], "left_anti")
         .select("check_name", "code", "row_count")
     )

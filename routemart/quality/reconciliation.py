@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routemart.functions.keys import natural_code
-from routemart.functions.measures import MONEY, sales_totals, total_money
+from routemart.functions.measures import MONEY, money, sales_totals, total_money
 from routemart.models.bridges import three_way_bridge, vendor_bridge
 from routemart.models.parties import records
 from routemart.models.products import product_versions
@@ -17,6 +17,7 @@ from routemart.models.sales import LINE_KEY, NEWEST_BY, exported_lines
 from routemart.models.sales_force import route_versions
 from routemart.models.visits import ASSIGNMENT, HAS_WEEKDAY, exported_plans, route_assignments
 from routemart.operators.fiscal import with_calendar
+from routemart.operators.frames import fan_out
 from routemart.operators.intervals import coverage, lookup_version, temporal_left_join
 from routemart.operators.latest import latest_per_key
 from routemart.plans import Warehouse, model
@@ -54,18 +55,21 @@ def sales_outcomes(
     lines = with_calendar(lines, calendar, "order_date", "true AS has_day", how="left")
     lines = lookup_version(lines, customers, ["customer_code"], "order_date")
     lines = lookup_version(lines, products, ["product_code"], "order_date")
-    outcomes = f"""stack(2,
+    outcome = """
         CASE WHEN has_day IS NULL THEN 'no_calendar_day'
              WHEN has_customer IS NULL THEN 'no_customer'
              WHEN has_vendor IS NULL THEN 'no_vendor_bridge'
              WHEN has_product IS NULL THEN 'no_product'
-             ELSE 'attributed' END,
-        1L, quantity, CAST(nsr AS {MONEY}),
-        'superseded',
-        all_rows - 1, quantity * (all_rows - 1), CAST(all_nsr - coalesce(nsr, 0) AS {MONEY})
-        ) AS (outcome, row_count, quantity, nsr)"""
+             ELSE 'attributed' END"""
+    newest = {"outcome": outcome, "row_count": "1L"}
+    superseded = {
+        "outcome": "'superseded'",
+        "row_count": "all_rows - 1",
+        "quantity": "quantity * (all_rows - 1)",
+        "nsr": f"CAST(all_nsr - nsr AS {MONEY})",
+    }
     return (
-        lines.selectExpr("vendor_code", outcomes)
+        fan_out(lines.withColumn("nsr", money("nsr")), newest, superseded)
         .where("row_count > 0")
         .groupBy("vendor_code", "outcome")
         .agg(F.sum("row_count").alias("row_count"), *sales_totals())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from routemart.functions.keys import END, START
 from routemart.models import bridges, parties, products, sales_force
-from routemart.operators.frames import stack
+from routemart.operators.frames import fan_out, union
 from routemart.operators.intervals import with_reach
 from routemart.plans import Warehouse, model
 from routemart.settings import OPEN_END
@@ -24,6 +24,14 @@ KEYED_MODELS = (
     bridges.three_way_bridge,
 )
 
+# Each issue that an interval can have, with its size, which is positive only if it has it.
+ISSUES = {
+    "inverted": "datediff(start_date, end_date)",
+    "conflict": "if(states > 1, states, 0)",
+    "overlap": "if(reach IS NULL, 0, datediff(least(reach, end_date), start_date) + 1)",
+    "gap": "if(start_date > end_date, 0, datediff(start_date, reach) - 1)",
+}
+
 # Each role in an org chart row: the column with its code, and the columns that describe it.
 ORG_ROLES = {
     "asm": ("asm_code", ["asm_name"]),
@@ -61,30 +69,27 @@ def interval_issues(intervals: DataFrame) -> DataFrame:
     """
     same_start = Window.partitionBy("userid", START).orderBy(END)
     valid_end = F.expr(f"if({START} <= {END}, {END}, NULL)")
-    issues = f"""stack(4,
-        'inverted', bigint(datediff({START}, {END})),
-        'conflict', if(states > 1, states, 0L),
-        'overlap', bigint(if(reach IS NULL, 0, datediff(least(reach, {END}), {START}) + 1)),
-        'gap', bigint(if({START} > {END}, 0, datediff({START}, reach) - 1))) AS (issue, size)"""
-    return (
-        intervals.join(with_reach(intervals, ["userid"]).drop(END), ["userid", START], "left")
+    earlier_starts = with_reach(intervals, ["userid"]).drop(END)
+    placed = (
+        intervals.join(earlier_starts, ["userid", START], "left")
         .withColumn("reach", F.greatest("_reach", F.lag(valid_end).over(same_start)))
-        .selectExpr("userid", f"{START} AS start_date", f"{END} AS end_date", issues)
-        .where("size > 0")
+        .withColumnsRenamed({START: "start_date", END: "end_date"})
     )
+    issues = [{"issue": f"'{name}'", "size": f"bigint({size})"} for name, size in ISSUES.items()]
+    found = fan_out(placed, *issues).where("size > 0")
+    return found.select("userid", "start_date", "end_date", "issue", "size")
 
 
 @model("org_chart_conflicts", ORG_CHART)
 def conflicting_roles(org_chart: DataFrame) -> DataFrame:
-    publication = ["year", "month", "week"]
-    roles = ", ".join(
-        f"'{role}', {code}, array({', '.join(state)})" for role, (code, state) in ORG_ROLES.items()
-    )
-    described = f"stack({len(ORG_ROLES)}, {roles}) AS (role, code, state)"
+    roles = [
+        {"role": f"'{role}'", "code": code, "state": f"array({', '.join(state)})"}
+        for role, (code, state) in ORG_ROLES.items()
+    ]
     return (
-        org_chart.selectExpr(*publication, described)
+        fan_out(org_chart, *roles)
         .where("code IS NOT NULL")
-        .groupBy(*publication, "role", "code")
+        .groupBy("year", "month", "week", "role", "code")
         .agg(F.count_distinct("state").alias("states"))
         .where("states > 1")
     )
@@ -93,7 +98,7 @@ def conflicting_roles(org_chart: DataFrame) -> DataFrame:
 def surrogate_key_audit(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Find null and repeated surrogate keys in the dimensions and bridges."""
     tables = Warehouse(spark, source_dir, **options).frames(*KEYED_MODELS)
-    return stack(
+    return union(
         *(
             unsound_keys(table).select(F.lit(keyed.name).alias("model"), "*")
             for keyed, table in zip(KEYED_MODELS, tables)

@@ -13,7 +13,7 @@ from routemart.models.service import service_list
 from routemart.models.to_date import active_customers, group_steps
 from routemart.models.visits import planned_visits
 from routemart.operators.fiscal import MONTH, at_month_ends, with_calendar
-from routemart.operators.frames import null_safe_join, splittable, stack
+from routemart.operators.frames import null_safe_join, splittable, union
 from routemart.operators.intervals import lookup_version
 from routemart.operators.latest import latest_per_key
 from routemart.plans import Warehouse, model
@@ -65,7 +65,7 @@ def acquisition(
         r"try_cast(regexp_substr(target_new_customer, r'\A\d{1,9}\z') AS int) AS target",
     )
     return (
-        stack(credited, targets)
+        union(credited, targets)
         .where("route_code IS NOT NULL")
         .groupBy(*MONTH, "route_code")
         .agg(F.max("target").alias("target"), F.count("customer_code").alias("new_customers"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from routemart.functions.keys import END, START
 from routemart.models.parties import CUSTOMER_ATTRIBUTES, customer_revisions, customer_timeline
 from routemart.operators.fiscal import each_month, with_calendar
+from routemart.operators.frames import fan_out
 from routemart.plans import Warehouse, model
 from routemart.sources.catalog import DIM_DATE
 
@@ -37,23 +38,23 @@ def ranking_movements(customers: DataFrame, calendar: DataFrame) -> DataFrame:
     """A customer's state at a month end closes that month and opens the next."""
     trading = customers.where("isactive = '1'").withColumn("next_day", F.date_add("eomonth", 1))
     states = with_calendar(trading, calendar, "next_day", "eomonth AS next_eomonth", how="left")
-    sides = states.selectExpr(
-        "customer_code",
-        "ranking",
-        "stack(2, eomonth, true, next_eomonth, false) AS (eomonth, closes)",
+    sides = fan_out(
+        states,
+        {"closes": "true", "to_ranking": "ranking"},
+        {"closes": "false", "from_ranking": "ranking", "eomonth": "next_eomonth"},
     )
     movement = """
         CASE WHEN every(closes) THEN 'entered'
              WHEN NOT any(closes) THEN 'left'
-             WHEN max(if(closes, NULL, ranking)) <=> max(if(closes, ranking, NULL)) THEN 'stayed'
+             WHEN max(from_ranking) <=> max(to_ranking) THEN 'stayed'
              ELSE 'changed' END"""
     return (
         sides.where(F.col("eomonth") > calendar.agg(F.min("eomonth")).scalar())
         .groupBy("eomonth", "customer_code")
         .agg(
             F.expr(movement).alias("movement"),
-            F.expr("max(if(closes, NULL, ranking))").alias("from_ranking"),
-            F.expr("max(if(closes, ranking, NULL))").alias("to_ranking"),
+            F.max("from_ranking").alias("from_ranking"),
+            F.max("to_ranking").alias("to_ranking"),
         )
         .groupBy("eomonth", "movement", "from_ranking", "to_ranking")
         .agg(F.count("*").alias("customers"))

@@ -15,7 +15,7 @@ from routemart.models.service import as_served, listed_spells
 from routemart.models.to_date import active_spells
 from routemart.operators.day_sets import day_runs
 from routemart.operators.fiscal import clip_to_calendar, each_day
-from routemart.operators.frames import stack
+from routemart.operators.frames import fan_out, union
 from routemart.operators.intervals import FIRST_DAY, LAST_DAY, coverage, interval_totals, with_reach
 from routemart.plans import Warehouse, model
 from routemart.sources.catalog import DIM_DATE, SALES_DATA
@@ -30,14 +30,15 @@ def rolling_sales(lines: DataFrame, calendar: DataFrame) -> DataFrame:
         .groupBy("customer_code", F.col("order_date").alias(START))
         .agg(*sales_totals())
     )
-    measures = ["orders_today", "nsr_7d", "nsr_28d", "qty_28d", "order_days_28d"]
-    horizons = f"""stack(3,
-        {START}, 1, NULL, NULL, NULL, NULL,
-        date_add({START}, 6), NULL, nsr, NULL, NULL, NULL,
-        date_add({START}, 27), NULL, NULL, nsr, quantity, 1) AS ({END}, {", ".join(measures)})"""
-    levels = interval_totals(
-        order_days.selectExpr("customer_code", START, horizons), ["customer_code"], measures
+    last_7, last_28 = (f"date_add({START}, {days - 1})" for days in (7, 28))
+    counting = fan_out(
+        order_days,
+        {END: START, "orders_today": "1"},
+        {END: last_7, "nsr_7d": "nsr"},
+        {END: last_28, "nsr_28d": "nsr", "qty_28d": "quantity", "order_days_28d": "1"},
     )
+    measures = ["orders_today", "nsr_7d", "nsr_28d", "qty_28d", "order_days_28d"]
+    levels = interval_totals(counting, ["customer_code"], measures)
     so_far = Window.partitionBy("customer_code").orderBy(START)
     last_order = F.expr(f"max(if(orders_today > 0, {START}, NULL))").over(so_far)
     return each_day(clip_to_calendar(levels.withColumn("last_order", last_order), calendar)).select(
@@ -59,18 +60,21 @@ def invoice_cohorts(lines: DataFrame) -> DataFrame:
         lines.where("vendor_code IS NOT NULL AND invoice_date IS NOT NULL")
         .where("settle_date IS NULL OR settle_date > invoice_date")
         .groupBy("vendor_code", F.col("invoice_date").alias(START), until)
-        .agg(F.count("*").alias("lines"), total_money("nsr").alias("nsr"))
+        .agg(F.count("*").alias("open_lines"), total_money("nsr").alias("open_nsr"))
     )
 
 
 @model("daily_open_receivables", invoice_cohorts, DIM_DATE)
 def open_receivables(cohorts: DataFrame, calendar: DataFrame) -> DataFrame:
-    bands = ["nsr_0_7", "nsr_8_30", "nsr_over_30"]
-    ageing = f"""stack(3,
-        {START}, least({END}, date_add({START}, 7)), nsr, NULL, NULL,
-        date_add({START}, 8), least({END}, date_add({START}, 30)), NULL, nsr, NULL,
-        date_add({START}, 31), {END}, NULL, NULL, nsr) AS ({START}, {END}, {", ".join(bands)})"""
-    aged = cohorts.selectExpr("vendor_code", "lines AS open_lines", "nsr AS open_nsr", ageing)
+    def aged(days: int) -> str:
+        return f"date_add({START}, {days})"
+
+    by_age = fan_out(
+        cohorts,
+        {END: f"least({END}, {aged(7)})", "nsr_0_7": "open_nsr"},
+        {START: aged(8), END: f"least({END}, {aged(30)})", "nsr_8_30": "open_nsr"},
+        {START: aged(31), "nsr_over_30": "open_nsr"},
+    )
     # An invoice day is the oldest once all earlier ones are settled. These turns never overlap,
     # so their total on any day is just the one invoice day.
     turns = with_reach(cohorts, ["vendor_code"]).selectExpr(
@@ -79,9 +83,9 @@ def open_receivables(cohorts: DataFrame, calendar: DataFrame) -> DataFrame:
         f"greatest({START}, date_add(_reach, 1)) AS {START}",
         END,
     )
-    amounts = ["open_nsr", *bands]
+    amounts = ["open_nsr", "nsr_0_7", "nsr_8_30", "nsr_over_30"]
     measures = ["open_lines", "oldest", *amounts]
-    levels = interval_totals(stack(aged, turns), ["vendor_code"], measures)
+    levels = interval_totals(union(by_age, turns), ["vendor_code"], measures)
     return each_day(clip_to_calendar(levels.where("open_lines > 0"), calendar)).select(
         "vendor_code",
         "d_date",
@@ -94,16 +98,14 @@ def open_receivables(cohorts: DataFrame, calendar: DataFrame) -> DataFrame:
 @model("customer_status_spells", listed_spells, active_spells, DIM_DATE)
 def status_spells(listed: DataFrame, active: DataFrame, calendar: DataFrame) -> DataFrame:
     """Only served customers are active, so the number of lists a customer is on is its status."""
-    listings = stack(
+    listings = union(
         as_served(listed).selectExpr("customer_code", START, END, "'served' AS list"),
         active.selectExpr("customer_code", START, END, "'active' AS list"),
     )
-    # Each run comes with an interval of no weight before it, so that the first spell is there too.
-    weighted = f"stack(2, {START}, 1, {FIRST_DAY}, 0) AS ({START}, lists)"
     runs = coverage(listings, ["customer_code", "list"])
-    levels = interval_totals(
-        runs.selectExpr("customer_code", END, weighted), ["customer_code"], ["lists"]
-    )
+    # An interval of no weight leads up to each run, so that a first, unserved spell is there too.
+    weighted = fan_out(runs, {"lists": "1"}, {START: FIRST_DAY, "lists": "0"})
+    levels = interval_totals(weighted, ["customer_code"], ["lists"])
     spells = clip_to_calendar(levels, calendar).selectExpr(
         "customer_code",
         f"{START} AS start_date",

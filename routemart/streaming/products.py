@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from routemart.incremental.merge import next_exports
-from routemart.operators.frames import stack
+from routemart.operators.frames import union
 from routemart.operators.latest import latest_per_key
 from routemart.sources.store import Table, TableStore, Transaction
 from routemart.streaming.sink import apply_batches
@@ -34,7 +34,7 @@ def product_changes(exports: DataFrame, last_changes: DataFrame | None = None) -
     states = latest_per_key(named, ["sku_code", "export_date"], STATE)
     states = states.withColumn("version_no", F.lit(None).cast("int"))
     if last_changes is not None:
-        states = stack(states, last_changes)
+        states = union(states, last_changes)
     by_date = Window.partitionBy("sku_code").orderBy("export_date")
     state = F.struct(*STATE)
     version_no = F.coalesce(F.first("version_no").over(by_date), F.lit(1)) - 1
@@ -63,5 +63,5 @@ def publish_product_changes(
 def _extend_feed(tx: Transaction, batch: DataFrame) -> None:
     earlier = [tx.read(LAST_CHANGES.name)] if LAST_CHANGES.name in tx else []
     entries = tx.append(FEED, product_changes(next_exports(tx, FEED.name, batch), *earlier))
-    last = latest_per_key(stack(entries, *earlier), ["sku_code"], _ENTRY)
+    last = latest_per_key(union(entries, *earlier), ["sku_code"], _ENTRY)
     tx.replace(LAST_CHANGES, last)

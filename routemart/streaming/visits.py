@@ -8,7 +8,7 @@ from routemart.incremental.merge import append_unseen
 from routemart.models.sales import purchases
 from routemart.models.visits import due_visits, route_assignments, valid_plans
 from routemart.operators.fiscal import with_calendar
-from routemart.operators.frames import stack
+from routemart.operators.frames import union
 from routemart.sources.scratch import materialize
 from routemart.sources.store import Table, TableStore, Transaction
 from routemart.streaming.sink import apply_batches
@@ -52,7 +52,7 @@ def match_visits_with_orders(
         f"explode(sequence(date_sub(order_date, {MATCH_WITHIN_DAYS}), order_date)) AS visit_date",
     )
     orders = with_calendar(orders, calendar, "visit_date")
-    return apply_batches(stack(visits, orders), store, MATCHES.name, _update_matches, every)
+    return apply_batches(union(visits, orders), store, MATCHES.name, _update_matches, every)
 
 
 def _update_matches(tx: Transaction, batch: DataFrame) -> None:
