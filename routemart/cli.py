@@ -12,7 +12,6 @@ from routemart import jobs
 from routemart.incremental.staging import load_deliveries, load_summary
 from routemart.models.build import PUBLISHED
 from routemart.session import create_session
-from routemart.settings import DEFAULT_RUN_DATE
 from routemart.sources.catalog import (
     DIM_DATE,
     SALES_DATA,
@@ -107,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     build = commands.add_parser("build", help="build the warehouse, or finish a stopped build")
     build.add_argument("--source", **source)
     build.add_argument("--target", required=True, **target)
-    build.add_argument("--run-date", default=DEFAULT_RUN_DATE, **day)
+    build.add_argument("--run-date", default=date.today(), help="today if left out", **day)
     build.add_argument("--models", nargs="+", help="only these tables and what they need")
     build.add_argument("--force", action="store_true", help="rebuild tables that are up to date")
     build.set_defaults(handler=_build)
@@ -116,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs.__all__, metavar="job", help="one of those listed")
     run.add_argument("--source", **source)
     run.add_argument("--target", **target)
-    run.add_argument("--run-date", default=DEFAULT_RUN_DATE, **day)
+    run.add_argument("--run-date", default=date.today(), help="today if left out", **day)
     run.add_argument("--cutoff", help="last export already loaded, or to learn from", **day)
     run.add_argument("--output", help="new folder for the result; without it a sample is printed")
     run.set_defaults(handler=_run)

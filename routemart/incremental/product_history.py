@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routemart.functions.keys import VALIDITY
-from routemart.incremental.merge import next_exports
+from routemart.incremental.merge import catch_up, next_exports
 from routemart.models.products import PRODUCTS, as_product_dimension, product_snapshots
+from routemart.operators.fiscal import last_month_end
 from routemart.operators.frames import union
 from routemart.plans import Warehouse
-from routemart.settings import DEFAULT_CLOSE_DATE
-from routemart.sources.catalog import CODE_LISTS, SKU_MASTER, split_exports
+from routemart.sources.catalog import CODE_LISTS, SKU_MASTER
 from routemart.sources.store import Table, Transaction
 
 DIMENSION = Table("live_dim_product")
@@ -43,18 +43,20 @@ def merge_product_exports(
 
 
 def dim_product_merge(
-    spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CLOSE_DATE, **options
+    spark: SparkSession, source_dir: str, cutoff: date | None = None, **options
 ) -> DataFrame:
     """Prolong, close and open product versions with the exports after ``cutoff``.
 
-    A missing dimension is first built from the exports through that day, as of the day after.
+    The cutoff is by default the last fiscal month end. A missing dimension is first built from the
+    exports through it, as of the day after.
     """
     warehouse = Warehouse(spark, source_dir, **options)
     exports, code_lists = warehouse.frames(SKU_MASTER, CODE_LISTS)
-    earlier, later = split_exports(exports, cutoff)
-    if HISTORY.name not in warehouse.store:
-        with warehouse.store.transaction() as tx:
-            merge_product_exports(tx, earlier, code_lists, cutoff + timedelta(days=1))
-    with warehouse.store.transaction() as tx:
-        merge_product_exports(tx, later, code_lists, warehouse.run_date)
+    cutoff = cutoff or last_month_end(warehouse.run_date)
+
+    def apply(tx: Transaction, batch: DataFrame) -> None:
+        as_of = warehouse.run_date if HISTORY.name in tx else cutoff + timedelta(days=1)
+        merge_product_exports(tx, batch, code_lists, as_of)
+
+    catch_up(warehouse.store, DIMENSION, [exports], cutoff, apply)
     return warehouse.store.read(DIMENSION.name)

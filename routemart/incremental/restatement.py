@@ -1,44 +1,44 @@
 """Published month-to-date customer sales, restated when late or corrected exports arrive."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routemart.functions.keys import END
-from routemart.functions.measures import money
+from routemart.functions.measures import money, sales_totals
+from routemart.incremental.merge import catch_up
 from routemart.incremental.sales_lines import lines_table, merge_exports
-from routemart.operators.fiscal import each_day, month_to_date
+from routemart.operators.fiscal import each_day, last_month_end, month_to_date
 from routemart.plans import Warehouse
-from routemart.settings import DEFAULT_CLOSE_DATE
-from routemart.sources.catalog import DIM_DATE, SALES_DATA, split_exports
+from routemart.sources.catalog import DIM_DATE, SALES_DATA
 from routemart.sources.scratch import materialize
 from routemart.sources.store import Table, Transaction
 
 # One row per customer and day, divided by fiscal month. A missing row stands for zeros.
 FIGURES = Table("customer_mtd", "eomonth")
-# The figures changed by the most recent refresh that changed any.
+# The published figures changed by the most recent refresh that moved any figure.
 RESTATED = Table("customer_mtd_restated")
 LINES = lines_table("customer_mtd_lines")
 
 _DAY = ["customer_code", "d_date"]
+_IS_NOT_ZERO = "quantity != 0 OR nsr != 0"
 
 
-def restate(tx: Transaction, exports: DataFrame, calendar: DataFrame, through: date) -> None:
-    """Apply sales exports to the figures published for the days up to ``through``.
+def restate(
+    tx: Transaction, exports: DataFrame, calendar: DataFrame, published_through: date
+) -> None:
+    """Apply sales exports to the figures, and note which of those ``published_through`` changed.
 
     Sums are linear, so the figures move by the month-to-date total of the changed lines alone: a
     replaced line counts negatively from its old order date, its successor from the new one.
     """
-    if tx.notes.setdefault(FIGURES.name, str(through)) != str(through):
-        raise ValueError(f"the stored figures are published through {tx.notes[FIGURES.name]}")
     changes = merge_exports(tx, exports, LINES).where("customer_code IS NOT NULL")
     signed = changes.selectExpr(
         "customer_code", "order_date", "sign * quantity AS quantity", "sign * nsr AS nsr"
     )
     steps = month_to_date(signed, calendar, ["customer_code"], ["quantity", "nsr"], "order_date")
-    steps = steps.where("quantity != 0 OR nsr != 0").withColumn(END, F.least(END, F.lit(through)))
-    moves = each_day(steps).select(
+    moves = each_day(steps.where(_IS_NOT_ZERO)).select(
         *_DAY, "eomonth", F.zeroifnull("quantity").alias("quantity"), money("nsr").alias("nsr")
     )
     if FIGURES.name not in tx:
@@ -49,12 +49,11 @@ def restate(tx: Transaction, exports: DataFrame, calendar: DataFrame, through: d
     moves = materialize(moves)
     months = FIGURES.partitions_of(moves)
     if months:
-        published = tx.read(FIGURES.name, months)
-        tx.replace(RESTATED, _before_and_after(published, moves))
-        restated = tx.read(RESTATED.name)
-        new = restated.selectExpr(*_DAY, "eomonth", "new_qty AS quantity", "new_nsr AS nsr")
-        kept = published.join(restated, _DAY, "left_anti")
-        tx.replace_partitions(FIGURES, kept.union(new.where("quantity != 0 OR nsr != 0")), months)
+        stored = tx.read(FIGURES.name, months)
+        is_published = F.col("d_date") <= published_through
+        tx.replace(RESTATED, _before_and_after(stored, moves.where(is_published)))
+        moved = stored.union(moves).groupBy(*_DAY, "eomonth").agg(*sales_totals())
+        tx.replace_partitions(FIGURES, moved.where(_IS_NOT_ZERO), months)
 
 
 def _before_and_after(published: DataFrame, moves: DataFrame) -> DataFrame:
@@ -70,16 +69,16 @@ def _before_and_after(published: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def customer_mtd_restatement(
-    spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CLOSE_DATE, **options
+    spark: SparkSession, source_dir: str, cutoff: date | None = None, **options
 ) -> DataFrame:
     """Refresh the figures published at a close with later exports, and report each that changed.
 
-    Missing figures are first published from the exports through ``cutoff``.
+    The close, ``cutoff``, is by default the last fiscal month end. Missing figures are first
+    published from the exports through it.
     """
     warehouse = Warehouse(spark, source_dir, **options)
     sales, calendar = warehouse.frames(SALES_DATA, DIM_DATE)
-    earlier, later = split_exports(sales, cutoff)
-    for exports in [later] if FIGURES.name in warehouse.store else [earlier, later]:
-        with warehouse.store.transaction() as tx:
-            restate(tx, exports, calendar, cutoff)
+    cutoff = cutoff or last_month_end(warehouse.run_date)
+    apply = partial(restate, calendar=calendar, published_through=cutoff)
+    catch_up(warehouse.store, FIGURES, [sales], cutoff, apply)
     return warehouse.store.read(RESTATED.name).drop("eomonth")

@@ -1,5 +1,6 @@
 """Forecasts, segments and recommendations learned from the order history.
 
-Jobs with a ``cutoff`` learn only from what had been exported by that day, and return what happened
-afterwards beside their estimate, so that every run is also a test on held-out data.
+Jobs with a ``cutoff`` learn only from what had been exported by that day, by default the last
+fiscal month end. They return what happened afterwards beside their estimate, so that every run is
+also a test on held-out data.
 """

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routemart.models.sales import latest_lines
-from routemart.operators.fiscal import with_calendar
+from routemart.operators.fiscal import last_month_end, with_calendar
 from routemart.plans import Warehouse
-from routemart.settings import DEFAULT_CLOSE_DATE
 from routemart.sources.catalog import DIM_DATE, SALES_DATA, split_exports
 from routemart.sources.scratch import materialize
 
@@ -86,6 +85,8 @@ def tune(history: DataFrame, cutoff: date) -> tuple[float, float]:
 
 
 def demand_forecast(exports: DataFrame, calendar: DataFrame, cutoff: date) -> DataFrame:
+    if cutoff.isoweekday() != 7:
+        raise ValueError(f"the cutoff must end a week, but {cutoff} is a {cutoff:%A}")
     known = weekly_demand(split_exports(exports, cutoff)[0], calendar)
     history = materialize(demand_history(known, calendar, cutoff))
     factors = F.broadcast(materialize(seasonal_factors(history)))
@@ -114,11 +115,12 @@ def demand_forecast(exports: DataFrame, calendar: DataFrame, cutoff: date) -> Da
 
 
 def weekly_demand_forecast(
-    spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CLOSE_DATE, **options
+    spark: SparkSession, source_dir: str, cutoff: date | None = None, **options
 ) -> DataFrame:
     """Forecast each vendor's units for the four weeks after the Sunday ``cutoff``.
 
     The mean of the last four weeks and the demand that really came stand beside the forecast.
     """
-    exports, calendar = Warehouse(spark, source_dir, **options).frames(SALES_DATA, DIM_DATE)
-    return demand_forecast(exports, calendar, cutoff)
+    warehouse = Warehouse(spark, source_dir, **options)
+    exports, calendar = warehouse.frames(SALES_DATA, DIM_DATE)
+    return demand_forecast(exports, calendar, cutoff or last_month_end(warehouse.run_date))

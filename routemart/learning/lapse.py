@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from routemart.learning.estimators import with_probability
 from routemart.models.sales import purchases
+from routemart.operators.fiscal import last_month_end
 from routemart.plans import Warehouse
-from routemart.settings import DEFAULT_CLOSE_DATE
 from routemart.sources.catalog import SALES_DATA
 from routemart.sources.scratch import materialize
 
@@ -76,7 +76,8 @@ def lapse_risk(exports: DataFrame, cutoff: date) -> DataFrame:
 
 
 def customer_lapse_model(
-    spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CLOSE_DATE, **options
+    spark: SparkSession, source_dir: str, cutoff: date | None = None, **options
 ) -> DataFrame:
     """Estimate, for each recent buyer, the chance that it orders nothing in the next four weeks."""
-    return lapse_risk(Warehouse(spark, source_dir, **options).frame(SALES_DATA), cutoff)
+    warehouse = Warehouse(spark, source_dir, **options)
+    return lapse_risk(warehouse.frame(SALES_DATA), cutoff or last_month_end(warehouse.run_date))

@@ -1,6 +1,6 @@
 """Which served customers will achieve their ranking by the end of the running fiscal month."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,9 +12,8 @@ from routemart.models.progress import group_progress, one_day_profiles
 from routemart.models.rules import required_groups
 from routemart.models.sales import enriched_sales
 from routemart.models.service import service_list
-from routemart.operators.fiscal import month_to_date, with_calendar
+from routemart.operators.fiscal import last_month_end, month_to_date, with_calendar
 from routemart.plans import Warehouse
-from routemart.settings import DEFAULT_MID_MONTH
 from routemart.sources.catalog import (
     ASSESSMENT_CONDITION_MAPPING,
     DIM_DATE,
@@ -119,7 +118,12 @@ def ranking_outlook(warehouse: Warehouse, cutoff: date) -> DataFrame:
 
 
 def month_end_ranking_model(
-    spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_MID_MONTH, **options
+    spark: SparkSession, source_dir: str, cutoff: date | None = None, **options
 ) -> DataFrame:
-    """Estimate at mid-month each served customer's chance of achieving its ranking by month end."""
-    return ranking_outlook(Warehouse(spark, source_dir, **options), cutoff)
+    """Estimate at mid-month each served customer's chance of achieving its ranking by month end.
+
+    By default the cutoff lies two weeks before the last month end, whose outcome is known.
+    """
+    warehouse = Warehouse(spark, source_dir, **options)
+    cutoff = cutoff or last_month_end(warehouse.run_date) - timedelta(weeks=2)
+    return ranking_outlook(warehouse, cutoff)

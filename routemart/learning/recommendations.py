@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from routemart.learning.estimators import with_cluster
 from routemart.models.sales import paid_items
+from routemart.operators.fiscal import last_month_end
 from routemart.operators.ranking import running_totals
 from routemart.plans import Warehouse
-from routemart.settings import DEFAULT_CLOSE_DATE
 from routemart.sources.catalog import SALES_DATA, split_exports
 from routemart.sources.scratch import materialize
 
@@ -95,8 +95,10 @@ def recommend(exports: DataFrame) -> DataFrame:
 
 
 def product_recommendations(
-    spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CLOSE_DATE, **options
+    spark: SparkSession, source_dir: str, cutoff: date | None = None, **options
 ) -> DataFrame:
     """Recommend to each outlet five products that it had not bought by the cutoff."""
-    exports = Warehouse(spark, source_dir, **options).frame(SALES_DATA)
-    return recommend(split_exports(exports, cutoff)[0])
+    warehouse = Warehouse(spark, source_dir, **options)
+    cutoff = cutoff or last_month_end(warehouse.run_date)
+    known, _ = split_exports(warehouse.frame(SALES_DATA), cutoff)
+    return recommend(known)

@@ -5,7 +5,7 @@ data volume. That bound is why the joins here may broadcast.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,21 @@ from routemart.operators.intervals import non_empty, running_levels
 
 MONTH = ("year", "month")
 
+# The ISO weeks with which the twelve fiscal months begin.
+_OPENING_WEEKS = (1, 5, 9, 14, 18, 22, 27, 31, 35, 40, 44, 48)
+
+
+def last_week_end(day: date) -> date:
+    """The last Sunday before ``day``."""
+    return day - timedelta(days=day.isoweekday())
+
+
+def last_month_end(day: date) -> date:
+    """The last day of the fiscal month before that of ``day``."""
+    year, week, _ = day.isocalendar()
+    opening = max(first for first in _OPENING_WEEKS if first <= week)
+    return last_week_end(date.fromisocalendar(year, opening, 1))
+
 
 def fiscal_calendar(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
     """Generate ``dim_date`` for whole fiscal years.

@@ -114,8 +114,9 @@ def winning_spans(versions: DataFrame, keys: Sequence[str], best_by: Sequence[st
     """Turn overlapping versions into disjoint spans, each showing the best version covering it.
 
     The best is the greatest by the columns ``best_by``, in which null is lowest; those columns
-    are the attributes returned. A version that a better one with the same start outlasts can
-    never win, and is dropped before the spans are matched with the versions.
+    are the attributes returned. Versions are first reduced to one per key and interval, so what a
+    task holds of one key is bounded by the calendar, however many rows the key has. Those that a
+    better one with the same start outlasts can never win, and are dropped too.
     """
     longest_first = Window.partitionBy(*keys, START).orderBy(F.desc(END))
     contenders = (

@@ -1,4 +1,4 @@
-"""Business constants and the default dates of the jobs."""
+"""Business constants and the default run date."""
 
 from datetime import date
 
@@ -6,16 +6,6 @@ from datetime import date
 # repeated with the same result.
 DEFAULT_RUN_DATE = date(2021, 4, 1)
 
-# The last fiscal month end before the default run date: figures are published and models are
-# trained through this day unless the caller names another.
-DEFAULT_CLOSE_DATE = date(2021, 2, 28)
-
-# The middle of the month that ends on the default close date.
-DEFAULT_MID_MONTH = date(2021, 2, 14)
-
-# The last week end before the default run date.
-DEFAULT_WEEK_END = date(2021, 3, 28)
-
 # The end date of a version that is still open.
 OPEN_END = date(2099, 12, 31)
 

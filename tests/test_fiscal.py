@@ -1,4 +1,11 @@
-from routemart.operators.fiscal import clip_to_calendar, each_day, fiscal_calendar, month_to_date
+from routemart.operators.fiscal import (
+    clip_to_calendar,
+    each_day,
+    fiscal_calendar,
+    last_month_end,
+    last_week_end,
+    month_to_date,
+)
 from routemart.sources.catalog import DIM_DATE
 from tests.messy import calendar_rows
 from tests.support import bag, data_dir, day, frame
@@ -13,6 +20,14 @@ def test_the_generated_calendar_agrees_with_the_delivered_one(spark):
     assert bag(delivered) <= days
 
 
+def test_the_last_week_and_month_end_lie_strictly_before_the_day():
+    rows = calendar_rows()
+    for today, *_ in rows[42:]:
+        assert last_month_end(today) == max(row[3] for row in rows if row[3] < today)
+        assert last_week_end(today) == max(row[5] for row in rows if row[5] < today)
+    assert last_month_end(day(-1)) == day(-43)
+
+
 def test_clipping_drops_what_lies_outside_the_calendar(spark, calendar):
     bounds = [(-99, -43), (-99, -42), (90, 9000), (91, 92), (5, 4)]
     rows = [(day(start), day(end)) for start, end in bounds] + [(day(0), None)]

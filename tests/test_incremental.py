@@ -14,7 +14,7 @@ from routemart.incremental.product_history import (
     dim_product_merge,
     merge_product_exports,
 )
-from routemart.incremental.sales_lines import LINES, merge_exports, stored_lines
+from routemart.incremental.sales_lines import LINES, merge_exports, sales_lines_upsert, stored_lines
 from routemart.plans import Warehouse
 from routemart.sources.catalog import (
     CODE_LISTS,
@@ -68,6 +68,15 @@ def test_a_merge_rewrites_only_the_weeks_of_the_lines_it_replaces(spark, store):
     assert [week for week in before if before[week] == after[week]] == [str(day(0))]
 
 
+def test_skipped_runs_leave_no_hole(spark, tmp_path):
+    exports = [sale(f"week {week}", 7 * week) for week in range(5)]
+    for weeks in (1, 5):
+        write_source(tmp_path, SALES_DATA, exports[:weeks])
+        options = {"target_dir": str(tmp_path / "target"), "run_date": day(7 * weeks - 6)}
+        lines = sales_lines_upsert(spark, str(tmp_path), **options)
+    assert bag(lines.select("merge_action")) == {("kept",): 4, ("inserted",): 1}
+
+
 def test_the_product_history_grows_batch_by_batch(spark, store, messy_dir):
     exports, lists = SKU_MASTER.read(spark, messy_dir), CODE_LISTS.read(spark, messy_dir)
     for through in (10, 11, 11, 60):
@@ -104,7 +113,7 @@ def test_a_corrected_order_date_restates_only_its_two_months(spark, store, calen
     report = store.read(restatement.RESTATED.name).select("d_date", "old_qty", "new_qty")
     assert bag(report) == bag([(day(27), 1, 0), (day(28), 0, 1), (day(29), 0, 1)])
     figures = store.read(restatement.FIGURES.name).select("d_date", "quantity")
-    assert bag(figures) == bag([(day(-1), 1), (day(28), 1), (day(29), 1)])
+    assert bag(figures) == bag((day(number), 1) for number in (-1, *range(28, 56)))
 
 
 def test_a_refresh_ends_with_the_scorecard_of_a_full_build(spark, messy_dir, messy_target):
@@ -112,12 +121,13 @@ def test_a_refresh_ends_with_the_scorecard_of_a_full_build(spark, messy_dir, mes
     cutoff, name = date(2021, 3, 5), scorecard_refresh.SCORECARD.name
     logs = warehouse.frames(SALES_DATA, VISIT_PLAN_APPEND)
     earlier, later = zip(*(split_exports(log, cutoff) for log in logs))
-    scorecard_refresh.refresh_scorecard(warehouse, *earlier)
+    with warehouse.store.transaction() as tx:
+        scorecard_refresh.refresh_scorecard(warehouse, tx, *earlier)
     first = bag(warehouse.store.read(name))
     assert {row[3] for row in first}.isdisjoint(LATECOMERS)
 
-    with stopped_before_commit():
-        scorecard_refresh.refresh_scorecard(warehouse, *later)
+    with stopped_before_commit(), warehouse.store.transaction() as tx:
+        scorecard_refresh.refresh_scorecard(warehouse, tx, *later)
     assert bag(reopened(warehouse.store).read(name)) == first
 
     for _ in range(2):

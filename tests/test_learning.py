@@ -2,6 +2,7 @@
 
 import shutil
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,6 @@ import pytest
 
 from routemart import jobs
 from routemart.learning.estimators import with_cluster, with_probability
-from routemart.settings import DEFAULT_CLOSE_DATE, DEFAULT_MID_MONTH
 from routemart.sources.catalog import SALES_DATA, VISIT_PLAN_APPEND
 from tests.support import Expected, data_dir, frame
 
@@ -144,10 +144,10 @@ def test_recommendations_are_new_ordered_and_no_worse_than_best_sellers(spark, m
 @pytest.mark.parametrize(
     "job, cutoff, keys, estimate",
     [
-        ("customer_lapse_model", DEFAULT_CLOSE_DATE, 1, "lapse_probability"),
-        ("month_end_ranking_model", DEFAULT_MID_MONTH, 1, "achieve_probability"),
-        ("weekly_demand_forecast", DEFAULT_CLOSE_DATE, 2, "forecast_qty"),
-        ("product_recommendations", DEFAULT_CLOSE_DATE, 3, "score"),
+        ("customer_lapse_model", date(2021, 2, 28), 1, "lapse_probability"),
+        ("month_end_ranking_model", date(2021, 2, 14), 1, "achieve_probability"),
+        ("weekly_demand_forecast", date(2021, 2, 28), 2, "forecast_qty"),
+        ("product_recommendations", date(2021, 2, 28), 3, "score"),
     ],
 )
 def test_later_exports_have_no_influence(spark, messy_dir, tmp_path, job, cutoff, keys, estimate):
