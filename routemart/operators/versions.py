@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from routemart.functions.keys import END, START, is_current, surrogate_key
 from routemart.functions.signatures import field_by_field
 from routemart.operators.day_sets import pack_days, unpack_days
+from routemart.operators.frames import null_safe_join, union
+from routemart.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -21,7 +23,9 @@ class Versioning:
     opens a period, and a version is one combination of attributes within one period.
 
     No task ever holds an entity's whole history: periods are found per block of days, and only
-    the first and last period of each block meet afterwards to be joined across the borders.
+    the first and last period of each block meet afterwards to be joined across the borders. If a
+    key, such as the null code, has so many states that even a block is too much, nearly all of
+    them are settled beforehand by aggregation.
     """
 
     key: str
@@ -31,31 +35,59 @@ class Versioning:
     whole_days: bool = True
     # Snapshots further apart than this are a change even if equal. None lets absence pass.
     max_step_days: int | None = None
-    # Shorter blocks spread a hot entity over more tasks; longer ones compress the rest better.
+    # Shorter blocks spread an entity over more tasks; longer ones compress better.
     block_days: int = 14
+    # A key with more snapshot rows than this is crowded.
+    crowded_rows: int = 5_000_000
 
     def collapse(self, snapshots: DataFrame, day: str) -> DataFrame:
-        """The key, attributes and validity of each version; ``is_latest`` marks the last period."""
-        return self._stitch(self._periods_per_block(snapshots, day))
+        """The key, attributes and validity of each version.
+
+        Without ``whole_days``, ``is_latest`` marks the versions of each entity's last period.
+        """
+        states = pack_days(snapshots, [self.key, *self.attributes], day, self.block_days)
+        states = states.withColumn("_signature", self.signature(self.attributes))
+        settled = []
+        if not snapshots.groupBy(self.key).count().where(f"count > {self.crowded_rows}").isEmpty():
+            states, *settled = self._settle_inner_states(states)
+        versions = union(self._stitch(self._periods_per_block(states)), *settled)
+        return versions.drop("is_latest") if self.whole_days else versions
 
     def dimension(self, versions: DataFrame, run_date: date) -> DataFrame:
         """Lay versions out as a dimension, with their surrogate key and currency flag."""
         sid = surrogate_key(self.key).alias(f"{self.key}_sid")
         return versions.select(sid, self.key, *self.attributes, START, END, is_current(run_date))
 
-    def _periods_per_block(self, snapshots: DataFrame, day: str) -> DataFrame:
+    def _settle_inner_states(self, states: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Split into the few states that need ordering, and the finished versions of the rest.
+
+        Only a signature that comes first or last on some day can link that day to another. Those
+        are peeled off, and so are the next ones, which show where their runs end. Every state left
+        has a change on both sides whenever it appears, so each of its days is a version.
+        """
+        state = F.struct(*self.attributes)
+        # Unknown signatures are not alike, so each such state is a kind of its own.
+        kind = F.struct("_signature", F.when(F.isnull("_signature"), state).alias("_state"))
+        ends = F.array(F.min_by("_kind", state), F.max_by("_kind", state)).alias("_ends")
+        inner, outer, on = materialize(states).withColumn("_kind", kind), [], [self.key, "_kind"]
+        for _ in range(2):
+            daily = self._each_day(inner, F.col("_days")).groupBy(self.key, "_day").agg(ends)
+            kinds = materialize(daily.selectExpr(self.key, "explode(_ends) AS _kind").distinct())
+            outer.append(null_safe_join(inner, kinds, on, "left_semi"))
+            inner = null_safe_join(inner, kinds, on, "left_anti")
+        one_day = [f"_day AS {START}", f"_day AS {END}", "false AS is_latest"]
+        settled = self._each_day(inner, F.col("_days"))
+        return union(*outer), settled.selectExpr(self.key, *self.attributes, *one_day)
+
+    def _periods_per_block(self, states: DataFrame) -> DataFrame:
         block = Window.partitionBy(self.key, "_block")
         in_order = block.orderBy("_day", *self.attributes)
         whole_block = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         so_far = block.orderBy("_day") if self.whole_days else in_order
-
-        states = pack_days(snapshots, [self.key, *self.attributes], day, self.block_days)
-        states = states.withColumns(
-            {"_signature": self.signature(self.attributes), "_states": F.count("*").over(block)}
-        )
+        states = states.withColumn("_states", F.count("*").over(block))
         changed = F.expr(f"int(_before IS NOT NULL AND {self._is_change('_before', '_seen')})")
         return (
-            unpack_days(states, self._telling_days(), "_day", self.block_days)
+            self._each_day(states, self._telling_days())
             .withColumn("_seen", F.struct("_day", "_signature"))
             .withColumns(
                 {
@@ -93,6 +125,9 @@ class Versioning:
             .drop("_lane", "_version")
         )
 
+    def _each_day(self, states: DataFrame, days: Column) -> DataFrame:
+        return unpack_days(states, days, "_day", self.block_days)
+
     def _telling_days(self) -> Column:
         """The days of a state that matter: just the first and last if its block has no other."""
         if self.max_step_days is not None:

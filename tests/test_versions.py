@@ -29,6 +29,10 @@ def random_snapshots() -> list[tuple]:
             state = draw.choice(states) if draw.random() < 0.08 else state
             today = draw.choices([[], [state], [state, draw.choice(states)]], [4, 20, 1])[0]
             rows += [(code, *exported, day(number)) for exported in today]
+    crowd = states + [(a, b) for a in ("B", "Blank", "a", "ab", "m", None) for b in (None, *"bdf")]
+    for number in range(40):
+        today = draw.sample(crowd, draw.choice([1, 1, 12, 25, 30]))
+        rows += [("crowd", *(exported if today[1:] else state), day(number)) for exported in today]
     return rows
 
 
@@ -50,7 +54,7 @@ def one_pass(rows: list[tuple], rule: Versioning) -> list[tuple]:
         for d, state, number in numbered:
             days[period_of_day[d] if rule.whole_days else number, state].append(d)
         versions += [(code, *s, min(ds), max(ds), n == period) for (n, s), ds in days.items()]
-    return versions
+    return [version[:-1] for version in versions] if rule.whole_days else versions
 
 
 @pytest.mark.parametrize(
@@ -63,6 +67,11 @@ def one_pass(rows: list[tuple], rule: Versioning) -> list[tuple]:
         {"signature": joined_text_with_blanks, "whole_days": False, "block_days": 62},
         {"signature": field_by_field, "block_days": 3},
         {"signature": field_by_field, "max_step_days": 2},
+        {"signature": joined_text, "crowded_rows": 100},
+        {"signature": joined_text, "whole_days": False, "crowded_rows": 100},
+        {"signature": joined_text_with_blanks, "crowded_rows": 100},
+        {"signature": joined_text_with_blanks, "whole_days": False, "crowded_rows": 100},
+        {"signature": field_by_field, "max_step_days": 2, "crowded_rows": 100},
     ],
 )
 def test_blocks_stitch_to_the_whole_history(spark, options):
