@@ -8,6 +8,7 @@ from routemart import jobs
 from routemart.models.build import PUBLISHED
 from routemart.models.parties import customer_versions
 from routemart.models.sales import latest_lines
+from routemart.operators.frames import splittable
 from routemart.operators.intervals import lookup_version
 from routemart.plans import Model, Warehouse
 from routemart.settings import DEFAULT_RUN_DATE
@@ -67,7 +68,9 @@ def test_copies_of_a_line_are_reduced_before_the_one_shuffle(spark, messy_dir):
     assert re.findall("Exchange|partial_max", plan) == ["Exchange", "partial_max"]
 
 
-def test_a_hot_key_is_split_when_its_dimension_is_too_large_to_broadcast(spark, sql_conf):
+@pytest.fixture
+def hot_facts(spark, sql_conf):
+    """Facts of which one key holds a third, in a session where they count as large."""
     sql_conf(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -76,11 +79,22 @@ def test_a_hot_key_is_split_when_its_dimension_is_too_large_to_broadcast(spark,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
         }
     )
-    facts = spark.range(0, 300_000, numPartitions=8).selectExpr(
+    return spark.range(0, 300_000, numPartitions=8).selectExpr(
         "xxhash64(id) AS line", "if(id % 3 = 0, 0, id % 1000) AS key", f"DATE'{day(0)}' AS d"
     )
-    versions = [(key, day(0), day(9)) for key in range(1000)]
-    versions = frame(spark, "key bigint, __start_date date, __end_date date", versions)
-    counted = lookup_version(facts, versions, ["key"], "d", "inner").distinct().groupBy().count()
+
+
+def assert_whole_and_split(joined) -> None:
+    counted = joined.distinct().groupBy().count()
     assert counted.collect()[0][0] == 300_000
     assert "SortMergeJoin(skew=true)" in physical_plan(counted)
+
+
+def test_a_hot_key_is_split_when_its_dimension_is_too_large_to_broadcast(spark, hot_facts):
+    versions = [(key, day(0), day(9)) for key in range(1000)]
+    versions = frame(spark, "key bigint, __start_date date, __end_date date", versions)
+    assert_whole_and_split(lookup_version(hot_facts, versions, ["key"], "d", "inner"))
+
+
+def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(hot_facts):
+    assert_whole_and_split(hot_facts.join(splittable(hot_facts.groupBy("key").count()), "key"))
