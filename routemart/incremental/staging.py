@@ -38,13 +38,17 @@ _AMOUNTS = {"quantity_sold": "bigint", "net_revenue": "decimal(18,2)"}
 
 
 def read_deliveries(spark: SparkSession, delivery_dir: str, days: Collection[str]) -> DataFrame:
-    """The exports of some days, every field as the text delivered and empty ones as null."""
+    """The exports of some days, every field as the text delivered and empty ones as null.
+
+    ``malformed_line`` holds the whole text of a line that has too many or too few fields.
+    """
     columns = StructType.fromDDL(SALES_DATA.schema).names
-    fields = [name for name in columns if name != "__export_date"]
+    fields = [name for name in columns if name != "__export_date"] + ["malformed_line"]
     schema = ", ".join([*(f"{name} string" for name in fields), "export_date date"])
     folders = [f"{delivery_dir}/{_FOLDER_PREFIX}{day}" for day in days]
     reader = spark.read.schema(schema).options(**CSV_DIALECT, enforceSchema=False)
-    return reader.option("basePath", delivery_dir).csv(folders)
+    reader = reader.options(basePath=delivery_dir, columnNameOfCorruptRecord="malformed_line")
+    return reader.csv(folders)
 
 
 def with_outcome(delivered: DataFrame) -> DataFrame:
@@ -54,7 +58,8 @@ def with_outcome(delivered: DataFrame) -> DataFrame:
     no_amount = [F.col(name).try_cast(kind).isNull() for name, kind in _AMOUNTS.items()]
     return delivered.withColumn(
         "outcome",
-        F.when(F.isnull(F.concat("customer_code", "vendor_code", "sku_code")), "missing_key")
+        F.when(F.isnotnull("malformed_line"), "malformed")
+        .when(F.isnull(F.concat("customer_code", "vendor_code", "sku_code")), "missing_key")
         .when(order_date, "bad_order_date")
         .when(F.greatest(*unreadable), "bad_other_date")
         .when(F.greatest(*no_amount), "missing_amount")
@@ -71,7 +76,7 @@ def load_deliveries(
     if export_dates is not None:
         days = [str(day) for day in export_dates]
     rows = materialize(with_outcome(read_deliveries(store.spark, delivery_dir, days)))
-    accepted = _with_amounts(rows.where("outcome = 'accepted'").drop("outcome"))
+    accepted = _with_amounts(rows.where("outcome = 'accepted'").drop("outcome", "malformed_line"))
     dates = {name: day_first_date(name) for name in _DATES}
     with store.transaction() as tx:
         tx.replace_partitions(STAGING, accepted.withColumns(dates), days)

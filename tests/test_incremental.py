@@ -206,3 +206,15 @@ def test_unusable_rows_are_quarantined_as_delivered_and_reloads_replace(store, t
             (day(1), "accepted", 2, 4, 3),
         ]
     )
+
+
+def test_a_line_with_the_wrong_number_of_fields_is_never_accepted(store, tmp_path):
+    # Made up for the test: a decimal comma that would shift the amounts, and a line cut short.
+    lines = ["O1,001,V,04-01-2021,,,,P,2,1,50,0", "O2,001,V,04-01-2021,,,,P,2,1"]
+    deliver(tmp_path / "deliveries", day(0), *lines)
+    staging.load_deliveries(store, str(tmp_path / "deliveries"))
+    held = store.read(staging.QUARANTINE.name).collect()
+    assert bag((row.outcome, row.malformed_line.strip()) for row in held) == bag(
+        ("malformed", line) for line in lines
+    )
+    assert store.read(staging.STAGING.name).isEmpty()
