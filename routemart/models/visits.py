@@ -9,7 +9,7 @@ from routemart.models.bridges import three_way_bridge
 from routemart.models.parties import customer_versions, records
 from routemart.models.sales_force import route_versions
 from routemart.operators.day_sets import day_runs
-from routemart.operators.fiscal import with_calendar
+from routemart.operators.fiscal import each_day, with_calendar
 from routemart.operators.intervals import (
     coverage,
     lookup_version,
@@ -47,13 +47,17 @@ def exported_plans(exports: DataFrame) -> DataFrame:
     )
 
 
-def valid_plans(exports: DataFrame, assignments: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The distinct plans that flag a weekday and name a route the customer was on that day.
-
-    As an inner join it also brings along the other columns of ``assignments``.
-    """
+def valid_plans(exports: DataFrame, assignments: DataFrame) -> DataFrame:
+    """The distinct plans that flag a weekday and name a route the customer was on that day."""
     plans = exported_plans(exports).where(HAS_WEEKDAY).distinct()
-    return lookup_version(plans, assignments, ASSIGNMENT, "d_date", how)
+    return lookup_version(plans, assignments, ASSIGNMENT, "d_date", "left_semi")
+
+
+@model("visit_plan_spells", VISIT_PLAN_APPEND, stored=True)
+def plan_spells(exports: DataFrame) -> DataFrame:
+    """The export log without its repeats: each plan once per unbroken run of export days."""
+    plans = exported_plans(exports)
+    return day_runs(plans, plans.drop("d_date").columns, "d_date").drop("day_count")
 
 
 @model("route_assignments", USER_CHANGELOG)
@@ -65,7 +69,7 @@ def route_assignments(changelog: DataFrame) -> DataFrame:
 
 @model(
     "assignment_relationships",
-    VISIT_PLAN_APPEND,
+    plan_spells,
     route_assignments,
     customer_versions,
     route_versions,
@@ -73,7 +77,7 @@ def route_assignments(changelog: DataFrame) -> DataFrame:
     stored=True,
 )
 def assignment_relationships(
-    exports: DataFrame,
+    plans: DataFrame,
     assignments: DataFrame,
     customers: DataFrame,
     routes: DataFrame,
@@ -84,7 +88,7 @@ def assignment_relationships(
     Only assignments that some plan names are resolved. Otherwise a customer with very many
     versions would have each of them paired with each of its routes.
     """
-    planned = exported_plans(exports).select(*ASSIGNMENT).distinct()
+    planned = plans.select(*ASSIGNMENT).distinct()
     sids = ["customer_code_sid", "route_code_sid"]
     customers = non_empty(customers).select("customer_code", "customer_code_sid", *VALIDITY)
     routes = routes.select("route_code", "route_code_sid", *VALIDITY)
@@ -94,10 +98,12 @@ def assignment_relationships(
     return linked.drop(*sids)
 
 
-@model("fact_visit_plan", VISIT_PLAN_APPEND, assignment_relationships, dated_by="d_date")
-def visit_plans(exports: DataFrame, relationships: DataFrame) -> DataFrame:
+@model("fact_visit_plan", plan_spells, assignment_relationships, dated_by="d_date")
+def visit_plans(plans: DataFrame, relationships: DataFrame) -> DataFrame:
+    """A plan is valid if it flags a weekday and its customer is assigned to its route that day."""
     from_friday = WEEKDAY_FLAGS[4:] + WEEKDAY_FLAGS[:4]
-    return valid_plans(exports, relationships, "inner").select(
+    resolved = overlap_join(plans.where(HAS_WEEKDAY), relationships, ASSIGNMENT)
+    return each_day(resolved).select(
         "d_date", "rel_code", "frequency", "starting_week_visit", *from_friday, "active"
     )
 

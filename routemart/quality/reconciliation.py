@@ -8,20 +8,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routemart.functions.keys import natural_code
+from routemart.functions.keys import VALIDITY, natural_code
 from routemart.functions.measures import MONEY, money, sales_totals, total_money
 from routemart.models.bridges import three_way_bridge, vendor_bridge
 from routemart.models.parties import records
 from routemart.models.products import product_versions
 from routemart.models.sales import LINE_KEY, NEWEST_BY, exported_lines
 from routemart.models.sales_force import route_versions
-from routemart.models.visits import ASSIGNMENT, HAS_WEEKDAY, exported_plans, route_assignments
-from routemart.operators.fiscal import with_calendar
+from routemart.models.visits import ASSIGNMENT, HAS_WEEKDAY, plan_spells, route_assignments
+from routemart.operators.fiscal import each_day, with_calendar
 from routemart.operators.frames import fan_out
-from routemart.operators.intervals import coverage, lookup_version, temporal_left_join
+from routemart.operators.intervals import (
+    coverage,
+    interval_totals,
+    lookup_version,
+    temporal_left_join,
+)
 from routemart.operators.latest import latest_per_key
 from routemart.plans import Warehouse, model
-from routemart.sources.catalog import DIM_DATE, SALES_DATA, USER_CHANGELOG, VISIT_PLAN_APPEND
+from routemart.sources.catalog import DIM_DATE, SALES_DATA, USER_CHANGELOG
 
 
 def _covered(versions: DataFrame, keys: Sequence[str], mark: str) -> DataFrame:
@@ -86,11 +91,10 @@ def assignment_coverage(assignments: DataFrame, bridge: DataFrame, routes: DataF
     return temporal_left_join(checked, in_use, ["route_code"])
 
 
-@model("visit_plan_exclusions", VISIT_PLAN_APPEND, customer_coverage, assignment_coverage)
-def plan_outcomes(exports: DataFrame, customers: DataFrame, assignments: DataFrame) -> DataFrame:
-    plans = exported_plans(exports).distinct()
-    plans = lookup_version(plans, customers, ["customer_code"], "d_date")
-    plans = lookup_version(plans, assignments, ASSIGNMENT, "d_date")
+@model("visit_plan_exclusions", plan_spells, customer_coverage, assignment_coverage)
+def plan_outcomes(plans: DataFrame, customers: DataFrame, assignments: DataFrame) -> DataFrame:
+    plans = temporal_left_join(plans, customers, ["customer_code"])
+    plans = temporal_left_join(plans, assignments, ASSIGNMENT)
     outcome = f"""
         CASE WHEN has_customer IS NULL THEN 'unknown_customer'
              WHEN on_route IS NULL THEN 'wrong_route'
@@ -99,11 +103,9 @@ def plan_outcomes(exports: DataFrame, customers: DataFrame, assignments: DataFra
              WHEN has_relationship IS NULL THEN 'no_relationship'
              WHEN route_in_use IS NULL THEN 'route_unused'
              ELSE 'usable' END AS outcome"""
-    return (
-        plans.selectExpr("d_date AS export_date", "route_code AS routeid", outcome)
-        .groupBy("export_date", "routeid", "outcome")
-        .agg(F.count("*").alias("plans"))
-    )
+    judged = plans.selectExpr("route_code AS routeid", outcome, "1 AS plans", *VALIDITY)
+    counts = interval_totals(judged, ["routeid", "outcome"], ["plans"]).where("plans > 0")
+    return each_day(counts).selectExpr("d_date AS export_date", "routeid", "outcome", "plans")
 
 
 def sales_reconciliation(spark: SparkSession, source_dir: str, **options) -> DataFrame:

@@ -134,6 +134,8 @@ class Mess:
                 "frequency": self.any_of(["1", "2", "4"], "0"),
                 "starting_week_visit": self.any_of(["1", "2", "3", "4"]),
             }
+            without_weekday = {"customerid": customer[2:], "routeid": ROUTES[at % 4], "active": "1"}
+            yield without_weekday | {"visitmonday": "X", "__export_date": day(at)}
             first_export = LAST_EXPORT - 20 if customer in LATECOMERS else FIRST - 2
             for number in range(first_export, LAST_EXPORT + 1):
                 for _ in range(self.mostly(1, 0, 0, 0, 2, odds=0.3)):

@@ -43,6 +43,7 @@ def test_the_warehouse_needs_no_keyless_join_and_no_python(plans, operator):
 @pytest.mark.parametrize(
     "name",
     [
+        "fact_visit_plan",
         "daily_service_customer",
         "daily_active_customer",
         "daily_achieve_segment",
