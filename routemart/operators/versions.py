@@ -37,8 +37,8 @@ class Versioning:
     max_step_days: int | None = None
     # Shorter blocks spread an entity over more tasks; longer ones compress better.
     block_days: int = 14
-    # A key with more snapshot rows than this is crowded.
-    crowded_rows: int = 5_000_000
+    # A key with more snapshot rows than this is crowded. Below it, sorting its blocks is quicker.
+    crowded_rows: int = 100_000_000
 
     def collapse(self, snapshots: DataFrame, day: str) -> DataFrame:
         """The key, attributes and validity of each version.
