@@ -1,5 +1,8 @@
 """The few file operations the jobs need, on whatever file system Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -31,10 +34,13 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a new file; an existing one is an error."""
         stream = self._fs.create(self._child(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -53,6 +59,16 @@ class Folder:
         self._fs.deleteOnExit(child)
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def temporary(self, name: str) -> Iterator[str]:
+        """Make a new subfolder that goes away at the end of the block, and give its path."""
+        path = self.make_temporary(name)
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._child(name), True)
+            self._fs.cancelDeleteOnExit(self._child(name))
+
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 

@@ -1,6 +1,9 @@
 """Working space on shared storage, for results that must outlive any one executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +12,33 @@ from routemart.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_dir: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_dir(spark: SparkSession) -> str:
-    """A new folder inside the cluster's checkpoint folder; it lasts as long as the application."""
-    return Folder(spark, _checkpoint_dir(spark)).make_temporary(f"routemart-{uuid4().hex}")
+    """A new folder inside the cluster's checkpoint folder.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else as long as the application.
+    """
+    if scope := _scope_dir.get():
+        return f"{scope}/{uuid4().hex}"
+    return lasting_dir(spark)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that this thread takes inside the block when the block ends."""
+    with Folder(spark, _checkpoint_dir(spark)).temporary(_new_name()) as path:
+        token = _scope_dir.set(path)
+        try:
+            yield
+        finally:
+            _scope_dir.reset(token)
+
+
+def lasting_dir(spark: SparkSession) -> str:
+    """A new scratch folder that lasts as long as the application, whatever the scope."""
+    return Folder(spark, _checkpoint_dir(spark)).make_temporary(_new_name())
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -27,6 +53,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _new_name() -> str:
+    return f"routemart-{uuid4().hex}"
+
+
 def _checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
