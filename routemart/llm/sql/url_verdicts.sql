@@ -1,0 +1,18 @@
+WITH url_rules (host, path, verdict) AS (
+    VALUES ('com', '/', 'allow'),
+           ('example.com', '/en/', 'block'),
+           ('www.example.com', '/en/', 'allow'),
+           ('net', '/es/', 'block'),
+           ('net', '/fr/', 'block')
+),
+urls AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT u.page_id, u.host, u.path, r.host || r.path AS rule, coalesce(r.verdict, 'allow') AS verdict
+FROM urls u
+LEFT JOIN url_rules r ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY u.page_id ORDER BY length(r.host || r.path) DESC) = 1
