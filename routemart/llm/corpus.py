@@ -13,8 +13,8 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return prepare_session(spark).read.parquet(f"{source_dir}/{name}.parquet")
 
 
-def is_held_out(folds: int, fold: int) -> Column:
-    """Whether a row's ``doc_id`` falls into one of ``folds`` stable folds; a null id never does."""
+def is_held_out(fold: int, folds: int) -> Column:
+    """Whether a row's ``doc_id`` falls into that ``fold`` of so many; a null id never does."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
@@ -38,6 +38,18 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
 
 
+def lists_per_document(rows: DataFrame) -> DataFrame:
+    """Gather rows about words into parallel lists per ``doc_id``, which its text bounds."""
+    names = [name for name in rows.columns if name != "doc_id"]
+    # Nothing shrinks by being listed before the shuffle, so the shuffle comes first.
+    return (
+        rows.repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct(*names)).alias("rows"))
+        .select("doc_id", *(f"rows.{name}" for name in names))
+    )
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

@@ -1,0 +1,37 @@
+WITH RECURSIVE texts AS (
+    SELECT doc_id,
+           regexp_extract_all(
+               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i:i + 2], ' ')
+                   FOR i IN generate_series(1, greatest(len(words) - 2, 1))]) AS shingle
+    FROM texts
+    WHERE len(words) > 0
+),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM texts LEFT JOIN shingles USING (doc_id)
+    GROUP BY doc_id
+),
+shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS overlap
+    FROM shingles a JOIN shingles b USING (shingle)
+    GROUP BY ALL
+),
+links AS (
+    SELECT one, other
+    FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * overlap >= 90 * (a.n_shingles + b.n_shingles - overlap)
+),
+reachable (doc_id, other) AS (
+    SELECT doc_id, doc_id FROM texts
+    UNION
+    SELECT r.doc_id, l.other FROM reachable r JOIN links l ON l.one = r.other
+)
+SELECT doc_id, n_shingles, min(other) AS component_id
+FROM sizes JOIN reachable USING (doc_id)
+GROUP BY ALL

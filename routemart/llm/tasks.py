@@ -42,20 +42,48 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def map_batches(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str, growth: int = 1
 ) -> DataFrame:
-    """Apply ``function`` to non-empty batches of about ``BATCH_BYTES``; it returns named arrays."""
+    """Apply ``function``, which returns named arrays, to non-empty batches of ``BATCH_BYTES``.
+
+    A function that needs ``growth`` times the usual memory gets batches that much smaller.
+    """
     ship_package(rows.sparkSession)
-    fields = arrow_schema(schema)
+    fields, max_bytes = arrow_schema(schema), BATCH_BYTES // max(growth, 1)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _parts(batch):
-                yield pa.RecordBatch.from_pydict(dict(function(part)), fields)
+        for batch in small_batches(batches, max_bytes):
+            yield pa.RecordBatch.from_pydict(dict(function(batch)), fields)
 
     return rows.mapInArrow(apply, schema)
 
 
+def dense_counts(
+    rows: DataFrame, cells: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """Count over all ``rows`` the flat indices that ``cells`` gives, in an array of ``shape``."""
+
+    def count(batch: pa.RecordBatch) -> Columns:
+        return dict(zip(("cell", "times"), np.unique(cells(batch), return_counts=True)))
+
+    totals = map_batches(rows, count, "cell int, times long").groupBy("cell").sum("times").toArrow()
+    counts = np.zeros(shape)
+    counts.put(totals[0].to_numpy(), totals[1].to_numpy())
+    return counts
+
+
+def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in non-empty batches of up to ``max_bytes``, or of one larger row."""
+    for batch in batches:
+        sizes = sum(_row_bytes(column) for column in batch.columns)
+        ends = np.cumsum(sizes)
+        start = 0
+        while start < batch.num_rows:
+            stop = max(start + 1, np.searchsorted(ends, ends[start] - sizes[start] + max_bytes))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
@@ -71,16 +99,6 @@ def ship_package(spark: SparkSession) -> None:
     _shipped_to.add(context.applicationId)
 
 
-def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    sizes = sum(_row_bytes(column) for column in batch.columns)
-    ends = np.cumsum(sizes)
-    start = 0
-    while start < batch.num_rows:
-        stop = max(start + 1, np.searchsorted(ends, ends[start] - sizes[start] + BATCH_BYTES))
-        yield batch.slice(start, stop - start)
-        start = stop
-
-
 def _row_bytes(column: pa.Array) -> np.ndarray:
     if pa.types.is_list(column.type):
         return 8 * pc.list_value_length(column).fill_null(0).to_numpy().astype(np.int64)
