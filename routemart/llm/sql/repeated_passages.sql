@@ -1,0 +1,24 @@
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+positions AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place,
+           unnest([array_to_string(words[i:i + 19], ' ')
+                   FOR i IN generate_series(1, len(words) - 19)]) AS passage
+    FROM texts
+),
+repeats AS (
+    SELECT *, passage IS NOT NULL
+              AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS is_repeat
+    FROM positions
+),
+judged AS (
+    SELECT doc_id, word, place,
+           bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS goes
+    FROM repeats
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (goes) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id)
+GROUP BY doc_id
