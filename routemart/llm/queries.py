@@ -3,12 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routemart.llm.corpus import read_table
+from routemart.llm.class_model import ClassModel
+from routemart.llm.corpus import is_held_out, read_table
 from routemart.llm.decontamination import contamination_report
+from routemart.llm.jaccard_join import JaccardJoin
 from routemart.llm.mixing import cyclic_weights, plan_mix, word_sizes
+from routemart.llm.neighbours import OneBitIndex
+from routemart.llm.quality import QualityModel, train_quality
 from routemart.llm.sharding import assign_shards
+from routemart.llm.substring_dedup import remove_repeats
+from routemart.llm.toxicity import train_toxicity
 from routemart.llm.url_filter import judge_urls
 
+# Which of how many folds each model never learns from, and the scores that count as a yes.
+TOXICITY_FOLD, LANGUAGE_FOLD, QUALITY_FOLD = (1, 3), (2, 7), (0, 5)
+TOXICITY_THRESHOLD, QUALITY_THRESHOLD = 0.7, 0.3
+
 # The weights that the sources take in turn, and how often the mix may repeat a source.
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
@@ -26,6 +36,12 @@ URL_RULES = (
 )
 
 
+def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """The production quality classifier, learned from ``labels.quality`` outside its fold."""
+    known = labels.where(~is_held_out(*QUALITY_FOLD)).selectExpr("doc_id", "quality AS label")
+    return train_quality(docs, known, metadata=["n_chars"])
+
+
 def mix_plan(docs: DataFrame) -> DataFrame:
     """How often the production mix takes each of ``docs``."""
     sizes = word_sizes(docs)
@@ -37,6 +53,28 @@ def stored_bytes() -> Column:
     return F.zeroifnull(F.octet_length("text")).cast("long") + 1
 
 
+def near_duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of each document, linking those that share nine tenths of their word triples."""
+    docs = read_table(spark, source_dir, "documents")
+    return JaccardJoin(docs, shingle_words=3, threshold=0.9).components()
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings, by inner product, for every twentieth as a query."""
+    vectors = read_table(spark, source_dir, "embeddings")
+    return OneBitIndex(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is toxic. Clean labels only serve to estimate the toxic share."""
+    docs = read_table(spark, source_dir, "documents")
+    held_out = is_held_out(*TOXICITY_FOLD)
+    labels = read_table(spark, source_dir, "labels").where(~held_out)
+    prior = labels.agg(F.zeroifnull(F.avg("toxic"))).first()[0]
+    model = train_toxicity(docs.where(~held_out), labels.where("toxic = 1"), prior)
+    return _predictions(model.score(docs), held_out, TOXICITY_THRESHOLD)
+
+
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """The words that a weighted mix as large as the corpus takes from every document."""
     return mix_plan(read_table(spark, source_dir, "documents")).selectExpr(
@@ -74,3 +112,37 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's probability under a class trigram model, beside that under unigrams."""
+    docs = read_table(spark, source_dir, "documents")
+    model = ClassModel(docs, training=~is_held_out(*LANGUAGE_FOLD))
+    return model.score().select(
+        "doc_id",
+        (~F.col("training")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each document loses when passages of 20 words seen earlier are removed."""
+    cleaned = remove_repeats(read_table(spark, source_dir, "documents"), min_words=20)
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    docs = read_table(spark, source_dir, "documents")
+    model = quality_model(docs, read_table(spark, source_dir, "labels"))
+    return _predictions(model.score(docs), is_held_out(*QUALITY_FOLD), QUALITY_THRESHOLD)
+
+
+def _predictions(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
