@@ -1,5 +1,7 @@
 """The operators applied, with production parameters, to a folder of Parquet tables."""
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,11 @@ URL_RULES = (
 )
 
 
+def definition(name: str) -> str:
+    """What the query ``name`` returns, in DuckDB's SQL, for those whose result SQL can state."""
+    return files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """The production quality classifier, learned from ``labels.quality`` outside its fold."""
     known = labels.where(~is_held_out(*QUALITY_FOLD)).selectExpr("doc_id", "quality AS label")

@@ -1,9 +1,6 @@
 """Running NumPy code in Spark tasks, and storing what it returns."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import routemart
 from routemart.session import prepare_session
-from routemart.sources.files import Folder
-from routemart.sources.scratch import lasting_dir, materialize
+from routemart.sources.scratch import materialize
+from routemart.workers import ship_package
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
@@ -23,7 +19,6 @@ Columns = Mapping[str, np.ndarray | pa.Array]
 BATCH_BYTES = 2 << 20
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_shipped_to: set[str] = set()
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -88,32 +83,9 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable in the Python workers, where it need not be installed."""
-    context = spark.sparkContext
-    if context.applicationId in _shipped_to or not _package_dir().is_dir():
-        return
-    folder = Folder(spark, lasting_dir(spark))
-    folder.write_bytes("routemart-sources.zip", _zipped_package())
-    context.addPyFile(f"{folder.path}/routemart-sources.zip")
-    _shipped_to.add(context.applicationId)
-
-
 def _row_bytes(column: pa.Array) -> np.ndarray:
     if pa.types.is_list(column.type):
         return 8 * pc.list_value_length(column).fill_null(0).to_numpy().astype(np.int64)
     if pa.types.is_primitive(column.type):
         return np.full(len(column), 8)
     return pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64)
-
-
-def _package_dir() -> Path:
-    return Path(routemart.__file__).parent
-
-
-def _zipped_package() -> bytes:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in _package_dir().rglob("*.py"):
-            archive.writestr(str(source.relative_to(_package_dir().parent)), source.read_bytes())
-    return content.getvalue()

@@ -4,7 +4,6 @@ import zlib
 
 import pytest
 
-from routemart.definitions import definition
 from routemart.llm import queries
 from tests.support import Expected, data_dir
 
@@ -12,7 +11,8 @@ from tests.support import Expected, data_dir
 @pytest.mark.parametrize("name", ["near_duplicate_components", "repeated_passages", "url_verdicts"])
 def test_query_matches_its_sql(spark, name):
     source = data_dir("sf0.01")
-    Expected(source).assert_matches(getattr(queries, name)(spark, source), definition(name))
+    result = getattr(queries, name)(spark, source)
+    Expected(source).assert_matches(result, queries.definition(name))
 
 
 @pytest.mark.parametrize(
