@@ -5,4 +5,4 @@ package turns the raw exports of that business into versioned dimensions, bridge
 daily customer scorecard, keeps them current, and reports on them.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -20,7 +20,7 @@ from routemart.models.parties import customer_versions
 from routemart.models.sales_force import route_versions
 from routemart.models.visits import ASSIGNMENT, HAS_WEEKDAY, exported_plans
 from routemart.operators.day_sets import day_runs
-from routemart.operators.fiscal import MONTH, each_day, with_calendar
+from routemart.operators.fiscal import MONTH, each_day_by_month, with_calendar
 from routemart.operators.frames import fan_out
 from routemart.operators.intervals import coverage, interval_totals, non_empty, overlap_join
 from routemart.plans import Warehouse, model
@@ -108,10 +108,11 @@ def listed_spans(spells: DataFrame) -> DataFrame:
     return counts.where("service_rows > 0")
 
 
-@model("daily_service_customer", listed_spells, service_calendar, dated_by="d_date")
+@model("daily_service_customer", listed_spells, service_calendar, dated_by="d_date", laid_out=True)
 def service_list(spells: DataFrame, calendar: DataFrame) -> DataFrame:
     week = ["week", "eoweek", "is_last_week"]
-    days = with_calendar(each_day(as_served(spells)), calendar, "d_date", *week, "sol_date")
+    days = each_day_by_month(as_served(spells))
+    days = with_calendar(days, calendar, "d_date", *week, "sol_date")
     return days.selectExpr(*MONTH, *week, "d_date", "sol_date", *SERVICE_ROW, "1 AS is_service")
 
 

@@ -19,6 +19,7 @@ from routemart.operators.fiscal import (
     MONTH,
     clip_to_calendar,
     each_day,
+    each_day_by_month,
     month_to_date,
     with_calendar,
 )
@@ -69,6 +70,7 @@ def product_steps(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     product_steps,
     product_versions,
     dated_by="cumulative_date",
+    laid_out=True,
 )
 def cumulative_sales(served: DataFrame, steps: DataFrame, products: DataFrame) -> DataFrame:
     """A sale counts once per service row, under the product version of each day it shows on."""
@@ -79,15 +81,15 @@ def cumulative_sales(served: DataFrame, steps: DataFrame, products: DataFrame) -
         "nsr_cumulative": F.expr("nsr * service_rows").cast(MONEY),
     }
     spans = overlap_join(served, steps, CUSTOMER_MONTH).withColumns(totals)
-    return each_day(spans).selectExpr(
+    return each_day_by_month(spans).selectExpr(
         "d_date AS cumulative_date", "rel_code", "product_code_sid", *totals
     )
 
 
-@model("sales_cumulative_count_once", listed_spans, product_steps, dated_by="d_date")
+@model("sales_cumulative_count_once", listed_spans, product_steps, dated_by="d_date", laid_out=True)
 def cumulative_sales_once(listed: DataFrame, steps: DataFrame) -> DataFrame:
     spans = overlap_join(as_served(listed), steps, CUSTOMER_MONTH)
-    days = each_day(spans.withColumn("nsr", F.col("nsr").cast(MONEY)))
+    days = each_day_by_month(spans.withColumn("nsr", F.col("nsr").cast(MONEY)))
     return days.select("d_date", "customer_code", "product_code", "quantity", "nsr")
 
 
@@ -124,9 +126,9 @@ def active_spells_once(listed: DataFrame, steps: DataFrame, thresholds: DataFram
     return _reaching_threshold(listed, steps, thresholds, "quantity")
 
 
-@model("daily_active_customer", active_spells, dated_by="d_date")
+@model("daily_active_customer", active_spells, dated_by="d_date", laid_out=True)
 def active_customers(spells: DataFrame) -> DataFrame:
-    return each_day(spells).selectExpr("d_date", "customer_code", "1 AS is_active")
+    return each_day_by_month(spells).selectExpr("d_date", "customer_code", "1 AS is_active")
 
 
 def served_sales_to_date(spark: SparkSession, source_dir: str, **options) -> DataFrame:

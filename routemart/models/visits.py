@@ -9,7 +9,7 @@ from routemart.models.bridges import three_way_bridge
 from routemart.models.parties import customer_versions, records
 from routemart.models.sales_force import route_versions
 from routemart.operators.day_sets import day_runs
-from routemart.operators.fiscal import each_day, with_calendar
+from routemart.operators.fiscal import cut_at_month_ends, each_day_by_month, with_calendar
 from routemart.operators.intervals import (
     coverage,
     lookup_version,
@@ -98,12 +98,12 @@ def assignment_relationships(
     return linked.drop(*sids)
 
 
-@model("fact_visit_plan", plan_spells, assignment_relationships, dated_by="d_date")
+@model("fact_visit_plan", plan_spells, assignment_relationships, dated_by="d_date", laid_out=True)
 def visit_plans(plans: DataFrame, relationships: DataFrame) -> DataFrame:
     """A plan is valid if it flags a weekday and its customer is assigned to its route that day."""
     from_friday = WEEKDAY_FLAGS[4:] + WEEKDAY_FLAGS[:4]
     resolved = overlap_join(plans.where(HAS_WEEKDAY), relationships, ASSIGNMENT)
-    return each_day(resolved).select(
+    return each_day_by_month(cut_at_month_ends(resolved)).select(
         "d_date", "rel_code", "frequency", "starting_week_visit", *from_friday, "active"
     )
 

@@ -16,12 +16,17 @@ from routemart.functions.keys import END, START
 MAX_BLOCK_DAYS = 62
 
 
+def block_start(day: str, block_days: int) -> str:
+    """SQL for the first day of the block that the column ``day`` falls into."""
+    return f"date_sub(`{day}`, pmod(unix_date(`{day}`), {block_days}))"
+
+
 def pack_days(rows: DataFrame, keys: Sequence[str], day: str, block_days: int) -> DataFrame:
     """One row per key and block: ``_block`` is its first day, bit i of ``_days`` the i-th after."""
     if not 1 <= block_days <= MAX_BLOCK_DAYS:
         raise ValueError(f"a block holds 1 to {MAX_BLOCK_DAYS} days, not {block_days}")
     offset = f"pmod(unix_date(`{day}`), {block_days})"
-    block = F.expr(f"date_sub(`{day}`, {offset})").alias("_block")
+    block = F.expr(block_start(day, block_days)).alias("_block")
     return rows.groupBy(*keys, block).agg(F.expr(f"bit_or(shiftleft(1L, {offset}))").alias("_days"))
 
 

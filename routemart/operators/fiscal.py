@@ -4,6 +4,7 @@ The calendar has one row per day, so it and anything else keyed by calendar day
 data volume. That bound is why the joins here may broadcast.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -24,11 +25,26 @@ def last_week_end(day: date) -> date:
     return day - timedelta(days=day.isoweekday())
 
 
+def fiscal_week(day: date) -> tuple[int, int, int]:
+    """The fiscal year and month of ``day``, and its week within that month."""
+    year, week, _ = day.isocalendar()
+    return year, *_month_and_week(week)
+
+
 def last_month_end(day: date) -> date:
     """The last day of the fiscal month before that of ``day``."""
-    year, week, _ = day.isocalendar()
-    opening = max(first for first in _OPENING_WEEKS if first <= week)
-    return last_week_end(date.fromisocalendar(year, opening, 1))
+    return last_week_end(day) - timedelta(weeks=fiscal_week(day)[2] - 1)
+
+
+def month_start(day: str) -> str:
+    """SQL for the first day of the fiscal month of the SQL date ``day``."""
+    days_before = ", ".join(str(7 * _month_and_week(week)[1] - 7) for week in range(1, 54))
+    return f"date_sub(trunc({day}, 'week'), element_at(array({days_before}), weekofyear({day})))"
+
+
+def _month_and_week(week_of_year: int) -> tuple[int, int]:
+    month = bisect_right(_OPENING_WEEKS, week_of_year)
+    return month, week_of_year - _OPENING_WEEKS[month - 1] + 1
 
 
 def fiscal_calendar(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
@@ -111,6 +127,29 @@ def each_day(intervals: DataFrame) -> DataFrame:
     return non_empty(intervals).withColumn("d_date", days).drop(START, END)
 
 
+def each_day_by_month(intervals: DataFrame) -> DataFrame:
+    """Like ``each_day``, for intervals within one ``year`` and ``month``, in tasks by month.
+
+    The intervals are shuffled instead of their many days, and a month is written as few files.
+    """
+    return each_day(intervals.hint("rebalance", *MONTH))
+
+
+def cut_at_month_ends(intervals: DataFrame) -> DataFrame:
+    """Cut closed intervals into one piece per fiscal ``year`` and ``month``, without a calendar."""
+    mondays = f"sequence(trunc({START}, 'week'), {END}, INTERVAL 7 DAYS)"
+    openings = f"array_distinct(transform({mondays}, monday -> {month_start('monday')}))"
+    # No month is longer than six weeks, and no two in a row are that short.
+    piece = {
+        START: F.greatest(START, "_opens"),
+        END: F.least(END, F.date_sub(F.expr(month_start("date_add(_opens, 42)")), 1)),
+        "year": F.expr("extract(YEAROFWEEK FROM _opens)"),
+        "month": F.expr(f"int(array_position(array{_OPENING_WEEKS}, weekofyear(_opens)))"),
+    }
+    opened = non_empty(intervals).withColumn("_opens", F.explode(F.expr(openings)))
+    return opened.withColumns(piece).drop("_opens")
+
+
 def each_month(intervals: DataFrame, calendar: DataFrame) -> DataFrame:
     """Repeat each interval for every fiscal month it touches, adding year, month and eomonth."""
     openings = calendar.where("week = 1 AND day_week = 1").withColumnRenamed("d_date", "_opens")

@@ -6,6 +6,7 @@ from functools import update_wrapper
 
 from pyspark.sql import DataFrame
 
+from routemart.operators.fiscal import month_start
 from routemart.sources.catalog import Source
 from routemart.sources.store import Table
 
@@ -52,7 +53,11 @@ class Model:
 
 
 def model(
-    name: str, *inputs: Model | Source, stored: bool | None = None, dated_by: str | None = None
+    name: str,
+    *inputs: Model | Source,
+    stored: bool | None = None,
+    dated_by: str | None = None,
+    laid_out: bool = False,
 ) -> Callable[[Callable[..., DataFrame]], Model]:
     """Declare a function of the ``inputs``, in that order, as the model ``name``.
 
@@ -61,8 +66,9 @@ def model(
     part of its readers' plans, being cheaper to repeat than to write. By default it is written if
     it has several readers. Any model is written when it is built or published itself.
 
-    A daily table is divided by the calendar month of the column ``dated_by``. A function with a
-    ``run_date`` parameter is given the date of the run.
+    A daily table is divided by the fiscal month of the column ``dated_by``. It is ``laid_out`` if
+    the function already brings each month's rows together. A function with a ``run_date`` parameter
+    is given the date of the run.
     """
-    table = Table(name, dated_by and f"trunc({dated_by}, 'month')")
+    table = Table(name, dated_by and month_start(dated_by), laid_out)
     return lambda transform: Model(transform, table, inputs, stored)

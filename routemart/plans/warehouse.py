@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
+from os import PathLike
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ from routemart import __version__
 from routemart.plans.model import Model
 from routemart.session import prepare_session
 from routemart.settings import DEFAULT_RUN_DATE
-from routemart.sources.catalog import Source, fingerprints
+from routemart.sources.catalog import Source
+from routemart.sources.origins import FolderOrigin, Origin
 from routemart.sources.scratch import materialize, scratch_dir
 from routemart.sources.store import TableStore
 
@@ -24,7 +26,7 @@ Node = Model | Source
 
 
 class Warehouse:
-    """One run of the warehouse over the raw tables in ``source_dir``.
+    """One run of the warehouse over the raw tables in ``source``, a folder or another origin.
 
     Tables are stored in ``target_dir``, each with a stamp of the source files, run date and
     library version behind it. A table whose stamp still holds is read instead of being built,
@@ -35,12 +37,12 @@ class Warehouse:
     def __init__(
         self,
         spark: SparkSession,
-        source_dir: str,
+        source: str | Origin,
         target_dir: str | None = None,
         run_date: date = DEFAULT_RUN_DATE,
     ):
         self.spark = prepare_session(spark)
-        self.source_dir = source_dir
+        self.origin = FolderOrigin(spark, source) if isinstance(source, str | PathLike) else source
         self.run_date = run_date
         self.store = TableStore(spark, target_dir or scratch_dir(spark))
         self._outlives_run = target_dir is not None
@@ -116,7 +118,7 @@ class Warehouse:
 
     def _read(self, node: Node) -> DataFrame:
         if isinstance(node, Source):
-            return node.read(self.spark, self.source_dir)
+            return self.origin.read(node)
         return self.store.read(node.name)
 
     def _apply(self, model: Model, inputs: Sequence[DataFrame]) -> DataFrame:
@@ -135,7 +137,7 @@ class Warehouse:
         sources = (node for node in nodes if isinstance(node, Source))
         unseen = [source for source in sources if source.name not in self._fingerprints]
         if unseen and self._outlives_run:
-            self._fingerprints |= fingerprints(self.spark, self.source_dir, unseen)
+            self._fingerprints |= self.origin.fingerprints(unseen)
 
 
 def _lineage(nodes: Collection[Node]) -> set[Node]:

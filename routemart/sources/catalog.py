@@ -1,13 +1,23 @@
 """The raw tables that feed the warehouse, each under its declared schema."""
 
-from collections.abc import Iterable
+import re
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
+
+# For each column type, a value far outside what any source holds.
+_ABSENCE_MARKS = {
+    "string": "'\U0010ffff absent'",
+    "int": "-2147480123",
+    "bigint": "-9223372036854770123L",
+    "double": "-1.2345E307D",
+    "decimal(18,2)": "-9999999999990123.45BD",
+    "date": "DATE'9876-05-04'",
+}
 
 
 class SchemaMismatch(ValueError):
@@ -21,6 +31,10 @@ class Source:
     name: str
     schema: str
 
+    @property
+    def fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
     def path(self, source_dir: str) -> str:
         return f"{str(source_dir).rstrip('/')}/{self.name}.parquet"
 
@@ -28,38 +42,61 @@ class Source:
         """Read the declared columns.
 
         Spark would fill a missing Parquet column with nulls, which here would silently empty
-        whole tables, so the files are checked against the declaration first.
+        whole tables, so every file is checked against the declaration first.
         """
-        declared = StructType.fromDDL(self.schema)
-        found = dict(spark.read.parquet(self.path(source_dir)).dtypes)
+        path = self.path(source_dir)
+        first = spark.read.parquet(path)
+        self.check(first.schema)
+        if len(files := first._jdf.inputFiles()) > 1:
+            in_files = [field for field in self.fields if f"/{field.name}=" not in files[0]]
+            self._check_every_file(spark, path, in_files)
+        return spark.read.schema(self.schema).parquet(path)
+
+    def check(self, schema: StructType) -> None:
+        """Fail unless ``schema`` has every declared column under its declared type."""
+        found = {field.name: field.dataType.simpleString() for field in schema}
         problems = [
             f"{field.name} should be {field.dataType.simpleString()} "
             f"but is {found.get(field.name, 'missing')}"
-            for field in declared
+            for field in self.fields
             if found.get(field.name) != field.dataType.simpleString()
         ]
         if problems:
             raise SchemaMismatch(f"{self.name}: {'; '.join(problems)}")
-        return spark.read.schema(declared).parquet(self.path(source_dir))
+
+    def _check_every_file(self, spark: SparkSession, path: str, fields: list[StructField]) -> None:
+        """Have the executors compare the footers of all files.
+
+        Merging the schemas finds differing types but hides missing columns. Those are given a mark
+        as their default, and searched for: a file that has the column is ruled out by the
+        statistics in its footer, and so is not read.
+        """
+        try:
+            spark.read.parquet(path, mergeSchema=True)
+        except Py4JJavaError as error:
+            if reason := re.search(r"CANNOT_MERGE_INCOMPATIBLE.*|Failed to merge .*", str(error)):
+                raise SchemaMismatch(f"{self.name}: its files differ: {reason[0]}") from error
+            raise
+        marks = {field.name: _ABSENCE_MARKS.get(field.dataType.simpleString()) for field in fields}
+        marked = StructType(
+            [
+                StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": mark})
+                for field in fields
+                if (mark := marks[field.name])
+            ]
+        )
+        is_absent = {name: f"{name} = {marks[name]}" for name in marked.names}
+        which = " ".join(f"WHEN {test} THEN '{name}'" for name, test in is_absent.items())
+        lacking = spark.read.schema(marked).parquet(path).where(" OR ".join(is_absent.values()))
+        problem = f"min(CASE {which} END || ' is missing in ' || _metadata.file_name)"
+        if found := lacking.selectExpr(problem).first()[0]:
+            raise SchemaMismatch(f"{self.name}: {found}")
 
     def stream(self, spark: SparkSession, landing_dir: str, **options) -> DataFrame:
         """Follow the Parquet deliveries arriving in ``landing_dir``, with file source options."""
         return spark.readStream.schema(self.schema).options(**options).parquet(landing_dir)
 
 
-def fingerprints(spark: SparkSession, source_dir: str, sources: Iterable[Source]) -> dict[str, str]:
-    """Digest the names, sizes and times of each source's files, without opening any of them."""
-    listings = [
-        spark.read.load(source.path(source_dir), "binaryFile", recursiveFileLookup=True).select(
-            F.lit(source.name).alias("source"),
-            F.xxhash64("path", "length", "modificationTime").alias("digest"),
-        )
-        for source in sources
-    ]
-    digests = reduce(DataFrame.union, listings).groupBy("source").agg(F.hex(F.bit_xor("digest")))
-    return dict(digests.collect())
-
-
 def split_exports(exports: DataFrame, through: date) -> tuple[DataFrame, DataFrame]:
     """The rows of an export log that were known at the end of a day, and those that came later."""
     known = F.col("__export_date") <= through
@@ -152,3 +189,11 @@ CODE_LISTS = Source(
     "code_lists",
     "list_name string, code string, code_name string, group_code string, group_name string",
 )
+
+# The master data with the day on which it was delivered. A row holds a row of one of these sources.
+_LOGGED = (USER_CHANGELOG, ORG_CHART, SKU_MASTER, ASSESSMENT_CONDITION_MAPPING, DIM_QTY_CONDITION)
+MASTER_EXPORTS = Source(
+    "master_exports",
+    "export_date date, is_deleted string, "
+    + ", ".join(f"{source.name} struct<{source.schema}>" for source in _LOGGED),
+)

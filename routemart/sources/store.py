@@ -31,6 +31,9 @@ _UNDIVIDED = "all"
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _COMMIT_LOCK = threading.Lock()
 
+# A partition that appends have spread over more folders than this is rewritten as one.
+MAX_FOLDERS = 8
+
 
 class ConcurrentWrite(RuntimeError):
     """Another job changed a table or note while a transaction was changing it too."""
@@ -38,10 +41,15 @@ class ConcurrentWrite(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table's name and, if it is divided, the SQL date expression that divides it."""
+    """A stored table's name and, if it is divided, the SQL date expression that divides it.
+
+    Rows are brought together by partition before they are written, so that the number of files
+    follows the data and not the number of tasks, unless they come ``laid_out`` that way.
+    """
 
     name: str
     partition_by: str | None = None
+    laid_out: bool = False
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall into. They are named by dates, so they are few."""
@@ -76,16 +84,24 @@ class Snapshot:
         """What the table was built from, if its last write said so."""
         return self._manifest["tables"].get(name, {}).get("stamp")
 
-    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """Read a table, or only some of its partitions."""
-        schema = StructType.fromJson(self._manifest["tables"][name]["schema"])
-        folders = [
+    def folders(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders of a table, or of some of its partitions, relative to the store."""
+        return [
             folder
             for partition, folders in self.layout(name).items()
             if partitions is None or partition in partitions
             for folder in folders
         ]
-        return self._read_folders(schema, folders)
+
+    def differing_partitions(self, name: str, other: str) -> set[str]:
+        """The partitions that two tables, one a copy of the other, no longer share."""
+        one, two = self.layout(name), self.layout(other)
+        return {partition for partition in one | two if one.get(partition) != two.get(partition)}
+
+    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """Read a table, or only some of its partitions."""
+        schema = StructType.fromJson(self._manifest["tables"][name]["schema"])
+        return self._read_folders(schema, self.folders(name, partitions))
 
     def _read_folders(self, schema: StructType, folders: Collection[str]) -> DataFrame:
         paths = [f"{self.root.path}/{folder}" for folder in folders]
@@ -100,6 +116,10 @@ class Transaction(Snapshot):
         self.replace_partitions(table, rows, self.layout(table.name))
         self._manifest["tables"][table.name]["stamp"] = stamp
 
+    def copy(self, table: Table, name: str) -> None:
+        """Keep ``table`` as it is now under another name. The two share their files."""
+        self._manifest["tables"][name] = deepcopy(self._manifest["tables"][table.name])
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to ``table``, and return them as stored."""
         return self.replace_partitions(table, rows, ())
@@ -120,6 +140,8 @@ class Transaction(Snapshot):
             "schema": rows.schema.jsonValue(),
             "partitions": layout,
         }
+        if scattered := [name for name, folders in layout.items() if len(folders) > MAX_FOLDERS]:
+            self.replace_partitions(table, self.read(table.name, scattered), scattered)
         return self._read_folders(rows.schema, written.values())
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
@@ -128,7 +150,9 @@ class Transaction(Snapshot):
         if table.partition_by is None:
             rows.write.parquet(path)
             return {_UNDIVIDED: folder}
-        rows.withColumn(_PART, F.expr(table.partition_by)).write.partitionBy(_PART).parquet(path)
+        rows = rows.withColumn(_PART, F.expr(table.partition_by))
+        rows = rows if table.laid_out else rows.hint("rebalance", _PART)
+        rows.write.partitionBy(_PART).parquet(path)
         return {
             name.removeprefix(f"{_PART}="): f"{folder}/{name}"
             for name in self.root.names(f"{folder}/{_PART}=*")
@@ -166,9 +190,9 @@ class TableStore(Snapshot):
 
     def unused_folders(self) -> list[str]:
         """Folders left by replaced or unfinished writes, for a retention job to expire."""
+        live = {folder for name in self.table_names for folder in self.folders(name)}
         unused = []
         for name in self.table_names:
-            live = {folder for folders in self.layout(name).values() for folder in folders}
             for write_id in self.root.names(f"{name}/*"):
                 write = f"{name}/{write_id}"
                 parts = {f"{write}/{part}" for part in self.root.names(f"{write}/{_PART}=*")}

@@ -5,13 +5,14 @@ than in real exports.
 """
 
 import random
+from collections import defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 from routemart.models.visits import WEEKDAY_FLAGS
 from routemart.sources import catalog
-from tests.support import day, write_source
+from tests.support import arrow_table, day, write_source
 
 # Fiscal months as (year, month, weeks); the first holds a 53rd week.
 MONTHS = [(2020, 12, 6), (2021, 1, 4), (2021, 2, 4), (2021, 3, 5)]
@@ -59,6 +60,8 @@ class Mess:
             rows += self.random.choices(rows, k=len(rows) // 15 + 1)
             self.random.shuffle(rows)
             write_source(folder, source, rows)
+            tables[source] = rows
+        write_source(folder, catalog.MASTER_EXPORTS, self.master_exports(tables))
         write_source(folder, catalog.DIM_DATE, calendar_rows())
         return str(folder)
 
@@ -71,6 +74,29 @@ class Mess:
     def text_date(self, number: int) -> str | None:
         return self.mostly(f"{day(number):%d-%m-%Y}", *BAD_DATES, odds=0.04)
 
+    def master_exports(self, tables):
+        """Some units of each master table, delivered repeatedly with mistakes and withdrawals."""
+        mistakes = {
+            catalog.USER_CHANGELOG: (["userid"], {"ranking": "K1", "routeid": ROUTES[0]}),
+            catalog.ORG_CHART: (["year", "month", "week", "route_id"], {"is_using": "No"}),
+            catalog.SKU_MASTER: (["sku_code", "__export_date"], {"sku_group": "G9"}),
+            catalog.ASSESSMENT_CONDITION_MAPPING: (
+                ["sales_region_code", "channel_code", "ranking_code"],
+                {"min_qty_ea_mix": 1},
+            ),
+            catalog.DIM_QTY_CONDITION: ([], {"qty_condition": 2}),
+        }
+        for source, (unit, mistake) in mistakes.items():
+            units = defaultdict(list)
+            for row in arrow_table(source.schema, tables[source]).to_pylist():
+                units[tuple(row[name] for name in unit)].append(row)
+            for rows in self.random.sample(list(units.values()), min(len(units) // 2 + 1, 15)):
+                for delivered in self.random.sample([10, 40, 70, 83, 84, 86], 3):
+                    change = self.mostly({}, mistake, odds=0.4)
+                    header = {"export_date": day(delivered), "is_deleted": self.any_of("0001")}
+                    yield from (header | {source.name: row | change} for row in rows)
+            yield {"export_date": day(0), "is_deleted": "0", source.name: {}}
+
     def sales(self):
         for number in range(1200):
             ordered = self.random.randint(FIRST - 10, LAST_EXPORT)

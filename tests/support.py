@@ -55,6 +55,13 @@ def write_source(folder: Path, source: Source, rows: Iterable[tuple | Mapping])
     pq.write_table(arrow_table(source.schema, rows), source.path(str(folder)))
 
 
+def append_source(folder: Path, source: Source, rows: Iterable[tuple | Mapping]) -> None:
+    """Add a file to a source that is kept as a folder."""
+    files = Path(source.path(str(folder)))
+    files.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(source.schema, rows), files / f"{len(os.listdir(files))}.parquet")
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows as a multiset of tuples."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))

@@ -3,8 +3,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from routemart.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_dir
-from routemart.sources.store import ConcurrentWrite, Table
+from routemart.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_dir, scratch_scope
+from routemart.sources.store import MAX_FOLDERS, ConcurrentWrite, Table
 from tests.support import bag, day, frame, reopened
 
 PLAIN = Table("plain")
@@ -68,6 +68,32 @@ def test_jobs_may_overlap_unless_they_change_the_same_table(store, days):
     assert bag(reopened(store).read("plain")) == bag(days(1, 4))
 
 
+def test_files_follow_the_partitions_and_not_the_tasks(store, days):
+    with store.transaction() as tx:
+        tx.replace(WEEKLY, days(*list(range(21)) * 20).repartition(16))
+    assert len(store.read("weekly").inputFiles()) == 3
+
+
+def test_many_appends_leave_few_folders_and_no_scratch(spark, store, days):
+    checkpoints = Path(scratch_dir(spark).removeprefix("file:")).parent
+    before = set(checkpoints.iterdir())
+    for _ in range(2 * MAX_FOLDERS + 2):
+        with scratch_scope(spark), store.transaction() as tx:
+            assert tx.append(WEEKLY, materialize(days(0))).count() == 1
+        assert len(store.folders("weekly")) <= MAX_FOLDERS
+    assert store.read("weekly").count() == 2 * MAX_FOLDERS + 2
+    assert set(checkpoints.iterdir()) == before
+
+
+def test_a_copy_keeps_the_folders_that_its_table_gives_up(store, days):
+    with store.transaction() as tx:
+        tx.replace(WEEKLY, days(0, 7))
+        tx.copy(WEEKLY, "earlier")
+        tx.replace_partitions(WEEKLY, days(8), [str(day(7))])
+    assert store.differing_partitions("weekly", "earlier") == {str(day(7))}
+    assert bag(store.read("earlier")) == bag(days(0, 7)) and store.unused_folders() == []
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark, days):
     files = materialize(days(1)).inputFiles()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

@@ -88,6 +88,26 @@ def test_a_missing_or_mistyped_column_fails_the_run(project, schema, problem):
         project.warehouse().build(project.total)
 
 
+@pytest.mark.parametrize(
+    "schema, problem",
+    [
+        ("code string", "n is missing in 2.parquet"),
+        ("n bigint", "code is missing in 2.parquet"),
+        ("code string, n int", "its files differ"),
+    ],
+)
+def test_every_file_of_a_source_is_checked(spark, tmp_path, schema, problem):
+    source = Source("pairs", "code string, n bigint")
+    folder = tmp_path / "pairs.parquet"
+    folder.mkdir()
+    for name, row in (("1", ("a", 1)), ("3", (None, None))):
+        pq.write_table(arrow_table(source.schema, [row]), folder / f"{name}.parquet")
+    assert source.read(spark, str(tmp_path)).count() == 2
+    pq.write_table(arrow_table(schema, [{"code": "b", "n": 2}]), folder / "2.parquet")
+    with pytest.raises(SchemaMismatch, match=problem):
+        source.read(spark, str(tmp_path))
+
+
 def test_a_choice_of_models_builds_only_what_they_need(spark, messy_dir, tmp_path):
     chosen = ["dim_area", "relationship_customer_vendor"]
     counts = warehouse_build(spark, messy_dir, str(tmp_path), models=chosen)
