@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from routemart.functions.keys import END, START, is_current, surrogate_key
 from routemart.functions.signatures import field_by_field
 from routemart.operators.day_sets import pack_days, unpack_days
-from routemart.operators.frames import null_safe_join, union
-from routemart.sources.scratch import materialize
+from routemart.operators.frames import null_safe_join, splittable, union
 
 
 @dataclass(frozen=True)
@@ -22,10 +21,10 @@ class Versioning:
     the signature before it is absent or null, or when both are known and differ. Each change
     opens a period, and a version is one combination of attributes within one period.
 
-    No task ever holds an entity's whole history: periods are found per block of days, and only
-    the first and last period of each block meet afterwards to be joined across the borders. If a
-    key, such as the null code, has so many states that even a block is too much, nearly all of
-    them are settled beforehand by aggregation.
+    No task ever holds an entity's whole history, even for a code such as null that gathers any
+    number of states. The states of a block of days are dealt into lanes, where all but a few per
+    day are settled. Periods are found per block among the rest, and only the first and last period
+    of each block meet afterwards to be joined across the borders.
     """
 
     key: str
@@ -37,8 +36,8 @@ class Versioning:
     max_step_days: int | None = None
     # Shorter blocks spread an entity over more tasks; longer ones compress better.
     block_days: int = 14
-    # A key with more snapshot rows than this is crowded. Below it, sorting its blocks is quicker.
-    crowded_rows: int = 100_000_000
+    # Over how many tasks the states of one entity and block can be spread.
+    lanes: int = 1024
 
     def collapse(self, snapshots: DataFrame, day: str) -> DataFrame:
         """The key, attributes and validity of each version.
@@ -47,37 +46,49 @@ class Versioning:
         """
         states = pack_days(snapshots, [self.key, *self.attributes], day, self.block_days)
         states = states.withColumn("_signature", self.signature(self.attributes))
-        settled = []
-        if not snapshots.groupBy(self.key).count().where(f"count > {self.crowded_rows}").isEmpty():
-            states, *settled = self._settle_inner_states(states)
-        versions = union(self._stitch(self._periods_per_block(states)), *settled)
-        return versions.drop("is_latest") if self.whole_days else versions
+        states = self._with_inner_mark(states)
+        one_day = [f"_day AS {name}" for name in (START, END, "_opened")]
+        settled = self._each_day(states.where("_is_inner"), F.col("_days")).selectExpr(
+            self.key, *self.attributes, *one_day, "false AS is_latest"
+        )
+        ordered = self._stitch(self._periods_per_block(states.where("NOT _is_inner")))
+        versions = union(ordered, settled)
+        if not self.whole_days:
+            return versions.drop("_opened")
+        # A settled state belongs to the period that its day opens, and may recur within it.
+        periods = versions.groupBy(self.key, *self.attributes, "_opened")
+        return periods.agg(F.min(START).alias(START), F.max(END).alias(END)).drop("_opened")
 
     def dimension(self, versions: DataFrame, run_date: date) -> DataFrame:
         """Lay versions out as a dimension, with their surrogate key and currency flag."""
         sid = surrogate_key(self.key).alias(f"{self.key}_sid")
         return versions.select(sid, self.key, *self.attributes, START, END, is_current(run_date))
 
-    def _settle_inner_states(self, states: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Split into the few states that need ordering, and the finished versions of the rest.
+    def _with_inner_mark(self, states: DataFrame) -> DataFrame:
+        """Mark the days on which a state has two changes before it and two after it in its lane.
 
-        Only a signature that comes first or last on some day can link that day to another. Those
-        are peeled off, and so are the next ones, which show where their runs end. Every state left
-        has a change on both sides whenever it appears, so each of its days is a version.
+        Only a day's first and last run of states can link it to other days, and only the runs next
+        to those show where they end. A change within a lane is one among all states too, so an
+        inner state is in none of these runs and need not be ordered against the other lanes.
         """
-        state = F.struct(*self.attributes)
-        # Unknown signatures are not alike, so each such state is a kind of its own.
-        kind = F.struct("_signature", F.when(F.isnull("_signature"), state).alias("_state"))
-        ends = F.array(F.min_by("_kind", state), F.max_by("_kind", state)).alias("_ends")
-        inner, outer, on = materialize(states).withColumn("_kind", kind), [], [self.key, "_kind"]
-        for _ in range(2):
-            daily = self._each_day(inner, F.col("_days")).groupBy(self.key, "_day").agg(ends)
-            kinds = materialize(daily.selectExpr(self.key, "explode(_ends) AS _kind").distinct())
-            outer.append(null_safe_join(inner, kinds, on, "left_semi"))
-            inner = null_safe_join(inner, kinds, on, "left_anti")
-        one_day = [f"_day AS {START}", f"_day AS {END}", "false AS is_latest"]
-        settled = self._each_day(inner, F.col("_days"))
-        return union(*outer), settled.selectExpr(self.key, *self.attributes, *one_day)
+        # Unknown signatures are not alike, so those states are dealt out by their attributes.
+        kind = F.xxhash64("_signature", F.when(F.isnull("_signature"), F.struct(*self.attributes)))
+        lane = [self.key, "_block", "_deal"]
+        each_bit = f"transform(sequence(0, {self.block_days - 1}), i -> _days & shiftleft(1L, i))"
+        # It takes five states to enclose one, so smaller lanes keep their days packed.
+        masks = f"explode(if(_states < 5, array(_days), array_remove({each_bit}, 0L)))"
+        same_day = Window.partitionBy(*lane, "_days")
+        in_order = same_day.orderBy(*self.attributes)
+        differs = "_before._signature IS NULL OR coalesce(_before._signature != _signature, false)"
+        changes = F.expr(f"count_if(_before IS NOT NULL AND ({differs}))")
+        return (
+            states.withColumn("_deal", F.pmod(kind, F.lit(self.lanes)))
+            .withColumn("_states", F.count("*").over(Window.partitionBy(*lane)))
+            .withColumn("_days", F.expr(masks))
+            .withColumn("_before", F.lag(F.struct("_signature")).over(in_order))
+            .withColumns({"_so_far": changes.over(in_order), "_in_all": changes.over(same_day)})
+            .selectExpr(*states.columns, "_so_far >= 2 AND _in_all - _so_far >= 2 AS _is_inner")
+        )
 
     def _periods_per_block(self, states: DataFrame) -> DataFrame:
         block = Window.partitionBy(self.key, "_block")
@@ -110,6 +121,7 @@ class Versioning:
         # share the entity's null lane, where period 0 may continue the block before it.
         is_inside = F.expr("_period > 0 AND _period < _periods")
         lane = Window.partitionBy(self.key, "_lane")
+        period = Window.partitionBy(self.key, "_lane", "_version")
         in_order = lane.orderBy("_block", "_period")
         continues = f"""
             _before._block = _block AND _before._period = _period
@@ -121,7 +133,7 @@ class Versioning:
             .withColumn("_version", F.expr(f"sum(if({continues}, 0, 1))").over(in_order))
             .groupBy(self.key, "_lane", "_version", *self.attributes)
             .agg(F.min(START).alias(START), F.max(END).alias(END))
-            .withColumn("is_latest", is_latest)
+            .withColumns({"is_latest": is_latest, "_opened": F.min(START).over(period)})
             .drop("_lane", "_version")
         )
 
@@ -145,6 +157,31 @@ class Versioning:
         return f"({' OR '.join(tests)})"
 
 
+def stretches(states: DataFrame, sightings: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """For each state, the longest stretches of its entity's consecutive days that all hold it.
+
+    ``sightings`` has the days on which each entity was described, with or without a state. States
+    of one day run side by side. ``day`` gives way to ``first_day``, ``last_day`` and the entity's
+    ``next_day`` after the stretch, if any. A window here sees no more than one row per day.
+    """
+    state = [name for name in states.columns if name != day]
+    by_day = Window.partitionBy(*keys).orderBy(day)
+    numbers = {"_number": F.row_number().over(by_day), "_next": F.lead(day).over(by_day)}
+    days = splittable(sightings.select(*keys, day).distinct().withColumns(numbers))
+    missed = F.col("_number") - F.row_number().over(Window.partitionBy(*state).orderBy(day))
+    return (
+        null_safe_join(states.distinct(), days, [*keys, day], "inner")
+        .withColumn("_missed", missed)
+        .groupBy(*state, "_missed")
+        .agg(
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
+            F.max_by("_next", day).alias("next_day"),
+        )
+        .drop("_missed")
+    )
+
+
 def version_keys(dimension: DataFrame, code: str, *attributes: str) -> DataFrame:
     """A dimension cut down for lookups: its distinct codes, surrogate keys and validity."""
     return dimension.select(code, f"{code}_sid", *attributes, START, END).distinct()

@@ -3,8 +3,10 @@
 import random
 from collections import defaultdict
 from dataclasses import replace
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from routemart.functions.signatures import field_by_field, joined_text, joined_text_with_blanks
 from routemart.operators.versions import Versioning
@@ -67,11 +69,11 @@ def one_pass(rows: list[tuple], rule: Versioning) -> list[tuple]:
         {"signature": joined_text_with_blanks, "whole_days": False, "block_days": 62},
         {"signature": field_by_field, "block_days": 3},
         {"signature": field_by_field, "max_step_days": 2},
-        {"signature": joined_text, "crowded_rows": 100},
-        {"signature": joined_text, "whole_days": False, "crowded_rows": 100},
-        {"signature": joined_text_with_blanks, "crowded_rows": 100},
-        {"signature": joined_text_with_blanks, "whole_days": False, "crowded_rows": 100},
-        {"signature": field_by_field, "max_step_days": 2, "crowded_rows": 100},
+        {"signature": joined_text, "lanes": 1},
+        {"signature": joined_text, "whole_days": False, "lanes": 2},
+        {"signature": joined_text_with_blanks, "lanes": 2},
+        {"signature": joined_text_with_blanks, "whole_days": False, "lanes": 1},
+        {"signature": field_by_field, "max_step_days": 2, "lanes": 2},
     ],
 )
 def test_blocks_stitch_to_the_whole_history(spark, options):
@@ -89,3 +91,17 @@ def test_a_return_to_an_earlier_state_is_a_new_version_but_a_gap_is_not(spark):
             ("p|20210215|20210215", "p", "x", None, day(42), day(42), 1),
         ]
     )
+
+
+def test_the_source_is_scanned_once_and_a_crowded_code_is_settled_in_its_lanes(spark, tmp_path):
+    crowd = spark.range(4000).selectExpr("string(NULL) code", "string(id) a", "'' b")
+    crowd.withColumn("d", F.lit(day(0))).write.parquet(str(tmp_path / "crowd"))
+    rule = replace(PLAIN, lanes=8)
+    with mock.patch.object(
+        Versioning, "_periods_per_block", autospec=True, side_effect=Versioning._periods_per_block
+    ) as per_block:
+        versions = rule.collapse(spark.read.parquet(str(tmp_path / "crowd")), "d")
+    assert len(versions.collect()) == 4000
+    assert per_block.call_args.args[1].count() == 4 * rule.lanes
+    final_plan = versions._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final_plan.count("FileScan") == 1
