@@ -9,9 +9,10 @@ from routemart.functions.dates import compact_date
 from routemart.functions.keys import END, START, VALIDITY, surrogate_key
 from routemart.operators.intervals import non_empty, winning_spans
 from routemart.operators.latest import latest_per_key
+from routemart.operators.versions import stretches
 from routemart.plans import Warehouse, model
 from routemart.settings import HOME_MARKET, OPEN_END
-from routemart.sources.catalog import USER_CHANGELOG
+from routemart.sources.catalog import MASTER_EXPORTS, USER_CHANGELOG
 
 # The master data that reports follow over time, in the order that settles ties between versions.
 CUSTOMER_ATTRIBUTES = ("region", "subchannel", "ranking", "routeid", "vendorid", "isactive")
@@ -99,6 +100,22 @@ def customer_timeline(revisions: DataFrame) -> DataFrame:
     return winning_spans(dated, ["customer_code"], ["version_start", *CUSTOMER_ATTRIBUTES])
 
 
+@model("customer_history_as_known", MASTER_EXPORTS)
+def known_customer_versions(log: DataFrame) -> DataFrame:
+    """An export replaces all that was known of its user, and may leave no customer version."""
+    exports = log.select("user_changelog.*", "export_date", "is_deleted")
+    exports = exports.dropna(subset=["userid", START])
+    columns = (*_CUSTOMER_COLUMNS, "export_date")
+    held = _dimension(exports.where("NOT is_deleted <=> '1'"), "customer", columns, unpublished=())
+    deliveries = exports.withColumnRenamed("userid", "customer_code")
+    return stretches(held, deliveries, ["customer_code"], "export_date").select(
+        "customer_code_sid",
+        *_CUSTOMER_COLUMNS,
+        F.col("first_day").alias("known_from"),
+        F.coalesce(F.date_sub("next_day", 1), F.lit(OPEN_END)).alias("known_to"),
+    )
+
+
 def dim_customer(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Store the versioned customer dimension."""
     return Warehouse(spark, source_dir, **options).publish(customer_versions)
@@ -107,3 +124,11 @@ def dim_customer(spark: SparkSession, source_dir: str, **options) -> DataFrame:
 def dim_vendor(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Store the versioned vendor dimension."""
     return Warehouse(spark, source_dir, **options).publish(vendor_versions)
+
+
+def customer_history_as_known(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Store every customer version with when it was valid and when it was known.
+
+    The rows with a day between ``known_from`` and ``known_to`` are that day's ``dim_customer``.
+    """
+    return Warehouse(spark, source_dir, **options).publish(known_customer_versions)

@@ -72,8 +72,13 @@ def null_safe_product_versions(snapshots: DataFrame, run_date: date) -> DataFram
 
 @model("product_listing_history", product_snapshots)
 def product_listings(snapshots: DataFrame, run_date: date) -> DataFrame:
+    """A product's latest version stays open for as long as the next export could prolong it."""
     versioning = replace(PRODUCTS, signature=field_by_field, max_step_days=MAX_EXPORT_STEP_DAYS)
-    return as_product_dimension(versioning.collapse(snapshots, "export_date"), run_date)
+    age = F.datediff(F.lit(run_date), END)
+    may_return = F.col("is_latest") & age.between(1, MAX_EXPORT_STEP_DAYS)
+    ends = F.when(may_return, F.lit(OPEN_END)).otherwise(F.col(END))
+    versions = versioning.collapse(snapshots, "export_date").withColumn(END, ends)
+    return as_product_dimension(versions, run_date)
 
 
 def dim_product(spark: SparkSession, source_dir: str, **options) -> DataFrame:

@@ -6,10 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routemart.functions.keys import END, START, is_current
 from routemart.functions.signatures import field_by_field, joined_text, joined_text_with_blanks
 from routemart.operators.fiscal import MONTH, spread_publications
+from routemart.operators.frames import fan_out
 from routemart.operators.intervals import lookup_version
-from routemart.operators.versions import Versioning, version_keys
+from routemart.operators.versions import Versioning, stretches, version_keys
 from routemart.plans import Warehouse, model
 from routemart.sources.catalog import DIM_DATE, MAPPING_AREA_REGION, ORG_CHART
 
@@ -22,6 +24,21 @@ ROUTES = Versioning(
 )
 REPS = Versioning("sr_code", ("sr_name", "email_sr", "tsm_code_sid", "route_code_sid"), joined_text)
 
+# What an org chart row says about each level of the sales force.
+_SEAT_ATTRIBUTES = ("name", "manager_code", "email", "route_code", *ROUTES.attributes)
+_SEATS = {
+    "asm": {"code": "asm_code", "name": "asm_name"},
+    "tsm": {"code": "tsm_code", "name": "tsm_name", "manager_code": "asm_code"},
+    "rep": {
+        "code": "sales_rep_code",
+        "name": "sales_rep_name",
+        "manager_code": "tsm_code",
+        "email": "email",
+        "route_code": "route_id_pace",
+    },
+    "route": {"code": "route_code"} | {name: name for name in ROUTES.attributes},
+}
+
 
 @model("org_chart_days", ORG_CHART, DIM_DATE, stored=False)
 def org_days(org_chart: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -45,6 +62,11 @@ def area_manager_versions(days: DataFrame, run_date: date) -> DataFrame:
     return _history(AREA_MANAGERS, days, run_date)
 
 
+@model("dim_asm_null_safe", org_days, stored=True)
+def null_safe_area_manager_versions(days: DataFrame, run_date: date) -> DataFrame:
+    return _history(replace(AREA_MANAGERS, signature=field_by_field), days, run_date)
+
+
 @model("territory_manager_days", org_days, area_manager_versions)
 def territory_manager_days(days: DataFrame, managers: DataFrame) -> DataFrame:
     return lookup_version(days, version_keys(managers, "asm_code"), ["asm_code"], "d_date")
@@ -55,16 +77,28 @@ def territory_manager_versions(days: DataFrame, run_date: date) -> DataFrame:
     return _history(TERRITORY_MANAGERS, days, run_date)
 
 
-@model("dim_tsm_null_safe", territory_manager_days, stored=True)
-def null_safe_territory_manager_versions(days: DataFrame, run_date: date) -> DataFrame:
+@model("dim_tsm_null_safe", org_days, null_safe_area_manager_versions, stored=True)
+def null_safe_territory_manager_versions(
+    days: DataFrame, managers: DataFrame, run_date: date
+) -> DataFrame:
+    days = territory_manager_days(days, managers)
     return _history(replace(TERRITORY_MANAGERS, signature=field_by_field), days, run_date)
 
 
-@model("dim_route", org_days, MAPPING_AREA_REGION, stored=True)
-def route_versions(days: DataFrame, regions: DataFrame, run_date: date) -> DataFrame:
+def _route_days(days: DataFrame, regions: DataFrame) -> DataFrame:
     region_codes = regions.selectExpr("region_short_name AS region", "region_code")
     routes = days.withColumnsRenamed({"route_id": "route_code", "is_using": "is_active"})
-    return _history(ROUTES, routes.join(region_codes, "region", "left"), run_date)
+    return routes.join(region_codes, "region", "left")
+
+
+@model("dim_route", org_days, MAPPING_AREA_REGION, stored=True)
+def route_versions(days: DataFrame, regions: DataFrame, run_date: date) -> DataFrame:
+    return _history(ROUTES, _route_days(days, regions), run_date)
+
+
+@model("dim_route_null_safe", org_days, MAPPING_AREA_REGION, stored=True)
+def null_safe_route_versions(days: DataFrame, regions: DataFrame, run_date: date) -> DataFrame:
+    return _history(replace(ROUTES, signature=field_by_field), _route_days(days, regions), run_date)
 
 
 @model("sales_rep_days", org_days, territory_manager_versions, route_versions)
@@ -92,6 +126,24 @@ def null_safe_rep_versions(days: DataFrame, run_date: date) -> DataFrame:
     return _history(replace(REPS, signature=field_by_field), days, run_date)
 
 
+@model("sales_force_history", ORG_CHART, DIM_DATE, MAPPING_AREA_REGION)
+def seat_history(
+    org_chart: DataFrame, calendar: DataFrame, regions: DataFrame, run_date: date
+) -> DataFrame:
+    """A publication holds for whole weeks, so each week's Monday stands for all its days."""
+    mondays = _route_days(org_days(org_chart, calendar.where("day_week = 1")), regions)
+    nothing = dict.fromkeys(_SEAT_ATTRIBUTES, "NULL")
+    levels = [{"level": f"'{level}'"} | nothing | own for level, own in _SEATS.items()]
+    seat = ["level", "code"]
+    states = fan_out(mondays, *levels).select(*seat, *_SEAT_ATTRIBUTES, "d_date")
+    states = states.where("code IS NOT NULL")
+    return (
+        stretches(states, states, seat, "d_date")
+        .withColumns({START: F.col("first_day"), END: F.date_add("last_day", 6)})
+        .select(*seat, *_SEAT_ATTRIBUTES, START, END, is_current(run_date))
+    )
+
+
 def org_chart_daily(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Carry the twice-monthly org chart onto every fiscal day."""
     return Warehouse(spark, source_dir, **options).frame(distinct_org_days)
@@ -102,13 +154,18 @@ def dim_asm(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     return Warehouse(spark, source_dir, **options).publish(area_manager_versions)
 
 
+def dim_asm_null_safe(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Store area manager versions that a missing name doesn't split daily."""
+    return Warehouse(spark, source_dir, **options).publish(null_safe_area_manager_versions)
+
+
 def dim_tsm(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Store the territory sales manager dimension, which follows its area manager's versions."""
     return Warehouse(spark, source_dir, **options).publish(territory_manager_versions)
 
 
 def dim_tsm_null_safe(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Store territory manager versions that a vacant area manager seat doesn't split daily."""
+    """Store territory manager versions that no vacant or nameless area manager splits daily."""
     return Warehouse(spark, source_dir, **options).publish(null_safe_territory_manager_versions)
 
 
@@ -117,6 +174,11 @@ def dim_route(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     return Warehouse(spark, source_dir, **options).publish(route_versions)
 
 
+def dim_route_null_safe(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Store route versions that tell a missing attribute from the text 'Blank'."""
+    return Warehouse(spark, source_dir, **options).publish(null_safe_route_versions)
+
+
 def dim_sales_rep(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Store the sales rep dimension, which follows the versions of manager and route."""
     return Warehouse(spark, source_dir, **options).publish(rep_versions)
@@ -125,3 +187,12 @@ def dim_sales_rep(spark: SparkSession, source_dir: str, **options) -> DataFrame:
 def dim_sales_rep_null_safe(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Store rep versions in which a missing email or manager doesn't split history daily."""
     return Warehouse(spark, source_dir, **options).publish(null_safe_rep_versions)
+
+
+def sales_force_history(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Store one history of managers, reps and routes that no gap or conflict splits daily.
+
+    The levels are linked by natural codes, so a change at one opens no version at another, and
+    conflicting rows of one publication run side by side.
+    """
+    return Warehouse(spark, source_dir, **options).publish(seat_history)
