@@ -24,21 +24,23 @@ def _sole_version(name: str, dimension: Model, by: str, sid: str) -> Model:
     return model(name, dimension, stored=True)(spans)
 
 
-_CUSTOMER = _sole_version("star_customers", customer_versions, "customer_code", "customer_code_sid")
-_VENDOR = _sole_version("star_vendors", vendor_versions, "vendor_code", "vendor_code_sid")
-_PRODUCT = _sole_version("star_products", product_versions, "product_code", "product_code_sid")
-_ROUTE = _sole_version("star_routes", route_bridge, "customer_code_sid", "route_code_sid")
-_REP = _sole_version("star_reps", rep_versions, "route_code_sid", "sr_code_sid")
+sole_customers = _sole_version(
+    "star_customers", customer_versions, "customer_code", "customer_code_sid"
+)
+sole_vendors = _sole_version("star_vendors", vendor_versions, "vendor_code", "vendor_code_sid")
+sole_products = _sole_version("star_products", product_versions, "product_code", "product_code_sid")
+sole_routes = _sole_version("star_routes", route_bridge, "customer_code_sid", "route_code_sid")
+sole_reps = _sole_version("star_reps", rep_versions, "route_code_sid", "sr_code_sid")
 
 
-@model("star_customer_chain", _CUSTOMER, _ROUTE, _REP, stored=True)
+@model("star_customer_chain", sole_customers, sole_routes, sole_reps, stored=True)
 def customer_chain(customers: DataFrame, routes: DataFrame, reps: DataFrame) -> DataFrame:
     """Each customer's version, that version's route and that route's rep, as disjoint spans."""
     on_route = temporal_left_join(customers, routes, ["customer_code_sid"])
     return temporal_left_join(on_route, reps, ["route_code_sid"])
 
 
-@model("fact_sales_line", latest_lines, customer_chain, _VENDOR, _PRODUCT)
+@model("fact_sales_line", latest_lines, customer_chain, sole_vendors, sole_products)
 def star_fact(
     lines: DataFrame, customers: DataFrame, vendors: DataFrame, products: DataFrame
 ) -> DataFrame:
