@@ -1,12 +1,13 @@
 """The product dimension, extended by each new export of the product master."""
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routemart.functions.keys import VALIDITY
-from routemart.incremental.merge import catch_up, next_exports
+from routemart.incremental.arrivals import catch_up
 from routemart.models.products import PRODUCTS, as_product_dimension, product_snapshots
 from routemart.operators.fiscal import last_month_end
 from routemart.operators.frames import union
@@ -14,11 +15,17 @@ from routemart.plans import Warehouse
 from routemart.sources.catalog import CODE_LISTS, SKU_MASTER
 from routemart.sources.store import Table, Transaction
 
+log = logging.getLogger(__name__)
+
 DIMENSION = Table("live_dim_product")
 # The same versions with the day they were really last seen, and a mark on each product's latest.
 HISTORY = Table("live_product_history")
 
 
+class LateExport(ValueError):
+    """Rows have arrived for a day that the history has already passed."""
+
+
 def extend_history(history: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Continue a history with later snapshots.
 
@@ -33,30 +40,51 @@ def extend_history(history: DataFrame, snapshots: DataFrame) -> DataFrame:
 def merge_product_exports(
     tx: Transaction, exports: DataFrame, code_lists: DataFrame, run_date: date
 ) -> None:
-    """Merge whole exports, in date order, and publish the dimension as of ``run_date``."""
-    snapshots = product_snapshots(next_exports(tx, HISTORY.name, exports), code_lists)
-    if HISTORY.name in tx:
-        tx.replace(HISTORY, extend_history(tx.read(HISTORY.name), snapshots))
+    """Merge whole exports, in date order, and publish the dimension as of ``run_date``.
+
+    An export that was merged before changes nothing. Any other row of a past day is refused.
+    """
+    merged, delivered = tx.notes.get(HISTORY.name, {}), _digests(exports)
+    newest = max(merged, default="")
+    if late := [day for day in delivered if day <= newest and merged.get(day) != delivered[day]]:
+        raise LateExport(f"product rows of {min(late)} arrived after the export of {newest}")
+    if merged:
+        snapshots = product_snapshots(exports.where(F.col("__export_date") > newest), code_lists)
+        history = extend_history(tx.read(HISTORY.name), snapshots)
     else:
-        tx.replace(HISTORY, PRODUCTS.collapse(snapshots, "export_date"))
+        history = PRODUCTS.collapse(product_snapshots(exports, code_lists), "export_date")
+    tx.replace(HISTORY, history)
     tx.replace(DIMENSION, as_product_dimension(tx.read(HISTORY.name), run_date))
+    tx.notes[HISTORY.name] = merged | delivered
+
+
+def _digests(exports: DataFrame) -> dict[str, int]:
+    """A hash of the distinct rows of each export day."""
+    rows = exports.selectExpr("string(__export_date) AS day", "xxhash64(to_json(struct(*))) AS row")
+    return dict(rows.distinct().groupBy("day").agg(F.bit_xor("row")).collect())
 
 
 def dim_product_merge(
     spark: SparkSession, source_dir: str, cutoff: date | None = None, **options
 ) -> DataFrame:
-    """Prolong, close and open product versions with the exports after ``cutoff``.
+    """Prolong, close and open product versions with the exports that have arrived.
 
-    The cutoff is by default the last fiscal month end. A missing dimension is first built from the
-    exports through it, as of the day after.
+    A missing dimension is first built from the exports through ``cutoff``, by default the last
+    fiscal month end, as of the day after. Versions cannot take in a day from their past, so rows
+    that arrive for one have the history rebuilt from all exports.
     """
     warehouse = Warehouse(spark, source_dir, **options)
-    exports, code_lists = warehouse.frames(SKU_MASTER, CODE_LISTS)
+    code_lists = warehouse.frame(CODE_LISTS)
     cutoff = cutoff or last_month_end(warehouse.run_date)
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         as_of = warehouse.run_date if HISTORY.name in tx else cutoff + timedelta(days=1)
-        merge_product_exports(tx, batch, code_lists, as_of)
+        try:
+            merge_product_exports(tx, batch, code_lists, as_of)
+        except LateExport as late:
+            log.warning("%s; rebuilding the product history", late)
+            tx.notes[HISTORY.name] = {}
+            merge_product_exports(tx, warehouse.frame(SKU_MASTER), code_lists, as_of)
 
-    catch_up(warehouse.store, DIMENSION, [exports], cutoff, apply)
+    catch_up(warehouse, DIMENSION, [SKU_MASTER], cutoff, apply)
     return warehouse.store.read(DIMENSION.name)

@@ -1,70 +1,79 @@
 """Published month-to-date customer sales, restated when late or corrected exports arrive."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routemart.functions.measures import money, sales_totals
-from routemart.incremental.merge import catch_up
+from routemart.functions.measures import money, sales_totals, total_money, total_units
+from routemart.incremental.arrivals import catch_up
 from routemart.incremental.sales_lines import lines_table, merge_exports
+from routemart.models.sales import latest_lines
 from routemart.operators.fiscal import each_day, last_month_end, month_to_date
+from routemart.operators.frames import union
 from routemart.plans import Warehouse
-from routemart.sources.catalog import DIM_DATE, SALES_DATA
+from routemart.sources.catalog import DIM_DATE, SALES_DATA, split_exports
 from routemart.sources.scratch import materialize
-from routemart.sources.store import Table, Transaction
+from routemart.sources.store import Snapshot, Table, Transaction
 
 # One row per customer and day, divided by fiscal month. A missing row stands for zeros.
 FIGURES = Table("customer_mtd", "eomonth")
-# The published figures changed by the most recent refresh that moved any figure.
-RESTATED = Table("customer_mtd_restated")
 LINES = lines_table("customer_mtd_lines")
 
+_CLOSES = "customer_mtd.closes"
 _DAY = ["customer_code", "d_date"]
 _IS_NOT_ZERO = "quantity != 0 OR nsr != 0"
 
 
-def restate(
-    tx: Transaction, exports: DataFrame, calendar: DataFrame, published_through: date
-) -> None:
-    """Apply sales exports to the figures, and note which of those ``published_through`` changed.
+def published_at(close: date) -> Table:
+    """The figures as the exports through a close gave them."""
+    return Table(f"{FIGURES.name}_at_{close:%Y%m%d}", FIGURES.partition_by)
+
+
+def restate(tx: Transaction, exports: DataFrame, calendar: DataFrame) -> None:
+    """Apply sales exports to the current figures.
 
     Sums are linear, so the figures move by the month-to-date total of the changed lines alone: a
     replaced line counts negatively from its old order date, its successor from the new one.
     """
-    changes = merge_exports(tx, exports, LINES).where("customer_code IS NOT NULL")
-    signed = changes.selectExpr(
+    signed = merge_exports(tx, exports, LINES).selectExpr(
         "customer_code", "order_date", "sign * quantity AS quantity", "sign * nsr AS nsr"
     )
-    steps = month_to_date(signed, calendar, ["customer_code"], ["quantity", "nsr"], "order_date")
-    moves = each_day(steps.where(_IS_NOT_ZERO)).select(
-        *_DAY, "eomonth", F.zeroifnull("quantity").alias("quantity"), money("nsr").alias("nsr")
-    )
+    moves = _daily_figures(signed, calendar)
     if FIGURES.name not in tx:
-        figures = tx.append(FIGURES, moves)
-        tx.replace(RESTATED, _before_and_after(figures, figures.limit(0)))
+        tx.append(FIGURES, moves)
         return
-
     moves = materialize(moves)
-    months = FIGURES.partitions_of(moves)
-    if months:
-        stored = tx.read(FIGURES.name, months)
-        is_published = F.col("d_date") <= published_through
-        tx.replace(RESTATED, _before_and_after(stored, moves.where(is_published)))
-        moved = stored.union(moves).groupBy(*_DAY, "eomonth").agg(*sales_totals())
-        tx.replace_partitions(FIGURES, moved.where(_IS_NOT_ZERO), months)
-
-
-def _before_and_after(published: DataFrame, moves: DataFrame) -> DataFrame:
-    old = published.selectExpr(*_DAY, "quantity AS old_qty", "nsr AS old_nsr")
-    return moves.join(old, _DAY, "left").select(
-        *_DAY,
-        "eomonth",
-        F.zeroifnull("old_qty").alias("old_qty"),
-        (F.zeroifnull("old_qty") + F.col("quantity")).alias("new_qty"),
-        money("old_nsr").alias("old_nsr"),
-        money(money("old_nsr") + F.col("nsr")).alias("new_nsr"),
+    if months := FIGURES.partitions_of(moves):
+        moved = tx.read(FIGURES.name, months).union(moves).groupBy(*_DAY, "eomonth")
+        tx.replace_partitions(FIGURES, moved.agg(*sales_totals()).where(_IS_NOT_ZERO), months)
+
+
+def restated_since(store: Snapshot, close: date) -> DataFrame:
+    """The figures through ``close`` that now differ from those published at it."""
+    published = published_at(close).name
+    months = store.differing_partitions(published, FIGURES.name)
+    old, new = (
+        store.read(name, months).selectExpr(*_DAY, f"quantity AS {age}_qty", f"nsr AS {age}_nsr")
+        for name, age in ((published, "old"), (FIGURES.name, "new"))
+    )
+    return (
+        union(old, new)
+        .where(F.col("d_date") <= close)
+        .groupBy(*_DAY)
+        .agg(
+            *(total_units(name).alias(name) for name in ("old_qty", "new_qty")),
+            *(total_money(name).alias(name) for name in ("old_nsr", "new_nsr")),
+        )
+        .where("old_qty != new_qty OR old_nsr != new_nsr")
+    )
+
+
+def _daily_figures(lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    named = lines.where("customer_code IS NOT NULL")
+    steps = month_to_date(named, calendar, ["customer_code"], ["quantity", "nsr"], "order_date")
+    return each_day(steps.where(_IS_NOT_ZERO)).select(
+        *_DAY, "eomonth", F.zeroifnull("quantity").alias("quantity"), money("nsr").alias("nsr")
     )
 
 
@@ -73,12 +82,24 @@ def customer_mtd_restatement(
 ) -> DataFrame:
     """Refresh the figures published at a close with later exports, and report each that changed.
 
-    The close, ``cutoff``, is by default the last fiscal month end. Missing figures are first
-    published from the exports through it.
+    The close, ``cutoff``, is by default the last fiscal month end. The figures of every close asked
+    for are kept. They are computed anew only if an export dated through that close turns up.
     """
     warehouse = Warehouse(spark, source_dir, **options)
-    sales, calendar = warehouse.frames(SALES_DATA, DIM_DATE)
-    cutoff = cutoff or last_month_end(warehouse.run_date)
-    apply = partial(restate, calendar=calendar, published_through=cutoff)
-    catch_up(warehouse.store, FIGURES, [sales], cutoff, apply)
-    return warehouse.store.read(RESTATED.name).drop("eomonth")
+    calendar = warehouse.frame(DIM_DATE)
+    close = cutoff or last_month_end(warehouse.run_date)
+
+    def apply(tx: Transaction, exports: DataFrame) -> None:
+        is_first_load = FIGURES.name not in tx
+        restate(tx, exports, calendar)
+        oldest = str(exports.agg(F.min("__export_date")).first()[0] or date.max)
+        kept = {day for day in tx.notes.get(_CLOSES, []) if day < oldest}
+        if is_first_load:
+            tx.copy(FIGURES, published_at(close).name)
+        elif str(close) not in kept:
+            known, _ = split_exports(warehouse.frame(SALES_DATA), close)
+            tx.replace(published_at(close), _daily_figures(latest_lines(known), calendar))
+        tx.notes[_CLOSES] = sorted({*kept, str(close)})
+
+    catch_up(warehouse, FIGURES, [SALES_DATA], close, apply)
+    return restated_since(warehouse.store, close)

@@ -3,14 +3,17 @@
 Deliveries are comma-separated files with a header, in one folder per export::
 
     <delivery_dir>/export_date=2021-03-31/*.csv
+
+A record is one line, so that many tasks can share a large file; within a field, line breaks and the
+percent sign are written as in URLs. Files with raw line breaks in quoted fields can be read as
+``multi_line``, by one task each.
 """
 
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from routemart.functions.dates import day_first_date
 from routemart.functions.measures import total_money, total_units
@@ -23,32 +26,49 @@ from routemart.sources.store import Snapshot, Table, TableStore
 STAGING = Table("staging_sales", "export_date")
 QUARANTINE = Table("quarantine_sales", "export_date")
 
-# The dialect of the files: quotes are doubled, fields may span lines, and spaces are data.
+# The dialect of the files: quotes are doubled and spaces are data.
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
-    "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
+_ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D"}
 _FOLDER_PREFIX = "export_date="
 _DATES = ("order_date", "settlement_date", "invoice_date")
 _AMOUNTS = {"quantity_sold": "bigint", "net_revenue": "decimal(18,2)"}
 
 
-def read_deliveries(spark: SparkSession, delivery_dir: str, days: Collection[str]) -> DataFrame:
+def escaped(text: Column) -> Column:
+    """A field as a delivery holds it."""
+    for character, code in _ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(code))
+    return text
+
+
+def _unescaped(text: Column) -> Column:
+    for character, code in reversed(_ESCAPES.items()):
+        text = F.replace(text, F.lit(code), F.lit(character))
+    return text
+
+
+def read_deliveries(
+    spark: SparkSession, delivery_dir: str, days: Collection[str], multi_line: bool = False
+) -> DataFrame:
     """The exports of some days, every field as the text delivered and empty ones as null.
 
     ``malformed_line`` holds the whole text of a line that has too many or too few fields.
     """
-    columns = StructType.fromDDL(SALES_DATA.schema).names
+    columns = SALES_DATA.fields.names
     fields = [name for name in columns if name != "__export_date"] + ["malformed_line"]
     schema = ", ".join([*(f"{name} string" for name in fields), "export_date date"])
     folders = [f"{delivery_dir}/{_FOLDER_PREFIX}{day}" for day in days]
     reader = spark.read.schema(schema).options(**CSV_DIALECT, enforceSchema=False)
     reader = reader.options(basePath=delivery_dir, columnNameOfCorruptRecord="malformed_line")
-    return reader.csv(folders)
+    if multi_line:
+        return reader.csv(folders, multiLine=True)
+    return reader.csv(folders).withColumns({name: _unescaped(F.col(name)) for name in fields[:-1]})
 
 
 def with_outcome(delivered: DataFrame) -> DataFrame:
@@ -68,14 +88,17 @@ def with_outcome(delivered: DataFrame) -> DataFrame:
 
 
 def load_deliveries(
-    store: TableStore, delivery_dir: str, export_dates: Collection[date] | None = None
+    store: TableStore,
+    delivery_dir: str,
+    export_dates: Collection[date] | None = None,
+    multi_line: bool = False,
 ) -> None:
     """Load the exports of ``export_dates``, or all delivered, replacing earlier loads of them."""
     folders = Folder(store.spark, delivery_dir).names(f"{_FOLDER_PREFIX}*")
     days = [name.removeprefix(_FOLDER_PREFIX) for name in folders]
     if export_dates is not None:
         days = [str(day) for day in export_dates]
-    rows = materialize(with_outcome(read_deliveries(store.spark, delivery_dir, days)))
+    rows = materialize(with_outcome(read_deliveries(store.spark, delivery_dir, days, multi_line)))
     accepted = _with_amounts(rows.where("outcome = 'accepted'").drop("outcome", "malformed_line"))
     dates = {name: day_first_date(name) for name in _DATES}
     with store.transaction() as tx:

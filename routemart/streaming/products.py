@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from routemart.incremental.merge import next_exports
+from routemart.operators.day_sets import block_start, pack_days, unpack_days
 from routemart.operators.frames import union
 from routemart.operators.latest import latest_per_key
+from routemart.sources.scratch import materialize
 from routemart.sources.store import Table, TableStore, Transaction
 from routemart.streaming.sink import apply_batches
 
-FEED = Table("product_changes", "trunc(export_date, 'month')")
-# The last feed entry of each product: all that the next export has to be compared with.
-LAST_CHANGES = Table("product_last_changes")
+BLOCK_DAYS = 14
+FEED = Table("product_changes", block_start("export_date", BLOCK_DAYS))
+# Every state exported, with its days in each block: enough to redo any part of the feed.
+EXPORTED_STATES = Table("product_export_states", "_block")
 
 STATE = (
     "sku_description",
@@ -56,12 +58,29 @@ def product_changes(exports: DataFrame, last_changes: DataFrame | None = None) -
 def publish_product_changes(
     exports: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Append to the feed as whole exports arrive in date order. Absence is no change."""
+    """Extend the feed as exports arrive. Absence is no change.
+
+    An export may come in several batches, twice or late: the feed is redone from the first block of
+    days that a batch touches, which as a rule is the current one.
+    """
     return apply_batches(exports, store, FEED.name, _extend_feed, every)
 
 
 def _extend_feed(tx: Transaction, batch: DataFrame) -> None:
-    earlier = [tx.read(LAST_CHANGES.name)] if LAST_CHANGES.name in tx else []
-    entries = tx.append(FEED, product_changes(next_exports(tx, FEED.name, batch), *earlier))
-    last = latest_per_key(union(entries, *earlier), ["sku_code"], _ENTRY)
-    tx.replace(LAST_CHANGES, last)
+    state = ["sku_code", *STATE]
+    states = pack_days(batch.where("sku_code IS NOT NULL"), state, "__export_date", BLOCK_DAYS)
+    states = materialize(states)
+    touched = EXPORTED_STATES.partitions_of(states)
+    if EXPORTED_STATES.name in tx:
+        states = union(states, tx.read(EXPORTED_STATES.name, touched))
+        states = states.groupBy(*state, "_block").agg(F.bit_or("_days").alias("_days"))
+    tx.replace_partitions(EXPORTED_STATES, states, touched)
+
+    blocks = set(tx.layout(EXPORTED_STATES.name))
+    redone = {block for block in blocks if touched and block >= min(touched)}
+    packed = tx.read(EXPORTED_STATES.name, redone)
+    exports = unpack_days(packed, F.col("_days"), "__export_date", BLOCK_DAYS)
+    last_changes = None
+    if FEED.name in tx:
+        last_changes = latest_per_key(tx.read(FEED.name, blocks - redone), ["sku_code"], _ENTRY)
+    tx.replace_partitions(FEED, product_changes(exports, last_changes), redone)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from routemart.session import prepare_session
+from routemart.sources.scratch import scratch_scope
 from routemart.sources.store import TableStore, Transaction
 
 
@@ -25,7 +26,7 @@ def apply_batches(
     prepare_session(rows.sparkSession)
 
     def commit(batch: DataFrame, _batch_id: int) -> None:
-        with store.transaction() as tx:
+        with scratch_scope(store.spark), store.transaction() as tx:
             apply(tx, batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

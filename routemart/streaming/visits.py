@@ -56,22 +56,27 @@ def match_visits_with_orders(
 
 
 def _update_matches(tx: Transaction, batch: DataFrame) -> None:
-    visit = ["visit_date", "customer_code", "route_code"]
+    """Only the visits that are new, or whose customer has a new order for the day, are counted."""
+    customer_day = ["visit_date", "customer_code"]
     events = materialize(batch.distinct())
-    weeks = MATCHES.partitions_of(events)
     orders = events.where("route_code IS NULL").drop("route_code")
-    visits = events.where("route_code IS NOT NULL").select(*visit)
+    new_orders = append_unseen(tx, ATTRIBUTABLE_ORDERS, orders)
+    visits = events.where("route_code IS NOT NULL").select(*customer_day, "route_code")
+    kept, retired = [], set()
     if MATCHES.name in tx:
-        orders = orders.join(tx.read(ATTRIBUTABLE_ORDERS.name, weeks), orders.columns, "left_anti")
-        visits = visits.union(tx.read(MATCHES.name, weeks).select(*visit)).distinct()
-    tx.append(ATTRIBUTABLE_ORDERS, orders)
+        stored = tx.read(MATCHES.name, MATCHES.partitions_of(union(visits, new_orders)))
+        outdated = stored.join(new_orders, customer_day, "left_semi").select(*visits.columns)
+        retired = MATCHES.partitions_of(outdated)
+        kept = [tx.read(MATCHES.name, retired).join(new_orders, customer_day, "left_anti")]
+        visits = materialize(visits.join(stored, visits.columns, "left_anti").union(outdated))
     brought = (
-        tx.read(ATTRIBUTABLE_ORDERS.name, weeks)
-        .groupBy("visit_date", "customer_code")
+        tx.read(ATTRIBUTABLE_ORDERS.name, MATCHES.partitions_of(visits))
+        .join(visits, customer_day, "left_semi")
+        .groupBy(*customer_day)
         .agg(
             F.count_distinct("order_no").alias("order_count"),
             F.min("order_date").alias("first_order_date"),
         )
     )
-    matched = visits.join(brought, ["visit_date", "customer_code"], "left")
-    tx.replace_partitions(MATCHES, matched.fillna(0, ["order_count"]), weeks)
+    matched = visits.join(brought, customer_day, "left").fillna(0, ["order_count"])
+    tx.replace_partitions(MATCHES, union(matched, *kept), retired)

@@ -3,14 +3,16 @@
 import shutil
 from datetime import date
 from decimal import Decimal
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from routemart.incremental import restatement, scorecard_refresh, staging
-from routemart.incremental.merge import LateExport
+from routemart.incremental.arrivals import take_exports
 from routemart.incremental.product_history import (
     DIMENSION,
+    LateExport,
     dim_product_merge,
     merge_product_exports,
 )
@@ -18,6 +20,7 @@ from routemart.incremental.sales_lines import LINES, merge_exports, sales_lines_
 from routemart.plans import Warehouse
 from routemart.sources.catalog import (
     CODE_LISTS,
+    DIM_DATE,
     DIM_QTY_CONDITION,
     SALES_DATA,
     SKU_MASTER,
@@ -25,9 +28,12 @@ from routemart.sources.catalog import (
     VISIT_PLAN_APPEND,
     split_exports,
 )
-from tests.messy import LATECOMERS
+from routemart.sources.origins import FolderOrigin
+from routemart.sources.store import Snapshot
+from tests.messy import LATECOMERS, calendar_rows
 from tests.support import (
     Expected,
+    append_source,
     bag,
     day,
     frame,
@@ -68,6 +74,26 @@ def test_a_merge_rewrites_only_the_weeks_of_the_lines_it_replaces(spark, store):
     assert [week for week in before if before[week] == after[week]] == [str(day(0))]
 
 
+def test_a_merge_reads_only_the_weeks_of_its_orders_however_long_the_history(spark, store):
+    merge(store, frame(spark, SALES_DATA.schema, [sale(str(week), 7 * week) for week in range(20)]))
+    with mock.patch.object(Snapshot, "read", autospec=True, side_effect=Snapshot.read) as read:
+        merge(store, frame(spark, SALES_DATA.schema, [sale("18", 140), sale("new", 140)]))
+    weeks = [call.args[2] for call in read.call_args_list if call.args[1] == LINES.name]
+    assert set().union(*weeks) == {str(day(7 * 18))}
+
+
+def test_an_export_appended_with_an_old_date_is_merged_and_no_file_is_read_twice(store, tmp_path):
+    spark, options = store.spark, {"target_dir": store.root.path, "run_date": day(30)}
+    for exports in ([sale("early", 0), sale("recent", 29)], [sale("overlooked", 1)]):
+        append_source(tmp_path, SALES_DATA, exports)
+        lines = sales_lines_upsert(spark, str(tmp_path), **options)
+    assert sorted(row.order_no for row in lines.collect()) == ["early", "overlooked", "recent"]
+    append_source(tmp_path, SALES_DATA, [sale("newest", 2)])
+    with store.transaction() as tx:
+        taken = take_exports(tx, LINES, FolderOrigin(spark, str(tmp_path)), SALES_DATA)
+    assert [row.order_code for row in taken.collect()] == ["newest"]
+
+
 def test_skipped_runs_leave_no_hole(spark, tmp_path):
     exports = [sale(f"week {week}", 7 * week) for week in range(5)]
     for weeks in (1, 5):
@@ -100,17 +126,45 @@ def test_a_product_export_from_the_past_is_refused(spark, store):
             merge_product_exports(tx, export, lists, day(6))
 
 
+def test_late_product_rows_give_the_dimension_of_a_full_build(spark, tmp_path):
+    write_source(tmp_path, CODE_LISTS, [])
+    for delivery in ([("P", 0, "1"), ("P", 80, "1")], [("P", 40, "2"), ("Q", 80, "1")]):
+        rows = [{"sku_code": c, "__export_date": day(n), "pack_size": s} for c, n, s in delivery]
+        append_source(tmp_path, SKU_MASTER, rows)
+        merged = dim_product_merge(spark, str(tmp_path), target_dir=str(tmp_path / "target"))
+    assert merged.count() == 4
+    Expected(tmp_path).assert_matches(merged, "FROM dim_product")
+
+
+def test_every_refresh_is_reported_against_the_close_asked_for(spark, tmp_path):
+    def report_after(close: int, *exports):
+        if exports:
+            append_source(tmp_path, SALES_DATA, exports)
+        report = restatement.customer_mtd_restatement(
+            spark, str(tmp_path), day(close), target_dir=str(tmp_path / "target")
+        )
+        return sorted(map(tuple, report.select("d_date", "old_qty", "new_qty").collect()))
+
+    write_source(tmp_path, DIM_DATE, calendar_rows())
+    assert report_after(27, sale("A", 27, 27), sale("B", 30, 27)) == [(day(27), 1, 2)]
+    assert report_after(27, sale("C", 60, 27), sale("D", 60, 55)) == [(day(27), 1, 3)]
+    assert report_after(55) == [(day(27), 2, 3), (day(55), 0, 1)]
+    assert report_after(27, sale("backdated", 27, 27)) == [(day(27), 2, 4)]
+
+
 def test_a_corrected_order_date_restates_only_its_two_months(spark, store, calendar):
     def restate(*rows):
         with store.transaction() as tx:
-            restatement.restate(tx, frame(spark, SALES_DATA.schema, rows), calendar, day(29))
+            restatement.restate(tx, frame(spark, SALES_DATA.schema, rows), calendar)
         return store.layout(restatement.FIGURES.name)
 
     before = restate(sale("december", 0, ordered=-1), sale("moved", 27, ordered=27))
+    with store.transaction() as tx:
+        tx.copy(restatement.FIGURES, restatement.published_at(day(29)).name)
     after = restate(sale("moved", 40, ordered=28))
     assert restate(sale("moved", 40, ordered=28)) == after
     assert after == {str(day(-1)): before[str(day(-1))], str(day(55)): after[str(day(55))]}
-    report = store.read(restatement.RESTATED.name).select("d_date", "old_qty", "new_qty")
+    report = restatement.restated_since(store, day(29)).select("d_date", "old_qty", "new_qty")
     assert bag(report) == bag([(day(27), 1, 0), (day(28), 0, 1), (day(29), 0, 1)])
     figures = store.read(restatement.FIGURES.name).select("d_date", "quantity")
     assert bag(figures) == bag((day(number), 1) for number in (-1, *range(28, 56)))
@@ -175,14 +229,17 @@ def deliver(folder, exported: date, *lines: str) -> None:
     (path / "sales.csv").write_text("\n".join([HEADER, *lines]))
 
 
-def test_unusable_rows_are_quarantined_as_delivered_and_reloads_replace(store, tmp_path):
+@pytest.mark.parametrize("line_break, multi_line", [("%0A", False), ("\n", True)])
+def test_unusable_rows_are_quarantined_as_delivered_and_reloads_replace(
+    store, tmp_path, line_break, multi_line
+):
     deliveries = tmp_path / "deliveries"
     # Deliberately corrupted export lines, made up for the test.
-    good = '"a, ""b""\nc", 001 ,V,04-01-2021,,,"",P,2,1.50,0'
+    good = f'"a, ""b""{line_break}c", 001 ,V,04-01-2021,,,"",P,2,1.50,0'
     deliver(deliveries, day(0), good, 'O2,001,"",bad,,,,P,1,1,0', "O3,001,V,4-1-2021,,,,P,1,1,0")
     unusable = ["O4,001,V,04-01-2021,,,x,P,1,,0", "O5,001,V,04-01-2021,,,,P,two,1,0"]
     deliver(deliveries, day(1), *unusable)
-    staging.load_deliveries(store, str(deliveries))
+    staging.load_deliveries(store, str(deliveries), multi_line=multi_line)
 
     staged = store.read(staging.STAGING.name).select("order_code", "customer_code", "order_date")
     assert bag(staged) == bag([('a, "b"\nc', " 001 ", day(0))])
@@ -197,7 +254,7 @@ def test_unusable_rows_are_quarantined_as_delivered_and_reloads_replace(store, t
     )
 
     deliver(deliveries, day(1), good, good)
-    staging.load_deliveries(store, str(deliveries), [day(1)])
+    staging.load_deliveries(store, str(deliveries), [day(1)], multi_line)
     assert bag(staging.load_summary(store)) == bag(
         [
             (day(0), "accepted", 1, 2, Decimal("1.5")),
@@ -218,3 +275,11 @@ def test_a_line_with_the_wrong_number_of_fields_is_never_accepted(store, tmp_pat
         ("malformed", line) for line in lines
     )
     assert store.read(staging.STAGING.name).isEmpty()
+
+
+def test_one_large_delivery_is_read_by_several_tasks(spark, sql_conf, tmp_path):
+    sql_conf({"spark.sql.files.maxPartitionBytes": "10k"})
+    deliver(tmp_path, day(0), *["100%25,001,V,04-01-2021,,,,P,2,1,0"] * 1000)
+    rows = staging.read_deliveries(spark, str(tmp_path), [str(day(0))])
+    tasks = bag(rows.selectExpr("order_code", "spark_partition_id()"))
+    assert len(tasks) > 2 and tasks.total() == 1000 and {code for code, _ in tasks} == {"100%"}

@@ -20,13 +20,13 @@ class Landing:
     def __init__(self, store, folder):
         self.store, self.folder = store, folder
 
-    def stream(self, log, *rows):
+    def stream(self, log, *rows, **options):
         """Deliver ``rows``, if there are any, and return the stream of that log."""
         path = self.folder / log.name
         path.mkdir(exist_ok=True)
         if rows:
             pq.write_table(arrow_table(log.schema, rows), path / f"{uuid4().hex}.parquet")
-        return log.stream(self.store.spark, str(path))
+        return log.stream(self.store.spark, str(path), **options)
 
     def run(self, start, *inputs):
         start(*inputs, reopened(self.store)).awaitTermination()
@@ -125,3 +125,14 @@ def test_the_product_feed_shows_changes_but_not_absences_or_repeats(landing):
             ("Q", day(1), "new", 1),
         ]
     )
+
+
+def test_the_product_feed_does_not_depend_on_how_exports_are_split_or_ordered(landing):
+    files = [("P", 0, "1"), ("Q", 0, "1"), ("P", 30, "2"), ("P", 30, "3"), ("P", 1, "3")]
+    for code, exported, size in files:
+        row = {"sku_code": code, "pack_size": size, "__export_date": day(exported)}
+        exports = landing.stream(SKU_MASTER, row, maxFilesPerTrigger=1)
+    feed = landing.run(products.publish_product_changes, exports).read(products.FEED.name)
+    assert bag(feed.select("sku_code", "export_date", "version_no", "pack_size")) == bag(
+        [("P", day(0), 1, "1"), ("P", day(1), 2, "3"), ("Q", day(0), 1, "1")]
+    )
