@@ -9,8 +9,10 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from routemart import jobs
+from routemart.incremental.month_rebuild import Month, rebuild_months
 from routemart.incremental.staging import load_deliveries, load_summary
 from routemart.models.build import PUBLISHED
+from routemart.plans import Warehouse
 from routemart.session import create_session
 from routemart.sources.catalog import (
     DIM_DATE,
@@ -60,6 +62,17 @@ def _build(args: argparse.Namespace) -> None:
     counts.show(len(PUBLISHED), truncate=False)
 
 
+def _rebuild(args: argparse.Namespace) -> None:
+    warehouse = Warehouse(_session(args), args.source, args.target, args.run_date)
+    days = rebuild_months(warehouse, args.first, args.last or args.first).where("is_rebuilt = 1")
+    days.groupBy("model").sum("row_count").show(truncate=False)
+
+
+def _month(text: str) -> Month:
+    year, month = text.split("-")
+    return int(year), int(month)
+
+
 def _run(args: argparse.Namespace) -> None:
     job = getattr(jobs, args.job)
     options = {"target_dir": args.target, "run_date": args.run_date}
@@ -76,7 +89,7 @@ def _run(args: argparse.Namespace) -> None:
 
 def _load(args: argparse.Namespace) -> None:
     store = TableStore(_session(args), args.target)
-    load_deliveries(store, args.deliveries, args.dates)
+    load_deliveries(store, args.deliveries, args.dates, args.multi_line)
     load_summary(store).orderBy("export_date", "outcome", ascending=[False, True]).show()
 
 
@@ -111,6 +124,14 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--force", action="store_true", help="rebuild tables that are up to date")
     build.set_defaults(handler=_build)
 
+    rebuild = commands.add_parser("rebuild", help="rebuild some fiscal months of the daily tables")
+    rebuild.add_argument("first", type=_month, metavar="YYYY-MM", help="the first fiscal month")
+    rebuild.add_argument("last", type=_month, metavar="YYYY-MM", nargs="?", help="the last one")
+    rebuild.add_argument("--source", **source)
+    rebuild.add_argument("--target", required=True, **target)
+    rebuild.add_argument("--run-date", default=date.today(), help="today if left out", **day)
+    rebuild.set_defaults(handler=_rebuild)
+
     run = commands.add_parser("run", help="run one batch job")
     run.add_argument("job", choices=jobs.__all__, metavar="job", help="one of those listed")
     run.add_argument("--source", **source)
@@ -124,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--deliveries", required=True, help="folder of export_date=... folders")
     load.add_argument("--target", required=True, **target)
     load.add_argument("--dates", nargs="+", help="only these exports", **day)
+    load.add_argument("--multi-line", action="store_true", help="fields hold raw line breaks")
     load.set_defaults(handler=_load)
 
     stream = commands.add_parser("stream", help="keep a table current from arriving exports")

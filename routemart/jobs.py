@@ -4,6 +4,7 @@ A job takes ``(spark, source_dir)``, optionally ``target_dir`` and ``run_date``,
 DataFrame.
 """
 
+from routemart.incremental.master_refresh import customer_performance_master_refresh
 from routemart.incremental.product_history import dim_product_merge
 from routemart.incremental.restatement import customer_mtd_restatement
 from routemart.incremental.sales_lines import sales_lines_upsert
@@ -34,9 +35,11 @@ from routemart.models.lookups import (
     dim_sku_group,
     dim_subchannel,
 )
-from routemart.models.parties import dim_customer, dim_vendor
+from routemart.models.mart import sales_volume_mart
+from routemart.models.parties import customer_history_as_known, dim_customer, dim_vendor
 from routemart.models.products import dim_product, dim_product_null_safe, product_listing_history
 from routemart.models.progress import achieve_segment_count_once, attainment_shortfall
+from routemart.models.publishing import catalog_publish
 from routemart.models.sales import (
     detailed_sales_product,
     fact_sales_settled,
@@ -47,12 +50,15 @@ from routemart.models.sales import (
 )
 from routemart.models.sales_force import (
     dim_asm,
+    dim_asm_null_safe,
     dim_route,
+    dim_route_null_safe,
     dim_sales_rep,
     dim_sales_rep_null_safe,
     dim_tsm,
     dim_tsm_null_safe,
     org_chart_daily,
+    sales_force_history,
 )
 from routemart.models.scorecard import customer_performance_count_once, daily_customer_performance
 from routemart.models.service import daily_service_customer
@@ -105,91 +111,4 @@ from routemart.reports.time_series import (
     daily_open_receivables,
 )
 
-__all__ = [
-    "achieve_segment_count_once",
-    "approx_buyer_cube",
-    "approx_order_value_quantiles",
-    "approx_rolling_reach",
-    "attainment_shortfall",
-    "customer_abc_classes",
-    "customer_attribute_changes",
-    "customer_cohort_retention",
-    "customer_lapse_model",
-    "customer_mix_clusters",
-    "customer_mtd_restatement",
-    "customer_performance_count_once",
-    "customer_performance_refresh",
-    "customer_point_in_time",
-    "customer_rolling_sales",
-    "customer_status_spells",
-    "daily_achieve_ranking",
-    "daily_achieve_segment",
-    "daily_active_customer",
-    "daily_customer_performance",
-    "daily_group_attainment",
-    "daily_open_receivables",
-    "daily_service_customer",
-    "detailed_sales_product",
-    "dim_area",
-    "dim_asm",
-    "dim_channel",
-    "dim_channel_group",
-    "dim_customer",
-    "dim_date_sol",
-    "dim_product",
-    "dim_product_merge",
-    "dim_product_null_safe",
-    "dim_ranking",
-    "dim_region",
-    "dim_route",
-    "dim_sales_rep",
-    "dim_sales_rep_null_safe",
-    "dim_sku_group",
-    "dim_subchannel",
-    "dim_tsm",
-    "dim_tsm_null_safe",
-    "dim_vendor",
-    "duplicate_outlet_clusters",
-    "fact_sales_settled",
-    "fact_sales_settled_cumulative",
-    "fact_visit_plan",
-    "frequent_product_sets",
-    "int_sales_settled",
-    "month_end_ranking_model",
-    "nearest_vendor",
-    "new_customers_vs_target",
-    "off_vendor_sales",
-    "org_chart_conflicts",
-    "org_chart_daily",
-    "orphan_code_audit",
-    "product_group_coverage",
-    "product_listing_history",
-    "product_recommendations",
-    "ranking_migration",
-    "region_sales_as_was_as_is",
-    "relationship",
-    "relationship_customer_route",
-    "relationship_customer_vendor",
-    "route_month_scorecard",
-    "route_rebalancing",
-    "sales_corrected_lines",
-    "sales_cumulative_count_once",
-    "sales_enriched",
-    "sales_force_rollup",
-    "sales_latest_lines",
-    "sales_lines_upsert",
-    "sales_reconciliation",
-    "sales_star_publish",
-    "scorecard_inflation_audit",
-    "served_sales_to_date",
-    "source_profile",
-    "supply_territories",
-    "surrogate_key_audit",
-    "top_products_by_region",
-    "version_interval_audit",
-    "visit_plan_exclusions",
-    "visit_plan_history",
-    "visit_strike_rate",
-    "warehouse_build",
-    "weekly_demand_forecast",
-]
+__all__ = sorted(name for name, job in globals().items() if callable(job))
