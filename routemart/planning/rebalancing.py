@@ -1,179 +1,163 @@
 """Evening out visit workloads among the routes of each territory manager.
 
-Only routes above their territory's mean give outlets away, and only routes below it take them, so
-no more workload moves than has to. An outlet is offered to the nearest route with room for it, and
-the offers with the least detour per visit go first: strays that lie closer to another route, and
-busy outlets that shift much workload in one move. No move leaves a route further from the mean.
+Routes that are out of tolerance give, take or swap outlets, cheapest first, for as long as that
+helps; then outlets that lie much nearer to another route are handed over where the workloads allow.
+The search never sees single outlets. Each route's outlets are summed into lots, by their visits and
+by ring and sector around its centre, so a territory's task is bounded by its number of routes.
 """
 
-from datetime import date
+import math
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routemart.functions.geo import great_circle_km
 from routemart.functions.keys import END, START
 from routemart.models.parties import IS_LOCATED, current_records
 from routemart.models.visits import WEEKDAY_FLAGS, exported_plans
+from routemart.operators.fiscal import fiscal_week
 from routemart.operators.frames import splittable, union
 from routemart.operators.latest import latest_per_key
-from routemart.operators.proximity import nearest
+from routemart.operators.ranking import running_totals
+from routemart.planning.exchanges import Policy, Territory
 from routemart.plans import Warehouse, model
 from routemart.sources.catalog import ORG_CHART, USER_CHANGELOG, VISIT_PLAN_APPEND
 from routemart.sources.scratch import materialize
+from routemart.workers import ship_package
 
-# A territory is even enough once every route is within this share of the mean workload.
-TOLERANCE = 0.1
-# No outlet is handed to a route whose centre is further away than this.
-MAX_REACH_KM = 40.0
-# A plan that hasn't been exported for this long has been withdrawn.
-PLAN_SHELF_LIFE_DAYS = 7
+SECTORS = 16
+# The radius of the innermost ring; each further one reaches half as far again.
+INNER_RING_KM = 0.1
 
-# The most workload that one task decides on for one route.
-_LANE_VISITS = 1000
+_LOT = ["route", "lot", "visits"]
+_PLACE = ("latitude", "longitude")
 
 
 @model("staffed_routes", ORG_CHART, stored=True)
-def staffed_routes(org_chart: DataFrame) -> DataFrame:
-    """The routes in use in the newest published month, with their territory manager."""
+def staffed_routes(org_chart: DataFrame, run_date: date) -> DataFrame:
+    """The routes in use in the newest month published by the run date, with their territory."""
+    published = org_chart.where(f"(year, month, week) <= {fiscal_week(run_date)}")
     month = F.expr("year * 12 + month")
-    newest = org_chart.where(month == org_chart.agg(F.max(month)).scalar())
+    newest = published.where(month == published.agg(F.max(month)).scalar())
     routes = latest_per_key(newest, ["route_id"], ["week", "is_using", "tsm_code"])
     in_use = routes.where("is_using = 'Yes'").dropna()
     return in_use.selectExpr("tsm_code AS territory", "route_id AS route")
 
 
-@model("visited_outlets", VISIT_PLAN_APPEND, USER_CHANGELOG, staffed_routes, stored=True)
+def planned_visits(exports: DataFrame, run_date: date, shelf_life_days: int | None) -> DataFrame:
+    """On how many days in four weeks the active plans of its newest export visit each customer."""
+    plans = exported_plans(exports).where(F.col("d_date") <= run_date)
+    if shelf_life_days is not None:
+        plans = plans.where(F.col("d_date") >= run_date - timedelta(days=shelf_life_days))
+    weekdays = " + ".join(f"if({name} = '1', {1 << n}, 0)" for n, name in enumerate(WEEKDAY_FLAGS))
+    every = "if(frequency IN ('2', '4'), int(frequency), 1)"
+    first = "if(starting_week_visit IN ('2', '3', '4'), int(starting_week_visit), 1)"
+    weeks = " + ".join(f"if(({n + 1} - {first}) % {every} = 0, {1 << 7 * n}, 0)" for n in range(4))
+    visits = F.expr(f"bit_count(bit_or(if(active = '1', ({weekdays}) * ({weeks}), 0))) AS visits")
+    exported = plans.groupBy("customer_code", "d_date").agg(visits)
+    return exported.groupBy("customer_code").agg(F.max_by("visits", "d_date").alias("visits"))
+
+
 def visited_outlets(
-    exports: DataFrame, changelog: DataFrame, routes: DataFrame, run_date: date
+    visits: DataFrame, changelog: DataFrame, routes: DataFrame, run_date: date
 ) -> DataFrame:
-    """Each trading outlet on a staffed route, with its planned ``visits`` per four weeks."""
-    weekdays = " + ".join(f"int({name} <=> '1')" for name in WEEKDAY_FLAGS)
-    visits = f"({weekdays}) * CASE frequency WHEN '4' THEN 1 WHEN '2' THEN 2 ELSE 4 END"
-    today = f"DATE'{run_date}'"
-    plans = (
-        exported_plans(exports)
-        .where(f"d_date <= {today} AND d_date >= date_sub({today}, {PLAN_SHELF_LIFE_DAYS})")
-        .selectExpr("customer_code", "d_date", f"if(active = '1', {visits}, 0) AS visits")
-    )
+    """Each trading outlet on a staffed route that has any ``visits``."""
     sites = current_records(changelog, "customer", run_date).selectExpr(
         *("customer_code", START, END, "routeid AS route"),
-        *(f"if({IS_LOCATED}, {name}, NULL) AS {name}" for name in ("latitude", "longitude")),
+        *(f"if({IS_LOCATED}, {name}, NULL) AS {name}" for name in _PLACE),
     )
     return (
-        latest_per_key(sites, ["customer_code"], [START, END, "route", "latitude", "longitude"])
-        .join(latest_per_key(plans, ["customer_code"], ["d_date", "visits"]), "customer_code")
-        .where("visits > 0")
+        latest_per_key(sites, ["customer_code"], [START, END, "route", *_PLACE])
+        .join(visits.where("visits > 0"), "customer_code")
         .join(routes, "route")
-        .select("territory", "customer_code", "visits", "route", "latitude", "longitude")
+        .select("territory", "customer_code", "visits", "route", *_PLACE)
     )
 
 
-def rebalance(outlets: DataFrame, routes: DataFrame, max_passes: int = 12) -> DataFrame:
-    """Give every outlet its ``to_route``, with its distance from the old and new route's centre.
+def rebalance(outlets: DataFrame, routes: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """Give every outlet its ``to_route``, and say whether its territory then ``is_even``.
 
-    Passes are repeated until nothing moves or ``max_passes`` are done. Outlets without coordinates
-    stay where they are. A route without any is placed in the middle of its territory.
+    ``from_km`` is the distance from the old route's centre before, and ``to_km`` that from the new
+    one's afterwards. Outlets without coordinates stay where they are. A territory stays uneven only
+    if no single move or swap within reach improves it, as when one outlet outweighs the mean.
     """
-    centres = materialize(_route_centres(outlets, routes))
-    plan = outlets.withColumn("from_route", F.col("route"))
-    for _ in range(max_passes):
-        moves = materialize(_moves(plan, materialize(_imbalances(plan, centres))))
-        if moves.isEmpty():
-            break
-        moved = plan.join(moves, "customer_code", "left")
-        plan = materialize(moved.withColumn("route", F.coalesce("taker", "route")).drop("taker"))
-
-    plan = plan.withColumnRenamed("route", "to_route")
-    for side in ("from", "to"):
-        centre = centres.selectExpr(f"route AS {side}_route", "north", "east")
-        distance = great_circle_km("latitude", "longitude", "north", "east")
-        plan = plan.join(centre, f"{side}_route").withColumn(f"{side}_km", distance)
-        plan = plan.drop("north", "east")
-    return plan.selectExpr(
-        *("territory", "customer_code", "visits", "from_route", "to_route"),
-        *("int(from_route != to_route) AS is_moved", "from_km", "to_km"),
+    outlets = materialize(_in_lots(_with_distance(materialize(outlets), "route", "from_km")))
+    lots = outlets.groupBy("territory", *_LOT).agg(
+        F.count("*").alias("outlets"), *(F.round(F.avg(name), 7).alias(name) for name in _PLACE)
     )
-
-
-def _route_centres(outlets: DataFrame, routes: DataFrame) -> DataFrame:
-    """Medians, so that a few outlets with wrong coordinates don't drag a centre away."""
-    middle = [F.percentile_approx(name, 0.5).alias(name) for name in ("latitude", "longitude")]
-    of_route = outlets.groupBy("route").agg(*middle).alias("r")
-    of_territory = splittable(outlets.groupBy("territory").agg(*middle)).alias("t")
+    centres = routes.join(_centres(outlets, "route").toDF("route", *_PLACE), "route", "left")
+
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        territory = Territory(rows, policy)
+        territory.improve()
+        return territory.transfers()
+
+    ship_package(outlets.sparkSession)
+    schema = "route string, lot int, visits int, to_route string, outlets long, skipped long"
+    seats = (
+        union(lots, centres)
+        .fillna(0, ["lot", "visits", "outlets"])
+        .groupBy("territory")
+        .applyInPandas(search, schema)
+        .selectExpr(*_LOT, "to_route", "explode(sequence(skipped + 1, skipped + outlets)) AS seat")
+    )
+    seated = running_totals(outlets, _LOT, [F.col("customer_code")], seat=F.lit(1))
+    plan = seated.join(seats, [*_LOT, "seat"], "left")
+    plan = materialize(plan.withColumn("to_route", F.coalesce("to_route", "route")))
     return (
-        routes.join(of_route, "route", "left")
-        .join(of_territory, "territory")
+        _with_distance(plan.drop("north", "east"), "to_route", "to_km")
+        .join(_evenness(plan, routes, policy.tolerance), "territory")
         .selectExpr(
-            "territory",
-            "route",
-            "coalesce(r.latitude, t.latitude) AS north",
-            "coalesce(r.longitude, t.longitude) AS east",
+            *("territory", "customer_code", "visits", "route AS from_route", "to_route"),
+            *("int(route != to_route) AS is_moved", "from_km", "to_km", "is_even"),
         )
     )
 
 
-def _imbalances(plan: DataFrame, centres: DataFrame) -> DataFrame:
-    """Each route's ``excess`` over the mean workload, in the territories that are still uneven."""
-    loads = union(plan, centres).groupBy("territory", "route").agg(
-        F.zeroifnull(F.sum("visits")).alias("load"),
-        F.max("north").alias("north"),
-        F.max("east").alias("east"),
-    )
-    spread = "greatest(max(load) - avg(load), avg(load) - min(load))"
-    uneven = (
-        loads.groupBy("territory")
-        .agg(F.avg("load").alias("mean"), F.expr(spread).alias("spread"))
-        .where(f"spread > {TOLERANCE} * mean")
-    )
-    return loads.join(splittable(uneven), "territory").withColumn("excess", F.expr("load - mean"))
+def _centres(outlets: DataFrame, route: str) -> DataFrame:
+    """Medians, so that a few outlets with wrong coordinates don't drag a centre away."""
+    north, east = (F.percentile_approx(name, 0.5) for name in _PLACE)
+    return splittable(outlets.groupBy(route).agg(north.alias("north"), east.alias("east")))
 
 
-def _moves(plan: DataFrame, routes: DataFrame) -> DataFrame:
-    """One pass: the ``taker`` of each outlet that both its route and the taker agree to move."""
-    givers = routes.where("excess > 0").select("route", "excess", "north", "east")
-    movable = (
-        plan.where("latitude IS NOT NULL")
-        .join(givers, "route")
-        .where("visits < 2 * excess")
-        .withColumn("id", F.concat(F.lit("outlet "), "customer_code"))
-    )
-    takers = routes.where("excess < 0 AND north IS NOT NULL").selectExpr(
-        "territory", "route AS id", "-excess AS room", "north AS latitude", "east AS longitude"
-    )
-    sizes = plan.agg(F.collect_set("visits")).scalar()
-    openings = takers.withColumn("visits", F.explode(sizes)).where("visits < 2 * room")
-    on = ["territory", "visits"]
-    detour = F.col("distance_km") - great_circle_km("latitude", "longitude", "north", "east")
-    offers = (
-        movable.join(nearest(movable, openings, MAX_REACH_KM, on), [*on, "id"])
-        .withColumnRenamed("nearest_id", "taker")
-        .join(takers.selectExpr("id AS taker", "room"), "taker")
-        .withColumn("cost", detour / F.col("visits"))
-    )
-    released = _within_budget(offers, "route", "excess")
-    return _within_budget(released, "taker", "room").select("customer_code", "taker")
+def _with_distance(outlets: DataFrame, route: str, name: str) -> DataFrame:
+    placed = outlets.join(_centres(outlets, route), route)
+    return placed.withColumn(name, great_circle_km(*_PLACE, "north", "east"))
 
 
-def _within_budget(offers: DataFrame, route: str, budget: str) -> DataFrame:
-    """A route's cheapest offers, for as long as each brings it nearer to using up its budget.
+def _in_lots(outlets: DataFrame) -> DataFrame:
+    ring = F.ceil(F.log(1.5, F.greatest(F.col("from_km") / INNER_RING_KM, F.lit(1))))
+    bearing = F.expr("atan2(latitude - north, longitude - east)")
+    sector = F.pmod(F.floor(bearing * SECTORS / math.tau), F.lit(SECTORS))
+    return outlets.withColumn("lot", F.coalesce(ring * SECTORS + sector, F.lit(-1)).cast("int"))
 
-    A large budget is shared out among lanes. Every offer is at least one visit, so a lane can use
-    only its first so many, and Spark discards the others before the shuffle.
-    """
-    lanes = f"ceil({budget} / {_LANE_VISITS})"
-    cheapest_first = Window.partitionBy(route, "lane").orderBy("cost", "customer_code")
-    return (
-        offers.withColumn("lane", F.expr(f"pmod(xxhash64(customer_code), {lanes})"))
-        .withColumn("turn", F.row_number().over(cheapest_first))
-        .where(f"turn <= {_LANE_VISITS}")
-        .withColumn("spent", F.sum("visits").over(cheapest_first))
-        .where(f"spent - visits / 2 < {budget} / {lanes}")
+
+def _evenness(plan: DataFrame, routes: DataFrame, tolerance: float) -> DataFrame:
+    loads = (
+        union(plan.selectExpr("territory", "to_route AS route", "visits"), routes)
+        .groupBy("territory", "route")
+        .agg(F.zeroifnull(F.sum("visits")).alias("load"))
     )
+    spread = F.expr("greatest(max(load) - avg(load), avg(load) - min(load))")
+    is_even = F.round(spread - tolerance * F.avg("load"), 9) <= 0
+    return splittable(loads.groupBy("territory").agg(is_even.cast("int").alias("is_even")))
+
 
+def route_rebalancing(
+    spark: SparkSession,
+    source_dir: str,
+    policy: Policy = Policy(),
+    plan_shelf_life_days: int | None = None,
+    **options,
+) -> DataFrame:
+    """Propose a route for every visited outlet, evening out the workloads of each territory.
 
-def route_rebalancing(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Propose a route for every visited outlet, evening out the workloads of each territory."""
+    An outlet's workload comes from its newest plans up to the run date, however old, unless they
+    count as withdrawn after ``plan_shelf_life_days`` without an export.
+    """
     warehouse = Warehouse(spark, source_dir, **options)
-    outlets, routes = warehouse.frames(visited_outlets, staffed_routes)
-    return rebalance(outlets, routes)
+    plans, changelog, routes = warehouse.frames(VISIT_PLAN_APPEND, USER_CHANGELOG, staffed_routes)
+    visits = planned_visits(plans, warehouse.run_date, plan_shelf_life_days)
+    return rebalance(visited_outlets(visits, changelog, routes, warehouse.run_date), routes, policy)

@@ -1,5 +1,14 @@
-from routemart.planning.rebalancing import MAX_REACH_KM, rebalance, route_rebalancing
-from tests.support import Expected, data_dir, frame
+from collections import Counter
+
+from routemart.planning.exchanges import Policy
+from routemart.planning.rebalancing import (
+    planned_visits,
+    rebalance,
+    route_rebalancing,
+    staffed_routes,
+)
+from routemart.sources.catalog import ORG_CHART, VISIT_PLAN_APPEND
+from tests.support import Expected, bag, data_dir, day, frame
 
 OUTLETS = (
     "territory string, customer_code string, visits int, route string, "
@@ -33,6 +42,41 @@ def test_a_route_with_all_outlets_fills_the_empty_ones(spark):
     assert all(1800 <= load <= 2200 for load in taken.values())
 
 
+def test_many_empty_routes_fill_up_swaps_are_found_and_a_hopeless_territory_is_marked(spark):
+    outlets = [("new", str(n), 4, "N0", 10 + n % 20 / 500, 106 + n // 20 / 500) for n in range(400)]
+    # No single move helps loads of 16 and 12 that consist of eights and sixes.
+    outlets += [("swap", f"s{n}", 8 - n // 2 * 2, "AABB"[n], 10.0, 106.0) for n in range(4)]
+    outlets += [("hopeless", "giant", 28, "G", 10.0, 106.0), ("hopeless", "h", 1, "H", 10.0, 106.0)]
+    # Two even routes, 20 km apart, that each hold one outlet from the other's street.
+    outlets += [("tidy", f"t{n}", 4, "WE"[n % 2], 10.0, 106 + n % 2 / 5) for n in range(6)]
+    outlets += [("tidy", "to east", 4, "W", 10.0, 106.2), ("tidy", "to west", 4, "E", 10.0, 106.0)]
+    routes = {(row[0], row[3]) for row in outlets} | {("new", f"N{n}") for n in range(20)}
+    routes = frame(spark, "territory string, route string", routes)
+    rows = rebalance(frame(spark, OUTLETS, outlets), routes).collect()
+
+    loads = Counter()
+    for row in rows:
+        loads[row.to_route] += row.visits
+    assert all(72 <= loads[f"N{n}"] <= 88 for n in range(20)) and loads["A"] == loads["B"] == 14
+    assert {row.territory for row in rows if not row.is_even} == {"hopeless"}
+    tidied = [row for row in rows if row.territory == "tidy"]
+    assert {row.customer_code for row in tidied if row.is_moved} == {"to east", "to west"}
+    assert max(row.to_km for row in tidied) == 0
+
+
+def test_nothing_published_or_exported_after_the_run_date_counts(spark):
+    route = {"year": 2021, "month": 1, "route_id": "R", "is_using": "Yes"}
+    chart = [route | {"week": 1, "tsm_code": "then"}, route | {"week": 3, "tsm_code": "later"}]
+    assert bag(staffed_routes(frame(spark, ORG_CHART.schema, chart), day(13))) == {("then", "R"): 1}
+
+    plan = {"customerid": "1", "active": "1", "visitmonday": "1", "__export_date": day(0)}
+    fortnightly = plan | {"visitfriday": "1", "frequency": "2"}
+    later = plan | {"active": "0", "__export_date": day(14)}
+    exports = frame(spark, VISIT_PLAN_APPEND.schema, [plan, plan, fortnightly, later])
+    assert bag(planned_visits(exports, day(13), None)) == {("001", 6): 1}
+    assert planned_visits(exports, day(13), shelf_life_days=7).isEmpty()
+
+
 def test_workloads_come_out_more_even_within_each_territory(spark):
     source = data_dir("sf0.1")
     expected = Expected(source)
@@ -42,7 +86,7 @@ def test_workloads_come_out_more_even_within_each_territory(spark):
         "FROM actual ANTI JOIN org_chart ON route_id = to_route AND tsm_code = territory"
     )
     [(moved, furthest)] = expected.rows("SELECT avg(is_moved), max(to_km * is_moved) FROM actual")
-    assert 0 < moved < 0.2 and furthest <= MAX_REACH_KM
+    assert 0 < moved < 0.2 and furthest <= Policy().max_reach_km
 
     deviations = expected.rows("""
         SELECT abs(before - avg(before) OVER territory), abs(after - avg(after) OVER territory)
@@ -53,3 +97,12 @@ def test_workloads_come_out_more_even_within_each_territory(spark):
         WINDOW territory AS (PARTITION BY territory)""")
     before, after = map(sum, zip(*deviations))
     assert after < 0.3 * before
+
+    marks = expected.rows("""
+        SELECT is_even, greatest(max(load) - avg(load), avg(load) - min(load)) / avg(load)
+        FROM (SELECT territory, is_even, to_route, sum(visits) AS load FROM actual GROUP BY ALL)
+        GROUP BY territory, is_even""")
+    assert all(spread < 0.100001 for is_even, spread in marks if is_even)
+    # About a sixth of these territories have a route that is out of reach of all the others.
+    assert sum(is_even for is_even, _ in marks) >= 0.8 * len(marks)
+    assert expected.rows("SELECT sum(to_km) < 1.05 * sum(from_km) FROM actual") == [(True,)]
