@@ -5,10 +5,13 @@ from itertools import compress
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from routemart.operators.ranking import running_totals
 from routemart.sources.scratch import materialize
 
 # Coefficients are pulled towards zero about as hard as this many examples would pull them.
@@ -16,6 +19,9 @@ _PRIOR_WEIGHT = 5
 _KMEANS_STARTS = 10
 _POINTS_PER_TASK = 100_000
 
+# Every task holds the cluster centres, so codes beyond this many share their axes with others.
+MAX_AXES = 1 << 18
+
 
 def with_probability(
     training: DataFrame, rows: DataFrame, features: Sequence[str], label: str, output: str
@@ -40,8 +46,29 @@ def with_probability(
     return fitted.transform(rows.select("*", vector)).drop("features")
 
 
+def sparse_points(entries: DataFrame, owner: str, code: str, value: Column) -> DataFrame:
+    """Give each ``owner`` a ``point`` with an axis per ``code``, at the ``value`` of its entry.
+
+    A point is a struct of its ``size`` and of the ``indices`` and ``values`` that are not zero.
+    """
+    codes = materialize(entries.select(code, F.lit(0).alias("all")).distinct())
+    axes = running_totals(codes, ["all"], [F.col(code)], number=F.lit(1)).selectExpr(
+        code,
+        f"int((number - 1) % {MAX_AXES}) AS axis",
+        f"least(number_overall, {MAX_AXES}) AS size",
+    )
+    return (
+        entries.join(materialize(axes), code)
+        .groupBy(owner, "size", "axis")
+        .agg(F.sum(value).alias("value"))
+        .groupBy(owner, "size")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "value"))).alias("cells"))
+        .selectExpr(owner, "struct(size, cells.axis AS indices, cells.value AS values) AS point")
+    )
+
+
 def with_cluster(rows: DataFrame, point: str, clusters: int, output: str, tol: float) -> DataFrame:
-    """Group ``rows`` by k-means on the array column ``point``, until centres move under ``tol``.
+    """Group ``rows`` by k-means on the sparse ``point``, until centres move under ``tol``.
 
     Equal points are trained on once, with a weight. They are laid out by value, because the
     seeded start depends on their order. A start that leaves a cluster empty although there are
@@ -51,7 +78,7 @@ def with_cluster(rows: DataFrame, point: str, clusters: int, output: str, tol: f
     different = points.count()
     if different < 2:
         return rows.withColumn(output, F.lit(0))
-    vector = array_to_vector(F.col(point)).alias("features")
+    vector = _as_vector(point).alias("features")
     tasks = 4 + different // _POINTS_PER_TASK
     laid_out = points.repartition(tasks, point).sortWithinPartitions(point)
     wanted = min(clusters, different)
@@ -61,3 +88,9 @@ def with_cluster(rows: DataFrame, point: str, clusters: int, output: str, tol: f
         if sum(size > 0 for size in fitted.summary.clusterSizes) == wanted:
             break
     return fitted.transform(rows.select("*", vector)).drop("features")
+
+
+def _as_vector(point: str) -> Column:
+    """Spark has no function that makes a sparse vector, but it reads one from JSON."""
+    text = F.expr(f"to_json(struct(struct(0 AS type, {point}.*) AS vector))")
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]

@@ -15,8 +15,7 @@ from routemart.sources.scratch import materialize
 
 HORIZON_DAYS = 28
 RECENT_DAYS = 56
-HISTORY_DAYS = 112
-# The model is trained on how customers stood on these many days before the cutoff.
+# By default the model is trained on how customers stood on these many days before the cutoff.
 TRAINING_LAGS = (28, 42, 56, 70)
 
 FEATURES = (
@@ -32,7 +31,7 @@ FEATURES = (
 
 
 def standings(exports: DataFrame, days: Sequence[date], cutoff: date) -> DataFrame:
-    """Each recent buyer's history as it was known on each of ``days``, and whether it ``lapsed``.
+    """Each recent buyer's whole history as known on each of ``days``, and whether it ``lapsed``.
 
     For days before the cutoff the outcome is also taken as it was known at the cutoff.
     """
@@ -42,7 +41,7 @@ def standings(exports: DataFrame, days: Sequence[date], cutoff: date) -> DataFra
         .agg(F.min("export_date").alias("known_on"))
         .withColumn("as_of", F.explode(F.lit(list(days))))
         .withColumn("age", F.datediff("as_of", "order_date"))
-        .where(f"age >= -{HORIZON_DAYS} AND age < {HISTORY_DAYS}")
+        .where(f"age >= -{HORIZON_DAYS}")
         .selectExpr(
             "customer_code",
             "as_of",
@@ -65,8 +64,10 @@ def standings(exports: DataFrame, days: Sequence[date], cutoff: date) -> DataFra
     )
 
 
-def lapse_risk(exports: DataFrame, cutoff: date) -> DataFrame:
-    days = [cutoff - timedelta(days=lag) for lag in (0, *TRAINING_LAGS)]
+def lapse_risk(exports: DataFrame, cutoff: date, training_lags: Sequence[int]) -> DataFrame:
+    if any(lag < HORIZON_DAYS for lag in training_lags):
+        raise ValueError(f"an outcome is only complete after {HORIZON_DAYS} days")
+    days = [cutoff - timedelta(days=lag) for lag in (0, *training_lags)]
     history = materialize(standings(exports, days, cutoff))
     is_past = F.col("as_of") < cutoff
     scored = with_probability(
@@ -76,8 +77,16 @@ def lapse_risk(exports: DataFrame, cutoff: date) -> DataFrame:
 
 
 def customer_lapse_model(
-    spark: SparkSession, source_dir: str, cutoff: date | None = None, **options
+    spark: SparkSession,
+    source_dir: str,
+    cutoff: date | None = None,
+    training_lags: Sequence[int] = TRAINING_LAGS,
+    **options,
 ) -> DataFrame:
-    """Estimate, for each recent buyer, the chance that it orders nothing in the next four weeks."""
+    """Estimate, for each recent buyer, the chance that it orders nothing in the next four weeks.
+
+    The model learns from one example per customer and ``training_lags`` days before the cutoff.
+    """
     warehouse = Warehouse(spark, source_dir, **options)
-    return lapse_risk(warehouse.frame(SALES_DATA), cutoff or last_month_end(warehouse.run_date))
+    cutoff = cutoff or last_month_end(warehouse.run_date)
+    return lapse_risk(warehouse.frame(SALES_DATA), cutoff, training_lags)

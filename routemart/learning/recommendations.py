@@ -1,6 +1,6 @@
 """Products to offer an outlet next, learned from what outlets of similar taste buy.
 
-Outlets are clustered by how often they order each of the best-known products, and every cluster
+Outlets are clustered by how often they order each product of the catalogue, and every cluster
 ranks the whole catalogue. An outlet that already buys n products finds its five best others among
 its cluster's first n + 5, so the answer is exact without scoring every pair of outlet and product.
 """
@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routemart.learning.estimators import with_cluster
+from routemart.learning.estimators import sparse_points, with_cluster
 from routemart.models.sales import paid_items
 from routemart.operators.fiscal import last_month_end
 from routemart.operators.ranking import running_totals
@@ -20,36 +20,23 @@ from routemart.sources.scratch import materialize
 
 RECOMMENDATIONS = 5
 TASTES = 8
-# Taste is measured on this many of the most widely bought products; any product can be offered.
-TASTE_PRODUCTS = 128
 # A cluster's ranking starts from overall popularity, weighing as much as this many purchases.
 PRIOR_PURCHASES = 500
 
 _PURCHASE = ["customer_code", "product_code"]
 
 
-def taste_clusters(bought: DataFrame, products: DataFrame) -> DataFrame:
+def taste_clusters(bought: DataFrame) -> DataFrame:
     """Each customer's ``taste`` cluster and the number of products it has ``known`` so far."""
-    best_known = products.orderBy(F.desc("buyers"), "product_code").limit(TASTE_PRODUCTS)
-    axes = best_known.agg(F.sort_array(F.collect_list("product_code"))).scalar()
+    unit = F.expr("transform(point.values, value -> round(value / length, 6))")
     profiles = (
-        bought.withColumn("on_axis", F.array_contains(axes, F.col("product_code")))
-        .groupBy("customer_code")
-        .agg(
-            F.count("*").alias("known"),
-            F.expr("sqrt(sum(pow(log1p(orders), 2)) FILTER (WHERE on_axis))").alias("length"),
-            F.expr(
-                "map_from_entries(collect_list((product_code, orders)) FILTER (WHERE on_axis))"
-            ).alias("orders"),
-        )
-        .withColumn("axes", axes)
-        .selectExpr(
-            "customer_code",
-            "known",
-            "transform(axes, a -> round(coalesce(log1p(orders[a]) / length, 0), 6)) AS profile",
-        )
+        sparse_points(bought, *_PURCHASE, F.log1p("orders"))
+        .selectExpr("*", "sqrt(aggregate(point.values, 0D, (sum, v) -> sum + v * v)) AS length")
+        .select("customer_code", F.col("point").withField("values", unit).alias("profile"))
     )
-    return with_cluster(materialize(profiles), "profile", TASTES, "taste", tol=1e-2).drop("profile")
+    tastes = with_cluster(materialize(profiles), "profile", TASTES, "taste", tol=1e-2)
+    known = bought.groupBy("customer_code").agg(F.count("*").alias("known"))
+    return tastes.drop("profile").join(known, "customer_code")
 
 
 def cluster_rankings(bought: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -78,7 +65,7 @@ def recommend(exports: DataFrame) -> DataFrame:
         .agg(F.count_distinct("order_no").alias("orders"))
     )
     products = materialize(bought.groupBy("product_code").agg(F.count("*").alias("buyers")))
-    customers = materialize(taste_clusters(bought, products))
+    customers = materialize(taste_clusters(bought))
     positions = F.expr(f"explode(sequence(1, known + {RECOMMENDATIONS}))")
     return (
         customers.withColumn("position", positions)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routemart.learning.estimators import with_cluster
+from routemart.learning.estimators import sparse_points, with_cluster
 from routemart.models.sales import latest_lines
 from routemart.operators.frames import splittable
 from routemart.operators.latest import latest_per_key
@@ -15,7 +15,7 @@ SEGMENTS = 6
 
 @model("customer_group_units", latest_lines, SKU_MASTER, stored=True)
 def units_by_group(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Per customer, a map of the ``units`` bought in each group, by the products' newest group."""
+    """The units that each customer bought of each group, by the products' newest group."""
     grouped = products.where("sku_group IS NOT NULL").withColumnRenamed("sku_code", "product_code")
     groups = latest_per_key(grouped, ["product_code"], ["__export_date", "sku_group"])
     return (
@@ -23,22 +23,20 @@ def units_by_group(lines: DataFrame, products: DataFrame) -> DataFrame:
         .join(splittable(groups), "product_code")
         .groupBy("customer_code", "sku_group")
         .agg(F.sum("quantity").alias("quantity"))
-        .groupBy("customer_code")
-        .agg(
-            F.sum("quantity").alias("total_qty"),
-            F.expr("min_by(sku_group, struct(-quantity, sku_group))").alias("top_group"),
-            F.map_from_entries(F.collect_list(F.struct("sku_group", "quantity"))).alias("units"),
-        )
     )
 
 
 @model("customer_mix_clusters", units_by_group)
-def mix_clusters(customers: DataFrame) -> DataFrame:
-    bought = customers.select(F.explode(F.map_keys("units")).alias("code"))
-    all_groups = bought.agg(F.sort_array(F.collect_set("code"))).scalar()
-    shares = F.expr("transform(groups, code -> coalesce(units[code], 0) / total_qty)")
-    mixes = customers.withColumn("groups", all_groups).withColumn("mix", shares)
-    clustered = with_cluster(mixes, "mix", SEGMENTS, "cluster_id", tol=1e-4)
+def mix_clusters(units: DataFrame) -> DataFrame:
+    totals = units.groupBy("customer_code").agg(
+        F.sum("quantity").alias("total_qty"),
+        F.expr("min_by(sku_group, struct(-quantity, sku_group))").alias("top_group"),
+    )
+    points = sparse_points(units, "customer_code", "sku_group", F.col("quantity"))
+    shares = F.expr("transform(point.values, units -> units / total_qty)")
+    mixes = points.join(totals, "customer_code")
+    mixes = materialize(mixes.withColumn("point", F.col("point").withField("values", shares)))
+    clustered = with_cluster(mixes, "point", SEGMENTS, "cluster_id", tol=1e-4)
     return clustered.select("customer_code", "total_qty", "top_group", "cluster_id")
 
 

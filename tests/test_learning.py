@@ -12,8 +12,10 @@ import pytest
 
 from routemart import jobs
 from routemart.learning.estimators import with_cluster, with_probability
+from routemart.learning.lapse import standings
+from routemart.learning.recommendations import recommend
 from routemart.sources.catalog import SALES_DATA, VISIT_PLAN_APPEND
-from tests.support import Expected, data_dir, frame
+from tests.support import Expected, data_dir, day, frame, sale
 
 
 @pytest.fixture(scope="module")
@@ -164,11 +166,29 @@ def test_later_exports_have_no_influence(spark, messy_dir, tmp_path, job, cutoff
 
 
 def test_all_clusters_are_used_even_if_nearly_all_points_are_equal(spark):
-    points = [([0.0],)] * 200 + [([x],) for x in (0.001, 0.002, 0.003, 5.0, 9.0)]
-    rows = with_cluster(frame(spark, "p array<double>", points), "p", 6, "cluster", tol=1e-4)
+    values = frame(spark, "x double", zip([0.0] * 200 + [0.001, 0.002, 0.003, 5.0, 9.0]))
+    points = values.selectExpr("struct(1 AS size, array(0) AS indices, array(x) AS values) AS p")
+    rows = with_cluster(points, "p", 6, "cluster", tol=1e-4)
     assert sorted(row.cluster for row in rows.distinct().collect()) == list(range(6))
 
 
 def test_training_with_one_outcome_gives_the_smoothed_base_rate(spark):
     rows = frame(spark, "x int, y int", [(1, 0), (None, 0)])
     assert [row.p for row in with_probability(rows, rows, ["x"], "y", "p").collect()] == [0.25] * 2
+
+
+def test_customers_who_differ_only_in_rarely_bought_products_get_different_offers(spark):
+    rows = []
+    for number in range(40):
+        own = [f"{'AB'[number % 2]}{item}" for item in range(20) if item != number // 2]
+        for product in [*own, *(f"best seller {item}" for item in range(150))]:
+            rows.append(sale("O", 0, customer_code=str(number), sku_code=product))
+    first = recommend(frame(spark, SALES_DATA.schema, rows)).where("place = 1").collect()
+    expected = {str(number): f"{'AB'[number % 2]}{number // 2}" for number in range(40)}
+    assert {row.customer_code: row.sku_code for row in first} == expected
+
+
+def test_an_order_of_any_age_counts_towards_the_lapse_features(spark):
+    exports = frame(spark, SALES_DATA.schema, [sale("old", -200, ordered=-200), sale("new", 0)])
+    standing = standings(exports, [day(0)], day(0)).first()
+    assert (standing.tenure, standing.orders) == (200, 2)
