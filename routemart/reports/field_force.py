@@ -31,17 +31,22 @@ def hierarchy_totals(lines: DataFrame, timeline: DataFrame, org: DataFrame) -> D
     staffing = latest_per_key(org, ["d_date", "route_id"], CHAIN_OF_COMMAND).withColumnsRenamed(
         {"d_date": "order_date", "route_id": "routeid"}
     )
-    levels = [[*MONTH, *CHAIN_OF_COMMAND[:depth]] for depth in range(len(LEVELS))]
+    levels = [[*MONTH, *CHAIN_OF_COMMAND[:depth], *ORDER_KEY] for depth in range(len(LEVELS))]
     level = F.get(F.lit(list(reversed(LEVELS))), F.bit_count(F.grouping_id()))
+    group = [*MONTH, "level", *CHAIN_OF_COMMAND]
+    # An order belongs to one customer, so both are counted by summing up one grain after another.
     return (
         lookup_version(orders, timeline, ["customer_code"], "order_date")
         .join(splittable(staffing), ["order_date", "routeid"], "left")
-        .groupingSets(levels, *MONTH, *CHAIN_OF_COMMAND)
+        .groupingSets(levels, *MONTH, *CHAIN_OF_COMMAND, *ORDER_KEY)
+        .agg(level.alias("level"), *sales_totals())
+        .groupBy(*group, "customer_code")
+        .agg(*sales_totals(), F.count("*").alias("order_count"))
+        .groupBy(*group)
         .agg(
-            level.alias("level"),
             *sales_totals(),
-            F.count_distinct("customer_code").alias("customers"),
-            F.count_distinct(F.struct(*ORDER_KEY)).alias("order_count"),
+            F.count("customer_code").alias("customers"),
+            F.sum("order_count").alias("order_count"),
         )
         .select(*MONTH, "level", *CHAIN_OF_COMMAND, "quantity", "nsr", "customers", "order_count")
     )
