@@ -36,7 +36,25 @@ def taste_clusters(bought: DataFrame) -> DataFrame:
     )
     tastes = with_cluster(materialize(profiles), "profile", TASTES, "taste", tol=1e-2)
     known = bought.groupBy("customer_code").agg(F.count("*").alias("known"))
-    return tastes.drop("profile").join(known, "customer_code")
+    return _without_loners(materialize(tastes.drop("profile")), bought).join(known, "customer_code")
+
+
+def _without_loners(tastes: DataFrame, bought: DataFrame) -> DataFrame:
+    """Move a customer with nobody to learn from to the cluster that shares most of its products."""
+    sized = tastes.join(F.broadcast(tastes.groupBy("taste").count()), "taste")
+    purchases = bought.join(sized, "customer_code")
+    reach = purchases.where("count > 1").groupBy("product_code", "taste", "count")
+    nearest = (
+        purchases.where("count = 1")
+        .select(*_PURCHASE)
+        .join(reach.agg(F.count("*").alias("buyers")), "product_code")
+        .groupBy("customer_code", "taste", "count")
+        .agg(F.sum("buyers").alias("shared"))
+        .groupBy("customer_code")
+        .agg(F.expr("max_by(taste, (shared / count, taste)) AS nearest"))
+    )
+    moved = tastes.join(nearest, "customer_code", "left")
+    return moved.selectExpr("customer_code", "coalesce(nearest, taste) AS taste")
 
 
 def cluster_rankings(bought: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
