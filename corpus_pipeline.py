@@ -2,8 +2,8 @@
 
 Every stage takes the session, all that the stage before it kept, and the folder of source tables.
 All but the last return the columns they were given. An empty table stays empty; a null text counts
-as an empty one. Up to the mix, rows without a ``doc_id`` are dropped and an id that repeats keeps
-the one row with its greatest text.
+as an empty one. The first and the last stage take every row as it comes. The three between drop
+rows without a ``doc_id``, and of an id that repeats keep the one row with its greatest text.
 """
 
 from pyspark.sql import DataFrame, SparkSession

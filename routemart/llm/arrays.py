@@ -1,5 +1,6 @@
 """NumPy idioms for many short lists laid end to end in one array."""
 
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +16,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return (bits ^ (bits >> 31)).view(np.int64)
 
 
+def hash_bound(share: Fraction) -> int:
+    """The value that ``share`` of all signed 64-bit hashes don't exceed."""
+    return int(share * (2**64 - 1)) - 2**63
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where each list starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

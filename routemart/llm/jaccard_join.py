@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routemart.llm.arrays import each_list, owners_of, ranges, runs, to_lists
+from routemart.llm.arrays import each_list, hash_bound, owners_of, ranges, runs, to_lists
 from routemart.llm.corpus import one_row_per_id, texts_by_id
 from routemart.llm.tasks import Columns, map_batches, stored
 from routemart.llm.words import Words, ngram_hashes
@@ -86,7 +86,7 @@ class JaccardJoin:
         which the low end of the hash range is enough to prove, so only that is counted here.
         """
         share = min(Fraction(1), Fraction(5, 2) * (1 - self._threshold))
-        low = partial(_low_shingles, self._shingle_words, int(share * (2**64 - 1)) - 2**63)
+        low = partial(_low_shingles, self._shingle_words, hash_bound(share))
         private = stored(
             map_batches(texts, low, "set_id long, shingle long")
             .groupBy("shingle")

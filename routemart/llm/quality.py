@@ -18,7 +18,7 @@ from pyspark.sql.types import NumericType
 
 from routemart.llm.arrays import each_list, from_binary, from_lists, list_sums
 from routemart.llm.corpus import one_row_per_id
-from routemart.llm.tasks import Columns, map_batches, stored
+from routemart.llm.tasks import Columns, map_batches, score_column, stored
 from routemart.llm.training import (
     FEATURES,
     Adam,
@@ -90,19 +90,20 @@ class QualityModel:
         A null text is scored as an empty one, and null metadata adds nothing. Null and repeated
         ids are passed on, and other columns are ignored.
         """
+        return docs.select("doc_id", self._score_of(docs).alias("score"))
+
+    def keep_good(self, docs: DataFrame, threshold: float) -> DataFrame:
+        """The rows that score ``threshold`` or more, with all their columns."""
+        return docs.where(self._score_of(docs) >= threshold)
+
+    def _score_of(self, docs: DataFrame) -> Column:
         shared = docs.sparkSession.sparkContext.broadcast(self.machine.parameters)
 
-        def score(batch: pa.RecordBatch) -> Columns:
+        def score(batch: pa.RecordBatch) -> np.ndarray:
             margins = FactorizationMachine(shared.value).margins(document_features(batch))
-            return {"doc_id": batch["doc_id"], "score": sigmoid(margins.astype(np.float64))}
+            return sigmoid(margins.astype(np.float64))
 
-        return map_batches(_inputs(docs, self.metadata), score, "doc_id long, score double")
-
-    def keep_good(self, docs: DataFrame, threshold: float) -> DataFrame:
-        """The documents that score ``threshold`` or more, with all columns and one row per id."""
-        docs = one_row_per_id(docs)
-        rejected = self.score(docs).where(F.col("score") < threshold).select("doc_id")
-        return docs.join(stored(rejected), "doc_id", "left_anti")
+        return score_column(docs.sparkSession, score, **_inputs(docs, self.metadata))
 
 
 def train_quality(
@@ -119,7 +120,9 @@ def train_quality(
     """
     labels = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("double")).dropna()
     labels = stored(labels.groupBy("doc_id").agg(F.avg("label").alias("label")))
-    sample = sample_rows(one_row_per_id(_inputs(docs, metadata)), labels, bound.rows, seed)
+    inputs = {"doc_id": F.col("doc_id").cast("long")} | _inputs(docs, metadata)
+    docs = one_row_per_id(docs.withColumns(inputs).select(*inputs))
+    sample = sample_rows(docs, labels, bound.rows, seed)
     features = map_batches(sample, _list_features, FEATURES).join(labels, "doc_id")
     table = collect_features(features, bound.values, seed)
     machine = fit_machine(SparseRows.from_arrow(table), table["label"].to_numpy(), seed)
@@ -182,13 +185,9 @@ def _structure(
     )
 
 
-def _inputs(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
+def _inputs(docs: DataFrame, metadata: Sequence[str]) -> dict[str, Column]:
     tokens = F.array(*(_metadata_token(docs, name) for name in metadata)).cast("array<long>")
-    return docs.select(
-        F.col("doc_id").cast("long"),
-        F.col("text").cast("string"),
-        F.array_compact(tokens).alias("metadata"),
-    )
+    return {"text": F.col("text").cast("string"), "metadata": F.array_compact(tokens)}
 
 
 def _metadata_token(docs: DataFrame, name: str) -> Column:

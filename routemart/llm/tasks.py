@@ -5,7 +5,8 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -53,6 +54,23 @@ def map_batches(
     return rows.mapInArrow(apply, schema)
 
 
+def score_column(
+    spark: SparkSession, function: Callable[[pa.RecordBatch], np.ndarray], **inputs: Column
+) -> Column:
+    """The number that ``function`` gives each row of batches of ``inputs``.
+
+    As a column it can filter rows where they lie, without a join and so without a shuffle.
+    """
+    ship_package(spark)
+    names = list(inputs)
+
+    def score(*columns: pa.Array) -> pa.Array:
+        batches = small_batches([pa.record_batch(list(columns), names)], BATCH_BYTES)
+        return pa.array(np.concatenate([np.empty(0), *map(function, batches)]))
+
+    return F.arrow_udf(score, "double")(*inputs.values())
+
+
 def dense_counts(
     rows: DataFrame, cells: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from routemart.llm.arrays import list_sums
 from routemart.llm.corpus import texts_by_id
-from routemart.llm.tasks import Columns, map_batches
+from routemart.llm.tasks import Columns, map_batches, score_column
 from routemart.llm.training import (
     FEATURES,
     Adam,
@@ -57,15 +57,15 @@ class ToxicityModel:
         A null or empty text has no cues and gets the score of the bias. Null and repeated ids are
         passed on, and other columns are ignored.
         """
-        texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        return map_batches(texts, self._score_batch, "doc_id long, score double")
+        text = F.col("text").cast("string")
+        score = score_column(docs.sparkSession, self._score_batch, text=text)
+        return docs.select("doc_id", score.alias("score"))
 
     def probabilities(self, features: SparseRows) -> np.ndarray:
         return sigmoid(_margins(_restricted(features, self.cues), self.weights))
 
-    def _score_batch(self, batch: pa.RecordBatch) -> Columns:
-        features = text_features(batch["text"])
-        return {"doc_id": batch["doc_id"], "score": self.probabilities(features)}
+    def _score_batch(self, batch: pa.RecordBatch) -> np.ndarray:
+        return self.probabilities(text_features(batch["text"]))
 
 
 def train_toxicity(

@@ -1,6 +1,7 @@
 """What the classifiers share: sparse feature rows, a bounded sample of them, and an optimizer."""
 
 from dataclasses import dataclass
+from fractions import Fraction
 from typing import Self
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routemart.llm.arrays import from_lists, offsets_of, ranges, to_lists
+from routemart.llm.arrays import from_lists, hash_bound, offsets_of, ranges, to_lists
 from routemart.llm.tasks import Columns, stored
 
 FEATURES = "doc_id long, columns array<int>, values array<float>"
@@ -71,8 +72,11 @@ class SparseRows:
 
 def sample_rows(docs: DataFrame, ids: DataFrame, rows: int, seed: int) -> DataFrame:
     """Up to ``rows`` of the documents named in ``ids``, picked by a seeded hash of ``doc_id``."""
-    present = docs.select("doc_id").join(ids.select("doc_id"), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(rows)
+    present = stored(docs.select("doc_id").join(ids.select("doc_id"), "doc_id", "left_semi"))
+    # The lowest hashes lie well within this part of the range, so only it has to be ordered.
+    share = min(Fraction(2 * rows + 100, present.count() + 1), 1)
+    draw = F.xxhash64(F.lit(seed), "doc_id")
+    chosen = present.where(draw <= hash_bound(share)).orderBy(draw, "doc_id").limit(rows)
     return docs.join(F.broadcast(stored(chosen)), "doc_id", "left_semi")
 
 
