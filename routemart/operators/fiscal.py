@@ -102,6 +102,11 @@ def at_month_ends(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     return with_calendar(daily.drop(*MONTH), calendar.where("d_date = eomonth"), "d_date", *MONTH)
 
 
+def on_month_ends(intervals: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Of intervals within one month, those that last to its end, with that day as ``d_date``."""
+    return at_month_ends(intervals.withColumnRenamed(END, "d_date").drop(START), calendar)
+
+
 def first_day(calendar: DataFrame) -> Column:
     return calendar.agg(F.min("d_date")).scalar()
 

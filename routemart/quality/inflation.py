@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routemart.functions.keys import VALIDITY
 from routemart.functions.measures import total_money
-from routemart.models.scorecard import scorecard, scorecard_counted_once
-from routemart.operators.fiscal import MONTH, at_month_ends
+from routemart.models.scorecard import scorecard, scorecard_counted_once, served_customers
+from routemart.operators.fiscal import MONTH, at_month_ends, each_month
 from routemart.operators.frames import union
 from routemart.plans import Warehouse, model
 from routemart.sources.catalog import DIM_DATE
@@ -32,4 +33,8 @@ def month_end_totals(published: DataFrame, once: DataFrame, calendar: DataFrame)
 
 def scorecard_inflation_audit(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Total the scorecard at each month end, as published and with everything counted once."""
-    return Warehouse(spark, source_dir, **options).frame(month_end_totals)
+    warehouse = Warehouse(spark, source_dir, **options)
+    # Both scorecards are asked for the month ends alone, so no other day is generated.
+    month_ends = each_month(*warehouse.frames(served_customers, DIM_DATE))
+    roster = month_ends.selectExpr("customer_code", *(f"eomonth AS {bound}" for bound in VALIDITY))
+    return warehouse.frame(month_end_totals, given={served_customers: roster})

@@ -9,10 +9,10 @@ from routemart.models.parties import customer_timeline, customer_versions
 from routemart.models.rules import required_groups
 from routemart.models.sales import ORDER_KEY, purchases
 from routemart.models.sales_force import org_days
-from routemart.models.service import service_list
-from routemart.models.to_date import active_customers, group_steps
+from routemart.models.service import as_served, listed_spells
+from routemart.models.to_date import active_spells, group_steps
 from routemart.models.visits import planned_visits
-from routemart.operators.fiscal import MONTH, at_month_ends, with_calendar
+from routemart.operators.fiscal import MONTH, at_month_ends, on_month_ends, with_calendar
 from routemart.operators.frames import null_safe_join, splittable, union
 from routemart.operators.intervals import lookup_version
 from routemart.operators.latest import latest_per_key
@@ -78,15 +78,15 @@ def acquisition(
     )
 
 
-@model("month_end_service", service_list, DIM_DATE)
-def month_end_service(service: DataFrame, calendar: DataFrame) -> DataFrame:
-    return at_month_ends(service, calendar)
+@model("month_end_service", listed_spells, DIM_DATE)
+def month_end_service(listed: DataFrame, calendar: DataFrame) -> DataFrame:
+    return on_month_ends(as_served(listed), calendar)
 
 
 @model(
     "route_month_results",
     month_end_service,
-    active_customers,
+    active_spells,
     group_steps,
     ASSESSMENT_CONDITION_MAPPING,
     required_groups,
@@ -106,7 +106,7 @@ def route_results(
     return (
         service.select(*day, *route)
         .distinct()
-        .join(at_month_ends(active, calendar).drop(*MONTH), day, "left")
+        .join(on_month_ends(active, calendar).drop(*MONTH), day, "left")
         .join(achievers_on(service, steps, mapping, groups), day, "left")
         .groupBy(*route)
         .agg(

@@ -1,9 +1,12 @@
 from routemart.operators.fiscal import (
     clip_to_calendar,
+    cut_at_month_ends,
     each_day,
     fiscal_calendar,
+    fiscal_week,
     last_month_end,
     last_week_end,
+    month_start,
     month_to_date,
 )
 from routemart.sources.catalog import DIM_DATE
@@ -60,3 +63,13 @@ def test_totals_skip_nulls_and_restart_each_month(spark, calendar):
     daily = each_day(month_to_date(rows, calendar, [], ["units"], "ordered"))
     totals = {24: None, 25: 5, 26: 5, 27: 3, 54: 7, 55: 7}
     assert bag(daily.select("d_date", "units")) == bag((day(n), t) for n, t in totals.items())
+
+
+def test_months_worked_out_from_dates_alone_agree_with_the_calendar(spark):
+    days = fiscal_calendar(spark, 2019, 2021)
+    for row in days.selectExpr("*", f"{month_start('d_date')} AS opens").collect():
+        assert fiscal_week(row.d_date) == (row.year, row.month, row.week)
+        assert (row.d_date - row.opens).days == 7 * (row.week - 1) + row.day_week - 1
+    inner = days.where("d_date BETWEEN '2019-01-30' AND '2021-02-03'")
+    span = inner.selectExpr("min(d_date) AS __start_date", "max(d_date) AS __end_date")
+    assert bag(each_day(cut_at_month_ends(span))) == bag(inner.select("year", "month", "d_date"))

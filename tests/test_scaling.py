@@ -99,3 +99,8 @@ def test_a_hot_key_is_split_when_its_dimension_is_too_large_to_broadcast(spark,
 
 def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(hot_facts):
     assert_whole_and_split(hot_facts.join(splittable(hot_facts.groupBy("key").count()), "key"))
+
+
+def test_the_rollup_expands_each_order_once(spark, messy_dir, messy_target):
+    rollup = jobs.sales_force_rollup(spark, messy_dir, target_dir=messy_target)
+    assert physical_plan(rollup).count("Expand ") == 1

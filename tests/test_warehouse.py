@@ -1,5 +1,7 @@
 """Running models: reuse, staleness, resuming, and checks of the sources."""
 
+from decimal import Decimal
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from routemart.models.build import warehouse_build
 from routemart.plans import Warehouse, model
 from routemart.sources.catalog import SchemaMismatch, Source
 from routemart.sources.store import TableStore
-from tests.support import arrow_table, bag, day, write_source
+from tests.support import append_source, arrow_table, bag, day, write_source
 
 NUMBERS = Source("numbers", "n int")
 
@@ -88,24 +90,24 @@ def test_a_missing_or_mistyped_column_fails_the_run(project, schema, problem):
         project.warehouse().build(project.total)
 
 
-@pytest.mark.parametrize(
-    "schema, problem",
-    [
-        ("code string", "n is missing in 2.parquet"),
-        ("n bigint", "code is missing in 2.parquet"),
-        ("code string, n int", "its files differ"),
-    ],
-)
-def test_every_file_of_a_source_is_checked(spark, tmp_path, schema, problem):
-    source = Source("pairs", "code string, n bigint")
-    folder = tmp_path / "pairs.parquet"
-    folder.mkdir()
-    for name, row in (("1", ("a", 1)), ("3", (None, None))):
-        pq.write_table(arrow_table(source.schema, [row]), folder / f"{name}.parquet")
-    assert source.read(spark, str(tmp_path)).count() == 2
-    pq.write_table(arrow_table(schema, [{"code": "b", "n": 2}]), folder / "2.parquet")
-    with pytest.raises(SchemaMismatch, match=problem):
-        source.read(spark, str(tmp_path))
+EVERY_TYPE = Source("typed", "s string, i int, b bigint, f double, m decimal(18,2), d date")
+
+
+@pytest.mark.parametrize("column", "sibfmd")
+def test_every_file_of_a_source_is_checked(spark, tmp_path, column):
+    row = ("a", 1, 1, 1.0, Decimal(1), day(0))
+    for rows in ([row], [row], [{}]):
+        append_source(tmp_path, EVERY_TYPE, rows)
+    assert EVERY_TYPE.read(spark, str(tmp_path)).count() == 3
+
+    second = f"{EVERY_TYPE.path(tmp_path)}/1.parquet"
+    lacking = pq.read_table(second).drop_columns(column)
+    pq.write_table(lacking, second)
+    with pytest.raises(SchemaMismatch, match=f"{column} is missing in 1.parquet"):
+        EVERY_TYPE.read(spark, str(tmp_path))
+    pq.write_table(lacking.append_column(column, [[True]]), second)
+    with pytest.raises(SchemaMismatch, match="its files differ"):
+        EVERY_TYPE.read(spark, str(tmp_path))
 
 
 def test_a_choice_of_models_builds_only_what_they_need(spark, messy_dir, tmp_path):
