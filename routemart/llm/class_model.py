@@ -40,7 +40,8 @@ class ClassModel:
 
     A text's tokens are its words, with A-Z in lower case, and then one end mark; a null text is
     empty. Rows without a ``doc_id`` are left out, an id that repeats stands for its greatest text,
-    and other columns are ignored. With nothing to learn from, every word is unknown.
+    and other columns are ignored. Texts of any length are taken whole, and copies count as often as
+    they occur. An empty table gives no scores, and a model to which every word is unknown.
 
     The whole ``vocabulary`` stays in a table. Its ``broadcast_words`` most frequent words are also
     looked up inside the tasks, which keeps hot words out of the join and changes no result.

@@ -59,7 +59,8 @@ def find_overlaps(
 
     Null and empty texts overlap nothing. Documents without an id are left out, and an id that
     repeats stands for its greatest text. Repeated benchmark rows count once, and items are searched
-    for whether their id is null, shared or their own. Other columns are ignored.
+    for whether their id is null, shared or their own. Texts of any length are searched whole, other
+    columns are ignored, and if either table is empty there are no overlaps.
     """
     return _overlaps(texts_by_id(docs), benchmark, rule)
 

@@ -38,7 +38,8 @@ class JaccardJoin:
     A shingle is ``shingle_words`` consecutive words, with A-Z in lower case. A text with fewer
     words is one shingle. A null or blank text has none and links with nothing, not even its like.
     Rows without a ``doc_id`` are left out, an id that repeats stands for its greatest text, and
-    other columns are ignored.
+    other columns are ignored. Texts of any length are taken whole, a pair exactly at the threshold
+    links, and an empty table gives empty results.
 
     ``members`` gives every ``doc_id`` its ``n_shingles`` and its ``set_id``, the smallest id with
     the same set.

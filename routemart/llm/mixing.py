@@ -15,6 +15,7 @@ def word_sizes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source`` and ``size`` in words, which is 0 for a null or empty text.
 
     Rows without an id are left out, and an id that repeats counts once, with its greatest text.
+    Texts of any length are counted whole, and other columns are ignored.
     """
     words = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long")
     docs = one_row_per_id(docs.select("doc_id", "source", "text"))
@@ -41,7 +42,8 @@ def plan_mix(
 
     ``sizes`` is as ``word_sizes`` returns it and ``weights`` has ``source`` and ``weight``. Null is
     a source like any other. Documents of size 0 get no copies. The result adds ``source_size``,
-    ``target`` and ``copies``, and depends on neither row order nor partitioning.
+    ``target`` and ``copies``, and depends on neither row order nor partitioning, as ties in the
+    seeded order go to the smaller id. An empty table gives an empty plan.
     """
     sizes = sizes.select("doc_id", "source", "size")
     sources = null_safe_join(

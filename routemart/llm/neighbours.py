@@ -85,7 +85,8 @@ class OneBitIndex:
 
         The score is the exact inner product in double precision, and ties go to the smaller id.
         Error bounds are ``confidence`` standard deviations wide; a true neighbour is missed only if
-        its estimate falls short by more.
+        its estimate falls short by more. With fewer than ``k`` candidates all are returned, so an
+        empty index or no queries give no rows.
         """
         queries = stored(_usable(queries))
         block_rows = math.ceil(BLOCK_COMPONENTS / len(self.quantizer.centre))

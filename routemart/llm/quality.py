@@ -88,7 +88,7 @@ class QualityModel:
         """Every row's ``doc_id``, and a ``score`` from 0 to 1 from its whole text and metadata.
 
         A null text is scored as an empty one, and null metadata adds nothing. Null and repeated
-        ids are passed on, and other columns are ignored.
+        ids are passed on, other columns are ignored, and an empty table stays empty.
         """
         return docs.select("doc_id", self._score_of(docs).alias("score"))
 

@@ -45,7 +45,7 @@ def assign_shards(
     Numeric dimensions keep their order, with null and non-finite values first; others are spread by
     a hash. Ties are cut by ``key``. Rows that share a key, null included, and all dimensions stay
     together, each with its own slot. A null or negative size weighs nothing. All columns are kept,
-    except that ``shard`` and ``slot`` replace any of those names.
+    except that ``shard`` and ``slot`` replace any of those names. An empty table stays empty.
     """
     if (shards is None) == (target_bytes is None):
         raise ValueError("give either shards or target_bytes")

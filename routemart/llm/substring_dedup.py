@@ -39,7 +39,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, group_suffixes: int = 5
     the maximal ``removed`` spans. A task builds subtrees of about ``group_suffixes`` at a time.
 
     A null or blank text has no words and gives an empty one. Rows without an id are left out, an
-    id that repeats stands for its greatest text, and other columns are ignored.
+    id that repeats stands for its greatest text, and other columns are ignored. Texts of any
+    length are taken whole, and an empty table stays empty.
     """
     texts = texts_by_id(docs)
     select = partial(_select_passages, min_words)

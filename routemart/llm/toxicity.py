@@ -55,7 +55,7 @@ class ToxicityModel:
         """Every row's ``doc_id``, and a ``score`` from 0 to 1 that only its whole text decides.
 
         A null or empty text has no cues and gets the score of the bias. Null and repeated ids are
-        passed on, and other columns are ignored.
+        passed on, other columns are ignored, and an empty table stays empty.
         """
         text = F.col("text").cast("string")
         score = score_column(docs.sparkSession, self._score_batch, text=text)

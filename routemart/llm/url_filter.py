@@ -30,7 +30,8 @@ def judge_urls(
     The host runs from the first "://" to the next "/", "?" or "#", with A-Z in lower case, and the
     path from there to "?" or "#". Both are empty if the URL is null or has no "://". Repeated rows
     give one row, a null key is a key like any other, and other columns are ignored. Rules without
-    a host or verdict are ignored, and a rule without a path fits every path.
+    a host or verdict are ignored, and a rule without a path fits every path. URLs may have any
+    length, and no pages give no rows.
     """
     rules = stored(_hashed(_rule_expressions(rules), prefix_bytes))
     url = F.coalesce(F.col("url"), F.lit(""))
