@@ -133,7 +133,10 @@ class JaccardJoin:
         )
 
     def _prefix_entries(self) -> DataFrame:
-        """The shared shingles in each set's prefix, with the number ``left`` from there on."""
+        """The shared shingles in each set's prefix, with the number ``left`` from there on.
+
+        An entry ``is_early`` if enough are left to link with a set of the same size.
+        """
         whole = Window.partitionBy("set_id")
         length, is_shared = F.size("shingles"), F.col("fragment") > 0
         return (
@@ -150,6 +153,7 @@ class JaccardJoin:
             .select("*", F.posexplode("shingles").alias("place", "shingle"))
             .withColumn("left", F.col("left") - F.col("place"))
             .where(self._reaches(F.col("left"), F.col("size")))
+            .withColumn("is_early", self._reaches(F.col("left"), F.expr("2 * size - left")))
             .drop("fragment", "shingles", "place")
         )
 
@@ -162,13 +166,19 @@ class JaccardJoin:
     def _links(
         self, probes: DataFrame, entries: DataFrame, wanted: Column | bool = True
     ) -> DataFrame:
-        """The links among the sets that meet in two tables of prefix entries."""
+        """The links among the sets that meet in two tables of prefix entries.
+
+        The smaller set of a link has an early entry, so two late ones need not meet. That keeps
+        apart the many texts that fill in one template but differ too much to link.
+        """
+        meets = F.expr("explode(if(is_early, array(true, false), array(true)))")
         differing = " + ".join(f"bit_count(a.{bits} ^ b.{bits})" for bits in _BITMAP)
         most = F.expr(f"least(a.left, b.left, (a.shared + b.shared - ({differing})) DIV 2)")
         sizes = F.col("a.size") + F.col("b.size")
         candidates = stored(
-            probes.alias("a")
-            .join(entries.alias("b"), "shingle")
+            probes.withColumn("is_early", meets)
+            .alias("a")
+            .join(entries.alias("b"), ["shingle", "is_early"])
             .where(F.expr("a.set_id != b.set_id") & self._reaches(most, sizes - most) & wanted)
             .select(
                 F.least("a.set_id", "b.set_id").alias("set_id"),
