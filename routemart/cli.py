@@ -51,8 +51,9 @@ def _session(args: argparse.Namespace) -> SparkSession:
 
 
 def _list(_args: argparse.Namespace) -> None:
+    width = max(map(len, jobs.__all__)) + 2
     for name in jobs.__all__:
-        print(f"{name:34}{inspect.getdoc(getattr(jobs, name)).splitlines()[0]}")
+        print(f"{name:{width}}{inspect.getdoc(getattr(jobs, name)).splitlines()[0]}")
 
 
 def _build(args: argparse.Namespace) -> None:

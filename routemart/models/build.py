@@ -20,7 +20,6 @@ from routemart.models import (
 )
 from routemart.operators.frames import union
 from routemart.plans import Warehouse
-from routemart.settings import DEFAULT_RUN_DATE
 
 PUBLISHED = (
     lookups.areas,
@@ -58,7 +57,7 @@ def warehouse_build(
     spark: SparkSession,
     source_dir: str,
     target_dir: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     models: Collection[str] | None = None,
     force: bool = False,
 ) -> DataFrame:

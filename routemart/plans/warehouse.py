@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
+from functools import cache
 from os import PathLike
 
 from pyspark import inheritable_thread_target
@@ -39,11 +40,11 @@ class Warehouse:
         spark: SparkSession,
         source: str | Origin,
         target_dir: str | None = None,
-        run_date: date = DEFAULT_RUN_DATE,
+        run_date: date | None = None,
     ):
         self.spark = prepare_session(spark)
         self.origin = FolderOrigin(spark, source) if isinstance(source, str | PathLike) else source
-        self.run_date = run_date
+        self.run_date = run_date or _default_run_date()
         self.store = TableStore(spark, target_dir or scratch_dir(spark))
         self._outlives_run = target_dir is not None
         self._fingerprints: dict[str, str] = {}
@@ -140,6 +141,12 @@ class Warehouse:
             self._fingerprints |= self.origin.fingerprints(unseen)
 
 
+@cache
+def _default_run_date() -> date:
+    log.warning("no run date was given, so jobs run as of %s", DEFAULT_RUN_DATE)
+    return DEFAULT_RUN_DATE
+
+
 def _lineage(nodes: Collection[Node]) -> set[Node]:
     """The nodes and everything they are built from."""
     return set(nodes).union(*(node.upstream for node in nodes if isinstance(node, Model)))
