@@ -103,10 +103,11 @@ def route_results(
 ) -> DataFrame:
     day = ["d_date", "customer_code"]
     route = [*MONTH, "region_code", "route_code"]
+    active = on_month_ends(active, calendar).selectExpr(*day, "1 AS is_active")
     return (
         service.select(*day, *route)
         .distinct()
-        .join(on_month_ends(active, calendar).drop(*MONTH), day, "left")
+        .join(active, day, "left")
         .join(achievers_on(service, steps, mapping, groups), day, "left")
         .groupBy(*route)
         .agg(
