@@ -19,6 +19,9 @@ MONTH = ("year", "month")
 # The ISO weeks with which the twelve fiscal months begin.
 _OPENING_WEEKS = (1, 5, 9, 14, 18, 22, 27, 31, 35, 40, 44, 48)
 
+# Few bytes of intervals are many days, so even a small month may be written by this many tasks.
+_SHARES_PER_MONTH = 4
+
 
 def last_week_end(day: date) -> date:
     """The last Sunday before ``day``."""
@@ -137,7 +140,8 @@ def each_day_by_month(intervals: DataFrame) -> DataFrame:
 
     The intervals are shuffled instead of their many days, and a month is written as few files.
     """
-    return each_day(intervals.hint("rebalance", *MONTH))
+    shares = intervals.withColumn("_share", F.expr(f"pmod(hash(*), {_SHARES_PER_MONTH})"))
+    return each_day(shares.hint("rebalance", *MONTH, "_share")).drop("_share")
 
 
 def cut_at_month_ends(intervals: DataFrame) -> DataFrame:
