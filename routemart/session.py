@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a call site for every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A plan is described for listeners after each of its stages, by default at great length.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 # For a session on one machine, where the jobs are thousands of small tasks. Each would otherwise
@@ -27,6 +29,8 @@ LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "2m",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": "256k",
+    # With one user, generated code needn't ask a session's class server for every name it resolves.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": (
         "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
