@@ -7,7 +7,7 @@ from datetime import date
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 # For each column type, a value far outside what any source holds.
 _ABSENCE_MARKS = {
@@ -77,15 +77,10 @@ class Source:
             if reason := re.search(r"CANNOT_MERGE_INCOMPATIBLE.*|Failed to merge .*", str(error)):
                 raise SchemaMismatch(f"{self.name}: its files differ: {reason[0]}") from error
             raise
-        marks = {field.name: _ABSENCE_MARKS.get(field.dataType.simpleString()) for field in fields}
-        marked = StructType(
-            [
-                StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": mark})
-                for field in fields
-                if (mark := marks[field.name])
-            ]
-        )
-        is_absent = {name: f"{name} = {marks[name]}" for name in marked.names}
+        marked, is_absent = StructType(), {}
+        for field in fields:
+            kind, mark, is_absent[field.name] = _absence_probe(field)
+            marked.add(field.name, kind, metadata={"EXISTS_DEFAULT": mark})
         which = " ".join(f"WHEN {test} THEN '{name}'" for name, test in is_absent.items())
         lacking = spark.read.schema(marked).parquet(path).where(" OR ".join(is_absent.values()))
         problem = f"min(CASE {which} END || ' is missing in ' || _metadata.file_name)"
@@ -97,6 +92,20 @@ class Source:
         return spark.readStream.schema(self.schema).options(**options).parquet(landing_dir)
 
 
+def _absence_probe(field: StructField) -> tuple[DataType, str, str]:
+    """The type to read a column as, its mark, and the test for that mark.
+
+    A struct is narrowed to its first member, since footers have statistics for plain values only.
+    """
+    if not isinstance(field.dataType, StructType):
+        mark = _ABSENCE_MARKS.get(field.dataType.simpleString(), "NULL")
+        return field.dataType, mark, f"{field.name} = {mark}"
+    first = field.dataType[0]
+    kind, mark, test = _absence_probe(first)
+    narrowed = StructType().add(first.name, kind)
+    return narrowed, f"named_struct('{first.name}', {mark})", f"{field.name}.{test}"
+
+
 def split_exports(exports: DataFrame, through: date) -> tuple[DataFrame, DataFrame]:
     """The rows of an export log that were known at the end of a day, and those that came later."""
     known = F.col("__export_date") <= through

@@ -110,6 +110,18 @@ def test_every_file_of_a_source_is_checked(spark, tmp_path, column):
         EVERY_TYPE.read(spark, str(tmp_path))
 
 
+def test_a_nested_column_is_looked_for_in_every_file(spark, tmp_path):
+    log = Source("log", f"exported date, entry struct<{EVERY_TYPE.schema}>")
+    for entry in ({"s": "a"}, {"s": None}, None):
+        append_source(tmp_path, log, [(day(0), entry)])
+    assert log.read(spark, str(tmp_path)).count() == 3
+
+    second = f"{log.path(tmp_path)}/1.parquet"
+    pq.write_table(pq.read_table(second).drop_columns("entry"), second)
+    with pytest.raises(SchemaMismatch, match="entry is missing in 1.parquet"):
+        log.read(spark, str(tmp_path))
+
+
 def test_a_choice_of_models_builds_only_what_they_need(spark, messy_dir, tmp_path):
     chosen = ["dim_area", "relationship_customer_vendor"]
     counts = warehouse_build(spark, messy_dir, str(tmp_path), models=chosen)
