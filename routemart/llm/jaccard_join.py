@@ -9,6 +9,7 @@ for Big Data Analytics", 2017). Filters that cannot lose a link decide which pai
 - A set with too many shingles that no other has is left out.
 - A linked pair shares a shingle among the rarest few of both sets, their prefixes.
 - The sizes of the sets, the shingles after the shared one, and parity bitmaps bound the overlap.
+- The same bounds, taken over a whole group of connected sets, rule out all its pairs at once.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -29,6 +30,9 @@ from routemart.llm.words import Words, ngram_hashes
 from routemart.operators.components import connected_components
 from routemart.operators.frames import splittable
 
+# The sets that share a prefix shingle are dealt into blocks of about this many, for separate tasks.
+BLOCK_ENTRIES = 1024
+
 _BITMAP = [f"bits_{word}" for word in range(8)]
 
 
@@ -64,12 +68,12 @@ class JaccardJoin:
 
         A large group of near copies has far more links than it takes to connect it. So every set
         is first compared with just one hub per prefix shingle, and after that only with the sets
-        that it is not connected with yet.
+        of other components that come close enough to its own.
         """
         first_links = stored(self._links(self._hubs(), self._prefixes))
         entries = stored(_with_component(self._prefixes, first_links))
-        apart = F.col("a.component_id") != F.col("b.component_id")
-        links = first_links.unionByName(stored(self._links(_outsiders(entries), entries, apart)))
+        further_links = stored(self._links(self._visitors(entries), entries, "component_id"))
+        links = first_links.unionByName(further_links)
         return _with_component(self.members, links).select("doc_id", "n_shingles", "component_id")
 
     def _members(self, texts: DataFrame) -> DataFrame:
@@ -163,27 +167,40 @@ class JaccardJoin:
         typical = F.min(F.struct(rarer, *self._prefixes.columns)).alias("hub")
         return splittable(self._prefixes.groupBy("shingle").agg(typical).select("hub.*"))
 
-    def _links(
-        self, probes: DataFrame, entries: DataFrame, wanted: Column | bool = True
-    ) -> DataFrame:
-        """The links among the sets that meet in two tables of prefix entries.
+    def _visitors(self, entries: DataFrame) -> DataFrame:
+        """The entries that may link with a larger component, each under that one's id."""
+        outlines = stored(_outlines(entries))
+        visits = stored(
+            self._meetings(outlines, outlines)
+            .where("(a.sets, a.component_id) < (b.sets, b.component_id)")
+            .selectExpr("shingle", "a.component_id", "b.component_id AS visited")
+        )
+        visitors = entries.join(visits, ["shingle", "component_id"]).drop("component_id")
+        return visitors.withColumnRenamed("visited", "component_id")
+
+    def _meetings(self, probes: DataFrame, entries: DataFrame, *same: str) -> DataFrame:
+        """Probes ``a`` and entries ``b``, equal in shingle and in ``same``, that no bound parts.
 
         The smaller set of a link has an early entry, so two late ones need not meet. That keeps
         apart the many texts that fill in one template but differ too much to link.
         """
+        keys = ["shingle", "is_early", *same]
         meets = F.expr("explode(if(is_early, array(true, false), array(true)))")
+        probes, entries = _in_blocks(probes.withColumn("is_early", meets), entries, keys)
         differing = " + ".join(f"bit_count(a.{bits} ^ b.{bits})" for bits in _BITMAP)
         most = F.expr(f"least(a.left, b.left, (a.shared + b.shared - ({differing})) DIV 2)")
-        sizes = F.col("a.size") + F.col("b.size")
+        pairs = probes.alias("a").join(entries.alias("b"), [*keys, "block"])
+        return pairs.where(self._reaches(most, F.expr("a.size + b.size") - most))
+
+    def _links(self, probes: DataFrame, entries: DataFrame, *same: str) -> DataFrame:
+        """The links among the sets that meet, from their overlaps in each fragment."""
         candidates = stored(
-            probes.withColumn("is_early", meets)
-            .alias("a")
-            .join(entries.alias("b"), ["shingle", "is_early"])
-            .where(F.expr("a.set_id != b.set_id") & self._reaches(most, sizes - most) & wanted)
-            .select(
-                F.least("a.set_id", "b.set_id").alias("set_id"),
-                F.greatest("a.set_id", "b.set_id").alias("other_id"),
-                sizes.alias("sizes"),
+            self._meetings(probes, entries, *same)
+            .where("a.set_id != b.set_id")
+            .selectExpr(
+                "least(a.set_id, b.set_id) AS set_id",
+                "greatest(a.set_id, b.set_id) AS other_id",
+                "a.size + b.size AS sizes",
             )
             .distinct()
         )
@@ -218,19 +235,37 @@ def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _outsiders(entries: DataFrame) -> DataFrame:
-    """The entries outside their shingle's largest component; every unconnected pair has one."""
-    largest = (
+def _outlines(entries: DataFrame) -> DataFrame:
+    """Per shingle and component, one entry that passes every bound that any of its ``sets`` does.
+
+    Its bitmap has the bits that all of them have. Each further bit of a set could hide one
+    difference, so it is counted as one more shared shingle.
+    """
+    ones = sum(F.bit_count(bits) for bits in _BITMAP)
+    return (
         entries.groupBy("shingle", "component_id")
-        .count()
-        .groupBy("shingle")
-        .agg(F.count("*").alias("kinds"), F.max(F.struct("count", "component_id")).alias("largest"))
-        .where("kinds > 1")
+        .agg(
+            F.count("*").alias("sets"),
+            *(F.min(name).alias(name) for name in ("set_id", "size")),
+            *(F.max(name).alias(name) for name in ("left", "is_early")),
+            F.max(F.col("shared") + ones).alias("shared"),
+            *(F.bit_and(bits).alias(bits) for bits in _BITMAP),
+        )
+        .withColumn("shared", F.col("shared") - ones)
     )
-    return stored(
-        entries.join(splittable(largest), "shingle")
-        .where("component_id != largest.component_id")
-        .select(*entries.columns)
+
+
+def _in_blocks(
+    probes: DataFrame, entries: DataFrame, keys: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Give every entry one ``block`` of those of its ``keys``, and every probe each of them."""
+    needed = F.ceil(F.count("*") / BLOCK_ENTRIES).alias("blocks")
+    crowded = stored(entries.groupBy(keys).agg(needed).where("blocks > 1"))
+    probes, entries = (rows.join(crowded, keys, "left") for rows in (probes, entries))
+    blocks = F.coalesce("blocks", F.lit(1))
+    return (
+        probes.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))),
+        entries.withColumn("block", F.pmod(F.xxhash64("set_id"), blocks)),
     )
 
 

@@ -44,8 +44,9 @@ def tangled_corpus():
     return [*enumerate(map(" ".join, texts), -5), *odd_rows(1000)]
 
 
-@pytest.mark.parametrize("length, threshold", [(3, 0.9), (5, 0.8)])
-def test_links_and_components_match_brute_force(spark, length, threshold):
+@pytest.mark.parametrize("length, threshold, block", [(3, 0.9, 1024), (5, 0.8, 2)])
+def test_links_and_components_match_brute_force(spark, monkeypatch, length, threshold, block):
+    monkeypatch.setattr(jaccard_join, "BLOCK_ENTRIES", block)
     rows = tangled_corpus()
     join = JaccardJoin(documents(spark, rows), length, threshold)
     links, components = brute_force(rows, length, threshold)
@@ -64,5 +65,30 @@ def test_a_large_group_of_near_copies_is_connected_without_comparing_all_pairs(s
     assert 299 <= sum(rows.count() for rows in tables if "sizes" in rows.columns) < 3000
 
 
+def test_two_groups_that_share_their_prefixes_are_told_apart_as_wholes(spark, monkeypatch):
+    base = prose(1, 78)
+    rows = [(n, " ".join([*base[: 60 if n < 48 else 78], f"x{n}"])) for n in range(120)]
+    join, visitors = JaccardJoin(documents(spark, rows)), []
+    sizes = join._prefixes.select("shingle", "size").distinct()
+    assert sizes.count() > sizes.select("shingle").distinct().count()
+
+    def recorded(entries, find=join._visitors):
+        visitors.append(find(entries))
+        return visitors[-1]
+
+    monkeypatch.setattr(join, "_visitors", recorded)
+    assert bag(join.components().select("component_id")) == {(0,): 48, (48,): 72}
+    assert visitors[0].isEmpty()
+
+
+def test_links_that_the_hubs_miss_are_found_between_components(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_ENTRIES", 2)
+    rows = tangled_corpus()
+    join = JaccardJoin(documents(spark, rows))
+    few_hubs = join._hubs().where("set_id % 4 = 0")
+    monkeypatch.setattr(join, "_hubs", lambda: few_hubs)
+    assert bag(join.components()) == bag(brute_force(rows, 5, 0.8)[1])
+
+
 def test_an_empty_table_has_no_components(spark):
     assert JaccardJoin(documents(spark, [])).components().collect() == []
