@@ -1,5 +1,7 @@
 """What the operators agree on about a table of documents."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,17 +20,23 @@ def is_held_out(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
+def one_row_per_id(
+    rows: DataFrame, key: str = "doc_id", content: Sequence[str] = ("text",)
+) -> DataFrame:
     """Rows that their ``key`` identifies, for operators that report by key.
 
     Rows without a key are left out. Of the rows that share one, that with the greatest ``content``
-    stands for all. The keys alone are looked at first, so a clean table's content is not shuffled.
+    columns stands for all. The other columns, as text, break ties, so that a repeated task picks
+    the same row. The keys alone are looked at first, so a clean table's content is not shuffled.
     """
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").isEmpty():
         return rows
     place = unused_name(rows, "place")
-    greatest_first = Window.partitionBy(key).orderBy(F.desc(content))
+    # Maps have no order, but their text has.
+    others = F.struct("*").dropFields(*content).cast("string")
+    greatest_first = Window.partitionBy(key).orderBy(*map(F.desc, content), F.desc(place))
+    rows = rows.withColumn(place, others)
     numbered = rows.withColumn(place, F.row_number().over(greatest_first))
     return numbered.where(F.col(place) == 1).drop(place)
 

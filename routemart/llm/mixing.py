@@ -10,15 +10,18 @@ from routemart.llm.tasks import stored
 from routemart.operators.frames import null_safe_join
 from routemart.operators.ranking import running_totals
 
+# What decides between the rows of a repeated id, alike for the plan and for the mix itself.
+_CONTENT = ("text", "source")
+
 
 def word_sizes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source`` and ``size`` in words, which is 0 for a null or empty text.
 
-    Rows without an id are left out, and an id that repeats counts once, with its greatest text.
-    Texts of any length are counted whole, and other columns are ignored.
+    Rows without an id are left out, and an id that repeats counts once, with its greatest text and
+    that text's greatest source. Texts of any length are counted whole; other columns are ignored.
     """
     words = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long")
-    docs = one_row_per_id(docs.select("doc_id", "source", "text"))
+    docs = one_row_per_id(docs.select("doc_id", *_CONTENT), content=_CONTENT)
     return stored(docs.select("doc_id", "source", words.alias("size")))
 
 
@@ -98,7 +101,7 @@ def repeat_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     copies = unused_name(docs, "copies")
     taken = plan.where("copies > 0").select("doc_id", F.col("copies").alias(copies))
     return (
-        one_row_per_id(docs)
+        one_row_per_id(docs, content=_CONTENT)
         .join(taken, "doc_id")
         .withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
         .drop(copies)

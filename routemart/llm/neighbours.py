@@ -166,7 +166,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
     is_complete = F.forall("embedding", F.isnotnull)
     usable = vectors.where(is_complete & (largest > 0) & (largest < math.inf))
-    return one_row_per_id(usable, "vec_id", "embedding")
+    return one_row_per_id(usable, "vec_id", ["embedding"])
 
 
 def _own(blocks: int, name: str) -> Column:

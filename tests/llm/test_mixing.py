@@ -52,6 +52,17 @@ def test_the_mix_meets_its_targets_whatever_the_partitioning(spark):
     assert bag(mixed.select("doc_id", "copies")) == +copies
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_plan_and_mix_pick_the_same_row_of_a_tied_id_in_any_row_order(spark, step):
+    rows = [(1, "one text", *rest) for rest in (("fr", "a"), ("en", "b"), ("de", "b"))]
+    docs = frame(spark, "doc_id long, text string, lang string, source string", rows[::step])
+    docs = docs.coalesce(1).selectExpr("*", "map('kind', 'page') AS `meta.tags`")
+    sizes = word_sizes(docs)
+    plan = plan_mix(sizes, cyclic_weights(sizes, [1]), max_epochs=1)
+    assert bag(plan.select("source", "copies")) == {("b", 1): 1}
+    assert bag(repeat_documents(docs, plan).select("lang", "source")) == {("en", "b"): 1}
+
+
 def test_an_empty_table_gives_an_empty_plan(spark):
     sizes = word_sizes(documents(spark, [], ", source string"))
     assert plan_mix(sizes, cyclic_weights(sizes, [1]), max_epochs=3).collect() == []
