@@ -74,15 +74,16 @@ def test_files_follow_the_partitions_and_not_the_tasks(store, days):
     assert len(store.read("weekly").inputFiles()) == 3
 
 
-def test_many_appends_leave_few_folders_and_no_scratch(spark, store, days):
-    checkpoints = Path(scratch_dir(spark).removeprefix("file:")).parent
-    before = set(checkpoints.iterdir())
+def test_many_appends_leave_few_folders_and_no_scratch(spark, store, days, tmp_path, monkeypatch):
+    # Other applications may write to the session's checkpoint folder meanwhile.
+    checkpoints = tmp_path / "checkpoints"
+    monkeypatch.setattr("routemart.sources.scratch._checkpoint_dir", lambda _: str(checkpoints))
     for _ in range(2 * MAX_FOLDERS + 2):
         with scratch_scope(spark), store.transaction() as tx:
             assert tx.append(WEEKLY, materialize(days(0))).count() == 1
         assert len(store.folders("weekly")) <= MAX_FOLDERS
     assert store.read("weekly").count() == 2 * MAX_FOLDERS + 2
-    assert set(checkpoints.iterdir()) == before
+    assert list(checkpoints.iterdir()) == []
 
 
 def test_a_copy_keeps_the_folders_that_its_table_gives_up(store, days):
