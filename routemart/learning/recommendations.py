@@ -26,14 +26,19 @@ PRIOR_PURCHASES = 500
 _PURCHASE = ["customer_code", "product_code"]
 
 
+def taste_profiles(points: DataFrame) -> DataFrame:
+    """Each customer's ``point`` scaled to length one, as its ``profile``."""
+    # A column holding the length would be inlined into the lambda and summed anew for every value.
+    unit = F.expr(
+        """aggregate(point.values, 0D, (sum, v) -> sum + v * v,
+                     sum -> transform(point.values, v -> round(v / sqrt(sum), 6)))"""
+    )
+    return points.select("customer_code", F.col("point").withField("values", unit).alias("profile"))
+
+
 def taste_clusters(bought: DataFrame) -> DataFrame:
     """Each customer's ``taste`` cluster and the number of products it has ``known`` so far."""
-    unit = F.expr("transform(point.values, value -> round(value / length, 6))")
-    profiles = (
-        sparse_points(bought, *_PURCHASE, F.log1p("orders"))
-        .selectExpr("*", "sqrt(aggregate(point.values, 0D, (sum, v) -> sum + v * v)) AS length")
-        .select("customer_code", F.col("point").withField("values", unit).alias("profile"))
-    )
+    profiles = taste_profiles(sparse_points(bought, *_PURCHASE, F.log1p("orders")))
     tastes = with_cluster(materialize(profiles), "profile", TASTES, "taste", tol=1e-2)
     known = bought.groupBy("customer_code").agg(F.count("*").alias("known"))
     return _without_loners(materialize(tastes.drop("profile")), bought).join(known, "customer_code")

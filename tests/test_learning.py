@@ -13,7 +13,7 @@ import pytest
 from routemart import jobs
 from routemart.learning.estimators import with_cluster, with_probability
 from routemart.learning.lapse import standings
-from routemart.learning.recommendations import recommend
+from routemart.learning.recommendations import recommend, taste_profiles
 from routemart.sources.catalog import SALES_DATA, VISIT_PLAN_APPEND
 from tests.support import Expected, data_dir, day, frame, sale
 
@@ -192,3 +192,11 @@ def test_an_order_of_any_age_counts_towards_the_lapse_features(spark):
     exports = frame(spark, SALES_DATA.schema, [sale("old", -200, ordered=-200), sale("new", 0)])
     standing = standings(exports, [day(0)], day(0)).first()
     assert (standing.tenure, standing.orders) == (200, 2)
+
+
+def test_the_profile_of_a_chain_that_buys_everything_is_scaled_in_one_pass(spark):
+    points = spark.range(1).selectExpr(
+        "'chain' AS customer_code", "struct(array_repeat(3D + id, 250000) AS values) AS point"
+    )
+    scaled = taste_profiles(points).selectExpr("explode(profile.values) AS value")
+    assert scaled.groupBy("value").count().collect() == [(0.002, 250_000)]
