@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from routemart.models.build import PUBLISHED
 from routemart.operators.frames import union
 from routemart.plans import Warehouse
-from routemart.sources.catalog import Source
-from routemart.sources.origins import CatalogOrigin
+from routemart.session import spread_shuffles
+from routemart.sources.catalog import SALES_DATA, Source
+from routemart.sources.origins import CatalogOrigin, FolderOrigin
 from routemart.sources.scratch import scratch_dir
 from routemart.sources.store import Snapshot
 
@@ -54,6 +55,8 @@ def catalog_publish(
         source.read(spark, source_dir)
         files = _parquet(source.path(source_dir))
         _define_view(spark, f"{schemas[source.name]}.{source.name}", f"SELECT * FROM {files}")
+    if source_dir:
+        spread_shuffles(spark, FolderOrigin(spark, source_dir).size(SALES_DATA))
 
     warehouse = Warehouse(spark, CatalogOrigin(spark, schemas), target_dir, **options)
     warehouse.build(*PUBLISHED)
