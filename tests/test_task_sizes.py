@@ -24,3 +24,14 @@ def test_shuffles_get_more_partitions_as_the_sales_grow(session, tmp_path):
             Warehouse(session, str(tmp_path))
         plan = session.sql("EXPLAIN SELECT DISTINCT id % 7 FROM range(100)").first()[0]
         assert f", {partitions}), ENSURE_REQUIREMENTS" in plan
+
+
+def test_a_divided_table_is_written_without_sorting_its_rows(session, tmp_path):
+    Warehouse(session, str(tmp_path))
+    session.sql(
+        f"""CREATE TABLE divided (id bigint, part bigint) USING parquet
+            PARTITIONED BY (part) LOCATION '{tmp_path}'"""
+    )
+    plan = session.sql("EXPLAIN INSERT INTO divided SELECT id, id % 7 FROM range(100)").first()[0]
+    session.sql("DROP TABLE divided")
+    assert "WriteFiles" in plan and "Sort [" not in plan
