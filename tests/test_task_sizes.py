@@ -35,3 +35,15 @@ def test_a_divided_table_is_written_without_sorting_its_rows(session, tmp_path):
     plan = session.sql("EXPLAIN INSERT INTO divided SELECT id, id % 7 FROM range(100)").first()[0]
     session.sql("DROP TABLE divided")
     assert "WriteFiles" in plan and "Sort [" not in plan
+
+
+@pytest.mark.parametrize("own_limit, tasks", [(None, 6), ("32m", 3)])
+def test_a_task_scans_16_mb_unless_the_session_says_otherwise(session, tmp_path, own_limit, tasks):
+    # Each file then counts as 8 MB, and the scan is not spread further to keep all cores busy.
+    session.conf.set("spark.sql.files.openCostInBytes", "8m")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    if own_limit:
+        session.conf.set("spark.sql.files.maxPartitionBytes", own_limit)
+    for number in range(12):
+        append_source(tmp_path, SALES_DATA, [sale(str(number), 0)])
+    assert Warehouse(session, str(tmp_path)).frame(SALES_DATA).rdd.getNumPartitions() == tasks
