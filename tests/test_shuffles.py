@@ -2,8 +2,12 @@
 
 import re
 
+import pytest
+
 from routemart.incremental.master_refresh import refresh_actions
 from routemart.incremental.scorecard_refresh import SCORECARD
+from routemart.models.sales import attributed_lines
+from routemart.plans import Warehouse
 from tests.support import bag, day, frame
 
 
@@ -28,3 +32,14 @@ def test_two_scorecards_are_compared_in_one_shuffle_by_customer(spark, store):
     assert shuffle_keys(actions) == ["customer_code"]
     wanted = zip([*new, old[2]], ["kept", "updated", "inserted", "deleted"])
     assert bag(actions) == bag((*row, action) for row, action in wanted)
+
+
+@pytest.fixture
+def warehouse(spark, messy_dir, messy_target):
+    return Warehouse(spark, messy_dir, messy_target)
+
+
+def test_lines_get_their_bridge_codes_after_the_last_shuffle(warehouse, sql_conf):
+    lines = warehouse.frame(attributed_lines)
+    sql_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert shuffle_keys(lines)[:2] == ["customer_code", "product_code"]
