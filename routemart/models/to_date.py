@@ -61,7 +61,9 @@ def served_relationships(listed: DataFrame, customers: DataFrame, bridge: DataFr
 
 @model("product_sales_steps", enriched_sales, DIM_DATE)
 def product_steps(sales: DataFrame, calendar: DataFrame) -> DataFrame:
-    return settled_steps(customer_product_sales(sales), calendar, "product_code", "quantity", "nsr")
+    """One shuffle serves to drop repeats, total the days and accumulate them."""
+    lines = sales.drop(*MONTH, "week", "eoweek").repartition("customer_code", "product_code")
+    return settled_steps(customer_product_sales(lines), calendar, "product_code", "quantity", "nsr")
 
 
 @model(

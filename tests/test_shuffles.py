@@ -6,8 +6,10 @@ import pytest
 
 from routemart.incremental.master_refresh import refresh_actions
 from routemart.incremental.scorecard_refresh import SCORECARD
-from routemart.models.sales import attributed_lines
+from routemart.models.sales import attributed_lines, enriched_sales
+from routemart.models.to_date import product_steps
 from routemart.plans import Warehouse
+from routemart.sources.scratch import materialize
 from tests.support import bag, day, frame
 
 
@@ -43,3 +45,8 @@ def test_lines_get_their_bridge_codes_after_the_last_shuffle(warehouse, sql_conf
     lines = warehouse.frame(attributed_lines)
     sql_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert shuffle_keys(lines)[:2] == ["customer_code", "product_code"]
+
+
+def test_product_sales_are_accumulated_in_one_shuffle(warehouse, calendar):
+    steps = product_steps(materialize(warehouse.frame(enriched_sales)), calendar)
+    assert shuffle_keys(steps) == ["customer_code, product_code"]
