@@ -6,7 +6,7 @@ import pytest
 
 from routemart.incremental.master_refresh import refresh_actions
 from routemart.incremental.scorecard_refresh import SCORECARD
-from routemart.models.sales import attributed_lines, enriched_sales
+from routemart.models.sales import attributed_lines, enriched_sales, settled_sales
 from routemart.models.to_date import product_steps
 from routemart.plans import Warehouse
 from routemart.sources.scratch import materialize
@@ -50,3 +50,10 @@ def test_lines_get_their_bridge_codes_after_the_last_shuffle(warehouse, sql_conf
 def test_product_sales_are_accumulated_in_one_shuffle(warehouse, calendar):
     steps = product_steps(materialize(warehouse.frame(enriched_sales)), calendar)
     assert shuffle_keys(steps) == ["customer_code, product_code"]
+
+
+def test_the_lines_of_an_order_stay_together_while_repeats_are_dropped(warehouse, calendar):
+    lines = materialize(warehouse.frame(attributed_lines))
+    bridges = "rel_customer_vendor_code, rel_customer_route_code"
+    assert shuffle_keys(settled_sales(lines)) == [f"order_no, order_date, {bridges}"]
+    assert shuffle_keys(enriched_sales(lines, calendar)) == ["order_no, order_date, customer_code"]
