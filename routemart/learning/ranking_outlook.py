@@ -95,20 +95,25 @@ def ranking_outlook(warehouse: Warehouse, cutoff: date) -> DataFrame:
     if today is None:
         raise ValueError(f"the calendar has no {cutoff}")
     service, sales, groups = warehouse.frames(service_list, enriched_sales, required_groups)
+    days_left = (today.eomonth - cutoff).days
+    judged_days = calendar.where(f"datediff(eomonth, d_date) IN (0, {days_left})")
+    service = materialize(with_calendar(service, judged_days, "d_date", "eomonth"))
 
     so_far = calendar.where(F.col("d_date") <= cutoff)
     known_exports, _ = split_exports(exports, cutoff)
     known_sales = warehouse.frame(enriched_sales, given={SALES_DATA: known_exports})
     known_steps = materialize(ordered_steps(known_sales, so_far))
-    known_service = with_calendar(service, so_far, "d_date", "eomonth")
-    days_left = (today.eomonth - cutoff).days
+    known_service = service.where(F.col("d_date") <= cutoff)
     history = materialize(checkpoints(known_service, known_steps, mapping, groups, days_left))
 
     is_now = F.col("d_date") == cutoff
     scored = with_probability(
         history.where(~is_now), history.where(is_now), FEATURES, "achieved", "achieve_probability"
     )
-    steps = ordered_steps(sales, calendar.where(F.col("eomonth") == today.eomonth))
+    month = calendar.where(F.col("eomonth") == today.eomonth)
+    # Unlike the join with the calendar, a range of dates reaches the scan, ahead of the lookups.
+    in_month = F.col("order_date").between(*month.agg(F.min("d_date"), F.max("d_date")).first())
+    steps = ordered_steps(sales.where(in_month), month)
     outcome = achievers_on(service.where(F.col("d_date") == today.eomonth), steps, mapping, groups)
     return (
         scored.drop("achieved")

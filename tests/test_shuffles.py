@@ -6,6 +6,7 @@ import pytest
 
 from routemart.incremental.master_refresh import refresh_actions
 from routemart.incremental.scorecard_refresh import SCORECARD
+from routemart.learning.ranking_outlook import ranking_outlook
 from routemart.models.sales import attributed_lines, enriched_sales, settled_sales
 from routemart.models.to_date import product_steps
 from routemart.plans import Warehouse
@@ -57,3 +58,10 @@ def test_the_lines_of_an_order_stay_together_while_repeats_are_dropped(warehouse
     bridges = "rel_customer_vendor_code, rel_customer_route_code"
     assert shuffle_keys(settled_sales(lines)) == [f"order_no, order_date, {bridges}"]
     assert shuffle_keys(enriched_sales(lines, calendar)) == ["order_no, order_date, customer_code"]
+
+
+def test_the_outcome_of_a_month_reads_only_its_own_lines(spark, messy_dir, sql_conf):
+    sql_conf({"spark.sql.maxMetadataStringLength": "2000"})
+    plan = physical_plan(ranking_outlook(Warehouse(spark, messy_dir), day(41)))
+    assert f"GreaterThanOrEqual(order_date,{day(28)})" in plan
+    assert f"LessThanOrEqual(order_date,{day(55)})" in plan
