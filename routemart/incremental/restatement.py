@@ -45,7 +45,7 @@ def restate(tx: Transaction, exports: DataFrame, calendar: DataFrame) -> None:
         return
     moves = materialize(moves)
     if months := FIGURES.partitions_of(moves):
-        moved = tx.read(FIGURES.name, months).union(moves).groupBy(*_DAY, "eomonth")
+        moved = _by_customer(tx.read(FIGURES.name, months), moves).groupBy(*_DAY, "eomonth")
         tx.replace_partitions(FIGURES, moved.agg(*sales_totals()).where(_IS_NOT_ZERO), months)
 
 
@@ -58,7 +58,7 @@ def restated_since(store: Snapshot, close: date) -> DataFrame:
         for name, age in ((published, "old"), (FIGURES.name, "new"))
     )
     return (
-        union(old, new)
+        _by_customer(old, new)
         .where(F.col("d_date") <= close)
         .groupBy(*_DAY)
         .agg(
@@ -69,6 +69,11 @@ def restated_since(store: Snapshot, close: date) -> DataFrame:
     )
 
 
+def _by_customer(*figures: DataFrame) -> DataFrame:
+    """A customer's days are few and nearly alike, so they compress well if they travel together."""
+    return union(*figures).repartition("customer_code")
+
+
 def _daily_figures(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     named = lines.where("customer_code IS NOT NULL")
     steps = month_to_date(named, calendar, ["customer_code"], ["quantity", "nsr"], "order_date")

@@ -5,13 +5,15 @@ import re
 import pytest
 
 from routemart.incremental.master_refresh import refresh_actions
+from routemart.incremental.restatement import FIGURES, published_at, restate, restated_since
 from routemart.incremental.scorecard_refresh import SCORECARD
 from routemart.learning.ranking_outlook import ranking_outlook
 from routemart.models.sales import attributed_lines, enriched_sales, settled_sales
 from routemart.models.to_date import product_steps
 from routemart.plans import Warehouse
+from routemart.sources.catalog import SALES_DATA
 from routemart.sources.scratch import materialize
-from tests.support import bag, day, frame
+from tests.support import bag, day, frame, sale
 
 
 def physical_plan(rows) -> str:
@@ -65,3 +67,13 @@ def test_the_outcome_of_a_month_reads_only_its_own_lines(spark, messy_dir, sql_c
     plan = physical_plan(ranking_outlook(Warehouse(spark, messy_dir), day(41)))
     assert f"GreaterThanOrEqual(order_date,{day(28)})" in plan
     assert f"LessThanOrEqual(order_date,{day(55)})" in plan
+
+
+def test_restated_figures_are_compared_by_customer(spark, store, calendar):
+    with store.transaction() as tx:
+        restate(tx, frame(spark, SALES_DATA.schema, [sale("timely", 0)]), calendar)
+        tx.copy(FIGURES, published_at(day(1)).name)
+        restate(tx, frame(spark, SALES_DATA.schema, [sale("late", 5, ordered=1)]), calendar)
+    restated = restated_since(store, day(1))
+    assert shuffle_keys(restated) == ["customer_code"]
+    assert bag(restated) == bag([("001", day(1), 1, 2, 1, 2)])
