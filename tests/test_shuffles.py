@@ -1,15 +1,19 @@
 """Large tables are shuffled seldom, and with their similar rows together."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from routemart.incremental.master_refresh import refresh_actions
 from routemart.incremental.restatement import FIGURES, published_at, restate, restated_since
+from routemart.incremental.sales_lines import merge_exports, stored_lines
 from routemart.incremental.scorecard_refresh import SCORECARD
 from routemart.learning.ranking_outlook import ranking_outlook
 from routemart.models.sales import attributed_lines, enriched_sales, settled_sales
 from routemart.models.to_date import product_steps
+from routemart.operators.frames import null_safe_join
+from routemart.operators.screening import FILTER_WORDS, screen
 from routemart.plans import Warehouse
 from routemart.sources.catalog import SALES_DATA
 from routemart.sources.scratch import materialize
@@ -77,3 +81,22 @@ def test_restated_figures_are_compared_by_customer(spark, store, calendar):
     restated = restated_since(store, day(1))
     assert shuffle_keys(restated) == ["customer_code"]
     assert bag(restated) == bag([("001", day(1), 1, 2, 1, 2)])
+
+
+def test_a_merge_joins_only_the_stored_lines_of_its_orders(spark, store):
+    week = [sale(str(number), 0, vendor_code=None) for number in range(200)]
+    with store.transaction() as tx:
+        merge_exports(tx, frame(spark, SALES_DATA.schema, week))
+        with mock.patch("routemart.incremental.merge.null_safe_join", wraps=null_safe_join) as join:
+            merge_exports(tx, frame(spark, SALES_DATA.schema, [sale("7", 1, vendor_code=None)]))
+    assert [side.count() for call in join.call_args_list for side in call.args[:2]] == [1] * 4
+    assert bag(stored_lines(store).select("export_date")) == {(day(0),): 199, (day(1),): 1}
+
+
+@pytest.mark.parametrize("words", [1, FILTER_WORDS])
+def test_a_screen_loses_no_row_and_no_wanted_key_however_full(spark, words):
+    rows = spark.range(500).selectExpr("nullif(id, 0) AS key")
+    wanted = rows.where("key IS NULL OR key < 40")
+    with mock.patch("routemart.operators.screening.FILTER_WORDS", words):
+        candidates, others = map(bag, screen(rows, wanted, ["key"]))
+    assert candidates + others == bag(rows) and candidates >= bag(wanted)
