@@ -5,14 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routemart.functions.dates import day_first_date
 from routemart.functions.measures import total_units
 from routemart.models.attainment import achieved_rankings, achieved_segments
 from routemart.models.sales import latest_lines
 from routemart.models.service import service_list
 from routemart.models.to_date import active_customers, cumulative_sales
+from routemart.operators.day_sets import distinct_per_day
 from routemart.operators.frames import union
+from routemart.operators.screening import screen
 from routemart.plans import Model, Warehouse
-from routemart.sources.catalog import DIM_DATE, VISIT_PLAN_APPEND
+from routemart.sources.catalog import DIM_DATE, SALES_DATA, VISIT_PLAN_APPEND
 
 # A fiscal year and month.
 Month = tuple[int, int]
@@ -33,7 +36,7 @@ def rebuild_months(warehouse: Warehouse, first: Month, last: Month) -> DataFrame
     Only those months' plans and order lines enter the models, all tables change in one transaction,
     and the other months stay as stored, even if outdated. Returns what is then stored per day.
     """
-    calendar, plans, lines = warehouse.frames(DIM_DATE, VISIT_PLAN_APPEND, latest_lines)
+    calendar, plans = warehouse.frames(DIM_DATE, VISIT_PLAN_APPEND)
     is_rebuilt = F.expr(f"(year, month) BETWEEN {tuple(first)} AND {tuple(last)}")
     days = calendar.where(is_rebuilt)
     first_day, last_day = days.agg(F.min("d_date"), F.max("d_date")).first()
@@ -41,6 +44,7 @@ def rebuild_months(warehouse: Warehouse, first: Month, last: Month) -> DataFrame
     def within(day: str) -> Column:
         return F.col(day).between(first_day, last_day)
 
+    lines = _lines_of_orders(warehouse, day_first_date("order_date").between(first_day, last_day))
     given = {
         VISIT_PLAN_APPEND: plans.where(within("__export_date")),
         latest_lines: lines.where(within("order_date")),
@@ -56,6 +60,18 @@ def rebuild_months(warehouse: Warehouse, first: Month, last: Month) -> DataFrame
     return _daily_contents(warehouse, calendar.withColumn("is_rebuilt", is_rebuilt.cast("int")))
 
 
+def _lines_of_orders(warehouse: Warehouse, is_wanted: Column) -> DataFrame:
+    """The newest lines of every order with a wanted export row, and possibly of other orders.
+
+    An order keeps all of its exports or none, because a later one may have corrected its date.
+    """
+    if warehouse.is_up_to_date(latest_lines):
+        return warehouse.frame(latest_lines)
+    exports = warehouse.frame(SALES_DATA)
+    candidates, _ = screen(exports, exports.where(is_wanted), ["order_code"])
+    return warehouse.frame(latest_lines, given={SALES_DATA: candidates})
+
+
 def _daily_contents(warehouse: Warehouse, calendar: DataFrame) -> DataFrame:
     stored = (
         warehouse.store.read(model.name).withColumns(
@@ -63,19 +79,19 @@ def _daily_contents(warehouse: Warehouse, calendar: DataFrame) -> DataFrame:
         )
         for model, (day, code) in MONTHLY.items()
     )
-    totals = (
-        union(*stored)
-        .groupBy("model", "d_date")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("code").alias("code_count"),
-            total_units("quantity_cumulative").alias("quantity"),
-            F.sum("nsr_cumulative").alias("nsr"),
-        )
+    rows = union(*stored)
+    totals = rows.groupBy("model", "d_date").agg(
+        F.count("*").alias("row_count"),
+        total_units("quantity_cumulative").alias("quantity"),
+        F.sum("nsr_cumulative").alias("nsr"),
     )
+    codes = distinct_per_day(rows, ["model"], "code", "d_date")
+    figures = ("row_count", "code_count", "quantity", "nsr")
     names = F.explode(F.lit([model.name for model in MONTHLY])).alias("model")
     return (
         calendar.select(names, "d_date", "is_rebuilt")
         .join(totals, ["model", "d_date"], "left")
-        .withColumns({name: F.zeroifnull(name) for name in totals.columns[2:]})
+        .join(codes, ["model", "d_date"], "left")
+        .select("model", "d_date", "is_rebuilt", *figures)
+        .withColumns({name: F.zeroifnull(name) for name in figures})
     )

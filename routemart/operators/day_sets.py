@@ -41,6 +41,16 @@ def unpack_days(packed: DataFrame, mask: Column, day: str, block_days: int) -> D
     )
 
 
+def distinct_per_day(rows: DataFrame, keys: Sequence[str], item: str, day: str) -> DataFrame:
+    """Count the distinct non-null values of ``item`` per key and day, as ``<item>_count``.
+
+    A value is shuffled once per block of days, where a distinct count would send it once per day.
+    """
+    packed = pack_days(rows.where(F.isnotnull(item)), [*keys, item], day, MAX_BLOCK_DAYS)
+    days = unpack_days(packed, F.col("_days"), day, MAX_BLOCK_DAYS)
+    return days.groupBy(*keys, day).agg(F.count("*").alias(f"{item}_count"))
+
+
 def day_runs(rows: DataFrame, keys: Sequence[str], day: str, max_step_days: int = 1) -> DataFrame:
     """Find each key's longest stretches of days that lie at most ``max_step_days`` apart.
 
