@@ -1,12 +1,16 @@
 """The sales chain hands its tasks and shuffles no more than they need. All rows are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from routemart.incremental.month_rebuild import _lines_of_orders
+from routemart.models import attainment, rules
 from routemart.operators.day_sets import distinct_per_day
 from routemart.plans import Warehouse
 from routemart.sources.catalog import SALES_DATA
+from routemart.sources.scratch import materialize
 from tests.support import bag, day, frame, sale, write_source
+from tests.test_business_rules import bought, listed, rule_table
 from tests.test_shuffles import shuffle_keys
 
 
@@ -24,3 +28,38 @@ def test_distinct_codes_are_counted_without_a_shuffle_by_code_and_day(spark):
     counts = distinct_per_day(rows, ["model"], "code", "d_date")
     assert not any("code" in keys and "d_date" in keys for keys in shuffle_keys(counts))
     assert bag(counts) == bag(("m", day(number), 1 + (number == 70)) for number in range(130))
+
+
+@pytest.fixture
+def warehouse(spark, messy_dir, messy_target):
+    return Warehouse(spark, messy_dir, messy_target)
+
+
+@pytest.fixture
+def partitions(sql_conf):
+    """The number of shuffle partitions, in a session where every table counts as large."""
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    sql_conf({initial: "11", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    return 11
+
+
+def assessment(spark, *entries):
+    """Stretches, steps, rules and required groups of 200 customers who bought 5 of G1 each."""
+    customers = [str(number) for number in range(200)]
+    steps = bought(spark, *((customer, "G1", 5) for customer in customers))
+    mapping = rule_table(spark, *entries)
+    groups = materialize(rules.required_groups(mapping))
+    spells = listed(spark, *((customer, "R1", 0, 0) for customer in customers))
+    stretches = attainment.assessment_stretches(attainment.assessed_spells(spells, groups), steps)
+    # The rules stay small enough to broadcast however many customers there are.
+    return stretches, steps, F.broadcast(mapping), F.broadcast(groups)
+
+
+def rows_per_task(rows) -> list[int]:
+    return list(map(len, rows.rdd.glom().collect()))
+
+
+def test_segments_are_judged_in_tasks_that_are_not_merged(spark, partitions):
+    *inputs, groups = assessment(spark, ("G1", "COR", "A", 1, 5))
+    loads = rows_per_task(attainment.passed_segments(attainment.passed_groups(*inputs), groups))
+    assert sum(loads) == 200 and max(loads) < 2 * 200 / partitions
