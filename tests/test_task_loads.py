@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from routemart.incremental.month_rebuild import _lines_of_orders
-from routemart.models import attainment, rules
+from routemart.models import attainment, rules, scorecard
 from routemart.operators.day_sets import distinct_per_day
+from routemart.operators.intervals import always
 from routemart.plans import Warehouse
 from routemart.sources.catalog import SALES_DATA
 from routemart.sources.scratch import materialize
@@ -63,3 +64,14 @@ def test_segments_are_judged_in_tasks_that_are_not_merged(spark, partitions):
     *inputs, groups = assessment(spark, ("G1", "COR", "A", 1, 5))
     loads = rows_per_task(attainment.passed_segments(attainment.passed_groups(*inputs), groups))
     assert sum(loads) == 200 and max(loads) < 2 * 200 / partitions
+
+
+def test_the_scorecard_is_tallied_in_one_shuffle_that_is_not_merged(spark, calendar, partitions):
+    customers = spark.range(200).selectExpr("string(id) AS customer_code")
+    orders = customers.selectExpr("*", f"DATE'{day(3)}' order_date", "2 quantity", "3 nsr")
+    counts = ["served", "active", "ranked", *scorecard._SEGMENT_COLUMNS.values()]
+    lists = always(customers).withColumns({name: F.lit(1) for name in counts})
+    spans = scorecard._tally(calendar, always(customers), orders, lists)
+    assert shuffle_keys(spans) == ["customer_code"]
+    loads = rows_per_task(spans.where("mtd_qty = 2"))
+    assert sum(loads) == 200 and max(loads) < 2 * 200 / partitions
