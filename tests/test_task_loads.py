@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from routemart.incremental.month_rebuild import _lines_of_orders
-from routemart.models import attainment, rules, scorecard
+from routemart.models import attainment, rules, sales, scorecard
 from routemart.operators.day_sets import distinct_per_day
 from routemart.operators.intervals import always
 from routemart.plans import Warehouse
@@ -75,3 +75,8 @@ def test_the_scorecard_is_tallied_in_one_shuffle_that_is_not_merged(spark, calen
     assert shuffle_keys(spans) == ["customer_code"]
     loads = rows_per_task(spans.where("mtd_qty = 2"))
     assert sum(loads) == 200 and max(loads) < 2 * 200 / partitions
+
+
+def test_order_details_drop_their_repeats_in_tasks_that_are_not_merged(warehouse, partitions):
+    lines = materialize(warehouse.frame(sales.attributed_lines))
+    assert len(rows_per_task(sales.order_details(sales.settled_sales(lines)))) == partitions
