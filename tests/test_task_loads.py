@@ -80,3 +80,14 @@ def test_the_scorecard_is_tallied_in_one_shuffle_that_is_not_merged(spark, calen
 def test_order_details_drop_their_repeats_in_tasks_that_are_not_merged(warehouse, partitions):
     lines = materialize(warehouse.frame(sales.attributed_lines))
     assert len(rows_per_task(sales.order_details(sales.settled_sales(lines)))) == partitions
+
+
+def test_groups_are_judged_in_tasks_that_are_not_merged(spark, partitions):
+    *inputs, _ = assessment(spark, ("G1", "COR", "A", 1, 5))
+    loads = rows_per_task(attainment.group_attainment(attainment.passed_groups(*inputs)))
+    assert sum(loads) == 200 and max(loads) < 2 * 200 / partitions
+
+
+def test_enriched_lines_drop_repeats_in_tasks_that_are_not_merged(warehouse, calendar, partitions):
+    lines = materialize(warehouse.frame(sales.enriched_sales.inputs[0]))
+    assert len(rows_per_task(sales.enriched_sales(lines, calendar))) == partitions
