@@ -12,7 +12,7 @@ from routemart.sources.catalog import SALES_DATA
 from routemart.sources.scratch import materialize
 from tests.support import bag, day, frame, sale, write_source
 from tests.test_business_rules import bought, listed, rule_table
-from tests.test_shuffles import shuffle_keys
+from tests.test_shuffles import physical_plan, shuffle_keys
 
 
 def test_a_rebuild_reduces_only_its_own_orders_but_all_their_exports(spark, tmp_path):
@@ -91,3 +91,11 @@ def test_groups_are_judged_in_tasks_that_are_not_merged(spark, partitions):
 def test_enriched_lines_drop_repeats_in_tasks_that_are_not_merged(warehouse, calendar, partitions):
     lines = materialize(warehouse.frame(sales.enriched_sales.inputs[0]))
     assert len(rows_per_task(sales.enriched_sales(lines, calendar))) == partitions
+
+
+def test_rankings_are_judged_apart_from_the_matching_of_rules(spark, tmp_path):
+    nodes = (*attainment.passed_groups.inputs, rules.required_groups)
+    given = dict(zip(nodes, assessment(spark, ("G1", "COR", "A", 1, 5))))
+    rankings = Warehouse(spark, str(tmp_path)).frame(attainment.passed_rankings, given)
+    assert physical_plan(rankings).count("Window [") == 1
+    assert rankings.count() == 200
