@@ -10,7 +10,7 @@ from routemart.learning.estimators import with_probability
 from routemart.models.attainment import achievers_on
 from routemart.models.progress import group_progress, one_day_profiles
 from routemart.models.rules import required_groups
-from routemart.models.sales import enriched_sales
+from routemart.models.sales import enriched_sales, latest_lines
 from routemart.models.service import service_list
 from routemart.operators.fiscal import last_month_end, month_to_date, with_calendar
 from routemart.plans import Warehouse
@@ -94,6 +94,8 @@ def ranking_outlook(warehouse: Warehouse, cutoff: date) -> DataFrame:
     today = calendar.where(F.col("d_date") == cutoff).first()
     if today is None:
         raise ValueError(f"the calendar has no {cutoff}")
+    # Stored lines let the dates of a month reach their scan.
+    warehouse.build(latest_lines)
     service, sales, groups = warehouse.frames(service_list, enriched_sales, required_groups)
     days_left = (today.eomonth - cutoff).days
     judged_days = calendar.where(f"datediff(eomonth, d_date) IN (0, {days_left})")

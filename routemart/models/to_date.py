@@ -12,7 +12,7 @@ from routemart.functions.measures import MONEY
 from routemart.models.bridges import three_way_bridge
 from routemart.models.parties import customer_versions
 from routemart.models.products import product_versions
-from routemart.models.sales import customer_product_sales, enriched_sales
+from routemart.models.sales import coded_lines, customer_product_sales, enriched_sales
 from routemart.models.service import CUSTOMER_MONTH, as_served, listed_spans
 from routemart.operators.day_sets import day_runs
 from routemart.operators.fiscal import (
@@ -59,7 +59,7 @@ def served_relationships(listed: DataFrame, customers: DataFrame, bridge: DataFr
     return as_served(overlap_join(listed, related.drop(sid), ["customer_code"]))
 
 
-@model("product_sales_steps", enriched_sales, DIM_DATE)
+@model("product_sales_steps", coded_lines, DIM_DATE)
 def product_steps(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """One shuffle serves to drop repeats, total the days and accumulate them."""
     lines = sales.drop(*MONTH, "week", "eoweek").repartition("customer_code", "product_code")

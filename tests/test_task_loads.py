@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from routemart.incremental.month_rebuild import _lines_of_orders
-from routemart.models import attainment, rules, sales, scorecard
+from routemart.models import attainment, rules, sales, scorecard, to_date
 from routemart.operators.day_sets import distinct_per_day
 from routemart.operators.intervals import always
 from routemart.plans import Warehouse
@@ -99,3 +99,11 @@ def test_rankings_are_judged_apart_from_the_matching_of_rules(spark, tmp_path):
     rankings = Warehouse(spark, str(tmp_path)).frame(attainment.passed_rankings, given)
     assert physical_plan(rankings).count("Window [") == 1
     assert rankings.count() == 200
+
+
+def test_product_totals_need_no_surrogate_key_and_no_shuffle_by_order(warehouse, partitions):
+    given = {sales.latest_lines: materialize(warehouse.frame(sales.latest_lines))}
+    steps = warehouse.frame(to_date.product_steps, given)
+    wanted = {"product_code", "customer_code", "customer_code, product_code"}
+    assert set(shuffle_keys(steps)) == wanted | {"_right_product_code", "_right_customer_code"}
+    assert "_sid" not in physical_plan(steps) and "rel_customer" not in physical_plan(steps)
