@@ -107,3 +107,20 @@ def test_product_totals_need_no_surrogate_key_and_no_shuffle_by_order(warehouse,
     wanted = {"product_code", "customer_code", "customer_code, product_code"}
     assert set(shuffle_keys(steps)) == wanted | {"_right_product_code", "_right_customer_code"}
     assert "_sid" not in physical_plan(steps) and "rel_customer" not in physical_plan(steps)
+
+
+def test_a_line_in_several_groups_counts_once_without_being_shuffled(spark):
+    spans = frame(
+        spark,
+        "product_code string, sku_group_code string, __start_date date, __end_date date",
+        [("P", "B", day(0), day(2)), ("P", "A", day(1), day(2)), ("P", None, day(2), day(2))],
+    )
+    groups = [(0, "B"), (1, "A"), (1, "B"), (2, None), (2, "A"), (2, "B")]
+    lines = frame(
+        spark,
+        "order_date date, product_code string, sku_group_code string",
+        [*((day(number), "P", group) for number, group in groups), (day(3), None, None)],
+    ).selectExpr("*", "'001' AS customer_code", "2 AS quantity", "3 AS nsr")
+    totals = scorecard.daily_sales_once(lines, materialize(sales.further_group_spans(spans)))
+    assert len(shuffle_keys(totals)) == 1 and "product_code" not in shuffle_keys(totals)[0]
+    assert bag(totals) == bag(("001", day(number), 2, 3) for number in range(4))
