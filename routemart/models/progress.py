@@ -15,7 +15,7 @@ from routemart.models.attainment import (
     one_day_stretches,
     rule_matches,
 )
-from routemart.models.rules import GROUP, SEGMENT, required_groups
+from routemart.models.rules import GROUP, SEGMENT, groups_per_segment, required_groups
 from routemart.models.service import PROFILE, service_list
 from routemart.models.to_date import group_steps
 from routemart.operators.fiscal import each_day
@@ -23,6 +23,23 @@ from routemart.operators.intervals import lookup_version
 from routemart.plans import Warehouse, model
 from routemart.sources.catalog import ASSESSMENT_CONDITION_MAPPING
 
+_GROUP_GRAIN = (*STRETCH, *PROFILE, SEGMENT, GROUP)
+_IS_MET = "quantity >= item_minimum"
+_PASSES = "counted_qty >= met_minimum"
+
+
+def _group_totals(met_rules: DataFrame) -> DataFrame:
+    return (
+        met_rules.groupBy(*_GROUP_GRAIN, "sku_group_code", "quantity")
+        .agg(F.min("group_minimum").alias("met_minimum"))
+        .groupBy(*_GROUP_GRAIN)
+        .agg(
+            F.sum("quantity").alias("counted_qty"),
+            F.count("*").alias("met_items"),
+            F.min("met_minimum").alias("met_minimum"),
+        )
+    )
+
 
 def group_progress(
     profiles: DataFrame, steps: DataFrame, mapping: DataFrame, groups: DataFrame
@@ -33,24 +50,12 @@ def group_progress(
     product groups with a met rule, ``met_items`` counts them, and the group ``passes`` when the
     sum reaches ``met_minimum``, the lowest group minimum among the met rules.
     """
-    grain = [*STRETCH, *PROFILE, SEGMENT, GROUP]
-    met = (
-        rule_matches(profiles, steps, mapping)
-        .where("quantity >= item_minimum")
-        .groupBy(*grain, "sku_group_code", "quantity")
-        .agg(F.min("group_minimum").alias("met_minimum"))
-        .groupBy(*grain)
-        .agg(
-            F.sum("quantity").alias("counted_qty"),
-            F.count("*").alias("met_items"),
-            F.min("met_minimum").alias("met_minimum"),
-        )
-    )
+    met = _group_totals(rule_matches(profiles, steps, mapping).where(_IS_MET))
     named_groups = groups.dropna(subset=[SEGMENT, GROUP])
     return (
         lookup_version(profiles, named_groups, PROFILE, START, "inner")
-        .join(met, grain, "left")
-        .withColumn("passes", flag("counted_qty >= met_minimum"))
+        .join(met, [*_GROUP_GRAIN], "left")
+        .withColumn("passes", flag(_PASSES))
         .fillna(0, ["counted_qty", "met_items"])
     )
 
@@ -70,11 +75,25 @@ def profile_stretches(stretches: DataFrame) -> DataFrame:
 def segment_progress(
     profiles: DataFrame, steps: DataFrame, mapping: DataFrame, groups: DataFrame
 ) -> DataFrame:
-    """Groups required and passed, per stretch, profile and segment."""
+    """Groups required and passed, per stretch, profile and segment.
+
+    A profile that meets no rule stays as one blank match. The passes thus need no join with a row
+    for every required group, and a customer's month is judged in the task that it first reaches.
+    """
+    counts = F.expr(f"{_IS_MET} AND {GROUP} IS NOT NULL")
+    match = (SEGMENT, GROUP, "sku_group_code", "quantity")
+    matches = rule_matches(profiles, steps, mapping, "left")
+    totals = _group_totals(matches.withColumns({c: F.when(counts, F.col(c)) for c in match}))
+    # A segment is listed once for each of its groups that passes.
+    passes = F.expr(f"collect_list(if({_PASSES}, {SEGMENT}, NULL)) AS _passes")
+    judged = totals.groupBy(*STRETCH, *PROFILE).agg(passes)
+    needs = groups_per_segment(groups.dropna(subset=[SEGMENT, GROUP]))
+    passed = F.expr(f"bigint(size(_passes) - size(array_remove(_passes, {SEGMENT})))")
     return (
-        group_progress(profiles, steps, mapping, groups)
-        .groupBy(*STRETCH, *PROFILE, SEGMENT)
-        .agg(F.count("*").alias("groups_required"), F.sum("passes").alias("groups_passed"))
+        lookup_version(judged, needs, PROFILE, START, "inner")
+        .withColumnRenamed("required", "groups_required")
+        .withColumn("groups_passed", passed)
+        .drop("_passes")
         .withColumn("is_pass_segment", flag("groups_passed = groups_required"))
     )
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from routemart.incremental.month_rebuild import _lines_of_orders
-from routemart.models import attainment, rules, sales, scorecard, to_date
+from routemart.models import attainment, progress, rules, sales, scorecard, to_date
 from routemart.operators.day_sets import distinct_per_day
 from routemart.operators.intervals import always
 from routemart.plans import Warehouse
@@ -124,3 +124,15 @@ def test_a_line_in_several_groups_counts_once_without_being_shuffled(spark):
     totals = scorecard.daily_sales_once(lines, materialize(sales.further_group_spans(spans)))
     assert len(shuffle_keys(totals)) == 1 and "product_code" not in shuffle_keys(totals)[0]
     assert bag(totals) == bag(("001", day(number), 2, 3) for number in range(4))
+
+
+def test_segment_progress_is_shuffled_only_by_customer_and_month(spark, partitions):
+    met = [("G1", "COR", "A", 1, 5)] * 2 + [("G1", "COR", "B", 5, 5), ("G1", "REG", "A", 1, 5)]
+    unmet = [("G1", "REG", "C", 6, 1), ("G1", "REG", "C", 1, 6), ("G2", "STR", "D", 0, 0)]
+    unnamed = [("G1", "STR", None, 1, 1), ("G1", None, "E", 1, 1)]
+    stretches, *inputs = assessment(spark, *met, *unmet, *unnamed)
+    scores = progress.segment_progress(materialize(progress.profile_stretches(stretches)), *inputs)
+    by_customer = {keys for keys in shuffle_keys(scores) if "customer_code" in keys}
+    assert by_customer == {"customer_code, year, month"}
+    found = scores.select(rules.SEGMENT, "groups_required", "groups_passed", "is_pass_segment")
+    assert bag(found) == {("COR", 2, 2, 1): 200, ("REG", 2, 1, 0): 200, ("STR", 1, 0, 0): 200}
